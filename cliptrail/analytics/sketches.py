@@ -21,11 +21,12 @@ HLL_BITS = 15
 # Quantiles are off by at most one position in so many.
 QUANTILE_ACCURACY = 10_000
 
-# A frequent-items sketch of this size miscounts by less than 0.03 percent of all occurrences.
-TRACKED_TAGS = 12_000
+# Tracking and then keeping so many tags miscounts by less than 0.04 percent of all occurrences.
+TRACKED_TAGS = 24_000
+KEPT_TAGS = 5_000
 
-# Tag sketches are first merged in this many groups, so no task reads those of all partitions.
-_MERGE_GROUPS = 256
+# The partitions' tag sketches are merged in this many shards, so that no task reads them all.
+_SHARDS = 256
 
 
 def merge_reach(sketches: DayTable, snapshots: DataFrame) -> None:
@@ -68,20 +69,17 @@ def play_quantiles(snapshots: DataFrame, percents: Sequence[int] = (25, 50, 75,
 
 def frequent_hashtags(snapshots: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The tags whose estimated occurrences are at least `min_share` of the exact `total`."""
-    most_possible = min(TRACKED_TAGS, int(2 / min_share))
-    return (
+    top_tags = F.expr(f"approx_top_k(tag, {KEPT_TAGS}, {TRACKED_TAGS})")
+    shards = materialize(
         snapshots.select(F.explode(split_hashtags(F.col("desc"))).alias("tag"))
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(tag, {TRACKED_TAGS})").alias("sketch"),
-            F.count("*").alias("total"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_TAGS})").alias("sketch"),
-            F.sum("total").alias("total"),
-        )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_possible})")), "total")
-        .toDF("tag", "occurrences", "total")
+        .withColumn("shard", F.spark_partition_id() % _SHARDS)
+        .groupBy("shard")
+        .agg(top_tags.alias("top_tags"), F.count("*").alias("total"))
+    )
+    return (
+        shards.select(F.inline("top_tags").alias("tag", "count"))
+        .groupBy("tag")
+        .agg(F.sum("count").alias("occurrences"))
+        .withColumn("total", shards.agg(F.sum("total")).scalar())
         .where(F.col("occurrences") >= min_share * F.col("total"))
     )

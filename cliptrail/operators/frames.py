@@ -21,6 +21,13 @@ def small_frame(spark: SparkSession, schema: StructType, rows: Sequence[tuple] =
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def project(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, all of which the rows must have."""
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"missing columns: {sorted(missing)}")
+    return rows.to(schema)
+
+
 def enforce_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Force the names, order and types of `schema`, after the columns in `keep`.
 
@@ -36,7 +43,8 @@ def enforce_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()
             return _TEXT_PARSERS[field.dataType](F.col(field.name))
         return F.col(field.name).try_cast(field.dataType)
 
-    return rows.select(*keep, *[convert(field).alias(field.name) for field in schema])
+    changes = {f.name: convert(f) for f in schema if present.get(f.name) != f.dataType}
+    return rows.withColumns(changes).select(*keep, *schema.names)
 
 
 def sum_or_zero(values: Column | str) -> Column:

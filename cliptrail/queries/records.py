@@ -38,14 +38,11 @@ INDEX_PATHS = {
 def daily_run(spark: SparkSession, data_dir: str, *, now: datetime = RUN_INSTANT) -> DataFrame:
     """Run one day from end to end, with the logs for the network; give what was loaded."""
     workspace, day = Workspace.scratch(spark, "daily"), local_date(now)
-    logs = [
-        read_table(spark, data_dir, name).where(F.col("scrape_date") == day)
-        for name in ("post_pages", "api_responses")
-    ]
+    logs = [read_table(spark, data_dir, name) for name in ("post_pages", "api_responses")]
     run_day(
         workspace,
         read_table(spark, data_dir, "job_config"),
-        RecordedPosts(*logs),
+        RecordedPosts(*logs, day),
         now,
         external_captures=read_table(spark, data_dir, "captures"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptrail.functions.dates import week_table
-from cliptrail.operators.frames import small_frame
+from cliptrail.operators.frames import project, small_frame
 from cliptrail.sinks.formats import format_options
 from cliptrail.storage import Location, StagingFolder
 
@@ -51,8 +51,7 @@ class DayTable:
         if not self._root.exists():
             return small_frame(self.spark, self.schema)
         options = format_options(self.format)
-        rows = self.spark.read.load(self.path, self.format, self.schema, **options)
-        rows = rows.select(*self.schema.names)
+        rows = self.spark.read.load(self.path, self.format, self.schema, **options).to(self.schema)
         if stopped := self._stopped_change():
             rows = rows.where(~self._is_among(stopped.days)).union(stopped.rows(self.schema))
         return rows if days is None else rows.where(self._is_among(days))
@@ -71,8 +70,8 @@ class DayTable:
         """
         days = days_in(rows, self.day) if days is None else days
         stored = self.read(days).alias("stored")
-        same = [F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in (self.day, *keys)]
-        self.append(rows.alias("new").join(stored, same, "left_anti"))
+        same = " AND ".join(f"new.`{key}` <=> stored.`{key}`" for key in (self.day, *keys))
+        self.append(rows.alias("new").join(stored, F.expr(same), "left_anti"))
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows` without staging: for rows a rerun derives again."""
@@ -99,7 +98,7 @@ class DayTable:
         if self.day not in keys:
             days |= days_in(self.read().join(rows, list(keys), "left_semi"), self.day)
         stored = self.read(days).withColumn("is_new", F.lit(False))
-        new = rows.select(*self.schema.names, F.lit(True).alias("is_new"))
+        new = project(rows, self.schema).withColumn("is_new", F.lit(True))
         self.replace_days(combine(stored.union(new)), days)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -107,7 +106,7 @@ class DayTable:
         replaced = self.read().join(rows, list(keys), "left_semi")
         days = days_in(rows.select(self.day).union(replaced.select(self.day)), self.day)
         kept = self.read(days).join(rows, list(keys), "left_anti")
-        self.replace_days(kept.unionByName(rows.select(*self.schema.names)), days)
+        self.replace_days(kept.unionByName(project(rows, self.schema)), days)
 
     def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
         """Assign to the rows for which `where` is true, and return their number.
@@ -163,7 +162,8 @@ class DayTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         return (
-            rows.select(*self.schema.names, week_table(F.col(self.day)).alias(_WEEK))
+            project(rows, self.schema)
+            .withColumn(_WEEK, week_table(F.col(self.day)))
             .hint("rebalance", self.day)
             .write.format(self.format)
             .options(**format_options(self.format))
@@ -178,7 +178,7 @@ class DayTable:
     ) -> None:
         folder = StagingFolder.inside(self._root / "_staged")
         change = _Change(folder, set(days), statement, affected)
-        change.save(rows.select(*self.schema.names))
+        change.save(project(rows, self.schema))
         self._apply(change)
         folder.discard()
 

@@ -4,6 +4,7 @@ A transport takes a whole frame of requests, so that it can answer by a join or
 """
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -38,10 +39,12 @@ class ImageTransport(Protocol):
 class RecordedPosts:
     """Answers each request as the logs say it went in that pass; no record means failure."""
 
-    def __init__(self, pages: DataFrame, responses: DataFrame):
+    def __init__(self, pages: DataFrame, responses: DataFrame, day: date | None = None):
+        """Settle the logs, or one `day` of them, and store the answers by pass."""
         spark = pages.sparkSession
-        # The logs are settled once and stored by pass, so each pass reads only its own answers.
         answers = successful_requests(pages, responses, keep_html=True)
+        if day:
+            answers = answers.where(F.col("scrape_date") == day)
         self._folder = Location(spark, scratch_folder(spark, "recorded-answers"))
         answers.write.partitionBy("pass_no").parquet(self._folder.path)
         self._answers = spark.read.schema(answers.schema).parquet(self._folder.path)
