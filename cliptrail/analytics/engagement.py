@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cliptrail.analytics.visits import VISIT_FLAGS, post_rows, posts_and_authors, reach
 from cliptrail.functions.paths import segment
 from cliptrail.operators.frames import sum_or_zero
+from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.ordering import histogram_median, top_per_key
 from cliptrail.scratch import materialize
 
@@ -113,11 +114,9 @@ def keyword_performance(keywords: DataFrame, hits: DataFrame, snapshots: DataFra
         .agg(F.max("plays").alias("plays"), F.lit(True).alias("visited"))
     )
     rank = F.when(F.isnotnull("plays"), F.struct(-F.col("plays"), "share_url"))
+    urls = hits.select(segment(F.col("path"), 2).alias("keyword"), "share_url").dropna().distinct()
     found = (
-        hits.where(F.isnotnull("share_url"))
-        .select(segment(F.col("path"), 2).alias("keyword"), "share_url")
-        .distinct()
-        .join(posts, "share_url", "left")
+        join_skewed(urls, posts, ["share_url"], "left")
         .groupBy("keyword")
         .agg(
             F.count("*").alias("found"),

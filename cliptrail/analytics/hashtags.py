@@ -7,6 +7,7 @@ from cliptrail.analytics.visits import post_rows, reach
 from cliptrail.functions.text import split_hashtags
 from cliptrail.operators.components import connected_components
 from cliptrail.operators.cooccurrence import repeated_pairs
+from cliptrail.operators.joins import join_skewed
 from cliptrail.scratch import materialize
 
 # Two tags are linked if they share at least one in so many of the posts that have either.
@@ -23,11 +24,9 @@ def weekly_trends(snapshots: DataFrame) -> DataFrame:
 
     before = F.lag(F.struct("week", "posts")).over(Window.partitionBy("tag").orderBy("week"))
     week_before = F.when(F.col("before.week") == F.date_sub("week", 7), F.col("before.posts"))
-    return (
-        tags.withColumn("before", before)
-        .withColumn("post_change", F.col("posts") - week_before.otherwise(0))
-        .join(places, ["week", "posts"])
-        .select(*tags.columns, "post_change", "place")
+    change = (F.col("posts") - week_before.otherwise(0)).alias("post_change")
+    return join_skewed(tags.withColumn("before", before), places, ["week", "posts"]).select(
+        *tags.columns, change, "place"
     )
 
 
@@ -47,13 +46,15 @@ def topics(snapshots: DataFrame) -> DataFrame:
     roots = connected_components(links, "tag_a", "tag_b").toDF("tag", "community")
     sizes = roots.groupBy("community").agg((F.count("*") + 1).alias("community_size"))
     link_ends = links.select(F.explode(F.array("tag_a", "tag_b")).alias("tag"), F.lit(1).alias("n"))
-    return (
+    tags = (
         link_ends.union(post_tags.select("tag", F.lit(0)))
         .groupBy("tag")
         .agg(F.sum("n").alias("links"))
         .join(roots, "tag", "left")
         .withColumn("community", F.coalesce("community", "tag"))
-        .join(sizes, "community", "left")
+    )
+    return (
+        join_skewed(tags, sizes, ["community"], "left")
         .fillna({"community_size": 1})
         .select("tag", "community", "community_size", "links")
     )

@@ -24,8 +24,9 @@ VISIT_FLAGS = {3: "rescrape_3d", 7: "rescrape_7d"}
 
 
 def with_counters(snapshots: DataFrame) -> DataFrame:
-    """Add `week` and the `COUNTERS`. Only those that a report uses are read."""
-    numbers = {name: counter(F.col(column)) for name, column in COUNTERS.items()}
+    """Add `week` and those `COUNTERS` that the rows have. Only the ones used later are read."""
+    present = set(snapshots.columns)
+    numbers = {name: counter(F.col(text)) for name, text in COUNTERS.items() if text in present}
     return snapshots.withColumns({"week": week_start(F.col("scrape_date")), **numbers})
 
 

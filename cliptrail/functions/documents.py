@@ -3,13 +3,14 @@
 import json
 import math
 from base64 import b64encode
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 try:
     import yaml
@@ -34,12 +35,24 @@ def canonical_json(compact: Column) -> Column:
 
 def yaml_to_json(text: Column) -> Column:
     """One YAML 1.1 document without custom tags as canonical JSON; null if it is not one."""
-    if yaml is None:
-        raise ImportError("reading YAML needs the package PyYAML")
-    return _convert_yaml(text)
+    return _read_yaml(text, _dump, StringType())
+
+
+def yaml_strings(text: Column) -> Column:
+    """A YAML sequence as an array, with null for entries that are not strings.
+
+    An empty document is an empty sequence; anything else gives null.
+    """
 
+    def entries(value: object) -> list[str | None] | None:
+        if isinstance(value, list):
+            return [entry if isinstance(entry, str) else None for entry in value]
+        return [] if value is None else None
 
-def yaml_string(text: Column) -> Column:
+    return _read_yaml(text, entries, ArrayType(StringType()))
+
+
+def yaml_quote(text: Column) -> Column:
     """Any text as a double-quoted YAML scalar on one line."""
 
     def escape(piece: Column) -> Column:
@@ -55,18 +68,22 @@ def _polish(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: _dump(json.loads(text, parse_float=Decimal)), na_action="ignore")
 
 
-@F.pandas_udf(StringType())
-def _convert_yaml(texts: pd.Series) -> pd.Series:
-    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+def _read_yaml(text: Column, convert: Callable[[object], object], result: DataType) -> Column:
+    if yaml is None:
+        raise ImportError("reading YAML needs the package PyYAML")
 
-    def convert(text: str) -> str | None:
+    def read(document: str) -> object:
         try:
-            return _dump(yaml.load(text, loader))
+            return convert(yaml.load(document, getattr(yaml, "CSafeLoader", yaml.SafeLoader)))
         except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError):
             # Scalars that do not fit their tag, such as an impossible date, raise plain errors.
             return None
 
-    return texts.map(convert, na_action="ignore")
+    @F.pandas_udf(result)
+    def read_yaml(documents: pd.Series) -> pd.Series:
+        return documents.map(read, na_action="ignore")
+
+    return read_yaml(text)
 
 
 def _dump(value: object) -> str:

@@ -34,15 +34,16 @@ def post_id(url: Column) -> Column:
 
 def percent_decode(text: Column) -> Column:
     """Read %XX as UTF-8. Invalid bytes become U+FFFD; malformed escapes and plus signs stay."""
-    text = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    escaped = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
     # The JVM reads an encoded surrogate as one error, where Unicode counts each of its bytes.
-    text = F.regexp_replace(text, "(?i)%ED(?=%[AB])", "%FF")
-    return F.url_decode(_replace(text, {"+": "%2B"}))
+    escaped = F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF")
+    return F.when(text.contains("%"), F.url_decode(_replace(escaped, {"+": "%2B"}))).otherwise(text)
 
 
 def percent_encode(text: Column) -> Column:
     """Escape everything but ASCII letters, digits and _.-~ in upper-case hex."""
-    return _replace(F.url_encode(text), {"+": "%20", "*": "%2A", "%7E": "~"})
+    escaped = _replace(F.url_encode(text), {"+": "%20", "*": "%2A", "%7E": "~"})
+    return F.when(text.rlike(r"[^\w.~-]"), escaped).otherwise(text)
 
 
 def query_parameters(url: Column) -> Column:

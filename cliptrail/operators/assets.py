@@ -26,6 +26,11 @@ def cover_urls(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def first_tries(fetches: DataFrame, count: int = MAX_TRIES) -> DataFrame:
+    """Each URL's earliest tries, with their `place` from 1."""
+    return top_per_key(fetches, ["url"], ["fetched_at", "try_id"], count)
+
+
 def settle_downloads(
     fetches: DataFrame, max_tries: int = MAX_TRIES, keep_content: bool = False
 ) -> DataFrame:
@@ -44,7 +49,7 @@ def settle_downloads(
     )
     answered_at = F.when(F.col("outcome").isNotNull(), F.col("place"))
     return (
-        top_per_key(tries, ["url"], ["fetched_at", "try_id"], max_tries)
+        first_tries(tries, max_tries)
         .groupBy("url")
         .agg(
             F.coalesce(F.min_by("outcome", answered_at), F.lit("network_error")).alias("outcome"),

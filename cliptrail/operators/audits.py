@@ -129,10 +129,10 @@ def item_key_census(captures: DataFrame) -> DataFrame:
         .groupBy("scrape_date", "item_key", "value_type")
         .agg(F.count("*").alias("items"), F.count_if(F.col("pos") == 0).alias("first_keys"))
     )
-    # Every item has exactly one first key, so the day's total needs no second scan.
+    # Every item has exactly one first key, so the totals, one row a day, need no second scan.
     totals = census.groupBy("scrape_date").agg(F.sum("first_keys").alias("total"))
     all_days = Window.partitionBy("item_key", "value_type")
-    return census.join(totals, "scrape_date").select(
+    return census.join(F.broadcast(totals), "scrape_date").select(
         "scrape_date",
         "item_key",
         "value_type",

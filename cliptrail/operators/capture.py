@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match
 from cliptrail.operators.frames import sum_or_zero
+from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.ordering import last_per_key
 from cliptrail.operators.pages import REQUEST_KEY, settle_page_requests
 from cliptrail.operators.posts import CAPTURE_KEY
@@ -79,7 +80,7 @@ def final_states(work: DataFrame, new_captures: DataFrame) -> DataFrame:
     state = first_match(
         [(F.col("state") != "pending", F.col("state")), (F.isnull("pass_no"), "failed")], "captured"
     )
-    return work.join(won, [*CAPTURE_KEY, "state"], "left").select(
+    return join_skewed(work, won, [*CAPTURE_KEY, "state"], "left").select(
         F.col("scrape_date").alias("job_date"),
         "share_url",
         "kind",

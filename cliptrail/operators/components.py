@@ -7,6 +7,7 @@ node and a join, so a node with very many neighbours is never gathered in one ta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.operators.joins import join_skewed
 from cliptrail.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node that it sees."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").select(
+    return join_skewed(edges, least, ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
@@ -39,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of those."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_least_neighbours(edges), "node")
+        join_skewed(edges, _least_neighbours(edges), ["node"])
         .select(moved.alias("node"), F.col("least").alias("root"))
         .distinct()
     )

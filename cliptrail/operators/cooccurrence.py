@@ -11,6 +11,7 @@ goes uncounted, the earlier of its two last baskets, and one lookup settles that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.operators.joins import join_skewed
 from cliptrail.scratch import materialize
 
 TILE_ITEMS = 256
@@ -21,7 +22,8 @@ def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
 
     The input is read several times, so it should be materialized.
     """
-    sized = baskets.join(baskets.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+    sizes = baskets.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = join_skewed(baskets, sizes, ["basket"])
     items = materialize(
         sized.groupBy("item").agg(
             F.count("*").alias("count"), F.max(F.struct("size", "basket")).alias("last")

@@ -9,9 +9,10 @@ from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.dates import week_label
 from cliptrail.functions.json_values import Json, parse_json
 from cliptrail.functions.payloads import item_columns, misshapen_field, resolve_item
+from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.ordering import last_per_key
 from cliptrail.operators.worklist import config_lookup
-from cliptrail.schemas import CAPTURES, CONFIG_COLUMNS, ITEM, POST_RECORD
+from cliptrail.schemas import CAPTURES, CONFIG_COLUMNS, ITEM
 
 CAPTURE_KEY = ["scrape_date", "post_id"]
 WRITE_ORDER = ["stored_at", "capture_id"]
@@ -25,6 +26,17 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return last_per_key(captures, CAPTURE_KEY, WRITE_ORDER)
 
 
+def without_outdated(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The writes of posts for which nothing later is stored."""
+    versions = stored.select(*CAPTURE_KEY, F.struct(*WRITE_ORDER).alias("_stored"))
+    is_outdated = F.struct(*WRITE_ORDER) < F.col("_stored")
+    return (
+        writes.join(versions, CAPTURE_KEY, "left")
+        .where(~is_outdated.eqNullSafe(True))
+        .drop("_stored")
+    )
+
+
 def flatten_payloads(rows: DataFrame, payload: Json, keep: Sequence[str]) -> DataFrame:
     """The columns in `keep`, the item columns, and `reason` and `field` if the payload is unfit.
 
@@ -64,7 +76,7 @@ def flatten_captures(captures: DataFrame, columns: Sequence[str] = tuple(ITEM.na
 def enrich(flat: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add `period_web` and the config columns from a lookup unique by scrape_date and share_url."""
     key = ["scrape_date", "share_url"]
-    return flat.join(lookup.select(*key, *CONFIG_COLUMNS), key, "left").withColumn(
+    return join_skewed(flat, lookup.select(*key, *CONFIG_COLUMNS), key, "left").withColumn(
         "period_web", week_label(F.col("scrape_date"))
     )
 
@@ -75,11 +87,6 @@ def transform(captures: DataFrame, config: DataFrame) -> DataFrame:
     return enrich(flatten_captures(captures), lookup)
 
 
-def post_records(transformed: DataFrame) -> DataFrame:
-    """The key and the 36 record columns of the fit rows of `transform`."""
-    return transformed.where(F.isnull("reason")).select(*CAPTURE_KEY, *POST_RECORD.names)
-
-
 def extract_paths(
     captures: DataFrame, paths: Mapping[str, Sequence[str | int]], default: str | None = None
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from cliptrail.functions.paths import prefixes_ending_in
 from cliptrail.operators.frames import add_up, small_frame
 from cliptrail.schemas import DATE, TEXT, schema_of
 
-# The name of a stored page, from keyword, region, page and the day as yyyyMMdd.
-PAGE_NAME = "%1$s/%2$s/keyword_search_%1$s_%2$s_%3$d_%4$s"
+# A page is stored as <keyword>/<region>/keyword_search_<keyword>_<region>_<page>_<yyyyMMdd>.json.
+PAGE_STEM = "keyword_search"
 PAGE_ENDING = ".json"
 
 
@@ -29,7 +29,8 @@ class SearchGrid:
     def cells(self, keywords: DataFrame, objects: DataFrame) -> DataFrame:
         """Every cell with its `path`, and whether a `stored` object's name starts with that."""
         day = F.replace(F.col("search_date").cast("string"), F.lit("-"))
-        name = F.format_string(PAGE_NAME, "keyword", "region", "page", day)
+        file = F.concat_ws("_", F.lit(PAGE_STEM), "keyword", "region", "page", day)
+        name = F.concat_ws("/", "keyword", "region", file)
         wanted = (
             keywords.groupBy("keyword")
             .agg(F.min("keyword_pos").alias("keyword_pos"))

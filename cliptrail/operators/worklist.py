@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.text import strip
 from cliptrail.functions.urls import content_id, post_id, post_kind
+from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.ordering import number_rows
 from cliptrail.schemas import JOB_CONFIG
 
@@ -68,11 +69,12 @@ def listed_urls(config: DataFrame) -> DataFrame:
 def mark_captured(urls: DataFrame, captures: DataFrame) -> DataFrame:
     """Add each URL's `post_id` and whether that post was `captured` on the URL's job_date."""
     stored = captures.select(F.col("scrape_date").alias("job_date"), "post_id").distinct()
-    return (
-        urls.withColumn("post_id", post_id(F.col("share_url")))
-        .join(stored.withColumn("captured", F.lit(True)), ["job_date", "post_id"], "left")
-        .withColumn("captured", F.col("captured").isNotNull())
-    )
+    return join_skewed(
+        urls.withColumn("post_id", post_id(F.col("share_url"))),
+        stored.withColumn("captured", F.lit(True)),
+        ["job_date", "post_id"],
+        "left",
+    ).withColumn("captured", F.col("captured").isNotNull())
 
 
 def deal_to_workers(pending: DataFrame, workers: int, batch_size: int) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptrail.operators.ordering import last_per_key
 from cliptrail.operators.posts import (
     CAPTURE_KEY,
-    WRITE_ORDER,
     enrich,
     flatten_captures,
     flatten_payloads,
     transform,
+    without_outdated,
 )
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import POST_RECORD
@@ -30,14 +29,12 @@ def store_records(workspace: Workspace, captures: DataFrame, config: DataFrame)
     records, quarantine = workspace.records, workspace.quarantine
     days = days_in(captures)
     posts = transform(captures, config.where(F.col("job_date").isin(list(days))))
-    if days & (records.days() | quarantine.days()):
-        versions = posts.withColumn("is_new", F.lit(True))
-        for stored in (records, quarantine):
-            versions = versions.unionByName(stored.read(days), allowMissingColumns=True)
-        posts = last_per_key(versions, CAPTURE_KEY, [*WRITE_ORDER, "is_new"])
+    for stored in (records, quarantine):
+        if days & stored.days():
+            posts = without_outdated(posts, stored.read(days))
     posts = materialize(posts)
-    quarantine.replace_days(posts.where(F.isnotnull("reason")), days)
-    records.replace_days(posts.where(F.isnull("reason")), days)
+    quarantine.upsert(posts.where(F.isnotnull("reason")), CAPTURE_KEY, days, replacing=posts)
+    records.upsert(posts.where(F.isnull("reason")), CAPTURE_KEY, days, replacing=posts)
     return records.read(days).select(*CAPTURE_KEY, *POST_RECORD.names)
 
 
@@ -63,7 +60,5 @@ def transform_folders(workspace: Workspace, capture_files: Files, config_files:
     workspace.report("skipped_captures", skipped.select("path", "reason", "field"))
 
     records = posts.where(F.isnull("reason")).select("path", *CAPTURE_KEY, *POST_RECORD.names)
-    days = days_in(posts)
-    others = workspace.flat_records.read(days).join(posts, CAPTURE_KEY, "left_anti")
-    workspace.flat_records.replace_days(records.unionByName(others), days)
+    workspace.flat_records.upsert(records, CAPTURE_KEY, days_in(posts), replacing=posts)
     return records

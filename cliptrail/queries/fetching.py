@@ -63,12 +63,8 @@ def resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_request_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail request's query string, cleaned of stale signatures and set to its post."""
     query = item_query(F.col("request_url"), content_id(F.col("share_url")))
-    return (
-        read_table(spark, data_dir, "api_responses")
-        .select("response_id", "request_url", "share_url")
-        .distinct()
-        .select("response_id", query.alias("query"))
-    )
+    tries = read_table(spark, data_dir, "api_responses")
+    return tries.select("response_id", query.alias("query")).distinct()
 
 
 def resolve_asset_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

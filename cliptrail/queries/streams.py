@@ -1,5 +1,7 @@
 """The streaming jobs, fed with a stored table in several batches. Each gives its final table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def stream_load_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_day_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow how much of each day's work list is done as captures arrive."""
-    workspace, captures = _replayed(spark, data_dir, "captures")
+    columns = ["scrape_date", "post_id", "stored_at"]
+    workspace, captures = _replayed(spark, data_dir, "captures", columns)
     config = read_table(spark, data_dir, "job_config")
     monitors.follow_day_progress(workspace, captures, config).awaitTermination()
     return workspace.day_progress.read()
@@ -61,10 +64,14 @@ def stream_block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revisit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair day-3 and day-7 visits as they arrive, and keep the posts whose plays doubled."""
-    workspace, snapshots = _replayed(spark, data_dir, "post_snapshots")
+    columns = ["scrape_date", "share_url", "rescrape_3d", "rescrape_7d", "stats_playCount"]
+    workspace, snapshots = _replayed(spark, data_dir, "post_snapshots", columns)
     follow_revisits(workspace, snapshots).awaitTermination()
     return workspace.revisit_pairs.read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[Workspace, DataFrame]:
-    return Workspace.scratch(spark, "stream"), replay(read_table(spark, data_dir, table))
+def _replayed(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> tuple[Workspace, DataFrame]:
+    rows = read_table(spark, data_dir, table).select(*columns)
+    return Workspace.scratch(spark, "stream"), replay(rows)

@@ -61,7 +61,7 @@ class DayTable:
         self._finish_stopped_change()
         # With an attempt number of its own, the job cannot commit the leftovers of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).options(**attempt).mode("append").save(self.path)
+        self._writer(self._by_day(rows)).options(**attempt).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
         """Add the rows whose `keys` their day does not hold yet; nulls are equal.
@@ -76,37 +76,44 @@ class DayTable:
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows` without staging: for rows a rerun derives again."""
         self._finish_stopped_change()
-        self._overwrite(rows)
+        self._overwrite(self._by_day(rows))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows`, which may be derived from this table, the whole content of `days`."""
         self._finish_stopped_change()
+        mixed = len(days) > 1
         if self.days().isdisjoint(days):
-            self._overwrite(rows)
+            self._overwrite(self._by_day(rows) if mixed else rows)
         else:
-            self._stage_and_apply(rows, days)
+            self._stage_and_apply(rows, days, mixed)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Merge rows in, rewriting only the days they touch.
 
-        `combine` reduces the stored rows of those days and the new rows, which `is_new` marks, to
-        one row per key.
+        `combine` reduces the stored rows of those days and the new rows to one row per key.
         """
-        days = days_in(rows, self.day)
-        if self.day not in keys:
-            days |= days_in(self.read().join(rows, list(keys), "left_semi"), self.day)
-        stored = self.read(days).withColumn("is_new", F.lit(False))
-        new = project(rows, self.schema).withColumn("is_new", F.lit(True))
-        self.replace_days(combine(stored.union(new)), days)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows that are unique by `keys`, replacing the stored rows with the same keys."""
-        replaced = self.read().join(rows, list(keys), "left_semi")
-        days = days_in(rows.select(self.day).union(replaced.select(self.day)), self.day)
-        kept = self.read(days).join(rows, list(keys), "left_anti")
-        self.replace_days(kept.unionByName(project(rows, self.schema)), days)
+        days = self._days_touched(rows, keys)
+        self.replace_days(combine(self.read(days).union(project(rows, self.schema))), days)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        days: Days | None = None,
+        replacing: DataFrame | None = None,
+    ) -> None:
+        """Add rows in place of the stored rows that have their keys, or the keys of `replacing`.
+
+        Pass the `days` that hold those keys where they are known, to save a scan.
+        """
+        replacing = rows if replacing is None else replacing
+        days = self._days_touched(replacing, keys) if days is None else days
+        if not self.days().isdisjoint(days):
+            kept = self.read(days).join(replacing, list(keys), "left_anti")
+            rows = kept.unionByName(project(rows, self.schema))
+        self.replace_days(rows, days)
 
     def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
         """Assign to the rows for which `where` is true, and return their number.
@@ -125,7 +132,8 @@ class DayTable:
         }
         days, affected = self._matches(where, changed.get(self.day, F.col(self.day)))
         if affected:
-            self._stage_and_apply(self.read(days).withColumns(changed), days, statement, affected)
+            rows = self.read(days).withColumns(changed)
+            self._stage_and_apply(rows, days, self.day in changed, statement, affected)
         return affected
 
     def delete(self, where: Column) -> int:
@@ -133,7 +141,7 @@ class DayTable:
         self._finish_stopped_change()
         days, affected = self._matches(where, F.col(self.day))
         if affected:
-            self._stage_and_apply(self.read(days).where(~where.eqNullSafe(True)), days)
+            self._stage_and_apply(self.read(days).where(~where.eqNullSafe(True)), days, mixed=False)
         return affected
 
     @property
@@ -153,18 +161,27 @@ class DayTable:
         dated = day.isNotNull() & day.isin([each for each in days if each is not None])
         return dated | day.isNull() if None in days else dated
 
+    def _days_touched(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
+        """The days of the rows and of the stored rows with the same keys."""
+        days = rows.select(self.day)
+        if self.day not in keys:
+            days = days.union(self.read().join(rows, list(keys), "left_semi").select(self.day))
+        return days_in(days, self.day)
+
     def _matches(self, where: Column, new_day: Column) -> tuple[set[date | None], int]:
         """The days that the matching rows lie in or move to, and the number of those rows."""
         places = self.read().where(where).select(F.explode(F.array(self.day, new_day)).alias("day"))
         counts = dict(places.groupBy("day").count().collect())
         return set(counts), sum(counts.values()) // 2
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows of mixed days so that a small day gets one file and a large day many."""
+        return rows.hint("rebalance", self.day)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
         return (
             project(rows, self.schema)
             .withColumn(_WEEK, week_table(F.col(self.day)))
-            .hint("rebalance", self.day)
             .write.format(self.format)
             .options(**format_options(self.format))
             .partitionBy(_WEEK, self.day)
@@ -174,17 +191,17 @@ class DayTable:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _stage_and_apply(
-        self, rows: DataFrame, days: Days, statement: str = "", affected: int = 0
+        self, rows: DataFrame, days: Days, mixed: bool, statement: str = "", affected: int = 0
     ) -> None:
         folder = StagingFolder.inside(self._root / "_staged")
         change = _Change(folder, set(days), statement, affected)
         change.save(project(rows, self.schema))
-        self._apply(change)
+        self._apply(change, mixed)
         folder.discard()
 
-    def _apply(self, change: "_Change") -> None:
+    def _apply(self, change: "_Change", mixed: bool = True) -> None:
         rows = change.rows(self.schema)
-        self._overwrite(rows)
+        self._overwrite(self._by_day(rows) if mixed else rows)
         folders = self._day_folders()
         for emptied in (change.days & folders.keys()) - days_in(rows, self.day):
             nothing = small_frame(self.spark, self.schema).drop(self.day)

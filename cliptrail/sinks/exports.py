@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cliptrail.functions.documents import yaml_string
+from cliptrail.functions.documents import yaml_quote
 from cliptrail.functions.paths import segment
 from cliptrail.schemas import JOB_CONFIG
 from cliptrail.sinks.formats import format_options
@@ -31,7 +31,7 @@ def write_url_list(worklist: DataFrame, folder: str) -> None:
     entries = (
         worklist.where(F.isnotnull("url_pos"))
         .orderBy("url_pos")
-        .select(F.concat(F.lit("- "), yaml_string(F.col("share_url"))))
+        .select(F.concat(F.lit("- "), yaml_quote(F.col("share_url"))))
     )
     entries.write.mode("overwrite").text(folder)
     _name_parts(Location(worklist.sparkSession, folder), "share_urls", ".yaml")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliptrail.functions.documents import yaml_to_json
-from cliptrail.functions.json_values import Json, parse_json
+from cliptrail.functions.documents import yaml_strings
 from cliptrail.functions.paths import file_name, folder_day
 from cliptrail.functions.text import strip
 from cliptrail.operators.frames import enforce_schema
@@ -60,14 +59,11 @@ def read_config_lookup(files: Files) -> DataFrame:
 def parse_url_lists(files: Files) -> DataFrame:
     """Each share_urls*.yaml file with its `urls`, which are null unless it is a YAML sequence."""
     name = file_name(F.col("path"))
-    lists = (
+    return (
         text_files(files)
         .where(name.startswith("share_urls") & name.endswith(".yaml"))
-        .select("path", yaml_to_json(F.col("content")).alias("entries"))
+        .select("path", yaml_strings(F.col("content")).alias("urls"))
     )
-    parsed, document = parse_json(lists, "entries")
-    urls = F.transform(document.elements(), lambda entry: Json(entry).string())
-    return parsed.select("path", urls.alias("urls"))
 
 
 def list_entries(lists: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions.urls import item_url
-from cliptrail.operators.assets import MAX_TRIES
+from cliptrail.operators.assets import MAX_TRIES, first_tries
 from cliptrail.operators.capture import answered, successful_requests
 from cliptrail.operators.pages import REQUEST_KEY, read_page_states
 from cliptrail.operators.responses import MAX_ATTEMPTS, classify_tries
@@ -57,12 +57,12 @@ class RecordedPosts:
 
 @dataclass(frozen=True)
 class RecordedImages:
-    """Answers each download with the tries that a log holds for its URL."""
+    """Answers each download with the first tries that a log holds for its URL."""
 
     fetches: DataFrame
 
     def fetch_images(self, urls: DataFrame) -> DataFrame:
-        return self.fetches.join(urls, "url", "left_semi")
+        return first_tries(self.fetches).drop("place").join(urls, "url", "left_semi")
 
 
 @dataclass(frozen=True)

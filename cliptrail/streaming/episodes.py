@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptrail.functions.dates import window_start
 from cliptrail.functions.markup import is_blocked
+from cliptrail.operators.joins import join_skewed
 from cliptrail.plans.workspace import Workspace
-from cliptrail.scratch import materialize
+from cliptrail.scratch import broadcast_if_small, materialize
 from cliptrail.sinks.day_table import days_in
 from cliptrail.streaming.feeds import start_job
 
@@ -33,7 +34,7 @@ def find_episodes(blocked: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
         .select("worker_id", "slot", F.max("opened_at").over(in_order).alias("started_at"))
     )
     return (
-        pages.join(slots, ["worker_id", "slot"])
+        join_skewed(pages, slots, ["worker_id", "slot"])
         .groupBy("worker_id", "started_at")
         .agg(
             F.max("fetched_at").alias("ended_at"),
@@ -52,28 +53,24 @@ def follow_block_episodes(
     episodes within reach. The episodes of that span are found again from `blocked_pages`.
     """
     seen, episodes = workspace.blocked_pages, workspace.block_episodes
+    stream = (
+        pages.where(is_blocked(F.col("html")))
+        .withColumn("day", F.col("fetched_at").cast("date"))
+        .select(*seen.schema.names)
+    )
 
     def apply_batch(batch: DataFrame) -> None:
-        blocked = materialize(
-            batch.where(is_blocked(F.col("html")))
-            .withColumn("day", F.col("fetched_at").cast("date"))
-            .select(*seen.schema.names)
-            .distinct()
-        )
-        spans = materialize(_reopened_spans(blocked, episodes.read()))
+        blocked = materialize(batch.distinct())
+        spans = broadcast_if_small(_reopened_spans(blocked, episodes.read()))
         each_day = F.sequence(F.col("since").cast("date"), F.col("until").cast("date"))
         days = days_in(spans.select(F.explode(each_day).alias("day")), "day")
         seen.append_new(blocked, ["fetch_id"], days)
-        found = find_episodes(seen.read(days).join(spans, "worker_id").where(_in_span("fetched_at")))
+        reopened = seen.read(days).join(spans, "worker_id").where(_in_span("fetched_at"))
+        found = find_episodes(reopened).withColumn("day", F.col("started_at").cast("date"))
         kept = episodes.read(days).join(spans, "worker_id", "left").where(~_in_span("started_at"))
-        episodes.replace_days(
-            found.union(kept.select(*found.columns)).withColumn(
-                "day", F.col("started_at").cast("date")
-            ),
-            days,
-        )
+        episodes.replace_days(found.union(kept.select(*found.columns)), days)
 
-    return start_job(workspace, "block_episodes", pages, apply_batch, interval)
+    return start_job(workspace, "block_episodes", stream, apply_batch, interval)
 
 
 def _reopened_spans(blocked: DataFrame, stored: DataFrame) -> DataFrame:

@@ -46,13 +46,13 @@ def load_arriving_files(
     """Add to `post_snapshots` the records that their day lacks; note each file in `loaded_files`."""
 
     def apply_batch(batch: DataFrame) -> None:
-        entries = materialize(read_record_files(batch))
+        entries = materialize(batch)
         days = days_in(entries)
         records = usable_records(entries).distinct()
         workspace.post_snapshots.append_new(records, POST_RECORD.names, days)
         workspace.loaded_files.append_new(file_report(entries), ["path"], days)
 
-    return start_job(workspace, "load_arriving_files", files, apply_batch, interval)
+    return start_job(workspace, "load_files", read_record_files(files), apply_batch, interval)
 
 
 def load_progress(workspace: Workspace) -> DataFrame:

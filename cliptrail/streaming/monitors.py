@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptrail.functions.dates import window_start
 from cliptrail.functions.urls import post_id
+from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.responses import classify_tries
 from cliptrail.operators.worklist import listed_urls
 from cliptrail.plans.workspace import Workspace
@@ -39,7 +40,8 @@ def follow_day_progress(
         refresh(days_in(batch))
 
     refresh(days_in(listed_urls(config), "job_date") - progress.days())
-    return start_job(workspace, "day_progress", captures, apply_batch, interval)
+    stream = captures.select(*arrivals.schema.names)
+    return start_job(workspace, "day_progress", stream, apply_batch, interval)
 
 
 def work_list_progress(config: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -47,12 +49,10 @@ def work_list_progress(config: DataFrame, arrivals: DataFrame) -> DataFrame:
     first_arrivals = arrivals.groupBy(F.col("scrape_date").alias("job_date"), "post_id").agg(
         F.min("stored_at").alias("processed_at")
     )
+    urls = listed_urls(config).select("job_date", "share_url").distinct()
+    posts = urls.select("job_date", post_id(F.col("share_url")).alias("post_id"))
     return (
-        listed_urls(config)
-        .select("job_date", "share_url")
-        .distinct()
-        .withColumn("post_id", post_id(F.col("share_url")))
-        .join(first_arrivals, ["job_date", "post_id"], "left")
+        join_skewed(posts, first_arrivals, ["job_date", "post_id"], "left")
         .groupBy("job_date")
         .agg(
             F.count("*").alias("urls"),
@@ -67,22 +67,21 @@ def follow_fetch_health(
     workspace: Workspace, responses: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `fetch_health`: the tries of each ten-minute window by class, and the time waited."""
-    seen = workspace.classified_tries
+    seen, moment = workspace.classified_tries, F.col("fetched_at")
+    stream = (
+        classify_tries(responses)
+        .withColumn("window_start", window_start(moment, HEALTH_WINDOW_MINUTES))
+        .withColumn("day", moment.cast("date"))
+        .select(*seen.schema.names)
+    )
 
     def apply_batch(batch: DataFrame) -> None:
-        moment = F.col("fetched_at")
-        tries = materialize(
-            classify_tries(batch)
-            .withColumn("window_start", window_start(moment, HEALTH_WINDOW_MINUTES))
-            .withColumn("day", moment.cast("date"))
-            .select(*seen.schema.names)
-            .distinct()
-        )
+        tries = materialize(batch.distinct())
         days = days_in(tries, "day")
         seen.append_new(tries, ["response_id"], days)
         workspace.fetch_health.overwrite_days(_count_tries(seen.read(days)))
 
-    return start_job(workspace, "fetch_health", responses, apply_batch, interval)
+    return start_job(workspace, "fetch_health", stream, apply_batch, interval)
 
 
 def _count_tries(tries: DataFrame) -> DataFrame:

@@ -23,18 +23,17 @@ def follow_revisits(
     Both visits of a pair are filed in `visits` under the date of the day-3 visit, so a batch finds
     all partners in the days that it writes.
     """
+    date_3d = F.date_sub("scrape_date", F.col("visit_day") - 3).alias("date_3d")
+    stream = by_visit_day(snapshots).select("share_url", date_3d, "visit_day", "plays")
 
     def apply_batch(batch: DataFrame) -> None:
-        date_3d = F.date_sub("scrape_date", F.col("visit_day") - 3).alias("date_3d")
-        new = materialize(
-            by_visit_day(batch).select("share_url", date_3d, "visit_day", "plays").distinct()
-        )
+        new = materialize(batch.distinct())
         days = days_in(new, "date_3d")
         workspace.visits.append_new(new, ["share_url", "visit_day", "plays"], days)
         pairs = _doubled(workspace.visits.read(days).join(new, _PAIR_KEY, "left_semi"))
         workspace.revisit_pairs.append_new(pairs, ["share_url", "plays_3d", "plays_7d"], days)
 
-    return start_job(workspace, "revisit_pairs", snapshots, apply_batch, interval)
+    return start_job(workspace, "revisit_pairs", stream, apply_batch, interval)
 
 
 def _doubled(visits: DataFrame) -> DataFrame:

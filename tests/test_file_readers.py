@@ -77,9 +77,10 @@ def test_config_text_agrees_with_the_csv_module(spark, bodies):
 
 def test_url_lists_keep_order_and_a_bad_list_gives_nothing(spark):
     contents = {
-        "share_urls_1.yaml": "# note\r\n- a#b # note\r\n\r\n- ' c'\r\n- 5\r\n- \"d\\t\"\r\n- a#b",
+        "share_urls_1.yaml": "# note\r\n- a#b # note\r\n\r\n- ' c'\r\n- 2025-01-08\r\n- \"d\\t\"\r\n- a#b",
         "share_urls_2.yaml": "- good\n- 'cut",
         "share_urls_3.yaml": "key: value",
+        "share_urls_4.yaml": "",
         "other.yaml": "- x",
     }
     lists = config_files.parse_url_lists(text_table(spark, contents))

@@ -4,7 +4,7 @@ import yaml
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cliptrail.functions.documents import canonical_json, yaml_string, yaml_to_json
+from cliptrail.functions.documents import canonical_json, yaml_quote, yaml_to_json
 from cliptrail.functions.json_values import Json, parse_json
 from cliptrail.schemas import TEXT, schema_of
 from tests.brute_force import INVALID, canonical, strict_json
@@ -90,5 +90,5 @@ def test_yaml_documents(spark):
 @given(st.lists(st.text(max_size=8), min_size=100, max_size=100))
 def test_any_text_survives_as_a_yaml_entry(spark, texts):
     texts += ["null", " a #b: ", "\\\"'", "".join(map(chr, (0, 0x85, 0x2028, 0xFEFF, 0xFFFF)))]
-    lines = [f"- {scalar}\n" for scalar in evaluate(spark, yaml_string, texts)]
+    lines = [f"- {scalar}\n" for scalar in evaluate(spark, yaml_quote, texts)]
     assert yaml.safe_load("".join(lines)) == texts

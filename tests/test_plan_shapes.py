@@ -7,6 +7,7 @@ import pytest
 
 from cliptrail.cli import named_queries
 from cliptrail.operators.capture import successful_requests
+from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.worklist import due_on
 from cliptrail.schemas import JOB_CONFIG
 from cliptrail.scratch import scratch_folder, shared_folder
@@ -69,6 +70,22 @@ def test_top_posts_and_their_totals_share_one_shuffle(spark, data_dir):
     assert "ReusedExchange" in plan_of(top)
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
+    session = spark.newSession()
+    for setting, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }.items():
+        session.conf.set(setting, value)
+    rows = session.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "id")
+    lookup = session.range(200_000).selectExpr("id div 2 AS key").groupBy("key").count()
+    totals = join_skewed(rows, lookup, ["key"], "left").groupBy("key").sum("id", "count")
+    assert len(totals.collect()) == 5000
+    assert "skew=true" in plan_of(totals)
+
+
 def test_a_report_reads_only_its_columns(spark, data_dir):
     plan = plan_of(named_queries()["author_name_history"](spark, data_dir))
     columns = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1])
