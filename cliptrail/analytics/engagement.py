@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cliptrail.analytics.visits import VISIT_FLAGS, post_rows, posts_and_authors, reach
+from cliptrail.analytics.visits import post_rows, posts_and_authors, reach
 from cliptrail.functions.paths import segment
 from cliptrail.operators.frames import sum_or_zero
 from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.ordering import histogram_median, top_per_key
+from cliptrail.schemas import VISIT_FLAGS
 from cliptrail.scratch import materialize
 
 _GAINS = {
@@ -63,7 +64,8 @@ def summarize_regions(snapshots: DataFrame) -> DataFrame:
         sum_or_zero(F.col("plays") * F.col("posts")).alias("plays"),
         F.sum("interactions").alias("interactions"),
     )
-    return totals.join(histogram_median(histogram, "group", "plays", "posts"), "group", "left").select(
+    medians = histogram_median(histogram, "group", "plays", "posts")
+    return totals.join(medians, "group", "left").select(
         "group.*",
         *totals.columns[1:],
         F.try_divide("interactions", "plays").alias("engagement_rate"),

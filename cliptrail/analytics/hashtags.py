@@ -34,20 +34,19 @@ def pairs_used_together(snapshots: DataFrame) -> DataFrame:
     """Every pair of tags that share at least two posts, with their Jaccard index and lift."""
     all_posts = snapshots.agg(F.count_distinct("share_url").cast("double")).scalar()
     expected = F.col("posts_a").cast("double") * F.col("posts_b")
-    return _tag_pairs(_post_tags(snapshots)).withColumns(
+    return _tag_pairs(snapshots).withColumns(
         {"jaccard": F.col("posts") / _either(), "lift": F.col("posts") * all_posts / expected}
     )
 
 
 def topics(snapshots: DataFrame) -> DataFrame:
     """Each tag's `community`: the least tag among all that chains of links connect it with."""
-    post_tags = _post_tags(snapshots)
-    links = materialize(_tag_pairs(post_tags).where(F.col("posts") * LINK_ONE_IN >= _either()))
+    links = materialize(_tag_pairs(snapshots).where(F.col("posts") * LINK_ONE_IN >= _either()))
     roots = connected_components(links, "tag_a", "tag_b").toDF("tag", "community")
     sizes = roots.groupBy("community").agg((F.count("*") + 1).alias("community_size"))
     link_ends = links.select(F.explode(F.array("tag_a", "tag_b")).alias("tag"), F.lit(1).alias("n"))
     tags = (
-        link_ends.union(post_tags.select("tag", F.lit(0)))
+        link_ends.union(_tagged(snapshots).select("tag", F.lit(0)))
         .groupBy("tag")
         .agg(F.sum("n").alias("links"))
         .join(roots, "tag", "left")
@@ -64,11 +63,8 @@ def _tagged(snapshots: DataFrame) -> DataFrame:
     return post_rows(snapshots).withColumn("tag", F.explode(split_hashtags(F.col("desc"))))
 
 
-def _post_tags(snapshots: DataFrame) -> DataFrame:
-    return materialize(_tagged(snapshots).select("share_url", "tag").distinct())
-
-
-def _tag_pairs(post_tags: DataFrame) -> DataFrame:
+def _tag_pairs(snapshots: DataFrame) -> DataFrame:
+    post_tags = _tagged(snapshots).select("share_url", "tag").distinct()
     pairs = repeated_pairs(post_tags.toDF("basket", "item"))
     return pairs.toDF("tag_a", "tag_b", "posts", "posts_a", "posts_b")
 

@@ -44,7 +44,9 @@ def merge_reach(sketches: DayTable, snapshots: DataFrame) -> None:
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Distinct posts, authors and tracks at each of the `LEVELS`, from the sketches alone."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS
+    ]
     levels = [
         sketches.groupBy(*keys).agg(*estimates).select(F.lit(level).alias("level"), "*")
         for level, keys in LEVELS.items()
@@ -52,7 +54,9 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), levels)
 
 
-def play_quantiles(snapshots: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def play_quantiles(
+    snapshots: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Per region, visit day and percent: the number of posts and that percentile of their plays."""
     quantiles = F.percentile_approx("plays", [each / 100 for each in percents], QUANTILE_ACCURACY)
     return (

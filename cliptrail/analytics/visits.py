@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cliptrail.functions.dates import week_start
 from cliptrail.functions.text import counter
 from cliptrail.operators.frames import sum_or_zero
+from cliptrail.schemas import VISIT_FLAGS
 
 COUNTERS = {
     "plays": "stats_playCount",
@@ -20,8 +21,6 @@ COUNTERS = {
     "videos": "author_videoCount",
 }
 
-VISIT_FLAGS = {3: "rescrape_3d", 7: "rescrape_7d"}
-
 
 def with_counters(snapshots: DataFrame) -> DataFrame:
     """Add `week` and those `COUNTERS` that the rows have. Only the ones used later are read."""
@@ -36,7 +35,7 @@ def post_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def by_visit_day(snapshots: DataFrame) -> DataFrame:
-    """The post rows with a play count, once for each `visit_day`, 3 or 7, that they are marked as."""
+    """The post rows with a play count, once for each `visit_day`, 3 or 7, that they stand for."""
     days = [F.when(F.col(flag) == 1, day) for day, flag in VISIT_FLAGS.items()]
     return (
         post_rows(snapshots)
@@ -46,7 +45,7 @@ def by_visit_day(snapshots: DataFrame) -> DataFrame:
 
 
 def posts_and_authors(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str]) -> DataFrame:
-    """Reduce post rows, in one scan and one shuffle, to each group's posts and each group's authors.
+    """Reduce post rows, in one scan and one shuffle, to each group's posts and its authors.
 
     A post's row has its share_url and the maxima of the `greatest` columns. An author's row has
     only its author_id.
@@ -64,7 +63,7 @@ def posts_and_authors(rows: DataFrame, keys: Sequence[str], greatest: Sequence[s
 
 
 def reach(rows: DataFrame, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
-    """Per group of post rows: distinct `posts` and `authors`, `plays`, and the greatest `labels`."""
+    """Per group of post rows: distinct `posts` and `authors`, `plays`, and greatest `labels`."""
     return (
         posts_and_authors(rows, keys, ["plays", *labels])
         .groupBy(*keys)

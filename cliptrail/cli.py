@@ -80,11 +80,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run one day: select the due posts, capture, transform and load them."""
     workspace = Workspace(spark, args.workspace)
-    tables = _input_tables(spark, args)
+    earlier = _input_tables(spark, args).get("captures")
     now = args.now or datetime.now(UTC)
     config = read_table(spark, args.tables, "job_config")
     transport = _post_transport(workspace, local_date(now, args.zone), args)
-    print(run_day(workspace, config, transport, now, args.zone, tables.get("captures"), args.strict))
+    print(run_day(workspace, config, transport, now, args.zone, earlier, args.strict))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -201,7 +201,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _input_tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
-    present = {entry.name.removesuffix(".parquet") for entry in Location(spark, args.tables).children()}
+    entries = Location(spark, args.tables).children()
+    present = {entry.name.removesuffix(".parquet") for entry in entries}
     return {name: read_table(spark, args.tables, name) for name in TABLES if name in present}
 
 

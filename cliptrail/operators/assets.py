@@ -44,7 +44,8 @@ def settle_downloads(
     facts = [F.length(accepted).cast("long").alias("length"), F.sha2(accepted, 256).alias("sha256")]
     if keep_content:
         facts.append(accepted.alias("content"))
-    tries = fetches.withColumn("outcome", first_match([*refusals, (body.isNotNull(), "ok")])).select(
+    outcome = first_match([*refusals, (body.isNotNull(), "ok")])
+    tries = fetches.withColumn("outcome", outcome).select(
         "url", "fetched_at", "try_id", "outcome", F.struct(*facts).alias("facts")
     )
     answered_at = F.when(F.col("outcome").isNotNull(), F.col("place"))

@@ -69,6 +69,14 @@ def wrap_captures(answers: DataFrame) -> DataFrame:
     )
 
 
+def captures_from_logs(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The capture of every day and post that the request logs hold a payload for."""
+    successes = successful_requests(pages, responses, keep_html=False)
+    routed = route(successes.withColumnRenamed("kind", "answered_as"))
+    answers = routed.where(F.col("fetchable") & (F.col("kind") == F.col("answered_as")))
+    return wrap_captures(answers.drop("answered_as", "content_id", "fetchable"))
+
+
 def final_states(work: DataFrame, new_captures: DataFrame) -> DataFrame:
     """The rows of `triage` after a run: pending URLs are `captured` with their post or `failed`."""
     won = new_captures.select(

@@ -18,12 +18,9 @@ TILE_ITEMS = 256
 
 
 def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """From distinct rows (basket, item): item_a < item_b, `shared`, `count_a` and `count_b`.
-
-    The input is read several times, so it should be materialized.
-    """
+    """From distinct rows (basket, item): item_a < item_b, `shared`, `count_a` and `count_b`."""
     sizes = baskets.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = join_skewed(baskets, sizes, ["basket"])
+    sized = materialize(join_skewed(baskets, sizes, ["basket"]))
     items = materialize(
         sized.groupBy("item").agg(
             F.count("*").alias("count"), F.max(F.struct("size", "basket")).alias("last")
@@ -44,8 +41,8 @@ def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
         .join(side("a"), "item_a")
         .join(side("b"), "item_b")
         .withColumns(uncounted)
-        .join(baskets.withColumn("also", F.lit(1)), ["basket", "item"], "left")
-        .withColumn("shared", F.col("count") + F.coalesce("also", F.lit(0)))
+        .join(sized, ["basket", "item"], "left")
+        .withColumn("shared", F.col("count") + F.isnotnull("size").cast("int"))
         .where(F.col("shared") > 1)
         .select("item_a", "item_b", "shared", "count_a", "count_b")
     )
@@ -55,18 +52,18 @@ def _count_pairs(prefixes: DataFrame, tile_items: int) -> DataFrame:
     """Count candidate pairs. A large basket is cut into slices, and each task pairs two slices."""
     slices = (
         prefixes.withColumn("slices", F.ceil(F.col("size") / tile_items))
-        .groupBy("basket", "slices", F.pmod(F.xxhash64("item"), F.col("slices")).alias("slice"))
-        .agg(F.collect_list("item").alias("items"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .groupBy("basket", F.pmod(F.xxhash64("item"), F.col("slices")).alias("slice"))
+        .agg(F.max("slices").alias("slices"), F.collect_list("item").alias("items"))
     )
-    mirrored = slices.select(
-        "basket",
-        F.col("partner").alias("slice"),
-        F.col("slice").alias("partner"),
-        F.col("items").alias("others"),
+    whole = slices.where(F.col("slices") == 1).select("items", F.col("items").alias("others"))
+    cut = slices.where(F.col("slices") > 1).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
+    mirrored = cut.selectExpr("basket", "partner AS slice", "slice AS partner", "items AS others")
+    # A broadcast join would leave all the tiles of a slice in one task.
+    tiles = cut.join(mirrored.hint("merge"), ["basket", "slice", "partner"])
     return (
-        slices.join(mirrored.hint("merge"), ["basket", "slice", "partner"])
+        whole.union(tiles.select("items", "others"))
         .select(F.explode("items").alias("item_a"), "others")
         .select("item_a", F.explode("others").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.dates import parse_date
 from cliptrail.functions.paths import prefixes_ending_in
+from cliptrail.functions.text import first_group
 from cliptrail.operators.frames import add_up, small_frame
 from cliptrail.schemas import DATE, TEXT, schema_of
 
@@ -17,6 +19,13 @@ PAGE_STEM = "keyword_search"
 PAGE_ENDING = ".json"
 
 
+def page_origin(path: Column) -> dict[str, Column]:
+    """The `region` and `search_date` in the name of a stored page; null for other names."""
+    pattern = r"_([^_/]+)_\d+_(\d{4})(\d\d)(\d\d)\.json\z"
+    region, *day = (first_group(path, pattern, group) for group in (1, 2, 3, 4))
+    return {"region": region, "search_date": parse_date(F.concat_ws("-", *day))}
+
+
 @dataclass(frozen=True)
 class SearchGrid:
     """The result pages wanted for every keyword, and the prefix under which they are stored."""

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.dates import week_label
 from cliptrail.functions.text import strip
 from cliptrail.functions.urls import content_id, post_id, post_kind
+from cliptrail.operators.frames import enforce_schema
 from cliptrail.operators.joins import join_skewed
-from cliptrail.operators.ordering import number_rows
-from cliptrail.schemas import JOB_CONFIG
+from cliptrail.operators.ordering import first_per_key, number_rows
+from cliptrail.schemas import JOB_CONFIG, VISIT_FLAGS
 
 # After region and first_seen_date, these make the work order total within a day.
 _TIE_BREAKERS = ("share_url", "period", "aweme_id", "create_time", "rescrape_3d", "rescrape_7d")
@@ -20,13 +22,34 @@ def work_order(*tie_breakers: str) -> list[Column | str]:
     return [F.asc_nulls_first("region"), F.desc_nulls_last("first_seen_date"), *tie_breakers]
 
 
+def schedule_visits(sightings: DataFrame) -> DataFrame:
+    """Config rows for the day-3 and day-7 visits of each post, counted from its first sighting.
+
+    A sighting has share_url, aweme_id, region and search_date. Of one day's sightings, the least by
+    region and id counts. Searches do not tell when a post was made, so create_time is null.
+    """
+    seen = F.col("search_date")
+    order = [seen, "region", "aweme_id"]
+    dated = sightings.where(F.isnotnull("share_url") & seen.isNotNull())
+    posts = first_per_key(dated.select("share_url", *order), ["share_url"], order)
+    visits = posts.withColumn("visit_day", F.explode(F.lit(list(VISIT_FLAGS)))).withColumns(
+        {
+            "job_date": F.date_add(seen, "visit_day"),
+            "period": week_label(seen),
+            "first_seen_date": seen,
+            **{flag: F.col("visit_day") == day for day, flag in VISIT_FLAGS.items()},
+        }
+    )
+    return enforce_schema(visits, JOB_CONFIG)
+
+
 def due_on(config: DataFrame, day: date) -> DataFrame:
     """The config rows due on a day."""
     return config.where(F.col("job_date") == day)
 
 
 def number_worklist(due: DataFrame) -> DataFrame:
-    """Give one day's config rows their `pos` in work order, and those with a URL their `url_pos`."""
+    """Give one day's rows their `pos` in work order, and those with a URL their `url_pos`."""
     has_url = F.col("share_url").isNotNull()
     numbered = number_rows(due, work_order(*_TIE_BREAKERS))
     return number_rows(numbered, ["pos"], within=[has_url], name="url_pos").select(
@@ -45,11 +68,12 @@ def config_lookup(config: DataFrame) -> DataFrame:
         "first_seen_date",
     )
     key = ("job_date", "share_url")
+    columns = [name if name in key else f"last.{name}" for name in JOB_CONFIG.names]
     return (
         config.where(F.col("job_date").isNotNull() & (F.col("share_url") != ""))
         .groupBy("job_date", strip(F.col("share_url")).alias("share_url"))
         .agg(F.max(ranked_row).alias("last"), F.count("*").alias("candidates"))
-        .select(*[name if name in key else f"last.{name}" for name in JOB_CONFIG.names], "candidates")
+        .select(*columns, "candidates")
     )
 
 

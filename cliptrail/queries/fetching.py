@@ -31,6 +31,13 @@ def capture_pass_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.pass_progress(capture.states_from_logs(work, *_request_logs(spark, data_dir)))
 
 
+def rebuild_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures made anew from the request logs, as after a loss or a change to the parsing."""
+    return capture.captures_from_logs(*_request_logs(spark, data_dir)).select(
+        "scrape_date", "post_id", "share_url", "kind", "pass_no", "data"
+    )
+
+
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's embedded JSON, or why it has none, and whether it is behind a login."""
     states = pages.read_page_states(read_table(spark, data_dir, "post_pages"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cliptrail.plans.capture import pack_capture_files
 from cliptrail.plans.workspace import Workspace
 from cliptrail.scratch import materialize
-from cliptrail.sources import config_files, documents, json_files
+from cliptrail.sources import config_files, documents, json_files, record_files
 from cliptrail.sources.tables import read_table
 
 # Search results lie under search/<keyword>/.
@@ -32,6 +32,12 @@ def scan_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_capture_files(Workspace.scratch(spark, "capture-files"), files)
 
 
+def skipped_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record files that a load would skip, wholly or in part, and why."""
+    entries = record_files.read_record_files(read_table(spark, data_dir, "record_files"))
+    return record_files.file_report(entries).where(F.isnotnull("problem"))
+
+
 def read_documents(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Each JSON, YAML or text file as one document, null where its content is bad."""
     return documents.load_documents(read_table(spark, data_dir, "config_files"), strict)

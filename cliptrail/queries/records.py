@@ -86,9 +86,8 @@ def backfill_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every captured day into a copy of the weekly tables; describe each day afterwards."""
     workspace = Workspace.scratch(spark, "backfill")
     workspace.post_snapshots.append(read_table(spark, data_dir, "post_snapshots"))
-    days = load.backfill(
-        workspace, read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "job_config")
-    )
+    captures = read_table(spark, data_dir, "captures")
+    days = load.backfill(workspace, captures, read_table(spark, data_dir, "job_config"))
     described = describe_loaded_days(workspace.post_snapshots.read())
     reloaded = F.col("scrape_date").isin(list(days)).alias("reloaded")
     return described.select(*described.columns[:2], reloaded, *described.columns[2:])

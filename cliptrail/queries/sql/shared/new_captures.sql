@@ -1,13 +1,6 @@
 -- The capture that the recorded requests give each due post that was not stored.
-WITH successes AS (
-    SELECT scrape_date, share_url, pass_no, 'video' AS kind, state AS data
-    FROM ${supersede_gated_pages} WHERE outcome = 'ok'
-    UNION ALL
-    SELECT scrape_date, share_url, pass_no, 'photo', payload
-    FROM ${resolve_attempts} WHERE has_payload)
-SELECT scrape_date, post_id, share_url, pass_no, data
-FROM successes JOIN ${route_urls} USING (share_url, kind)
+FROM ${shared/answered_requests}
 SEMI JOIN (SELECT job_date AS scrape_date, share_url FROM job_config) USING (scrape_date, share_url)
 ANTI JOIN captures USING (scrape_date, post_id)
-WHERE fetchable AND pass_no BETWEEN 1 AND 20
+WHERE pass_no BETWEEN 1 AND 20
 QUALIFY row_number() OVER (PARTITION BY scrape_date, post_id ORDER BY pass_no, share_url DESC) = 1

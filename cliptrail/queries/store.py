@@ -49,7 +49,9 @@ def partitions_in_range(
     return inventory.folders_in_range(_listing(spark, data_dir), start, end, floor)
 
 
-def missing_partitions(spark: SparkSession, data_dir: str, *, since: str = "2023-10-01") -> DataFrame:
+def missing_partitions(
+    spark: SparkSession, data_dir: str, *, since: str = "2023-10-01"
+) -> DataFrame:
     """The export folders that the mirror bucket still lacks, with the volume to copy."""
     objects = _listing(spark, data_dir)
     return inventory.folders_to_copy(objects, "live/exports/", "mirror/exports/", since)

@@ -73,7 +73,9 @@ def load_detected_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_hits(Workspace.scratch(spark, "search-hits"), files)
 
 
-def load_normalized_images(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def load_normalized_images(
+    spark: SparkSession, data_dir: str, *, strict: bool = False
+) -> DataFrame:
     """Load the search hits with `images` as canonical JSON; give that for every hit."""
     files = read_table(spark, data_dir, "search_files")
     return load_hits_with_images(Workspace.scratch(spark, "search-images"), files, strict)
@@ -107,7 +109,7 @@ def delete_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the raw capture files into an archive table; describe each entry from its bytes."""
+    """Pack the raw capture files into an archive table; describe each entry."""
     workspace = Workspace.scratch(spark, "archive")
     pack_files(workspace, read_table(spark, data_dir, "capture_files"))
     return workspace.file_archive.read().select("name", "content_type", "length", "sha256")

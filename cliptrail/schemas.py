@@ -43,6 +43,9 @@ CONFIG_COLUMNS = (
     "rescrape_7d",
 )
 
+# The days after its discovery on which a post is visited, and the flag that marks each visit.
+VISIT_FLAGS = {3: "rescrape_3d", 7: "rescrape_7d"}
+
 # The objects inside a payload's item: the prefix of their columns and the keys that are kept.
 ITEM_OBJECTS = {
     "video": ("video", ("cover", "originCover")),

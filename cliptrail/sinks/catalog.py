@@ -27,8 +27,9 @@ def load_table(
     format: str = "parquet",
     mode: str = "append",
     path: str | None = None,
+    schema: StructType | None = None,
 ) -> bool:
-    """Load rows by column name, creating the table in `format` at `path` if it is missing.
+    """Load rows by column name. A missing table is created from `format`, `path` and `schema`.
 
     The mode is `append` or `overwrite`. Any other means "only if the table is empty": a table that
     has rows is left as it is and the result is False.
@@ -36,7 +37,7 @@ def load_table(
     spark = rows.sparkSession
     format_options(format)
     if not spark.catalog.tableExists(name):
-        create_table(spark, name, rows.schema, format, path)
+        create_table(spark, name, schema or rows.schema, format, path)
     table = spark.table(name)
     if mode not in ("append", "overwrite") and not table.isEmpty():
         return False

@@ -9,6 +9,7 @@ from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.documents import canonical_json
 from cliptrail.functions.json_values import Json, parse_json
 from cliptrail.functions.paths import depth, leading_folders
+from cliptrail.operators.detection import census, detected_schema, typed_records
 from cliptrail.scratch import materialize
 from cliptrail.sources.files import Files, text_files
 
@@ -65,7 +66,7 @@ def read_hits(files: Files) -> DataFrame:
 
 
 def normalize_embedded_json(records: DataFrame, key: str) -> DataFrame:
-    """Add each record's `key` as canonical JSON in a column of that name, and whether it is `valid`.
+    """Add each record's `key` as a column of canonical JSON, and whether it is `valid`.
 
     A string must itself hold JSON; any other value stands for itself, and a missing one is null.
     """
@@ -77,6 +78,14 @@ def normalize_embedded_json(records: DataFrame, key: str) -> DataFrame:
     )
 
 
+def read_json_table(files: Files) -> DataFrame:
+    """All records as one table with detected columns. One bad file raises `BadFileError`."""
+    elements = materialize(read_elements(files))
+    fail_on_any(elements.where(F.col("problem") != "empty_list"), "not a record or a list of them")
+    records = elements.where(F.isnull("problem"))
+    return typed_records(records, detected_schema(census(records)))
+
+
 def read_prefixes_strictly(files: Files, prefix_depth: int) -> tuple[DataFrame, DataFrame]:
     """Read the files under each prefix as one table; one bad file fails that prefix alone.
 

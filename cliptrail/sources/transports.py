@@ -113,8 +113,9 @@ class LivePosts:
                 classify_tries(latest)
                 .where(F.col("action") == "retry")
                 .withColumns({"url": F.col("request_url"), "not_before": not_before})
+                .select(*REQUEST_KEY, "url", "not_before")
             )
-            latest = self._request_details(retries.select(*REQUEST_KEY, "url", "not_before"), attempt)
+            latest = self._request_details(retries, attempt)
             responses = responses.union(latest)
         return responses
 

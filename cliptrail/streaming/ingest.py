@@ -43,7 +43,7 @@ def maintain_records(
 def load_arriving_files(
     workspace: Workspace, files: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Add to `post_snapshots` the records that their day lacks; note each file in `loaded_files`."""
+    """Add to `post_snapshots` the records that their day lacks; list files in `loaded_files`."""
 
     def apply_batch(batch: DataFrame) -> None:
         entries = materialize(batch)

@@ -112,7 +112,9 @@ def test_a_stopped_day_resumes_and_a_rerun_changes_nothing(workspace, config, ea
         transport = Watched(recorded)
         counts = run_day(workspace, config, transport, NOW, external_captures=earlier)
         assert transport.requested[1] == pending
-        assert counts == DayCounts(DAY, 8, stored, captured, 1, 1, quarantined=1, records=3, loaded=3)
+        assert counts == DayCounts(
+            DAY, 8, stored, captured, 1, 1, quarantined=1, records=3, loaded=3
+        )
         assert_rows(workspace.post_snapshots.read(), "share_url desc job_date", loaded)
     assert_rows(workspace.read_report(f"runs/{DAY}"), "run_date loaded", [(DAY, 3)])
 
@@ -136,7 +138,7 @@ def test_live_requests_are_logged_retried_and_signed_in(spark, workspace, tmp_pa
         "https://api.example/detail?X-Bogus=made-up&app=1",
         workspace.post_pages,
         workspace.api_responses,
-        signed_in_client=web.Client(lambda _: (200, open_page), requests_per_second=1000, workers=1),
+        signed_in_client=web.Client(lambda _: (200, open_page), workers=1),
     )
     config = due(spark, [url(1), url(2), url(3, "photo"), url(4, "photo")])
     states = capture_posts(workspace, config, transport, max_passes=1)
@@ -145,7 +147,8 @@ def test_live_requests_are_logged_retried_and_signed_in(spark, workspace, tmp_pa
     pages = [(url(1), False, None), (url(2), False, 200), (url(2), True, 200)]
     assert_rows(workspace.post_pages.read(), "share_url signed_in status", pages)
 
-    first, second, refused = workspace.api_responses.read().orderBy("share_url", "attempt").collect()
+    tries = workspace.api_responses.read()
+    first, second, refused = tries.orderBy("share_url", "attempt").collect()
     assert (first.status, second.status, refused.status) == (500, 200, 403)
     assert second.request_url == "https://api.example/detail?app=1&itemId=3"
     assert (second.fetched_at - first.fetched_at).total_seconds() >= 1

@@ -26,7 +26,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_query_result_can_be_saved(spark, data_dir, tmp_path):
     cli.main(["query", "clean_category", "--tables", data_dir, "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).columns == ["keyword_pos", "category", "cleaned"]
+    assert spark.read.parquet(str(tmp_path / "out")).columns == [
+        "keyword_pos",
+        "category",
+        "cleaned",
+    ]
 
 
 def test_sql_takes_parameters(data_dir, capsys):
@@ -76,5 +80,8 @@ def test_archiving_a_name_again_replaces_it(workspace, tmp_path):
     run(workspace, "archive", tmp_path / "raw")
     write_files(tmp_path, {"raw/a.JSON": b"\xff"})
     run(workspace, "archive", tmp_path / "raw")
-    expected = [("archive/raw/a.JSON", "application/json", b"\xff"), ("archive/raw/empty", None, b"")]
+    expected = [
+        ("archive/raw/a.JSON", "application/json", b"\xff"),
+        ("archive/raw/empty", None, b""),
+    ]
     assert_rows(workspace.file_archive.read(), "name content_type content", expected)

@@ -67,7 +67,8 @@ def test_medians_are_exact(spark):
 
 
 @pytest.mark.parametrize(
-    ("step", "limit", "block_chunks"), [(1, 1, 7), (1, 60, 1), (3, 200, 8), (2, 2500, 5), (7, 90, 999)]
+    ("step", "limit", "block_chunks"),
+    [(1, 1, 7), (1, 60, 1), (3, 200, 8), (2, 2500, 5), (7, 90, 999)],
 )
 def test_batches_carry_over_block_boundaries(spark, step, limit, block_chunks):
     sizes = random.Random(limit).choices([0, 8, 8, 18, 28, 400], k=301)

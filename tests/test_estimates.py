@@ -39,8 +39,9 @@ def test_quantiles_hold_their_positions(spark, data_dir):
     groups = defaultdict(Counter)
     for row in stored_rows(data_dir, "post_snapshots"):
         post, plays = row["share_url"], row["stats_playCount"] or ""
+        counts = post is not None and re.fullmatch("[0-9]{1,15}", plays)
         for day in (3, 7):
-            if post is not None and row[f"rescrape_{day}d"] == 1 and re.fullmatch("[0-9]{1,15}", plays):
+            if counts and row[f"rescrape_{day}d"] == 1:
                 best = groups[row["region"], day]
                 best[post] = max(best[post], int(plays))
     quantiles = insights.approx_play_quantiles(spark, data_dir).collect()
@@ -56,7 +57,8 @@ def test_quantiles_hold_their_positions(spark, data_dir):
 def assert_frequent_tags(reported, exact):
     total = exact.total()
     assert {row.total for row in reported} == {total}
-    assert {tag for tag, count in exact.items() if count >= 0.002 * total} <= {r.tag for r in reported}
+    frequent = {tag for tag, count in exact.items() if count >= 0.002 * total}
+    assert frequent <= {row.tag for row in reported}
     for row in reported:
         assert exact[row.tag] >= 0.001 * total
         assert abs(row.occurrences - exact[row.tag]) <= 0.001 * total

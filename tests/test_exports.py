@@ -14,7 +14,8 @@ from cliptrail.sources.config_files import list_entries, parse_url_lists, read_c
 from tests.helpers import DAY, assert_rows, bag, frame
 
 NOW = datetime(2025, 1, 7, 16, 30, tzinfo=UTC)
-ODD_URLS = [" padded\t", 'q"uo\\te', "two\nlines", "cr\r", "a\r\nb", "# 한: 🔥", "null", "\x00", "", None]
+ODD_URLS = [" padded\t", 'q"uo\\te', "two\nlines", "cr\r", "a\r\nb", "# 한: 🔥"]
+ODD_URLS += ["null", "\x00", "", None]
 
 
 def config_of(spark, urls, day=DAY):

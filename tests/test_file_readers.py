@@ -50,7 +50,9 @@ def test_capture_files_are_sorted_out_without_stopping(tmp_path):
 
 def test_config_cells_are_matched_to_each_files_header(tmp_path):
     first = 'region\tx\tjob_date\r\n\r\n"a\t""b""\nc"\t\t2025-1-8\r\n short \n\t\tsoon\textra'
-    write_files(tmp_path, {"c/1.tsv": first, "c/2.tsv": "Region\nq\n", "c/3.tsv": "", "c/4.txt": "a\nb"})
+    write_files(
+        tmp_path, {"c/1.tsv": first, "c/2.tsv": "Region\nq\n", "c/3.tsv": "", "c/4.txt": "a\nb"}
+    )
     assert_rows(
         config_files.read_config(str(tmp_path / "c")),
         "path row_no region job_date",
@@ -76,8 +78,9 @@ def test_config_text_agrees_with_the_csv_module(spark, bodies):
 
 
 def test_url_lists_keep_order_and_a_bad_list_gives_nothing(spark):
+    lines = ["# note", "- a#b # note", "", "- ' c'", "- 2025-01-08", r'- "d\t"', "- a#b"]
     contents = {
-        "share_urls_1.yaml": "# note\r\n- a#b # note\r\n\r\n- ' c'\r\n- 2025-01-08\r\n- \"d\\t\"\r\n- a#b",
+        "share_urls_1.yaml": "\r\n".join(lines),
         "share_urls_2.yaml": "- good\n- 'cut",
         "share_urls_3.yaml": "key: value",
         "share_urls_4.yaml": "",
@@ -108,7 +111,9 @@ def test_records_are_typed_leniently_and_the_rest_is_reported(spark):
 
 
 def test_strict_documents_name_the_bad_file(tmp_path):
-    write_files(tmp_path, {"d/a.json": '{"b": 1, "a": 2}', "d/b.json": "", "d/c.yaml": "", "d/d": ""})
+    write_files(
+        tmp_path, {"d/a.json": '{"b": 1, "a": 2}', "d/b.json": "", "d/c.yaml": "", "d/d": ""}
+    )
     expected = [("json", '{"a":2,"b":1}'), ("json", None), ("yaml", "null"), ("text", "")]
     assert_rows(documents.load_documents(str(tmp_path / "d")), "format document", expected)
     with pytest.raises(BadFileError, match="d/b.json"):
@@ -127,6 +132,14 @@ def test_documents_are_unwrapped_once_at_most(spark):
     assert_rows(unwrapped, "path wrapped kind elements document", cases)
 
 
+def test_a_folder_of_json_reads_as_one_table_or_not_at_all(tmp_path):
+    write_files(tmp_path, {"1.json": '[{"a": 1}]', "deep/2.json": '{"b": "x", "a": 2}', "3": "[]"})
+    assert_rows(json_files.read_json_table(str(tmp_path)), "a b", [(1, None), (2, "x")])
+    write_files(tmp_path, {"4.json": ""})
+    with pytest.raises(BadFileError, match="4.json"):
+        json_files.read_json_table(str(tmp_path))
+
+
 def test_a_bad_file_fails_only_its_own_prefix(spark):
     contents = {
         "s/good/1": '[{"a": 1}, {"B": null}, {}]',
@@ -153,10 +166,11 @@ def test_a_bad_file_fails_only_its_own_prefix(spark):
 
 def test_detection_sees_every_record_and_any_key(spark, workspace):
     hits = [
-        {"n": 1, "N": 1, "mix": 1, "none": None, "a.`b": True, "": "", "o": {"x": 1}, "l": [], "e": {}},
+        {"n": 1, "N": 1, "mix": 1, "none": None, "a.`b": True, "o": {"x": 1}, "l": []},
         {"n": 2, "N": 2.5, "mix": "x", "big": 2**63, "o": {"OBJECT<": [None]}, "l": [{"y": "z"}]},
     ]
-    keys = load_hits(workspace, text_table(spark, {"a": json.dumps(hits), "b": "{}", "c": "["}))
+    other = json.dumps({"": "", "e": {}})
+    keys = load_hits(workspace, text_table(spark, {"a": json.dumps(hits), "b": other, "c": "["}))
     types = {"n": "bigint", "N": "double", "big": "double", "a.`b": "boolean", "l": "array"}
     types |= dict.fromkeys(["mix", "none", ""], "string") | dict.fromkeys("oe", "struct")
     assert_rows(keys, "column_name data_type", types.items())

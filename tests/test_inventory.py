@@ -51,12 +51,16 @@ def test_an_invalid_last_file_is_not_replaced_by_an_earlier_one(spark):
 def test_a_longer_name_marks_a_cell_as_stored_whatever_the_keyword(spark):
     keywords = ["a/b.json", "100%s", "a/b.json"]
     objects = listing(spark, [page_path(keywords[0], 0) + ".tmp", page_path("100%S", 0)])
-    missing = SearchGrid("s/", ["VN"], [DAY], pages=1).missing(keyword_list(spark, keywords), objects)
+    missing = SearchGrid("s/", ["VN"], [DAY], pages=1).missing(
+        keyword_list(spark, keywords), objects
+    )
     assert_rows(missing, "keyword_pos path", [(1, page_path("100%s", 0))])
 
 
 def test_progress_has_a_row_even_without_keywords(spark):
-    progress = SearchGrid("s/", ["VN"], [DAY]).progress(keyword_list(spark, []), listing(spark, []), 5)
+    progress = SearchGrid("s/", ["VN"], [DAY]).progress(
+        keyword_list(spark, []), listing(spark, []), 5
+    )
     assert progress.collect() == [("VN", DAY, 0, 0, 0, 0, 0, 0, 0)]
 
 

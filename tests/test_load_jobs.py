@@ -18,7 +18,9 @@ def test_a_rerun_replaces_a_record_with_the_present_config(spark, workspace):
         )
 
     transform([capture(1, 1, {}), capture(2, 2, {})], "old")
-    assert_rows(transform([capture(1, 1, {})], "new"), "post_id region", [("1", "new"), ("2", "old")])
+    assert_rows(
+        transform([capture(1, 1, {})], "new"), "post_id region", [("1", "new"), ("2", "old")]
+    )
 
 
 def test_a_later_write_replaces_a_capture_even_with_broken_data(spark, workspace):
@@ -31,7 +33,9 @@ def test_a_later_write_replaces_a_capture_even_with_broken_data(spark, workspace
 def test_backfill_empties_a_day_whose_captures_are_all_unfit(spark, workspace):
     loaded = [{"scrape_date": day, "desc": "old"} for day in (DAY, NEXT_DAY, NEXT_DAY)]
     workspace.post_snapshots.append(frame(spark, POST_SNAPSHOTS, loaded))
-    load.backfill(workspace, frame(spark, CAPTURES, [capture(1, 1, "{")]), frame(spark, JOB_CONFIG, []))
+    load.backfill(
+        workspace, frame(spark, CAPTURES, [capture(1, 1, "{")]), frame(spark, JOB_CONFIG, [])
+    )
     assert_rows(workspace.post_snapshots.read(), "scrape_date", [(NEXT_DAY,)] * 2)
     assert_rows(workspace.quarantine.read(), "data reason", [("{", "unreadable")])
 
@@ -43,7 +47,9 @@ def test_merging_visits_again_counts_none_twice(spark, workspace):
 
     merge_visits(workspace, visits(("a", NEXT_DAY, "1.2K", "9"), ("b", DAY, None, "7")))
     for _ in range(2):
-        merge_visits(workspace, visits(("a", DAY, "5", "1"), ("b", DAY, "3", "2"), (None, DAY, "1", "1")))
+        merge_visits(
+            workspace, visits(("a", DAY, "5", "1"), ("b", DAY, "3", "2"), (None, DAY, "1", "1"))
+        )
         assert_rows(
             current_state(workspace.current_posts.read()),
             "share_url first_date last_date visits metrics_date plays likes",

@@ -12,8 +12,9 @@ FRAGMENTS = [
     *("&nbsp;", "&#x69;fy", "&#102irm", "&amp;", "&Tab;", "&#99999999;", "1 < 2", "<p>", "</p>"),
     *("<!-- verify <div id='captcha'> -->", "<script>'<b class=captcha>' // verify</script>"),
     *("<STYLE>.captcha{}</style >", "<a title='> confirm <div id=captcha>'>", "<br/>"),
-    *("<i data-class=captcha>", "<b CLASS = 'x captcha'>", "<b class=CAPTCHA>", "<dIv id=xcaptcha>"),
-    *('<button x id="captcha_close_button">', '<a id="captcha_close_button">', "<divx id=captcha>"),
+    *("<i data-class=captcha>", "<b CLASS = 'x captcha'>", "<b class=CAPTCHA>"),
+    *('<button x id="captcha_close_button">', '<a id="captcha_close_button">'),
+    *("<dIv id=xcaptcha>", "<divx id=captcha>"),
 ]
 
 

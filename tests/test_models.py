@@ -23,7 +23,8 @@ def test_predicted_plays_beat_the_mean_gain_without_seeing_held_out_visits(works
     assert np.isfinite(posts.predicted_plays).all() and (posts.predicted_plays >= 0).all()
     gain = np.log1p(posts.plays_7d) - np.log1p(posts.plays_3d)
     baseline = (gain - gain[~posts.held_out].mean())[posts.held_out].abs().mean()
-    error = (np.log1p(posts.predicted_plays) - np.log1p(posts.plays_7d))[posts.held_out].abs().mean()
+    miss = np.log1p(posts.predicted_plays) - np.log1p(posts.plays_7d)
+    error = miss[posts.held_out].abs().mean()
     assert error <= 0.7 * baseline
     report = workspace.read_report("day7_plays").first()
     assert (report.error, report.baseline_error) == pytest.approx((error, baseline))
@@ -55,12 +56,14 @@ def test_ad_scores_rank_held_out_posts_without_seeing_their_labels(workspace, sn
 
 def test_segments_are_compact_and_stable(workspace, snapshots):
     authors = segments.segment_authors(workspace, snapshots).toPandas()
-    points, labels = np.log1p(authors[list(segments.MEASURES)].to_numpy()), authors.segment.to_numpy()
+    points = np.log1p(authors[list(segments.MEASURES)].to_numpy())
+    labels = authors.segment.to_numpy()
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
-    assert ((points - centres[labels]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[labels]) ** 2).sum() <= 0.3 * overall_spread
     report = workspace.read_report("author_segments").orderBy("segment").toPandas()
     assert list(report.authors) == list(np.bincount(labels))
     assert np.allclose(report.iloc[:, 2:], centres)

@@ -59,7 +59,9 @@ def test_work_stays_in_the_jvm_spread_out_and_parses_once(spark, data_dir, name,
     assert plan.count("parseJson") == parses
 
 
-@pytest.mark.parametrize("name", ["top_posts_by_region", "music_leaderboard", "resolve_asset_fetches"])
+@pytest.mark.parametrize(
+    "name", ["top_posts_by_region", "music_leaderboard", "resolve_asset_fetches"]
+)
 def test_top_rows_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(named_queries()[name](spark, data_dir)))
 
@@ -99,7 +101,9 @@ def test_the_day_reaches_the_scans(spark, data_dir, workspace):
     answers = successful_requests(*logs, keep_html=False).where(f"scrape_date = '{DAY}'")
     assert plan_of(answers).count("EqualTo(scrape_date,2025-01-08)") == 2
     workspace.job_config.append(frame(spark, JOB_CONFIG, [{"job_date": DAY}]))
-    assert re.search(r"PartitionFilters: \[[^]]*2025-01-08", plan_of(workspace.job_config.read([DAY])))
+    assert re.search(
+        r"PartitionFilters: \[[^]]*2025-01-08", plan_of(workspace.job_config.read([DAY]))
+    )
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -44,7 +44,11 @@ def test_an_empty_video_item_gives_way_to_the_photo_item(spark):
     assert_rows(
         posts.flatten_captures(one_post_each(spark, payloads)),
         "capture_id desc createTime_web is_ads author_id",
-        [(0, "photo", "17", True, "[1]"), (1, None, "None", None, None), (2, None, "None", None, None)],
+        [
+            (0, "photo", "17", True, "[1]"),
+            (1, None, "None", None, None),
+            (2, None, "None", None, None),
+        ],
     )
 
 
@@ -102,7 +106,14 @@ def test_paths_tell_missing_from_null(spark):
 
 
 def test_ids_are_looked_for_literally(spark):
-    pairs = [("/123", "12"), ("/123", ""), ("/None", None), ("/123", "1_3"), ("/1", None), (None, "1")]
+    pairs = [
+        ("/123", "12"),
+        ("/123", ""),
+        ("/None", None),
+        ("/123", "1_3"),
+        ("/1", None),
+        (None, "1"),
+    ]
     rows = frame(spark, POST_SNAPSHOTS, [{"share_url": a, "aweme_id": b} for a, b in pairs])
     expected = [("/123", "mismatch"), ("/1", "null_id"), (None, "null_url")]
     assert_rows(audits.find_id_mismatches(rows), "share_url reason", expected)

@@ -24,7 +24,9 @@ def config_rows(data_dir):
     for file in sorted(stored_rows(data_dir, "config_files"), key=lambda file: file["path"]):
         if file["path"].endswith(".tsv"):
             for number, row in enumerate(brute_force.tsv_rows(file["content"]), 1):
-                yield file["path"], number, {name: row.get(name) or None for name in JOB_CONFIG.names}
+                yield file["path"], number, {
+                    name: row.get(name) or None for name in JOB_CONFIG.names
+                }
 
 
 def test_flag_challenge_pages(spark, data_dir):
@@ -137,7 +139,9 @@ def test_size_batches(spark, data_dir):
         record = {name: row[name] for name in ("scrape_date", "share_url", "data")}
         return len(json.dumps(record, ensure_ascii=False, default=str).encode())
 
-    sizes = dict(sorted((row["capture_id"], size(row)) for row in stored_rows(data_dir, "captures")))
+    sizes = dict(
+        sorted((row["capture_id"], size(row)) for row in stored_rows(data_dir, "captures"))
+    )
     expected = [
         (step, *record, batch)
         for step, limit in warehouse.BATCH_SETTINGS

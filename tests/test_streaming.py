@@ -46,7 +46,8 @@ def deliver(spark, workspace, tmp_path, monkeypatch):
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, workspace):
     batches = []
     stream = replay(spark.range(10, numPartitions=1))
-    start_job(workspace, "test", stream, lambda batch: batches.append(batch.collect())).awaitTermination()
+    job = start_job(workspace, "test", stream, lambda batch: batches.append(batch.collect()))
+    job.awaitTermination()
     assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(10))
 
@@ -74,18 +75,27 @@ def test_records_follow_the_latest_capture_in_any_order(spark, workspace, delive
 
 def test_a_days_record_is_loaded_once(workspace, deliver):
     def file(name, records):
-        return {"path": f"records/2025-01-06/2025-01-08/{name}.json", "content": json.dumps(records)}
+        return {
+            "path": f"records/2025-01-06/2025-01-08/{name}.json",
+            "content": json.dumps(records),
+        }
 
     first = [file("a", [{"rescrape_3d": 1}] * 2), file("b", {})]
     deliver(ingest.load_arriving_files, TEXT_FILES, first, crash_after="append")
-    deliver(ingest.load_arriving_files, TEXT_FILES, [file("c", [{"rescrape_3d": "1"}, {"desc": ""}])])
-    assert_rows(ingest.load_progress(workspace), "files skipped_files records loaded", [(3, 1, 4, 2)])
+    deliver(
+        ingest.load_arriving_files, TEXT_FILES, [file("c", [{"rescrape_3d": "1"}, {"desc": ""}])]
+    )
+    assert_rows(
+        ingest.load_progress(workspace), "files skipped_files records loaded", [(3, 1, 4, 2)]
+    )
 
 
 def test_a_late_capture_moves_progress_back_in_time(spark, workspace, deliver):
     later = date(2025, 1, 9)
     listed = [(DAY, url(1)), (DAY, url(1)), (DAY, url(2)), (DAY, "no id"), (later, url(1))]
-    config = frame(spark, JOB_CONFIG, [{"job_date": day, "share_url": each} for day, each in listed])
+    config = frame(
+        spark, JOB_CONFIG, [{"job_date": day, "share_url": each} for day, each in listed]
+    )
     for number, crash_after in [(9, None), (4, "append")]:
         arrivals = [capture(number, 1, None), capture(number + 20, 7, None)]
         deliver(monitors.follow_day_progress, CAPTURES, arrivals, config, crash_after=crash_after)
@@ -134,7 +144,12 @@ def test_a_late_page_joins_two_episodes_across_midnight(workspace, deliver):
 def test_visits_pair_up_whichever_arrives_first(workspace, deliver):
     def visit(kind, plays, days_later):
         day = DAY + timedelta(days=days_later)
-        return {"share_url": "u", "scrape_date": day, f"rescrape_{kind}": 1, "stats_playCount": plays}
+        return {
+            "share_url": "u",
+            "scrape_date": day,
+            f"rescrape_{kind}": 1,
+            "stats_playCount": plays,
+        }
 
     late_visits = [visit("7d", "20", 4), visit("7d", "19", 4), visit("7d", "99", 5)]
     deliver(revisits.follow_revisits, POST_SNAPSHOTS, late_visits)

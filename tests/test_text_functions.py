@@ -12,7 +12,7 @@ from tests.helpers import assert_maps, evaluate
 
 # Letters, a combining mark, numbers, an emoji, odd spaces and a full-width number sign.
 CAPTION_PIECES = [*"####aB_,'/ \t\n한é²٣🔥＃", *map(chr, (0x301, 0xA0, 0x1C, 0x85, 0x200B, 0x3000))]
-QUERY_PIECES = "a b itemId X-Bogus = = = & & & + % %2 %20 %2520 %2B %C3 %A9 %ED%A0%80 * ~ é ? #".split()
+QUERY_PIECES = [*"ab===&&&+%*~é?#", *"itemId X-Bogus %2 %20 %2520 %2B %C3 %A9 %ED%A0%80".split()]
 
 
 def texts(pieces):
@@ -57,7 +57,15 @@ def test_strip_takes_all_unicode_white_space(spark):
 
 
 def test_dates_must_be_real_and_whole(spark):
-    rejected = ["2025-02-30", "2025-01", "25-1-8", "2025-01-08 ", "2025-01-08T00", "0000-01-01", None]
+    rejected = [
+        "2025-02-30",
+        "2025-01",
+        "25-1-8",
+        "2025-01-08 ",
+        "2025-01-08T00",
+        "0000-01-01",
+        None,
+    ]
     assert_maps(spark, dates.parse_date, {"2024-2-29": date(2024, 2, 29)} | dict.fromkeys(rejected))
 
 
@@ -77,7 +85,9 @@ def test_weeks_start_on_monday_across_years(spark):
 
 def test_windows_ignore_summer_time(spark):
     expected = {"2025-03-09 02:39:59.999999": datetime(2025, 3, 9, 2, 30)}
-    assert_maps(spark, lambda moment: dates.window_start(moment.cast("timestamp_ntz"), 10), expected)
+    assert_maps(
+        spark, lambda moment: dates.window_start(moment.cast("timestamp_ntz"), 10), expected
+    )
 
 
 def test_the_run_date_is_that_of_the_zone():
@@ -89,13 +99,17 @@ def test_the_run_date_is_that_of_the_zone():
 
 
 def test_post_ids_end_the_url(spark):
-    rejected = dict.fromkeys(["/video/12?x=1", "/video/12/", "/12 ", "/12\r", "/12\n\n", "12", None])
+    rejected = dict.fromkeys(
+        ["/video/12?x=1", "/video/12/", "/12 ", "/12\r", "/12\n\n", "12", None]
+    )
     assert_maps(spark, urls.post_id, {"/video/012": "012", "/٣٤\n": "٣٤"} | rejected)
 
 
 def test_the_leftmost_route_with_digits_counts(spark):
     routes = {"/video/x/photo/12?a=/video/3": "photo 12", "/music/12": "", "/VIDEO/12": ""}
-    assert_maps(spark, lambda url: F.concat_ws(" ", urls.post_kind(url), urls.content_id(url)), routes)
+    assert_maps(
+        spark, lambda url: F.concat_ws(" ", urls.post_kind(url), urls.content_id(url)), routes
+    )
 
 
 @given(texts(QUERY_PIECES))
@@ -106,7 +120,9 @@ def test_item_query_agrees_with_urllib(spark, queries):
 
 
 def test_item_url_keeps_the_endpoint(spark):
-    expected = {"https://x.example/d?a=1&b=&a=2&c=x%2520y#z": "https://x.example/d?a=1&c=x%20y&itemId=9"}
+    expected = {
+        "https://x.example/d?a=1&b=&a=2&c=x%2520y#z": "https://x.example/d?a=1&c=x%20y&itemId=9"
+    }
     assert_maps(spark, lambda url: urls.item_url(url, F.lit("9")), expected)
 
 
