@@ -105,8 +105,7 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
     workspace = Workspace(spark, args.workspace)
     records = transform.transform_folders(workspace, args.folder, args.configs)
     if args.load:
-        days = days_in(records)
-        load.load_snapshots(workspace, workspace.flat_records.read(days), replace=days)
+        load.load_snapshots(workspace, workspace.flat_records.read(days_in(records)), replace=True)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:

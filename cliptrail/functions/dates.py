@@ -1,6 +1,6 @@
 """Run dates, week labels and strict parsing. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -21,6 +21,11 @@ def local_date(instant: datetime, zone: str = DEFAULT_ZONE) -> date:
     return instant.astimezone(ZoneInfo(zone)).date()
 
 
+def monday_of(day: date) -> date:
+    """`week_start` for a single date."""
+    return day - timedelta(days=day.weekday())
+
+
 def utc_timestamp(instant: datetime) -> Column:
     """An instant in the form the tables store. One without an offset is taken as UTC."""
     if instant.tzinfo is not None:

@@ -30,7 +30,15 @@ def canonical_json(compact: Column) -> Column:
 
     Only the rare documents that Spark may not have printed that way already are sent to Python.
     """
-    return F.coalesce(_polish(F.when(compact.rlike(_NEEDS_POLISH), compact)), compact)
+
+    def reprint(text: str) -> str:
+        return _dump(json.loads(text, parse_float=Decimal))
+
+    @F.pandas_udf(StringType())
+    def polish(texts: pd.Series) -> pd.Series:
+        return texts.map(reprint, na_action="ignore")
+
+    return F.coalesce(polish(F.when(compact.rlike(_NEEDS_POLISH), compact)), compact)
 
 
 def yaml_to_json(text: Column) -> Column:
@@ -63,11 +71,6 @@ def yaml_quote(text: Column) -> Column:
     return F.concat(F.lit('"'), F.array_join(F.transform(pieces, escape), ""), F.lit('"'))
 
 
-@F.pandas_udf(StringType())
-def _polish(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: _dump(json.loads(text, parse_float=Decimal)), na_action="ignore")
-
-
 def _read_yaml(text: Column, convert: Callable[[object], object], result: DataType) -> Column:
     if yaml is None:
         raise ImportError("reading YAML needs the package PyYAML")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match
+from cliptrail.functions.blobs import fingerprint
 from cliptrail.operators.ordering import top_per_key
 
 MAX_TRIES = 5
@@ -41,7 +42,7 @@ def settle_downloads(
     body = F.col("body")
     refusals = [(F.contains(body, F.lit(text)), name) for name, text in REFUSALS.items()]
     accepted = F.when(F.col("outcome") == "ok", body)
-    facts = [F.length(accepted).cast("long").alias("length"), F.sha2(accepted, 256).alias("sha256")]
+    facts = fingerprint(accepted)
     if keep_content:
         facts.append(accepted.alias("content"))
     outcome = first_match([*refusals, (body.isNotNull(), "ok")])

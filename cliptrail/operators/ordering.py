@@ -35,35 +35,51 @@ def top_per_key(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def number_rows(
-    rows: DataFrame, order: Columns, within: Columns = (), name: str = "pos"
-) -> DataFrame:
-    """Number the rows of each `within` group from 0, without gaps, in `order`.
+def sort_into_ranges(rows: DataFrame, order: Columns) -> DataFrame:
+    """Sort rows across partitions and checkpoint them, so that every read sees the same order.
 
-    A window would sort a whole group in one task. Here the rows are cut into sorted ranges, each
-    task counts off its own range, and only the sizes of the ranges are added up. Equal rows are
-    spread over ranges by the partition they came from. The ranges are checkpointed so that the
-    counting and the numbering see the same ones, also after an executor is lost.
+    Equal rows are spread over ranges by the partition that they came from.
     """
-    group = F.struct(*within) if within else F.lit(0)
-    sort_key = ["_group", *order, "_source"]
-    ranged = materialize(
-        rows.withColumns({"_group": group, "_source": F.spark_partition_id()})
+    sort_key = [*order, "_source"]
+    return materialize(
+        rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*sort_key)
         .sortWithinPartitions(*sort_key)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .drop("_source")
+    )
+
+
+def number_sorted(ranges: DataFrame, within: Sequence[str] = (), name: str = "pos") -> DataFrame:
+    """Number the result of `sort_into_ranges`, or a filter of it, from 0 in each `within` group.
+
+    A window would move a whole group to one task. Here each task counts off its own range, and
+    only the sizes of the ranges are added up.
+    """
+    counted = ranges.withColumns(
+        {
+            "_group": F.struct(*within) if within else F.lit(0),
+            "_range": F.spark_partition_id(),
+            "_serial": F.monotonically_increasing_id(),
+        }
     )
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_range"))
     shifts = (
-        ranged.groupBy("_group", "_range")
+        counted.groupBy("_group", "_range")
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
         .select("_group", "_range", (rows_so_far - F.col("size") - F.col("first")).alias("_shift"))
     )
-    return ranged.join(broadcast_if_small(shifts), ["_group", "_range"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+    # Without groups there is one shift per partition; with groups there may be very many.
+    shifts = broadcast_if_small(shifts) if within else F.broadcast(shifts)
+    return counted.join(shifts, ["_group", "_range"]).select(
+        *ranges.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 
 
+def number_rows(rows: DataFrame, order: Columns, within: Sequence[str] = ()) -> DataFrame:
+    """Add `pos`: each row's place, from 0 and without gaps, in the `order` of its group."""
+    return number_sorted(sort_into_ranges(rows, [*within, *order]), within)
+
+
 def histogram_median(histogram: DataFrame, key: str, value: str, weight: str) -> DataFrame:
     """The exact `median` per key of non-negative integers, given with the number of times seen.
 

@@ -10,7 +10,7 @@ from cliptrail.functions.text import strip
 from cliptrail.functions.urls import content_id, post_id, post_kind
 from cliptrail.operators.frames import enforce_schema
 from cliptrail.operators.joins import join_skewed
-from cliptrail.operators.ordering import first_per_key, number_rows
+from cliptrail.operators.ordering import first_per_key, number_rows, number_sorted, sort_into_ranges
 from cliptrail.schemas import JOB_CONFIG, VISIT_FLAGS
 
 # After region and first_seen_date, these make the work order total within a day.
@@ -48,12 +48,18 @@ def due_on(config: DataFrame, day: date) -> DataFrame:
     return config.where(F.col("job_date") == day)
 
 
-def number_worklist(due: DataFrame) -> DataFrame:
-    """Give one day's rows their `pos` in work order, and those with a URL their `url_pos`."""
-    has_url = F.col("share_url").isNotNull()
-    numbered = number_rows(due, work_order(*_TIE_BREAKERS))
-    return number_rows(numbered, ["pos"], within=[has_url], name="url_pos").select(
-        "pos", F.when(has_url, F.col("url_pos")).alias("url_pos"), *JOB_CONFIG.names
+def in_work_order(due: DataFrame) -> DataFrame:
+    """One day's config rows, sorted once for all exports and for numbering."""
+    return sort_into_ranges(due.select(*JOB_CONFIG.names), work_order(*_TIE_BREAKERS))
+
+
+def number_worklist(ordered: DataFrame) -> DataFrame:
+    """Give the rows of `in_work_order` their `pos`, and those with a URL their `url_pos`."""
+    numbered, has_url = number_sorted(ordered), F.isnotnull("share_url")
+    return (
+        number_sorted(numbered.where(has_url), name="url_pos")
+        .unionByName(numbered.where(~has_url), allowMissingColumns=True)
+        .select("pos", "url_pos", *JOB_CONFIG.names)
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.blobs import fingerprint
 from cliptrail.functions.paths import content_type
 from cliptrail.operators.assets import cover_urls, settle_downloads
 from cliptrail.plans.workspace import Workspace
@@ -16,8 +17,7 @@ def pack_files(workspace: Workspace, files: Files, prefix: str = "archive/") ->
     entries = binary_files(files).select(
         F.concat(F.lit(prefix), "path").alias("name"),
         content_type(F.col("path")).alias("content_type"),
-        F.length("content").cast("long").alias("length"),
-        F.sha2("content", 256).alias("sha256"),
+        *fingerprint(F.col("content")),
         "content",
         F.col("modified_at").cast("date").alias("file_date"),
     )

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.binding import first_match
 from cliptrail.operators.capture import (
     MAX_PASSES,
     final_states,
@@ -75,9 +76,17 @@ def capture_posts(
     return states
 
 
-def merge_captures(workspace: Workspace, writes: DataFrame) -> None:
-    """Merge writes into `captures`, which keeps the latest of each day and post."""
-    workspace.captures.merge(writes, CAPTURE_KEY, latest_captures)
+def merge_captures(workspace: Workspace, writes: DataFrame) -> DataFrame:
+    """Merge writes into `captures`, which keeps the latest of each day and post.
+
+    Returns the table afterwards, with each row's `action`: inserted, replaced or kept.
+    """
+    table, days = workspace.captures, days_in(writes)
+    before = materialize(table.read(days).select(*CAPTURE_KEY, F.col("capture_id").alias("held")))
+    table.merge(writes, CAPTURE_KEY, latest_captures)
+    untouched = ~F.col("scrape_date").isin(list(days)) | (F.col("held") == F.col("capture_id"))
+    action = first_match([(untouched, "kept"), (F.isnull("held"), "inserted")], "replaced")
+    return table.read().join(before, CAPTURE_KEY, "left").withColumn("action", action).drop("held")
 
 
 def pack_capture_files(workspace: Workspace, files: Files) -> DataFrame:
@@ -86,5 +95,5 @@ def pack_capture_files(workspace: Workspace, files: Files) -> DataFrame:
     readable = scanned.where(F.col("status") == "ok").withColumns(
         {"capture_id": F.xxhash64("path", "modified_at"), "stored_at": F.col("modified_at")}
     )
-    merge_captures(workspace, readable)
+    workspace.captures.merge(readable, CAPTURE_KEY, latest_captures)
     return scanned.withColumn("has_data", F.isnotnull("data")).drop("data", "modified_at")

@@ -1,11 +1,11 @@
 """Select a day's posts and export its config and URL list."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from cliptrail.functions.dates import DEFAULT_ZONE, local_date
-from cliptrail.operators.worklist import due_on, number_worklist
+from cliptrail.functions.dates import DEFAULT_ZONE, local_date, monday_of
+from cliptrail.operators.worklist import due_on, in_work_order, number_worklist
 from cliptrail.plans.workspace import Workspace
 from cliptrail.sinks.exports import write_config, write_url_list
 
@@ -16,7 +16,7 @@ class NothingDueError(RuntimeError):
 
 def export_folder(workspace: Workspace, day: date) -> str:
     """Where a day's exports lie: config/<Monday>/<day>."""
-    return workspace.folder(f"config/{day - timedelta(days=day.weekday())}/{day}")
+    return workspace.folder(f"config/{monday_of(day)}/{day}")
 
 
 def export_worklist(
@@ -30,7 +30,7 @@ def export_worklist(
     due = due_on(config, day)
     if due.isEmpty():
         raise NothingDueError(f"no post is due on {day}")
-    worklist = number_worklist(due)
+    worklist = in_work_order(due)
     write_config(worklist, f"{export_folder(workspace, day)}/config")
     write_url_list(worklist, f"{export_folder(workspace, day)}/share_urls")
-    return worklist
+    return number_worklist(worklist)

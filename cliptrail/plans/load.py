@@ -1,51 +1,48 @@
 """Fill and repair the weekly tables, `post_snapshots`."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptrail.operators.frames import enforce_schema
+from cliptrail.operators.frames import enforce_schema, small_frame
 from cliptrail.operators.posts import transform
 from cliptrail.plans.workspace import Workspace
-from cliptrail.schemas import POST_SNAPSHOTS
+from cliptrail.schemas import DATE, LONG, POST_SNAPSHOTS, schema_of
 from cliptrail.scratch import materialize
-from cliptrail.sinks.day_table import Days, days_in
+from cliptrail.sinks.day_table import Days, days_in, rows_per_day
 from cliptrail.sources.files import Files
 from cliptrail.sources.record_files import file_report, read_record_files, usable_records
 
 log = logging.getLogger(__name__)
 
 
-def load_snapshots(
-    workspace: Workspace, records: DataFrame, replace: Days | None = None
-) -> DataFrame:
-    """Type records, drop each day's full-row duplicates, and load them into their week's table.
+def load_snapshots(workspace: Workspace, records: DataFrame, replace: bool = False) -> None:
+    """Type records, drop each day's full-row duplicates, and append them to their week's table.
 
-    They are appended, unless they `replace` some days, which must include their own. Returns the
-    loaded rows with their number of `copies`; the report `duplicates` adds these up by day.
+    With `replace`, they take the place of what their days held. The report `duplicates` has each
+    day's rows before and after removing duplicates.
     """
-    typed = enforce_schema(records, POST_SNAPSHOTS)
-    distinct = materialize(typed.groupBy(*typed.columns).agg(F.count("*").alias("copies")))
-    if replace is None:
-        workspace.post_snapshots.append(distinct)
+    table, typed = workspace.post_snapshots, enforce_schema(records, POST_SNAPSHOTS)
+    given = rows_per_day(typed)
+    if replace:
+        earlier = Counter()
+        table.replace_days(typed.distinct(), given.keys())
     else:
-        workspace.post_snapshots.replace_days(distinct, replace)
-    counts = [F.sum("copies").alias("rows_before"), F.count("*").alias("rows_after")]
-    workspace.report("duplicates", distinct.groupBy("scrape_date").agg(*counts))
-    return distinct
+        earlier = rows_per_day(table.read(given.keys()))
+        table.append(typed.distinct())
+    _report_duplicates(workspace, given, rows_per_day(table.read(given.keys())) - earlier)
 
 
-def load_record_files(workspace: Workspace, files: Files, replace_days: bool = False) -> DataFrame:
-    """Load day folders of record files, and return the loaded rows.
+def load_record_files(workspace: Workspace, files: Files, replace: bool = False) -> None:
+    """Load day folders of record files, subfolders included, with `load_snapshots`.
 
     Files with anything that is not a record are listed in the report `skipped_records`.
     """
     entries = materialize(read_record_files(files))
     workspace.report("skipped_records", file_report(entries).where(F.isnotnull("problem")))
-    records = usable_records(entries)
-    loaded = load_snapshots(workspace, records, days_in(records) if replace_days else None)
-    return loaded.drop("copies")
+    load_snapshots(workspace, usable_records(entries), replace)
 
 
 def backfill(workspace: Workspace, captures: DataFrame, config: DataFrame) -> Days:
@@ -63,5 +60,20 @@ def backfill(workspace: Workspace, captures: DataFrame, config: DataFrame) -> Da
 
 
 def remove_duplicates(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
-    """Replace the days of `snapshots`, which may be the table itself, with their distinct rows."""
-    return load_snapshots(workspace, snapshots, replace=days_in(snapshots))
+    """Replace the days of `snapshots`, which may be the table itself, with their distinct rows.
+
+    Returns those rows with their number of `copies`, and writes the report `duplicates`.
+    """
+    table, given = workspace.post_snapshots, rows_per_day(snapshots)
+    copies = F.count("*").alias("copies")
+    distinct = materialize(snapshots.groupBy(*POST_SNAPSHOTS.names).agg(copies))
+    table.replace_days(distinct, given.keys())
+    _report_duplicates(workspace, given, rows_per_day(table.read(given.keys())))
+    return distinct
+
+
+def _report_duplicates(workspace: Workspace, before: Counter, after: Counter) -> None:
+    log.info("%d records, %d of them distinct", before.total(), after.total())
+    layout = schema_of(scrape_date=DATE, rows_before=LONG, rows_after=LONG)
+    counts = [(day, before[day], after[day]) for day in before]
+    workspace.report("duplicates", small_frame(workspace.spark, layout, counts).coalesce(1))

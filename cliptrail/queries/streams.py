@@ -1,9 +1,10 @@
 """The streaming jobs, fed with a stored table in several batches. Each gives its final table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cliptrail.functions.dates import week_label
 from cliptrail.plans.workspace import Workspace
@@ -16,8 +17,7 @@ from cliptrail.streaming.revisits import follow_revisits
 
 def stream_ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store arriving captures once per day and post."""
-    workspace, captures = _replayed(spark, data_dir, "captures")
-    ingest.ingest_captures(workspace, captures).awaitTermination()
+    workspace = _run(ingest.ingest_captures, read_table(spark, data_dir, "captures"))
     week = week_label(F.col("scrape_date")).alias("period_web")
     return workspace.captures.read().select(
         "scrape_date", "post_id", week, "capture_id", "share_url", "data", "stored_at"
@@ -26,52 +26,47 @@ def stream_ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the flat record of each day and post up to date as captures arrive."""
-    workspace, captures = _replayed(spark, data_dir, "captures")
-    config = read_table(spark, data_dir, "job_config")
-    ingest.maintain_records(workspace, captures, config).awaitTermination()
+    captures = read_table(spark, data_dir, "captures")
+    workspace = _run(ingest.maintain_records, captures, read_table(spark, data_dir, "job_config"))
     return workspace.records.read().drop("capture_id", "stored_at")
 
 
 def stream_load_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load record files as they arrive, never a day's record twice; count each day's load."""
-    workspace, files = _replayed(spark, data_dir, "record_files")
-    ingest.load_arriving_files(workspace, files).awaitTermination()
+    workspace = _run(ingest.load_arriving_files, read_table(spark, data_dir, "record_files"))
     return ingest.load_progress(workspace)
 
 
 def stream_day_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow how much of each day's work list is done as captures arrive."""
-    columns = ["scrape_date", "post_id", "stored_at"]
-    workspace, captures = _replayed(spark, data_dir, "captures", columns)
+    captures = read_table(spark, data_dir, "captures").select("scrape_date", "post_id", "stored_at")
     config = read_table(spark, data_dir, "job_config")
-    monitors.follow_day_progress(workspace, captures, config).awaitTermination()
-    return workspace.day_progress.read()
+    return _run(monitors.follow_day_progress, captures, config).day_progress.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count successes, rate limits, refusals and waiting time in ten-minute windows."""
-    workspace, responses = _replayed(spark, data_dir, "api_responses")
-    monitors.follow_fetch_health(workspace, responses).awaitTermination()
+    workspace = _run(monitors.follow_fetch_health, read_table(spark, data_dir, "api_responses"))
     return workspace.fetch_health.read().drop("day")
 
 
 def stream_block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when and for how long the site refused each worker."""
-    workspace, pages = _replayed(spark, data_dir, "post_pages")
-    follow_block_episodes(workspace, pages).awaitTermination()
+    workspace = _run(follow_block_episodes, read_table(spark, data_dir, "post_pages"))
     return workspace.block_episodes.read().drop("day")
 
 
 def stream_revisit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair day-3 and day-7 visits as they arrive, and keep the posts whose plays doubled."""
-    columns = ["scrape_date", "share_url", "rescrape_3d", "rescrape_7d", "stats_playCount"]
-    workspace, snapshots = _replayed(spark, data_dir, "post_snapshots", columns)
-    follow_revisits(workspace, snapshots).awaitTermination()
-    return workspace.revisit_pairs.read()
+    snapshots = read_table(spark, data_dir, "post_snapshots").select(
+        "scrape_date", "share_url", "rescrape_3d", "rescrape_7d", "stats_playCount"
+    )
+    return _run(follow_revisits, snapshots).revisit_pairs.read()
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)
-) -> tuple[Workspace, DataFrame]:
-    rows = read_table(spark, data_dir, table).select(*columns)
-    return Workspace.scratch(spark, "stream"), replay(rows)
+def _run(job: Callable[..., StreamingQuery], table: DataFrame, *fixed: DataFrame) -> Workspace:
+    """Stream a table through a job, in a new workspace, until the job has caught up."""
+    workspace = Workspace.scratch(table.sparkSession, job.__name__)
+    with replay(table) as stream:
+        job(workspace, stream, *fixed).awaitTermination()
+    return workspace

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliptrail.functions.blobs import fingerprint
 from cliptrail.functions.payloads import NO_CREATE_TIME
 from cliptrail.operators.batching import BATCH_BYTES, CHUNK_ROWS, assign_batches, json_size
 from cliptrail.operators.frames import add_up, sum_or_zero
@@ -97,22 +98,26 @@ def delete_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "post_snapshots")
     table = Workspace.scratch(spark, "delete").post_snapshots
     table.append(snapshots)
-    without_item = F.col("createTime_web") == NO_CREATE_TIME
-    table.delete(without_item)
-    before = snapshots.groupBy("scrape_date").agg(
-        F.count("*").alias("rows_before"), F.count_if(without_item).alias("deleted")
-    )
-    after = table.read().groupBy("scrape_date").agg(
-        F.count("*").alias("rows_after"), F.count_distinct("share_url").alias("posts_after")
+    table.delete(F.col("createTime_web") == NO_CREATE_TIME)
+    before = snapshots.groupBy("scrape_date").agg(F.count("*").alias("rows_before"))
+    remaining = [
+        F.count("*").alias("rows_after"),
+        F.count_distinct("share_url").alias("posts_after"),
+    ]
+    after = table.read().groupBy("scrape_date").agg(*remaining)
+    deleted = (F.col("rows_before") - F.col("rows_after")).alias("deleted")
+    return add_up([before, after], ["scrape_date"]).select(
+        "scrape_date", "rows_before", deleted, "rows_after", "posts_after"
     )
-    return add_up([before, after], ["scrape_date"])
 
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the raw capture files into an archive table; describe each entry."""
+    """Pack the raw capture files into an archive table; describe the bytes read back."""
     workspace = Workspace.scratch(spark, "archive")
     pack_files(workspace, read_table(spark, data_dir, "capture_files"))
-    return workspace.file_archive.read().select("name", "content_type", "length", "sha256")
+    return workspace.file_archive.read().select(
+        "name", "content_type", *fingerprint(F.col("content"))
+    )
 
 
 def size_batches(

@@ -2,6 +2,7 @@
 
 import json
 import secrets
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cliptrail.functions.dates import week_table
+from cliptrail.functions.dates import monday_of, week_table
 from cliptrail.operators.frames import project, small_frame
 from cliptrail.sinks.formats import format_options
 from cliptrail.storage import Location, StagingFolder
@@ -26,6 +27,11 @@ def days_in(rows: DataFrame, column: str = "scrape_date") -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
+def rows_per_day(rows: DataFrame, column: str = "scrape_date") -> Counter[date | None]:
+    """The number of rows for each date of a column."""
+    return Counter(dict(rows.groupBy(column).count().collect()))
+
+
 @dataclass(frozen=True)
 class DayTable:
     """Plain files that any engine can read, for one writer at a time.
@@ -43,15 +49,19 @@ class DayTable:
 
     def days(self) -> set[date | None]:
         """The days that have, or have had, rows."""
-        stopped = self._stopped_change()
-        return set(self._day_folders()) | (stopped.days if stopped else set())
+        prefix, stopped = f"{self.day}=", self._stopped_change()
+        folders = [day for week in self._root.children(_WEEK) for day in week.children(prefix)]
+        stored = {_parse_day(folder.name.removeprefix(prefix)) for folder in folders}
+        return stored | stopped.days if stopped else stored
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The table, or only the given days, whose folders alone are scanned."""
-        if not self._root.exists():
-            return small_frame(self.spark, self.schema)
-        options = format_options(self.format)
-        rows = self.spark.read.load(self.path, self.format, self.schema, **options).to(self.schema)
+        """The table, or only the given days, whose folders alone are listed and scanned."""
+        wanted = [self._root] if days is None else map(self._folder, days)
+        if paths := [folder.path for folder in wanted if folder.exists()]:
+            reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
+            rows = reader.load(paths, self.format, self.schema).to(self.schema)
+        else:
+            rows = small_frame(self.spark, self.schema)
         if stopped := self._stopped_change():
             rows = rows.where(~self._is_among(stopped.days)).union(stopped.rows(self.schema))
         return rows if days is None else rows.where(self._is_among(days))
@@ -79,8 +89,14 @@ class DayTable:
         self._overwrite(self._by_day(rows))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Make `rows`, which may be derived from this table, the whole content of `days`."""
+        """Make `rows`, which may be derived from this table, the whole content of `days`.
+
+        A row of any other day fails the change, because it would displace what that day holds.
+        """
         self._finish_stopped_change()
+        stray = F.raise_error("a row lies outside the days that are being replaced")
+        checked_day = F.when(self._is_among(days), F.col(self.day)).otherwise(stray)
+        rows = rows.withColumn(self.day, checked_day)
         mixed = len(days) > 1
         if self.days().isdisjoint(days):
             self._overwrite(self._by_day(rows) if mixed else rows)
@@ -148,13 +164,9 @@ class DayTable:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _day_folders(self) -> dict[date | None, Location]:
-        prefix = f"{self.day}="
-        return {
-            _parse_day(folder.name.removeprefix(prefix)): folder
-            for week in self._root.children(f"{_WEEK}=")
-            for folder in week.children(prefix)
-        }
+    def _folder(self, day: date | None) -> Location:
+        week = monday_of(day).isoformat().replace("-", "") if day else _NULL_PARTITION
+        return self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
 
     def _is_among(self, days: Days) -> Column:
         day = F.col(self.day)
@@ -171,8 +183,8 @@ class DayTable:
     def _matches(self, where: Column, new_day: Column) -> tuple[set[date | None], int]:
         """The days that the matching rows lie in or move to, and the number of those rows."""
         places = self.read().where(where).select(F.explode(F.array(self.day, new_day)).alias("day"))
-        counts = dict(places.groupBy("day").count().collect())
-        return set(counts), sum(counts.values()) // 2
+        counts = rows_per_day(places, "day")
+        return set(counts), counts.total() // 2
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows of mixed days so that a small day gets one file and a large day many."""
@@ -200,12 +212,13 @@ class DayTable:
         folder.discard()
 
     def _apply(self, change: "_Change", mixed: bool = True) -> None:
+        """Copy a staged change into the table; its days need a shuffle only if they are `mixed`."""
         rows = change.rows(self.schema)
         self._overwrite(self._by_day(rows) if mixed else rows)
-        folders = self._day_folders()
-        for emptied in (change.days & folders.keys()) - days_in(rows, self.day):
-            nothing = small_frame(self.spark, self.schema).drop(self.day)
-            nothing.write.save(folders[emptied].path, self.format, "overwrite")
+        for emptied in map(self._folder, change.days - days_in(rows, self.day)):
+            if emptied.exists():
+                nothing = small_frame(self.spark, self.schema).drop(self.day)
+                nothing.write.save(emptied.path, self.format, "overwrite")
         change.mark_applied()
 
     def _stopped_change(self) -> "_Change | None":

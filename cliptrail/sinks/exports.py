@@ -9,29 +9,24 @@ from pyspark.sql.types import StructType
 
 from cliptrail.functions.documents import yaml_quote
 from cliptrail.functions.paths import segment
-from cliptrail.schemas import JOB_CONFIG
 from cliptrail.sinks.formats import format_options
 from cliptrail.storage import Location, StagingFolder
 
 DATASET_FORMATS = ("json", "parquet")
-UNDATED_FOLDER = "undated"
 
 _FOLDERS_AT_ONCE = 8
 
 
 def write_config(worklist: DataFrame, folder: str) -> None:
-    """Replace `folder` with config_<n>.tsv files that hold the rows in `pos` order."""
-    rows = worklist.orderBy("pos").select(*JOB_CONFIG.names)
-    rows.write.save(folder, "csv", "overwrite", sep="\t", **format_options("csv"))
+    """Replace `folder` with config_<n>.tsv files that hold sorted rows in their order."""
+    worklist.write.save(folder, "csv", "overwrite", sep="\t", **format_options("csv"))
     _name_parts(Location(worklist.sparkSession, folder), "config", ".tsv")
 
 
 def write_url_list(worklist: DataFrame, folder: str) -> None:
-    """Replace `folder` with share_urls_<n>.yaml block sequences of the URLs in `url_pos` order."""
-    entries = (
-        worklist.where(F.isnotnull("url_pos"))
-        .orderBy("url_pos")
-        .select(F.concat(F.lit("- "), yaml_quote(F.col("share_url"))))
+    """Replace `folder` with share_urls_<n>.yaml block sequences of sorted rows' URLs."""
+    entries = worklist.where(F.isnotnull("share_url")).select(
+        F.concat(F.lit("- "), yaml_quote(F.col("share_url")))
     )
     entries.write.mode("overwrite").text(folder)
     _name_parts(Location(worklist.sparkSession, folder), "share_urls", ".yaml")
@@ -44,21 +39,25 @@ def append_lines(rows: DataFrame, column: str, folder: str) -> None:
 
 
 def write_dataset(
-    rows: DataFrame, prefix: str, format: str = "json", date_column: str | None = None
+    rows: DataFrame,
+    prefix: str,
+    format: str = "json",
+    date_column: str | None = None,
+    name: str = "undated",
 ) -> None:
     """Write rows under <prefix>/<yyyy-MM-dd>/, replacing the dates written and no others.
 
-    Without `date_column` the files lie directly under the prefix and replace what is there.
+    Rows without a date, or all rows without `date_column`, replace <prefix>/<name>/ instead.
     """
     spark, options = rows.sparkSession, format_options(format, DATASET_FORMATS)
+    root = Location(spark, prefix)
     if date_column is None:
-        rows.write.save(prefix, format, "overwrite", **options)
+        rows.write.save((root / name).path, format, "overwrite", **options)
         return
 
     # Spark can only name folders column=value, so it writes them aside and they are moved in.
-    root = Location(spark, prefix)
     staging = StagingFolder.inside(root / "_staged")
-    label = F.coalesce(F.col(date_column).cast("date").cast("string"), F.lit(UNDATED_FOLDER))
+    label = F.coalesce(F.col(date_column).cast("date").cast("string"), F.lit(name))
     labelled = rows.withColumn("date_folder", label).hint("rebalance", "date_folder")
     labelled.write.save(staging.path, format, partitionBy="date_folder", **options)
 

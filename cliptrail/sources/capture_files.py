@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions import paths
 from cliptrail.functions.binding import first_match
+from cliptrail.functions.blobs import utf8_text
 from cliptrail.functions.json_values import Json, parse_json
-from cliptrail.sources.files import Files, binary_files, utf8_text
+from cliptrail.sources.files import Files, binary_files
 
 ENDING = ".json"
 

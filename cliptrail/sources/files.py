@@ -6,9 +6,10 @@ any store, so pack them once (see `plans.archive`) and run later jobs on the tab
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliptrail.functions.blobs import utf8_text
 from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import BINARY_FILES, TEXT
 from cliptrail.storage import Location
@@ -52,11 +53,6 @@ def text_files(files: Files) -> DataFrame:
     return binary_files(files).withColumn("content", utf8_text(F.col("content")))
 
 
-def utf8_text(content: Column) -> Column:
-    """Bytes as text, or null if they are not valid UTF-8."""
-    return F.try_validate_utf8(content.cast("string"))
-
-
 def fail_on_any(bad_files: DataFrame, problem: str) -> None:
     """Raise `BadFileError`, naming the first `path`, unless there are no rows."""
     path = bad_files.agg(F.min("path")).first()[0]

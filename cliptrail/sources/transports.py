@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.blobs import lenient_text
 from cliptrail.functions.urls import item_url
 from cliptrail.operators.assets import MAX_TRIES, first_tries
 from cliptrail.operators.capture import answered, successful_requests
@@ -98,7 +99,7 @@ class LivePosts:
             {
                 "fetch_id": F.xxhash64(*REQUEST_KEY, "fetched_at"),
                 "signed_in": F.lit(signed_in),
-                "html": F.make_valid_utf8(F.col("body").cast("string")),
+                "html": lenient_text(F.col("body")),
             }
         ).select(*POST_PAGES.names)
         self.page_log.append(pages)
@@ -126,7 +127,7 @@ class LivePosts:
                 "response_id": F.xxhash64(*REQUEST_KEY, "fetched_at"),
                 "attempt": F.lit(attempt),
                 "request_url": F.col("url"),
-                "body": F.make_valid_utf8(F.col("body").cast("string")),
+                "body": lenient_text(F.col("body")),
             }
         ).select(*API_RESPONSES.names)
         self.response_log.append(responses)

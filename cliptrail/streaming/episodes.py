@@ -61,10 +61,12 @@ def follow_block_episodes(
 
     def apply_batch(batch: DataFrame) -> None:
         blocked = materialize(batch.distinct())
+        if not (arrived_for := days_in(blocked, "day")):
+            return
+        seen.append_new(blocked, ["fetch_id"], arrived_for)
         spans = broadcast_if_small(_reopened_spans(blocked, episodes.read()))
-        each_day = F.sequence(F.col("since").cast("date"), F.col("until").cast("date"))
-        days = days_in(spans.select(F.explode(each_day).alias("day")), "day")
-        seen.append_new(blocked, ["fetch_id"], days)
+        first, last = spans.agg(F.min("since").cast("date"), F.max("until").cast("date")).first()
+        days = {day for day in seen.days() if first <= day <= last}
         reopened = seen.read(days).join(spans, "worker_id").where(_in_span("fetched_at"))
         found = find_episodes(reopened).withColumn("day", F.col("started_at").cast("date"))
         kept = episodes.read(days).join(spans, "worker_id", "left").where(~_in_span("started_at"))

@@ -1,14 +1,16 @@
 """Stream sources and the loop that all streaming jobs share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cliptrail.plans.workspace import Workspace
-from cliptrail.scratch import scratch_folder
+from cliptrail.scratch import shared_folder
+from cliptrail.storage import Location, StagingFolder
 
 
 def read_feed(
@@ -19,12 +21,17 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of several batches, to bring a job up to date."""
-    spark, folder = table.sparkSession, scratch_folder(table.sparkSession, "feed")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table.schema, max(1, round(files / batches)))
+@contextmanager
+def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
+    """All rows of a stored table as a stream of several batches, read from a temporary copy."""
+    spark = table.sparkSession
+    feed = StagingFolder.inside(Location(spark, shared_folder(spark)))
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(feed.path)
+    files = len(feed.children("part-"))
+    try:
+        yield read_feed(spark, feed.path, table.schema, max(1, round(files / batches)))
+    finally:
+        feed.discard()
 
 
 def start_job(

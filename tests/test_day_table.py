@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import DATE, LONG, TEXT, schema_of
 from cliptrail.sinks.day_table import DayTable
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, write_files
 
 LAYOUT = schema_of(key=TEXT, day=DATE, value=LONG)
 SUNDAY, MONDAY, TUESDAY = (date(2025, 1, day) for day in (5, 6, 7))
@@ -72,6 +72,33 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(table):
     assert not list(Path(table.path, "_staged").iterdir())
 
 
+def test_a_row_outside_the_replaced_days_fails_the_change(table):
+    with pytest.raises(Exception, match="outside the days"):
+        table.replace_days(rows_of(table, [("stray", SUNDAY, 0)]), [TUESDAY])
+    assert_holds(table, START)
+
+
+def test_a_large_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    table = DayTable(session, str(tmp_path), LAYOUT, "day")
+    day = F.when(F.col("id") % 1000 == 0, SUNDAY).otherwise(MONDAY).alias("day")
+    numbers = session.range(100_000, numPartitions=8)
+    table.append(numbers.select(F.lit("k").alias("key"), day, F.col("id").alias("value")))
+    assert len(files_of(table, SUNDAY)) == 1
+    assert len(files_of(table, MONDAY)) >= 4
+
+
+def test_an_append_ignores_what_a_killed_job_left_behind(table):
+    (file,) = files_of(table, SUNDAY)
+    task = "_temporary/0/task_202501080000_0001_m_000000"
+    write_files(
+        Path(table.path, task), {file.relative_to(table.path).with_name("x"): file.read_bytes()}
+    )
+    table.append(rows_of(table, []))
+    assert_holds(table, START)
+
+
 def test_upsert_moves_a_key_to_its_new_day(table):
     table.upsert(rows_of(table, [("a", TUESDAY, 7)]), ["key"])
     assert_holds(table, [("a", TUESDAY, 7), *START[1:]])

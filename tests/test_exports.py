@@ -71,7 +71,7 @@ def test_a_dataset_keeps_values_and_replaces_only_the_dates_written(spark, tmp_p
 
 
 def test_json_without_date_folder_keeps_text_unescaped(spark, tmp_path):
-    write_dataset(config_of(spark, ["한🔥"]), str(tmp_path / "flat"))
+    write_dataset(config_of(spark, ["한🔥"]), str(tmp_path), name="flat")
     text = "".join(part.read_text() for part in (tmp_path / "flat").glob("*.json"))
     assert "한🔥" in text
     assert list(json.loads(text)) == JOB_CONFIG.names

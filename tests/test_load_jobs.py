@@ -25,9 +25,10 @@ def test_a_rerun_replaces_a_record_with_the_present_config(spark, workspace):
 
 def test_a_later_write_replaces_a_capture_even_with_broken_data(spark, workspace):
     merge_captures(workspace, frame(spark, CAPTURES, [capture(2, 1, {}), capture(3, 2, {})]))
-    for _ in range(2):
-        merge_captures(workspace, frame(spark, CAPTURES, [capture(1, 1, []), capture(4, 2, None)]))
-        assert_rows(workspace.captures.read(), "capture_id data", [(2, "{}"), (4, None)])
+    writes = frame(spark, CAPTURES, [capture(1, 1, []), capture(4, 2, None)])
+    for action in ("replaced", "kept"):
+        expected = [(2, "{}", "kept"), (4, None, action)]
+        assert_rows(merge_captures(workspace, writes), "capture_id data action", expected)
 
 
 def test_backfill_empties_a_day_whose_captures_are_all_unfit(spark, workspace):

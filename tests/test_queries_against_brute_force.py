@@ -120,6 +120,7 @@ def test_transform_day_folders(spark, data_dir):
         if not all(isinstance(part, dict) for part in parts.values()):
             continue
         day, address = date.fromisoformat(place[1]), document.get("share_url")
+        address = address if isinstance(address, str) else None
         config = lookup.get((place[1], address), {})
         expected.append(
             (

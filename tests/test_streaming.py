@@ -45,9 +45,9 @@ def deliver(spark, workspace, tmp_path, monkeypatch):
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, workspace):
     batches = []
-    stream = replay(spark.range(10, numPartitions=1))
-    job = start_job(workspace, "test", stream, lambda batch: batches.append(batch.collect()))
-    job.awaitTermination()
+    with replay(spark.range(10, numPartitions=1)) as stream:
+        job = start_job(workspace, "test", stream, lambda batch: batches.append(batch.collect()))
+        job.awaitTermination()
     assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(10))
 
