@@ -12,6 +12,8 @@ from cliptrail.scratch import materialize
 MODEL = "models/author_segments"
 MEASURES = ("followers", "following", "hearts", "videos")
 
+# A single run of k-means often settles far from the best segmentation.
+STARTS = 3
 _MAX_STARTS = 10
 
 
@@ -43,10 +45,12 @@ def segment_authors(workspace: Workspace, snapshots: DataFrame, segments: int =
 
 
 def _fit(authors: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means to convergence; start over, with more seeding, while a segment stays empty."""
+    """The most compact of `STARTS` runs, or of more while it leaves a segment empty."""
     learner = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3)
+    models = []
     for start in range(_MAX_STARTS):
-        model = learner.setParams(seed=start, initSteps=3 + start).fit(authors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+        models.append(learner.setParams(seed=start, initSteps=2 + start).fit(authors))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        if len(models) >= STARTS and sum(map(bool, best.summary.clusterSizes)) == segments:
             break
-    return model
+    return best

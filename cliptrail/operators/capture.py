@@ -1,6 +1,6 @@
 """Which due URLs need a request, which answer becomes a post's capture, and how a run went."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match
@@ -111,7 +111,7 @@ def states_from_logs(
 def pass_progress(states: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """From `final_states`: per day and pass, the URLs pending before and after it."""
 
-    def captured_now(kind: str):
+    def captured_now(kind: str) -> Column:
         in_this_pass = (F.col("kind") == kind) & (F.col("won_in") == F.col("pass_no"))
         return sum_or_zero(F.when(in_this_pass, F.col("count")))
 

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,7 +69,7 @@ def detected_schema(keys: DataFrame) -> T.StructType:
 def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     """The variant `record` as the columns of `schema`. A value that does not fit fails the job."""
 
-    def column(field: T.StructField):
+    def column(field: T.StructField) -> Column:
         value = F.try_element_at("fields", F.lit(field.metadata.get("key", field.name)))
         return value.cast(field.dataType).alias(field.name)
 

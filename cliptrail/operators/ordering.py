@@ -1,6 +1,6 @@
 """Latest row, row numbers, top rows and medians, none of which gathers a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,7 +120,7 @@ def histogram_median(histogram: DataFrame, key: str, value: str, weight: str) ->
     )
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Columns, choose) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order: Columns, choose: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     return (
         rows.groupBy(*keys)

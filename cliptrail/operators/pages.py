@@ -1,6 +1,6 @@
 """What recorded video pages hold, and which page settles a request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match, with_evaluated
@@ -42,7 +42,7 @@ def settle_page_requests(pages: DataFrame, keep_html: bool = False) -> DataFrame
     """
     fields = ["fetch_id", "fetched_at", "outcome", "state"] + (["html"] if keep_html else [])
 
-    def latest(signed_in: bool):
+    def latest(signed_in: bool) -> Column:
         arrival = F.when(F.col("signed_in") == signed_in, F.struct("fetched_at", "fetch_id"))
         return F.max_by(F.struct(*fields, "gated"), arrival)
 

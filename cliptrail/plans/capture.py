@@ -63,7 +63,7 @@ def capture_posts(
         log.info("pass %d: %d URLs pending", pass_no, remaining)
         answers = transport.fetch_posts(pending, pass_no)
         if answers is not None:
-            store.append(wrap_captures(answers))
+            store.append(wrap_captures(answers), days)
             captured = store.read(days).where(F.col("pass_no") == pass_no)
             pending = materialize(pending.join(captured, CAPTURE_KEY, "left_anti"))
             remaining = pending.count()

@@ -66,12 +66,12 @@ class DayTable:
             rows = rows.where(~self._is_among(stopped.days)).union(stopped.rows(self.schema))
         return rows if days is None else rows.where(self._is_among(days))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their days."""
+    def append(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Add rows to their days. Knowing that their `days` are just one saves a shuffle."""
         self._finish_stopped_change()
         # With an attempt number of its own, the job cannot commit the leftovers of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(self._by_day(rows)).options(**attempt).mode("append").save(self.path)
+        self._writer(self._by_day(rows, days)).options(**attempt).mode("append").save(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
         """Add the rows whose `keys` their day does not hold yet; nulls are equal.
@@ -81,7 +81,7 @@ class DayTable:
         days = days_in(rows, self.day) if days is None else days
         stored = self.read(days).alias("stored")
         same = " AND ".join(f"new.`{key}` <=> stored.`{key}`" for key in (self.day, *keys))
-        self.append(rows.alias("new").join(stored, F.expr(same), "left_anti"))
+        self.append(rows.alias("new").join(stored, F.expr(same), "left_anti"), days)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows` without staging: for rows a rerun derives again."""
@@ -97,11 +97,10 @@ class DayTable:
         stray = F.raise_error("a row lies outside the days that are being replaced")
         checked_day = F.when(self._is_among(days), F.col(self.day)).otherwise(stray)
         rows = rows.withColumn(self.day, checked_day)
-        mixed = len(days) > 1
         if self.days().isdisjoint(days):
-            self._overwrite(self._by_day(rows) if mixed else rows)
+            self._overwrite(self._by_day(rows, days))
         else:
-            self._stage_and_apply(rows, days, mixed)
+            self._stage_and_apply(rows, days, mixed=True)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -110,7 +109,9 @@ class DayTable:
 
         `combine` reduces the stored rows of those days and the new rows to one row per key.
         """
-        days = self._days_touched(rows, keys)
+        days = days_in(rows, self.day)
+        if self.day not in keys:
+            days |= self._days_holding(rows, keys)
         self.replace_days(combine(self.read(days).union(project(rows, self.schema))), days)
 
     def upsert(
@@ -122,14 +123,17 @@ class DayTable:
     ) -> None:
         """Add rows in place of the stored rows that have their keys, or the keys of `replacing`.
 
-        Pass the `days` that hold those keys where they are known, to save a scan.
+        Only days that hold such keys are rewritten; pass the `days` to search where they are known.
+        Other days are appended to, and first, so a stop can leave a key twice but never lose it.
         """
         replacing = rows if replacing is None else replacing
-        days = self._days_touched(replacing, keys) if days is None else days
-        if not self.days().isdisjoint(days):
-            kept = self.read(days).join(replacing, list(keys), "left_anti")
-            rows = kept.unionByName(project(rows, self.schema))
-        self.replace_days(rows, days)
+        rewritten = self._days_holding(replacing, keys, days)
+        if days is None or not rewritten.issuperset(days):
+            self.append(rows.where(~self._is_among(rewritten)), days)
+        if rewritten:
+            kept = self.read(rewritten).join(replacing, list(keys), "left_anti")
+            new = project(rows, self.schema).where(self._is_among(rewritten))
+            self.replace_days(kept.unionByName(new), rewritten)
 
     def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
         """Assign to the rows for which `where` is true, and return their number.
@@ -173,12 +177,11 @@ class DayTable:
         dated = day.isNotNull() & day.isin([each for each in days if each is not None])
         return dated | day.isNull() if None in days else dated
 
-    def _days_touched(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
-        """The days of the rows and of the stored rows with the same keys."""
-        days = rows.select(self.day)
-        if self.day not in keys:
-            days = days.union(self.read().join(rows, list(keys), "left_semi").select(self.day))
-        return days_in(days, self.day)
+    def _days_holding(
+        self, rows: DataFrame, keys: Sequence[str], among: Days | None = None
+    ) -> set[date | None]:
+        """The days of the stored rows that have the same keys as `rows`."""
+        return days_in(self.read(among).join(rows, list(keys), "left_semi"), self.day)
 
     def _matches(self, where: Column, new_day: Column) -> tuple[set[date | None], int]:
         """The days that the matching rows lie in or move to, and the number of those rows."""
@@ -186,9 +189,9 @@ class DayTable:
         counts = rows_per_day(places, "day")
         return set(counts), counts.total() // 2
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
+    def _by_day(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """Shuffle rows of mixed days so that a small day gets one file and a large day many."""
-        return rows.hint("rebalance", self.day)
+        return rows.hint("rebalance", self.day) if days is None or len(days) > 1 else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
@@ -214,7 +217,7 @@ class DayTable:
     def _apply(self, change: "_Change", mixed: bool = True) -> None:
         """Copy a staged change into the table; its days need a shuffle only if they are `mixed`."""
         rows = change.rows(self.schema)
-        self._overwrite(self._by_day(rows) if mixed else rows)
+        self._overwrite(self._by_day(rows, change.days) if mixed else rows)
         for emptied in map(self._folder, change.days - days_in(rows, self.day)):
             if emptied.exists():
                 nothing = small_frame(self.spark, self.schema).drop(self.day)

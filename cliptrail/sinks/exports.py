@@ -14,12 +14,16 @@ from cliptrail.storage import Location, StagingFolder
 
 DATASET_FORMATS = ("json", "parquet")
 
+# Work lists are read back one whole file at a time, so their files are kept small.
+ROWS_PER_FILE = 100_000
+
 _FOLDERS_AT_ONCE = 8
 
 
 def write_config(worklist: DataFrame, folder: str) -> None:
     """Replace `folder` with config_<n>.tsv files that hold sorted rows in their order."""
-    worklist.write.save(folder, "csv", "overwrite", sep="\t", **format_options("csv"))
+    options = {**format_options("csv"), "sep": "\t", "maxRecordsPerFile": ROWS_PER_FILE}
+    worklist.write.save(folder, "csv", "overwrite", **options)
     _name_parts(Location(worklist.sparkSession, folder), "config", ".tsv")
 
 
@@ -28,7 +32,7 @@ def write_url_list(worklist: DataFrame, folder: str) -> None:
     entries = worklist.where(F.isnotnull("share_url")).select(
         F.concat(F.lit("- "), yaml_quote(F.col("share_url")))
     )
-    entries.write.mode("overwrite").text(folder)
+    entries.write.save(folder, "text", "overwrite", maxRecordsPerFile=ROWS_PER_FILE)
     _name_parts(Location(worklist.sparkSession, folder), "share_urls", ".yaml")
 
 

@@ -116,6 +116,8 @@ class LivePosts:
                 .withColumns({"url": F.col("request_url"), "not_before": not_before})
                 .select(*REQUEST_KEY, "url", "not_before")
             )
+            if retries.isEmpty():
+                break
             latest = self._request_details(retries, attempt)
             responses = responses.union(latest)
         return responses

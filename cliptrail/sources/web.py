@@ -40,7 +40,10 @@ def http_get(url: str, headers: Mapping[str, str] | None = None) -> tuple[int, b
 
 @dataclass(frozen=True)
 class Client:
-    """Sends requests from `workers` tasks, each paced to its share of `requests_per_second`."""
+    """Sends requests from `workers` tasks, each paced to its share of `requests_per_second`.
+
+    Leave `spark.speculation` off: a second copy of a task would send its requests again.
+    """
 
     send: Send = http_get
     requests_per_second: float = 2.5

@@ -25,10 +25,10 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with an offset and summer time shows up any dependence on the session's zone.
     options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # An offset and summer time show up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }

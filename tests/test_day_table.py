@@ -99,9 +99,11 @@ def test_an_append_ignores_what_a_killed_job_left_behind(table):
     assert_holds(table, START)
 
 
-def test_upsert_moves_a_key_to_its_new_day(table):
-    table.upsert(rows_of(table, [("a", TUESDAY, 7)]), ["key"])
-    assert_holds(table, [("a", TUESDAY, 7), *START[1:]])
+def test_upsert_moves_a_key_and_rewrites_only_the_day_that_held_it(table):
+    earlier_files = files_of(table, MONDAY)
+    table.upsert(rows_of(table, [("a", MONDAY, 7)]), ["key"])
+    assert_holds(table, [("a", MONDAY, 7), *START[1:]])
+    assert earlier_files < files_of(table, MONDAY)
 
 
 def test_delete_keeps_rows_for_which_the_predicate_is_null(table):

@@ -29,7 +29,8 @@ def without_empty_text(rows):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_both_exports_read_back_in_order_and_a_rerun_replaces_them(spark, workspace):
+def test_both_exports_read_back_in_order_and_a_rerun_replaces_them(spark, workspace, monkeypatch):
+    monkeypatch.setattr("cliptrail.sinks.exports.ROWS_PER_FILE", 2)
     export_worklist(workspace, config_of(spark, ["replaced"] * 30), NOW)
     exported = export_worklist(workspace, config_of(spark, ODD_URLS * 3), NOW).orderBy("pos")
     rows = exported.select(*JOB_CONFIG.names).collect()

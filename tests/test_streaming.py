@@ -30,8 +30,8 @@ def deliver(spark, workspace, tmp_path, monkeypatch):
         if crash_after:
             write = getattr(DayTable, crash_after)
 
-            def write_and_crash(*arguments):
-                write(*arguments)
+            def write_and_crash(*arguments, **options):
+                write(*arguments, **options)
                 monkeypatch.undo()
                 raise RuntimeError("made-up crash")
 
@@ -68,7 +68,7 @@ def test_records_follow_the_latest_capture_in_any_order(spark, workspace, delive
     first = [good(11, 1), good(12, 2), capture(13, 3, "{"), capture(14, 4, "{")]
     second = [good(1, 1), capture(22, 2, "{"), good(3, 3), good(24, 4)]
     deliver(ingest.maintain_records, CAPTURES, first, config)
-    deliver(ingest.maintain_records, CAPTURES, second, config, crash_after="replace_days")
+    deliver(ingest.maintain_records, CAPTURES, second, config, crash_after="upsert")
     assert_rows(workspace.records.read(), "post_id desc", [("1", "write 11"), ("4", "write 24")])
     assert_rows(workspace.quarantine.read(), "capture_id data", [(22, "{"), (13, "{")])
 
