@@ -1,5 +1,6 @@
 """Run dates, week labels and strict parsing. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -33,6 +34,13 @@ def utc_timestamp(instant: datetime) -> Column:
     return F.lit(instant.isoformat()).cast("timestamp_ntz")
 
 
+def on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date column is one of `days`, which may include None. It is never null itself."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    dated = f"`{column}` IS NOT NULL AND `{column}` IN ({dates})" if dates else "false"
+    return F.expr(f"{dated} OR `{column}` IS NULL" if None in days else dated)
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

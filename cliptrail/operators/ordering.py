@@ -11,7 +11,7 @@ Columns = Sequence[Column | str]
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Columns) -> DataFrame:
-    """Each key's greatest row by `order`, where null is lowest.
+    """Each key's greatest row by `order`, where null is lowest. The key columns come first.
 
     This is an aggregate, so a hot key shrinks to one row per task before the shuffle.
     """
@@ -121,10 +121,5 @@ def histogram_median(histogram: DataFrame, key: str, value: str, weight: str) ->
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Columns, choose: Callable) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    return (
-        rows.groupBy(*keys)
-        .agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
-        .select(*keys, "_row.*")
-        .select(*rows.columns)
-    )
+    chosen = choose(F.struct("*").dropFields(*keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*")

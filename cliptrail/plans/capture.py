@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match
+from cliptrail.functions.dates import on_days
 from cliptrail.operators.capture import (
     MAX_PASSES,
     final_states,
@@ -35,7 +36,7 @@ def stored_captures(workspace: Workspace, days: Days, external: DataFrame | None
     own = workspace.captures.read(days).union(fetched)
     if external is None:
         return own
-    return own.union(external.where(F.col("scrape_date").isin(list(days))).select(*CAPTURES.names))
+    return own.union(external.where(on_days("scrape_date", days)).select(*CAPTURES.names))
 
 
 def capture_posts(
@@ -84,7 +85,7 @@ def merge_captures(workspace: Workspace, writes: DataFrame) -> DataFrame:
     table, days = workspace.captures, days_in(writes)
     before = materialize(table.read(days).select(*CAPTURE_KEY, F.col("capture_id").alias("held")))
     table.merge(writes, CAPTURE_KEY, latest_captures)
-    untouched = ~F.col("scrape_date").isin(list(days)) | (F.col("held") == F.col("capture_id"))
+    untouched = ~on_days("scrape_date", days) | (F.col("held") == F.col("capture_id"))
     action = first_match([(untouched, "kept"), (F.isnull("held"), "inserted")], "replaced")
     return table.read().join(before, CAPTURE_KEY, "left").withColumn("action", action).drop("held")
 

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.dates import on_days
 from cliptrail.operators.frames import enforce_schema, small_frame
 from cliptrail.operators.posts import transform
 from cliptrail.plans.workspace import Workspace
@@ -51,7 +52,7 @@ def backfill(workspace: Workspace, captures: DataFrame, config: DataFrame) -> Da
     A day whose captures are all unfit becomes empty. Other days are not touched.
     """
     days = days_in(captures)
-    posts = materialize(transform(captures, config.where(F.col("job_date").isin(list(days)))))
+    posts = materialize(transform(captures, config.where(on_days("job_date", days))))
     workspace.quarantine.replace_days(posts.where(F.isnotnull("reason")), days)
     records = posts.where(F.isnull("reason")).select(*POST_SNAPSHOTS.names)
     workspace.post_snapshots.replace_days(records.distinct(), days)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.dates import on_days
 from cliptrail.operators.posts import (
     CAPTURE_KEY,
     enrich,
@@ -28,7 +29,7 @@ def store_records(workspace: Workspace, captures: DataFrame, config: DataFrame)
     """
     records, quarantine = workspace.records, workspace.quarantine
     days = days_in(captures)
-    posts = transform(captures, config.where(F.col("job_date").isin(list(days))))
+    posts = transform(captures, config.where(on_days("job_date", days)))
     for stored in (records, quarantine):
         if days & stored.days():
             posts = without_outdated(posts, stored.read(days))

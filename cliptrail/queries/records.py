@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliptrail.functions.dates import local_date, week_table
+from cliptrail.functions.dates import local_date, on_days, week_table
 from cliptrail.functions.payloads import PHOTO_ITEM, STATUS_CODE, VIDEO_DETAIL, VIDEO_ITEM
 from cliptrail.operators.audits import describe_loaded_days
 from cliptrail.operators.posts import extract_paths, flatten_captures
@@ -89,7 +89,7 @@ def backfill_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = read_table(spark, data_dir, "captures")
     days = load.backfill(workspace, captures, read_table(spark, data_dir, "job_config"))
     described = describe_loaded_days(workspace.post_snapshots.read())
-    reloaded = F.col("scrape_date").isin(list(days)).alias("reloaded")
+    reloaded = on_days("scrape_date", days).alias("reloaded")
     return described.select(*described.columns[:2], reloaded, *described.columns[2:])
 
 

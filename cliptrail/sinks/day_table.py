@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cliptrail.functions.dates import monday_of, week_table
+from cliptrail.functions.dates import monday_of, on_days, week_table
 from cliptrail.operators.frames import project, small_frame
 from cliptrail.sinks.formats import format_options
 from cliptrail.storage import Location, StagingFolder
@@ -63,8 +63,8 @@ class DayTable:
         else:
             rows = small_frame(self.spark, self.schema)
         if stopped := self._stopped_change():
-            rows = rows.where(~self._is_among(stopped.days)).union(stopped.rows(self.schema))
-        return rows if days is None else rows.where(self._is_among(days))
+            rows = rows.where(~on_days(self.day, stopped.days)).union(stopped.rows(self.schema))
+        return rows if days is None else rows.where(on_days(self.day, days))
 
     def append(self, rows: DataFrame, days: Days | None = None) -> None:
         """Add rows to their days. Knowing that their `days` are just one saves a shuffle."""
@@ -95,7 +95,7 @@ class DayTable:
         """
         self._finish_stopped_change()
         stray = F.raise_error("a row lies outside the days that are being replaced")
-        checked_day = F.when(self._is_among(days), F.col(self.day)).otherwise(stray)
+        checked_day = F.when(on_days(self.day, days), F.col(self.day)).otherwise(stray)
         rows = rows.withColumn(self.day, checked_day)
         if self.days().isdisjoint(days):
             self._overwrite(self._by_day(rows, days))
@@ -129,10 +129,10 @@ class DayTable:
         replacing = rows if replacing is None else replacing
         rewritten = self._days_holding(replacing, keys, days)
         if days is None or not rewritten.issuperset(days):
-            self.append(rows.where(~self._is_among(rewritten)), days)
+            self.append(rows.where(~on_days(self.day, rewritten)), days)
         if rewritten:
             kept = self.read(rewritten).join(replacing, list(keys), "left_anti")
-            new = project(rows, self.schema).where(self._is_among(rewritten))
+            new = project(rows, self.schema).where(on_days(self.day, rewritten))
             self.replace_days(kept.unionByName(new), rewritten)
 
     def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
@@ -172,11 +172,6 @@ class DayTable:
         week = monday_of(day).isoformat().replace("-", "") if day else _NULL_PARTITION
         return self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
 
-    def _is_among(self, days: Days) -> Column:
-        day = F.col(self.day)
-        dated = day.isNotNull() & day.isin([each for each in days if each is not None])
-        return dated | day.isNull() if None in days else dated
-
     def _days_holding(
         self, rows: DataFrame, keys: Sequence[str], among: Days | None = None
     ) -> set[date | None]:

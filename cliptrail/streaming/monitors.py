@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cliptrail.functions.dates import window_start
+from cliptrail.functions.dates import on_days, window_start
 from cliptrail.functions.urls import post_id
 from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.responses import classify_tries
 from cliptrail.operators.worklist import listed_urls
 from cliptrail.plans.workspace import Workspace
 from cliptrail.scratch import materialize
-from cliptrail.sinks.day_table import days_in
+from cliptrail.sinks.day_table import Days, days_in
 from cliptrail.streaming.feeds import start_job
 
 HEALTH_WINDOW_MINUTES = 10
@@ -30,14 +30,15 @@ def follow_day_progress(
     """Keep `day_progress`: each day's URLs, how many have a capture, and when the last got one."""
     progress, arrivals = workspace.day_progress, workspace.arrivals
 
-    def refresh(days: set) -> None:
-        due = config.where(F.col("job_date").isin(list(days)))
+    def refresh(days: Days) -> None:
+        due = config.where(on_days("job_date", days))
         progress.overwrite_days(work_list_progress(due, arrivals.read(days)))
 
     def apply_batch(batch: DataFrame) -> None:
+        days = days_in(batch)
         # Only a post's earliest arrival is ever read, so a repeated one does no harm.
-        arrivals.append(batch)
-        refresh(days_in(batch))
+        arrivals.append(batch, days)
+        refresh(days)
 
     refresh(days_in(listed_urls(config), "job_date") - progress.days())
     stream = captures.select(*arrivals.schema.names)
