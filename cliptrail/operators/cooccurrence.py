@@ -41,7 +41,7 @@ def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
         .join(side("a"), "item_a")
         .join(side("b"), "item_b")
         .withColumns(uncounted)
-        .join(sized, ["basket", "item"], "left")
+        .join(sized.hint("merge"), ["basket", "item"], "left")
         .withColumn("shared", F.col("count") + F.isnotnull("size").cast("int"))
         .where(F.col("shared") > 1)
         .select("item_a", "item_b", "shared", "count_a", "count_b")

@@ -10,6 +10,7 @@ from cliptrail.functions.dates import parse_date, utc_timestamp
 from cliptrail.functions.json_values import parse_json
 from cliptrail.operators.frames import sum_or_zero
 from cliptrail.operators.ordering import number_rows
+from cliptrail.scratch import broadcast_if_small
 
 # A data set lies at <bucket>/<area>/<data set>/, and its folders directly below.
 DATASET_DEPTH = 3
@@ -113,7 +114,7 @@ def last_documents(files: DataFrame, depth: int) -> DataFrame:
         .groupBy("prefix")
         .agg(F.count("*").alias("objects"), F.max("path").alias("path"))
     )
-    parsed, document = parse_json(last.join(files, "path"), "content")
+    parsed, document = parse_json(files.join(broadcast_if_small(last), "path"), "content")
     valid = document.readable()
     return parsed.select(
         "prefix",

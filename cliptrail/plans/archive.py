@@ -29,9 +29,10 @@ def archive_covers(
 ) -> DataFrame:
     """Download the covers that `cover_archive` lacks, add the good ones, and report every URL."""
     archive = workspace.cover_archive
-    covers = materialize(cover_urls(snapshots))
+    # There are as many covers as posts, far more than Spark estimates: never broadcast them.
+    covers = materialize(cover_urls(snapshots)).hint("merge")
     wanted = covers.join(archive.read(), "url", "left_anti")
-    tries = transport.fetch_images(wanted.select("url"))
+    tries = transport.fetch_images(wanted.select("url").hint("merge"))
     downloads = materialize(settle_downloads(tries, keep_content=True))
 
     accepted = F.col("outcome") == "ok"

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cliptrail.operators import audits
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_table, read_to_parse
 
 
 def capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's captures that are unreadable, behind a login, unavailable or ordinary."""
-    return audits.count_capture_classes(read_table(spark, data_dir, "captures"))
+    return audits.count_capture_classes(read_to_parse(spark, data_dir, "captures"))
 
 
 def unavailable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that the site reported as removed or hidden, with its status."""
-    return audits.find_unavailable(read_table(spark, data_dir, "captures"))
+    return audits.find_unavailable(read_to_parse(spark, data_dir, "captures"))
 
 
 def id_url_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,18 +24,18 @@ def id_url_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's run reconciled, from URLs due to distinct records."""
     config = read_table(spark, data_dir, "job_config")
-    return audits.reconcile_runs(config, read_table(spark, data_dir, "captures"))
+    return audits.reconcile_runs(config, read_to_parse(spark, data_dir, "captures"))
 
 
 def revisit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scheduled visits gave usable metrics, by cohort and region."""
     config = read_table(spark, data_dir, "job_config")
-    return audits.measure_coverage(config, read_table(spark, data_dir, "captures"))
+    return audits.measure_coverage(config, read_to_parse(spark, data_dir, "captures"))
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily census of item keys and their types, which shows when the payload changes."""
-    return audits.item_key_census(read_table(spark, data_dir, "captures"))
+    return audits.item_key_census(read_to_parse(spark, data_dir, "captures"))
 
 
 def snapshot_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cliptrail.operators.assets import settle_downloads
 from cliptrail.plans.archive import archive_covers
 from cliptrail.plans.capture import capture_posts
 from cliptrail.plans.workspace import Workspace
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_table, read_to_parse
 from cliptrail.sources.transports import RecordedImages, RecordedPosts
 
 
@@ -40,37 +40,38 @@ def rebuild_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's embedded JSON, or why it has none, and whether it is behind a login."""
-    states = pages.read_page_states(read_table(spark, data_dir, "post_pages"))
+    states = pages.read_page_states(read_to_parse(spark, data_dir, "post_pages"))
     return states.select("fetch_id", "outcome", "state", "gated")
 
 
 def supersede_gated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page that settles each video request: the signed-in one where a login was needed."""
-    return pages.settle_page_requests(read_table(spark, data_dir, "post_pages")).drop("fetched_at")
+    settled = pages.settle_page_requests(read_to_parse(spark, data_dir, "post_pages"))
+    return settled.drop("fetched_at")
 
 
 def flag_challenge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page shows a challenge instead of content, and by which rule."""
-    flagged = pages.flag_challenges(read_table(spark, data_dir, "post_pages"))
+    flagged = pages.flag_challenges(read_to_parse(spark, data_dir, "post_pages"))
     return flagged.select("fetch_id", "flagged", "rule")
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class, next action and waiting time of every recorded try."""
-    tries = responses.classify_tries(read_table(spark, data_dir, "api_responses"))
+    tries = responses.classify_tries(read_to_parse(spark, data_dir, "api_responses"))
     return tries.select("response_id", "response_class", "action", "wait_seconds").distinct()
 
 
 def resolve_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each photo request ended: success, refusal, or exhausted after three tries."""
-    tries = read_table(spark, data_dir, "api_responses")
+    tries = read_to_parse(spark, data_dir, "api_responses")
     return responses.settle_detail_requests(tries).drop("fetched_at")
 
 
 def rewrite_request_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail request's query string, cleaned of stale signatures and set to its post."""
     query = item_query(F.col("request_url"), content_id(F.col("share_url")))
-    tries = read_table(spark, data_dir, "api_responses")
+    tries = read_to_parse(spark, data_dir, "api_responses")
     return tries.select("response_id", query.alias("query")).distinct()
 
 
@@ -89,4 +90,5 @@ def archive_cover_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "post_pages"), read_table(spark, data_dir, "api_responses")
+    recorded_pages = read_to_parse(spark, data_dir, "post_pages")
+    return recorded_pages, read_to_parse(spark, data_dir, "api_responses")

@@ -7,7 +7,7 @@ from cliptrail.plans.capture import pack_capture_files
 from cliptrail.plans.workspace import Workspace
 from cliptrail.scratch import materialize
 from cliptrail.sources import config_files, documents, json_files, record_files
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_to_parse
 
 # Search results lie under search/<keyword>/.
 KEYWORD_DEPTH = 2
@@ -15,12 +15,14 @@ KEYWORD_DEPTH = 2
 
 def read_config_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the exported config files, numbered within each file."""
-    return config_files.read_config(read_table(spark, data_dir, "config_files"))
+    return config_files.read_config(read_to_parse(spark, data_dir, "config_files"))
 
 
 def read_url_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the exported URL lists, in order. Unreadable lists go to a report."""
-    lists = materialize(config_files.parse_url_lists(read_table(spark, data_dir, "config_files")))
+    lists = materialize(
+        config_files.parse_url_lists(read_to_parse(spark, data_dir, "config_files"))
+    )
     unreadable = lists.where(F.isnull("urls")).select("path")
     Workspace.scratch(spark, "url-lists").report("unreadable_url_lists", unreadable)
     return config_files.list_entries(lists)
@@ -28,24 +30,24 @@ def read_url_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the readable capture files into a table by day; give each file's status."""
-    files = read_table(spark, data_dir, "capture_files")
+    files = read_to_parse(spark, data_dir, "capture_files")
     return pack_capture_files(Workspace.scratch(spark, "capture-files"), files)
 
 
 def skipped_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record files that a load would skip, wholly or in part, and why."""
-    entries = record_files.read_record_files(read_table(spark, data_dir, "record_files"))
+    entries = record_files.read_record_files(read_to_parse(spark, data_dir, "record_files"))
     return record_files.file_report(entries).where(F.isnotnull("problem"))
 
 
 def read_documents(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Each JSON, YAML or text file as one document, null where its content is bad."""
-    return documents.load_documents(read_table(spark, data_dir, "config_files"), strict)
+    return documents.load_documents(read_to_parse(spark, data_dir, "config_files"), strict)
 
 
 def scan_json_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each keyword's records, aligned by name, unless it has a bad file; report on each."""
-    files = read_table(spark, data_dir, "search_files")
+    files = read_to_parse(spark, data_dir, "search_files")
     report, records = json_files.read_prefixes_strictly(files, KEYWORD_DEPTH)
     records.write.parquet(Workspace.scratch(spark, "strict-scan").folder("search_records"))
     return report
@@ -53,9 +55,9 @@ def scan_json_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per search hit, and one per file that had to be skipped."""
-    return json_files.read_hits(read_table(spark, data_dir, "search_files"))
+    return json_files.read_hits(read_to_parse(spark, data_dir, "search_files"))
 
 
 def unwrap_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search result files, with those that were encoded twice repaired."""
-    return documents.unwrap_documents(read_table(spark, data_dir, "search_files"))
+    return documents.unwrap_documents(read_to_parse(spark, data_dir, "search_files"))

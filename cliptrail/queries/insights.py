@@ -12,7 +12,7 @@ from cliptrail.models.plays import forecast_plays
 from cliptrail.models.segments import segment_authors
 from cliptrail.plans.workspace import Workspace
 from cliptrail.sources.json_files import read_hits
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_table, read_to_parse
 
 HELD_OUT_FROM = date(2024, 12, 16)
 
@@ -41,7 +41,7 @@ def keyword_post_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search keyword: the posts found, those revisited, and the plays they reached."""
     return engagement.keyword_performance(
         read_table(spark, data_dir, "search_keywords"),
-        read_hits(read_table(spark, data_dir, "search_files")),
+        read_hits(read_to_parse(spark, data_dir, "search_files")),
         _snapshots(spark, data_dir),
     )
 

@@ -16,7 +16,7 @@ from cliptrail.plans.daily import run_day
 from cliptrail.plans.workspace import Workspace
 from cliptrail.queries.worklist import RUN_INSTANT
 from cliptrail.schemas import POST_RECORD
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_table, read_to_parse
 from cliptrail.sources.transports import RecordedPosts
 
 Paths = Mapping[str, Sequence[str | int]]
@@ -53,14 +53,14 @@ def transform_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 36-column record of each day and post, from its last capture and the day's config."""
     return transform.store_records(
         Workspace.scratch(spark, "transform"),
-        read_table(spark, data_dir, "captures"),
+        read_to_parse(spark, data_dir, "captures"),
         read_table(spark, data_dir, "job_config"),
     )
 
 
 def quarantine_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that cannot be transformed, each with its reason."""
-    captures = read_table(spark, data_dir, "captures")
+    captures = read_to_parse(spark, data_dir, "captures")
     unfit = transform.quarantine_unfit(Workspace.scratch(spark, "quarantine"), captures)
     return unfit.select("scrape_date", "post_id", "capture_id", "share_url", "reason", "field")
 
@@ -69,15 +69,15 @@ def transform_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat records from one capture file per post and the day's tab-separated configs."""
     return transform.transform_folders(
         Workspace.scratch(spark, "transform-folders"),
-        read_table(spark, data_dir, "capture_files"),
-        read_table(spark, data_dir, "config_files"),
+        read_to_parse(spark, data_dir, "capture_files"),
+        read_to_parse(spark, data_dir, "config_files"),
     )
 
 
 def load_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the record files, drop duplicates and load them; give the weekly tables."""
     workspace = Workspace.scratch(spark, "load")
-    load.load_record_files(workspace, read_table(spark, data_dir, "record_files"))
+    load.load_record_files(workspace, read_to_parse(spark, data_dir, "record_files"))
     week = week_table(F.col("scrape_date")).alias("week_table")
     return workspace.post_snapshots.read().select("scrape_date", week, *POST_RECORD.names)
 
@@ -86,7 +86,7 @@ def backfill_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every captured day into a copy of the weekly tables; describe each day afterwards."""
     workspace = Workspace.scratch(spark, "backfill")
     workspace.post_snapshots.append(read_table(spark, data_dir, "post_snapshots"))
-    captures = read_table(spark, data_dir, "captures")
+    captures = read_to_parse(spark, data_dir, "captures")
     days = load.backfill(workspace, captures, read_table(spark, data_dir, "job_config"))
     described = describe_loaded_days(workspace.post_snapshots.read())
     reloaded = on_days("scrape_date", days).alias("reloaded")
@@ -103,7 +103,7 @@ def merge_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current state of each post from the loaded weeks, then merge in new captures."""
     workspace = Workspace.scratch(spark, "current-posts")
     merge_visits(workspace, read_table(spark, data_dir, "post_snapshots"))
-    captures = read_table(spark, data_dir, "captures")
+    captures = read_to_parse(spark, data_dir, "captures")
     flat = flatten_captures(captures, columns=["stats_playCount", "stats_diggCount"])
     actions = merge_visits(workspace, flat.where(F.isnull("reason")))
     posts = current_state(workspace.current_posts.read())
@@ -114,11 +114,11 @@ def payload_json_path(
     spark: SparkSession, data_dir: str, *, paths: Paths = KEY_PATHS, default: str = "missing"
 ) -> DataFrame:
     """Values from each payload by key path, with a default that tells missing from null."""
-    return extract_paths(read_table(spark, data_dir, "captures"), paths, default)
+    return extract_paths(read_to_parse(spark, data_dir, "captures"), paths, default)
 
 
 def payload_index_path(
     spark: SparkSession, data_dir: str, *, paths: Paths = INDEX_PATHS
 ) -> DataFrame:
     """Values from each payload by paths of keys and list positions; any failure gives null."""
-    return extract_paths(read_table(spark, data_dir, "captures"), paths)
+    return extract_paths(read_to_parse(spark, data_dir, "captures"), paths)

@@ -16,7 +16,7 @@ from cliptrail.plans.archive import pack_files
 from cliptrail.plans.search_hits import load_hits, load_hits_with_images
 from cliptrail.plans.workspace import Workspace
 from cliptrail.sinks.exports import DATASET_FORMATS, read_dataset, write_dataset
-from cliptrail.sources.tables import read_table, run_sql
+from cliptrail.sources.tables import read_table, read_to_parse, run_sql
 
 VISITS_DUE = """
     SELECT job_date, region,
@@ -70,7 +70,7 @@ def write_dated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_detected_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the search hits under a schema detected from all of them; give that schema."""
-    files = read_table(spark, data_dir, "search_files")
+    files = read_to_parse(spark, data_dir, "search_files")
     return load_hits(Workspace.scratch(spark, "search-hits"), files)
 
 
@@ -78,7 +78,7 @@ def load_normalized_images(
     spark: SparkSession, data_dir: str, *, strict: bool = False
 ) -> DataFrame:
     """Load the search hits with `images` as canonical JSON; give that for every hit."""
-    files = read_table(spark, data_dir, "search_files")
+    files = read_to_parse(spark, data_dir, "search_files")
     return load_hits_with_images(Workspace.scratch(spark, "search-images"), files, strict)
 
 
@@ -124,7 +124,7 @@ def size_batches(
     spark: SparkSession, data_dir: str, *, settings: Sequence[tuple[int, int]] = BATCH_SETTINGS
 ) -> DataFrame:
     """Measure each capture as JSON and cut the captures, in order, into batches by size."""
-    sizes = read_table(spark, data_dir, "captures").select(
+    sizes = read_to_parse(spark, data_dir, "captures").select(
         "capture_id", json_size(["scrape_date", "share_url", "data"]).alias("record_bytes")
     )
     records = number_rows(sizes.distinct(), ["capture_id"])

@@ -10,14 +10,14 @@ from cliptrail.operators.search_grid import page_origin
 from cliptrail.plans.export import export_worklist
 from cliptrail.plans.workspace import Workspace
 from cliptrail.sources.json_files import read_hits
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_table, read_to_parse
 
 RUN_INSTANT = datetime(2025, 1, 7, 16, 30, tzinfo=UTC)
 
 
 def schedule_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Config rows for the day-3 and day-7 visits of every post that a keyword search found."""
-    hits = read_hits(read_table(spark, data_dir, "search_files"))
+    hits = read_hits(read_to_parse(spark, data_dir, "search_files"))
     return worklist.schedule_visits(hits.withColumns(page_origin(F.col("path"))))
 
 

@@ -15,6 +15,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for a job that parses the table's pages, payloads or files.
+
+    Such text compresses so well that a few file splits can be minutes of work. A table that would
+    leave half the cores idle is spread over all of them; a larger one is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores // 2:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
+
+
 def read_parquet_prefix(spark: SparkSession, prefix: str, pattern: str = "*.parquet") -> DataFrame:
     """All Parquet files below a prefix as one table, aligned by column name.
 

@@ -12,6 +12,8 @@ from cliptrail.plans.workspace import Workspace
 from cliptrail.scratch import shared_folder
 from cliptrail.storage import Location, StagingFolder
 
+_SMALLEST_TASK_ROWS = 2000
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -26,7 +28,9 @@ def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
     """All rows of a stored table as a stream of several batches, read from a temporary copy."""
     spark = table.sparkSession
     feed = StagingFolder.inside(Location(spark, shared_folder(spark)))
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(feed.path)
+    per_batch = table.count() / batches
+    per_core = max(per_batch / spark.sparkContext.defaultParallelism, _SMALLEST_TASK_ROWS)
+    table.write.save(feed.path, "parquet", maxRecordsPerFile=math.ceil(min(per_batch, per_core)))
     files = len(feed.children("part-"))
     try:
         yield read_feed(spark, feed.path, table.schema, max(1, round(files / batches)))

@@ -76,6 +76,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     session = spark.newSession()
     for setting, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -83,9 +84,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         session.conf.set(setting, value)
     rows = session.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "id")
     lookup = session.range(200_000).selectExpr("id div 2 AS key").groupBy("key").count()
-    totals = join_skewed(rows, lookup, ["key"], "left").groupBy("key").sum("id", "count")
-    assert len(totals.collect()) == 5000
-    assert "skew=true" in plan_of(totals)
+
+    def is_split(joined):
+        totals = joined.groupBy("key").sum("id", "count")
+        assert len(totals.collect()) == 5000
+        return "skew=true" in plan_of(totals)
+
+    assert is_split(join_skewed(rows, lookup, ["key"], "left"))
+    assert not is_split(rows.join(lookup, "key", "left"))
 
 
 def test_a_report_reads_only_its_columns(spark, data_dir):
