@@ -115,8 +115,9 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Reload every day that has captures into the weekly tables."""
-    captures, config = (read_table(spark, args.tables, name) for name in ("captures", "job_config"))
-    load.backfill(Workspace(spark, args.workspace), captures, config)
+    config = read_table(spark, args.tables, "job_config")
+    external = _input_tables(spark, args).get("captures")
+    load.backfill(Workspace(spark, args.workspace), config, external)
 
 
 def _dedupe(spark: SparkSession, args: Arguments) -> None:

@@ -30,13 +30,15 @@ class UrlsLeftError(RuntimeError):
     """A strict run ended with URLs that have no capture."""
 
 
-def stored_captures(workspace: Workspace, days: Days, external: DataFrame | None) -> DataFrame:
-    """All captures of some days: merged into the workspace, fetched by it, or kept elsewhere."""
+def stored_captures(
+    workspace: Workspace, external: DataFrame | None, days: Days | None = None
+) -> DataFrame:
+    """All captures, or those of `days`: merged into the workspace, fetched, or `external`."""
     fetched = workspace.fetched_captures.read(days).select(*CAPTURES.names)
-    own = workspace.captures.read(days).union(fetched)
-    if external is None:
-        return own
-    return own.union(external.where(on_days("scrape_date", days)).select(*CAPTURES.names))
+    captures = workspace.captures.read(days).union(fetched)
+    if external is not None:
+        captures = captures.union(external.select(*CAPTURES.names))
+    return captures if days is None else captures.where(on_days("scrape_date", days))
 
 
 def capture_posts(
@@ -55,7 +57,7 @@ def capture_posts(
     """
     store = workspace.fetched_captures
     days = days_in(config, "job_date") - {None}
-    work = materialize(triage(config, stored_captures(workspace, days, external_captures)))
+    work = materialize(triage(config, stored_captures(workspace, external_captures, days)))
     pending = pending_requests(work)
     remaining = pending.count()
     for pass_no in range(1, max_passes + 1):

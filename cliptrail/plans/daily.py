@@ -52,7 +52,7 @@ def run_day(
     due = due_on(config, day)
     export_worklist(workspace, due, now, zone)
     states = capture_posts(workspace, due, transport, external_captures, strict=strict)
-    records = store_records(workspace, stored_captures(workspace, [day], external_captures), due)
+    records = store_records(workspace, stored_captures(workspace, external_captures, [day]), due)
     workspace.post_snapshots.replace_days(records.drop("post_id").distinct(), [day])
 
     urls = dict(states.groupBy("state").count().collect())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cliptrail.functions.dates import on_days
 from cliptrail.operators.frames import enforce_schema, small_frame
 from cliptrail.operators.posts import transform
+from cliptrail.plans.capture import stored_captures
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import DATE, LONG, POST_SNAPSHOTS, schema_of
 from cliptrail.scratch import materialize
@@ -46,11 +47,14 @@ def load_record_files(workspace: Workspace, files: Files, replace: bool = False)
     load_snapshots(workspace, usable_records(entries), replace)
 
 
-def backfill(workspace: Workspace, captures: DataFrame, config: DataFrame) -> Days:
+def backfill(
+    workspace: Workspace, config: DataFrame, external_captures: DataFrame | None = None
+) -> Days:
     """Replace every day that has captures with their records, and return those days.
 
     A day whose captures are all unfit becomes empty. Other days are not touched.
     """
+    captures = stored_captures(workspace, external_captures)
     days = days_in(captures)
     posts = materialize(transform(captures, config.where(on_days("job_date", days))))
     workspace.quarantine.replace_days(posts.where(F.isnotnull("reason")), days)

@@ -87,7 +87,7 @@ def backfill_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, "backfill")
     workspace.post_snapshots.append(read_table(spark, data_dir, "post_snapshots"))
     captures = read_to_parse(spark, data_dir, "captures")
-    days = load.backfill(workspace, captures, read_table(spark, data_dir, "job_config"))
+    days = load.backfill(workspace, read_table(spark, data_dir, "job_config"), captures)
     described = describe_loaded_days(workspace.post_snapshots.read())
     reloaded = on_days("scrape_date", days).alias("reloaded")
     return described.select(*described.columns[:2], reloaded, *described.columns[2:])

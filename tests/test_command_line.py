@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from cliptrail import cli
-from tests.helpers import DAY, assert_rows, photo_payload, url, write_files
+from cliptrail.schemas import CAPTURES
+from tests.helpers import DAY, assert_rows, capture, frame, photo_payload, url, write_files
 
 DAY_FOLDER = "2025-01-06/2025-01-08"
 
@@ -85,3 +87,27 @@ def test_archiving_a_name_again_replaces_it(workspace, tmp_path):
         ("archive/raw/empty", None, b""),
     ]
     assert_rows(workspace.file_archive.read(), "name content_type content", expected)
+
+
+def test_export_uses_the_given_instant_and_zone(workspace, data_dir):
+    run(workspace, "export", "--tables", data_dir, "--now", "2025-01-07T16:30Z", "--zone", "UTC")
+    assert [day.name for day in Path(workspace.root).glob("config/*/*")] == ["2025-01-07"]
+
+
+def test_packed_and_streamed_captures_reach_the_weekly_tables(spark, workspace, data_dir, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("job_config.parquet", "asset_fetches.parquet"):
+        (tables / name).symlink_to(Path(data_dir, name))
+    downloads = cli.named_queries()["resolve_asset_fetches"](spark, data_dir)
+    cover = downloads.where("outcome = 'ok'").first().url
+    document = {"share_url": url(1), "data": photo_payload({"video": {"cover": cover}})}
+    write_files(tmp_path, {f"raw/{DAY_FOLDER}/1.json": json.dumps(document)})
+    frame(spark, CAPTURES, [capture(2, 2, {})]).write.parquet(str(tmp_path / "feed"))
+
+    run(workspace, "pack", tmp_path / "raw")
+    run(workspace, "stream", "ingest-captures", tmp_path / "feed", "--tables", tables)
+    run(workspace, "backfill", "--tables", tables)
+    run(workspace, "covers", "--tables", tables)
+    assert_rows(workspace.post_snapshots.read(), "share_url", [(url(1),), (url(2),)])
+    assert_rows(workspace.cover_archive.read(), "url", [(cover,)])

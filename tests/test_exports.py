@@ -1,3 +1,5 @@
+"""The URLs here are made up to hold every character that a file format could trip over."""
+
 import json
 from datetime import UTC, date, datetime
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""The object names and contents here are made up, and some are malformed on purpose."""
+
 from datetime import timedelta
 
 from cliptrail.operators import inventory

@@ -1,3 +1,5 @@
+"""The captures here are made up, and some are broken on purpose."""
+
 from datetime import date
 
 from cliptrail.plans import load
@@ -34,13 +36,20 @@ def test_a_later_write_replaces_a_capture_even_with_broken_data(spark, workspace
 def test_backfill_empties_a_day_whose_captures_are_all_unfit(spark, workspace):
     loaded = [{"scrape_date": day, "desc": "old"} for day in (DAY, NEXT_DAY, NEXT_DAY)]
     workspace.post_snapshots.append(frame(spark, POST_SNAPSHOTS, loaded))
-    load.backfill(
-        workspace, frame(spark, CAPTURES, [capture(1, 1, "{")]), frame(spark, JOB_CONFIG, [])
-    )
+    unfit = frame(spark, CAPTURES, [capture(1, 1, "{")])
+    load.backfill(workspace, frame(spark, JOB_CONFIG, []), unfit)
     assert_rows(workspace.post_snapshots.read(), "scrape_date", [(NEXT_DAY,)] * 2)
     assert_rows(workspace.quarantine.read(), "data reason", [("{", "unreadable")])
 
 
+def test_backfill_keeps_the_posts_that_the_workspace_fetched_itself(spark, workspace):
+    fetched = workspace.fetched_captures
+    fetched.append(frame(spark, fetched.schema, [capture(1, 1, {})]))
+    external = frame(spark, CAPTURES, [capture(2, 2, {})])
+    load.backfill(workspace, frame(spark, JOB_CONFIG, []), external)
+    assert_rows(workspace.post_snapshots.read(), "share_url", [(url(1),), (url(2),)])
+
+
 def test_merging_visits_again_counts_none_twice(spark, workspace):
     def visits(*rows):
         names = ("share_url", "scrape_date", "stats_playCount", "stats_diggCount")

@@ -1,4 +1,7 @@
-"""Each delivery is handled by a new run of the job, so every test also stops and restarts it."""
+"""Each delivery is handled by a new run of the job, so every test also stops and restarts it.
+
+The rows are made up, and some payloads are broken on purpose.
+"""
 
 import json
 from datetime import date, datetime, timedelta

@@ -1,3 +1,5 @@
+"""The captions, URLs and query strings here are made up, and many are malformed on purpose."""
+
 import re
 from datetime import UTC, date, datetime
 
