@@ -4,11 +4,36 @@ The results hold one row per document or page, with digests in place of texts an
 """
 
 import os
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliptrail.llm import bpe, contamination, jaccard, quality, repeats
+from cliptrail.llm import (
+    bpe,
+    contamination,
+    jaccard,
+    language,
+    licenses,
+    ngram_model,
+    quality,
+    repeats,
+    url_filter,
+    warc,
+)
+from cliptrail.llm.license_rules import SIGNATURES
+from cliptrail.operators.frames import small_frame
+from cliptrail.schemas import TEXT, schema_of
+from cliptrail.scratch import scratch_folder
+
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +45,29 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one fold of `folds` that nothing learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and spans, by a model that saw three quarters of the labels."""
+    docs = table(spark, data_dir, "documents")
+    return language.identify(docs, language.train(docs.where(~held_out(4)))).select(
+        "doc_id",
+        held_out(4).alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block each page, and by which rule."""
+    rules = small_frame(spark, schema_of(verdict=TEXT, host=TEXT, path=TEXT), URL_RULES)
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), rules)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return repeats.remove_repeats(table(spark, data_dir, "documents"), window=400).select(
@@ -64,6 +112,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences. The three base phrases count even where another rule beats them."""
+    base_rules = [i for i, rule in enumerate(SIGNATURES) if rule.pattern in BASE_LICENSE_PHRASES]
+
+    def joined(labels: Column) -> Column:
+        return F.concat_ws(",", F.sort_array(F.array_distinct(labels)))
+
+    return (
+        licenses.scan_licenses(table(spark, data_dir, "documents"))
+        .withColumn("base", F.filter("detections", lambda found: found["rule"].isin(base_rules)))
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.start").alias("first_word"),
+            F.array_max("base.start").alias("last_word"),
+            joined(F.col("base.label")).alias("base_labels"),
+            joined(F.concat("base.label", "labels")).alias("labels"),
+            "score",
+        )
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of the benchmark, and of which items."""
     docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
@@ -75,3 +146,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under trigrams of six sevenths of the corpus."""
+    corpus = ngram_model.index_words(table(spark, data_dir, "documents"), training=~held_out(7))
+    return ngram_model.score(corpus, ngram_model.train(corpus)).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.vocabulary.layout.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives in the shared folder, and list what reading them gives."""
+    pages = table(spark, data_dir, "pages")
+    chunks, id_type = warc.page_chunks(pages, datetime.now(UTC)), pages.schema["page_id"].dataType
+    manifest = warc.write_archives(chunks, scratch_folder(spark, "warc"))
+    return warc.list_pages(warc.read_archives(manifest)).select(
+        F.col("page_id").cast(id_type),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type),
+        "intact",
+    )

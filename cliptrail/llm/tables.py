@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def row_key(id_name: str = "doc_id", text_name: str = "text") -> list[Column]:
     """The columns `ROW_KEY`. They are never null, and equal only for rows equal in id and text."""
     return [F.xxhash64(id_name).alias("id_hash"), F.xxhash64(utf8(text_name)).alias("text_hash")]

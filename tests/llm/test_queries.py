@@ -1,7 +1,11 @@
 """Every query on the sample tables, against brute force."""
 
+import math
 import struct
-from hashlib import sha256
+from base64 import b32encode
+from collections import Counter
+from hashlib import sha1, sha256
+from zlib import crc32
 
 import pytest
 from tokenizers import Tokenizer
@@ -63,3 +67,64 @@ def test_benchmark_overlap(spark, data_dir, texts):
         names = digest(",".join(ids).encode())
         expected.append((key, words, hit, len(ids), names, hit > 0 and 20 * hit >= words))
     assert by_id(queries.benchmark_overlap(spark, data_dir)) == expected
+
+
+def test_document_languages(spark, data_dir):
+    truth = {row["doc_id"]: row for row in stored_rows(data_dir, "documents")}
+    rows, right = queries.document_languages(spark, data_dir).collect(), []
+    assert sorted(row.doc_id for row in rows) == sorted(truth)
+    for row in rows:
+        text, lang = truth[row.doc_id]["text"], truth[row.doc_id]["lang"]
+        assert row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2)
+        assert (row.lang_pred == "und") == (not any(map(str.isalpha, text or "")))
+        assert 0 <= row.score <= 1
+        if row.held_out and text and lang:
+            right.append(row.lang_pred == lang)
+    assert sum(right) >= 0.97 * len(right)
+
+
+def test_url_verdicts(spark, data_dir):
+    expected = [
+        (page["page_id"], *brute_force.url_verdict(page["url"], queries.URL_RULES))
+        for page in stored_rows(data_dir, "pages")
+    ]
+    assert by_id(queries.url_verdicts(spark, data_dir)) == sorted(expected)
+
+
+def test_license_mentions(spark, data_dir, texts):
+    phrases = dict(zip(queries.BASE_LICENSE_PHRASES, ("mit", "apache", "gpl"), strict=True))
+    rows = by_id(queries.license_mentions(spark, data_dir))
+    for row, (key, text) in zip(rows, texts.items(), strict=True):
+        words = brute_force.plain_words(text)
+        found = {
+            start: label
+            for phrase, label in phrases.items()
+            for start, window in enumerate(brute_force.windows(words, phrase.count(" ") + 1))
+            if " ".join(window) == phrase
+        }
+        places = len(found), min(found, default=None), max(found, default=None)
+        assert row[:6] == (key, len(words), *places, ",".join(sorted(set(found.values()))))
+        assert set(found.values()) <= set(row.labels.split(","))
+        assert ("cc-by-nc" in row.labels) == (" cc by nc " in " ".join(["", *words, ""]))
+
+
+def test_language_model_scores(spark, data_dir, texts):
+    tokens = {key: brute_force.tokens_of(text) for key, text in texts.items()}
+    held = {key for key in texts if crc32(str(key).encode()) % 7 == 2}
+    counts = Counter(word for key in tokens.keys() - held for word in tokens[key])
+    total, rows = counts.total(), by_id(queries.language_model_scores(spark, data_dir))
+    for row, (key, words) in zip(rows, tokens.items(), strict=True):
+        assert row[:5] == (key, key in held, len(words), sum(w in counts for w in words), total)
+        base = sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words)
+        assert row.base_score == pytest.approx(base, rel=1e-12)
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_archived_pages(spark, data_dir):
+    first, expected = {}, []
+    for key, html in sorted((row["page_id"], row["html"]) for row in stored_rows(data_dir, "pages")):
+        payload = (html or "").encode()
+        role = ("revisit", first[payload]) if payload in first else ("response", None)
+        first.setdefault(payload, key)
+        expected.append((key, len(payload), b32encode(sha1(payload).digest()).decode(), *role, True))
+    assert by_id(queries.archived_pages(spark, data_dir)) == expected
