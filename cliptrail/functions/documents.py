@@ -1,7 +1,7 @@
-"""Canonical JSON and YAML. Spark has no YAML reader, so that part runs in Python tasks."""
+"""Canonical JSON and YAML. Spark has no reader for general YAML, so that runs in Python tasks."""
 
 import json
-import math
+import sys
 from base64 import b64encode
 from collections.abc import Callable
 from datetime import date
@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
+from cliptrail.functions.json_values import MOST_LEVELS
+
 try:
     import yaml
 except ImportError:
@@ -19,10 +21,25 @@ except ImportError:
 
 # Spark prints a variant canonically but for three things: it keeps a fraction or exponent on
 # floating-point numbers, writes \u escapes in upper case, and sorts keys by UTF-16 unit.
-_NEEDS_POLISH = r"[0-9](?:\.0|E-?[0-9]++)(?:[,\]}]|\z)|\\u00[01][A-F]|[\ue000-\uffff]"
+_NEEDS_POLISH = r"[0-9](?:\.[0-9]*0|[eE][-+]?[0-9]++)(?:[,\]}]|\z)|\\u00[01][A-F]|[\ue000-\uffff]"
 
 # What a double-quoted YAML scalar cannot hold as it is.
-_YAML_SPECIAL = r'"\\\x00-\x1f\x7f-\x9f\u2028\u2029\ufeff\ufffe\uffff'
+_YAML_CONTROL = r"\x00-\x1f\x7f-\x9f  ﻿￾￿"
+_YAML_SPECIAL = rf'"\\{_YAML_CONTROL}'
+
+# Scalars that are certainly strings: double-quoted with JSON's escapes, single-quoted, or one word
+# that starts with a letter and means neither a boolean nor null.
+_YAML_STRING = (
+    rf'"(?:[^{_YAML_SPECIAL}]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{{XDigit}}{{4}})*+"'
+    rf"|'(?:[^'{_YAML_CONTROL}]++|'{{2}})*+'"
+    rf"|(?!(?i:yes|no|true|false|on|off|null)(?!\S))[A-Za-z][^ {_YAML_CONTROL}]*+(?<!:)"
+)
+_YAML_COMMENT = rf"#[^{_YAML_CONTROL}]*+"
+_YAML_LINE = rf"(?:- ++(?:{_YAML_STRING})(?: ++(?:{_YAML_COMMENT})?+)?+| *+(?:{_YAML_COMMENT})?+)"
+
+YAML_LEVELS = 400
+# Beyond so many zeros a number keeps its exponent.
+_PLAIN_ZEROS = 10_000
 
 
 def canonical_json(compact: Column) -> Column:
@@ -32,10 +49,11 @@ def canonical_json(compact: Column) -> Column:
     """
 
     def reprint(text: str) -> str:
-        return _dump(json.loads(text, parse_float=Decimal))
+        return _dump(json.loads(text, parse_float=Decimal, parse_int=Decimal))
 
     @F.pandas_udf(StringType())
     def polish(texts: pd.Series) -> pd.Series:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 3 * MOST_LEVELS))
         return texts.map(reprint, na_action="ignore")
 
     return F.coalesce(polish(F.when(compact.rlike(_NEEDS_POLISH), compact)), compact)
@@ -43,19 +61,39 @@ def canonical_json(compact: Column) -> Column:
 
 def yaml_to_json(text: Column) -> Column:
     """One YAML 1.1 document without custom tags as canonical JSON; null if it is not one."""
-    return _read_yaml(text, _dump, StringType())
+    return _read_yaml(
+        text, lambda document, loader: _dump(yaml.load(document, loader)), StringType()
+    )
+
+
+def block_sequence(text: Column) -> Column:
+    """The strings of a YAML list that has one on each line; null for any other text."""
+
+    def value(scalar: Column) -> Column:
+        inside = F.substring(scalar, 2, F.length(scalar) - 2)
+        return (
+            F.when(scalar.startswith("'"), F.replace(inside, F.lit("''"), F.lit("'")))
+            .when(~scalar.startswith('"'), scalar)
+            .when(scalar.contains("\\"), F.parse_json(scalar).cast("string"))
+            .otherwise(inside)
+        )
+
+    scalars = F.regexp_extract_all(text, F.lit(f"(?m)^- ++({_YAML_STRING})"), 1)
+    is_plain = text.rlike(rf"\A(?:{_YAML_LINE}\r?+\n)*+{_YAML_LINE}\z")
+    return F.when(is_plain, F.transform(scalars, value))
 
 
 def yaml_strings(text: Column) -> Column:
-    """A YAML sequence as an array, with null for entries that are not strings.
+    """Any YAML sequence as an array, with null for entries that are not strings.
 
     An empty document is an empty sequence; anything else gives null.
     """
 
-    def entries(value: object) -> list[str | None] | None:
-        if isinstance(value, list):
-            return [entry if isinstance(entry, str) else None for entry in value]
-        return [] if value is None else None
+    def entries(document: str, loader: type) -> list[str | None] | None:
+        node = yaml.compose(document, loader)
+        if isinstance(node, yaml.SequenceNode):
+            return [entry.value if _is_scalar(entry, "str") else None for entry in node.value]
+        return [] if node is None or _is_scalar(node, "null") else None
 
     return _read_yaml(text, entries, ArrayType(StringType()))
 
@@ -71,13 +109,28 @@ def yaml_quote(text: Column) -> Column:
     return F.concat(F.lit('"'), F.array_join(F.transform(pieces, escape), ""), F.lit('"'))
 
 
-def _read_yaml(text: Column, convert: Callable[[object], object], result: DataType) -> Column:
-    if yaml is None:
-        raise ImportError("reading YAML needs the package PyYAML")
+def _is_scalar(node: object, kind: str) -> bool:
+    return isinstance(node, yaml.ScalarNode) and node.tag == f"tag:yaml.org,2002:{kind}"
+
+
+def _is_shallow(document: str, loader: type) -> bool:
+    """Count levels in the event stream: the C loader would overflow its stack on deep text."""
+    depth = 0
+    for event in yaml.parse(document, loader):
+        depth += isinstance(event, yaml.CollectionStartEvent)
+        depth -= isinstance(event, yaml.CollectionEndEvent)
+        if depth > YAML_LEVELS:
+            return False
+    return True
+
 
+def _read_yaml(text: Column, convert: Callable[[str, type], object], result: DataType) -> Column:
     def read(document: str) -> object:
+        if yaml is None:
+            raise ImportError("reading YAML needs the package PyYAML")
+        loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
         try:
-            return convert(yaml.load(document, getattr(yaml, "CSafeLoader", yaml.SafeLoader)))
+            return convert(document, loader) if _is_shallow(document, loader) else None
         except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError):
             # Scalars that do not fit their tag, such as an impossible date, raise plain errors.
             return None
@@ -116,10 +169,13 @@ def _as_text(value: object) -> str:
     return _dump(value)
 
 
-def _plain_number(number: float | Decimal) -> str:
-    if not math.isfinite(number):
+def _plain_number(value: float | Decimal) -> str:
+    number = Decimal(str(value))
+    if not number.is_finite():
         return "null"
     if not number:
         return "0"
-    digits = format(Decimal(str(number)), "f")
+    if abs(number.as_tuple().exponent) > _PLAIN_ZEROS + len(number.as_tuple().digits):
+        return str(number)
+    digits = format(number, "f")
     return digits.rstrip("0").rstrip(".") if "." in digits else digits

@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions import json_text
+from cliptrail.functions.binding import let
+
 # How a variant prints the scalars that count as zero and as empty.
 ZERO_SCALARS = ("false", "0", "0.0", "-0.0")
 EMPTY_SCALARS = ("null", '""', *ZERO_SCALARS)
@@ -23,6 +26,18 @@ _SCALAR_KINDS = {
     "DOUBLE": "number",
 }
 
+MOST_LEVELS = 2000
+# No shorter text can pass one of the default parser's limits, the least of which is 1,000 digits.
+_WITHIN_LIMITS = 1000
+_WITHOUT_LIMITS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+# Building a variant recurses, so that needs a limit on the depth.
+_ROOMY = _WITHOUT_LIMITS | {"maxNestingDepth": str(MOST_LEVELS + 2)}
+_ROW_NAMES = ("path", "capture_id", "fetch_id", "response_id")
+
 
 @dataclass(frozen=True)
 class Json:
@@ -54,11 +69,12 @@ class Json:
 
     def is_empty(self) -> Column:
         """Whether the value is missing, null, false, 0, "", [] or {}."""
-        return F.coalesce(self.size() == 0, self.source().isin(*EMPTY_SCALARS), F.lit(True))
+        size = F.coalesce(F.array_size(self.keys()), F.array_size(self._slots()))
+        return F.coalesce(size == 0, F.to_json(self.variant()).isin(*EMPTY_SCALARS), F.lit(True))
 
     def is_zero(self) -> Column:
         """Whether the value is the number 0 or false."""
-        return F.coalesce(self.source().isin(*ZERO_SCALARS), F.lit(False))
+        return F.coalesce(F.to_json(self.variant()).isin(*ZERO_SCALARS), F.lit(False))
 
     def kind(self) -> Column:
         """object, array, string, number, boolean or null, as a word; null if missing."""
@@ -70,20 +86,22 @@ class Json:
         return (
             F.when(self.is_object(), "object")
             .when(self.is_array(), "array")
+            .when(self._is_marked_number(), "number")
             .otherwise(kinds[F.substring_index(self._type_name(), "(", 1)])
         )
 
     def size(self) -> Column:
         """The number of an object's keys or an array's elements; null for anything else."""
-        return F.coalesce(F.array_size(self.keys()), F.array_size(self._slots()))
+        keys = F.filter(self.keys(), lambda key: ~key.like(json_text.NAME_MARK))
+        return F.coalesce(F.array_size(keys), F.array_size(self._slots()))
 
     def keys(self) -> Column:
-        """An object's keys, in no particular order."""
+        """An object's keys, in no particular order. Only `fields` restores very long ones."""
         return F.map_keys(self.cast("map<string,struct<>>"))
 
     def fields(self) -> Column:
         """An object as a map from key to variant."""
-        return self.cast("map<string,variant>")
+        return json_text.unmark_keys(self.cast("map<string,variant>"))
 
     def elements(self) -> Column:
         """An array as an array of variants."""
@@ -91,15 +109,15 @@ class Json:
 
     def text(self) -> Column:
         """A string unchanged, null or missing as null, anything else as compact JSON."""
-        return self.cast("string")
+        return json_text.unmark(self.cast("string"))
 
     def source(self) -> Column:
         """The value as compact JSON with sorted keys."""
-        return F.to_json(self.variant())
+        return json_text.unmark(F.to_json(self.variant()))
 
     def string(self) -> Column:
         """The value if it is a string, else null."""
-        return self._only("STRING")
+        return F.when(~self._is_marked_number(), self._only("STRING"))
 
     def integer(self) -> Column:
         """The value if it is a 64-bit integer without fraction or exponent, else null."""
@@ -130,6 +148,9 @@ class Json:
         """An array's length and nothing else: empty structs spare copying the elements."""
         return self.cast("array<struct<>>")
 
+    def _is_marked_number(self) -> Column:
+        return self.cast("string").startswith(json_text.NUMBER_MARK)
+
     def _type_name(self) -> Column:
         return F.schema_of_variant(self.variant())
 
@@ -137,21 +158,64 @@ class Json:
         return F.when(self._type_name() == type_name, self.cast(type_name))
 
 
-def parse_json(rows: DataFrame, column: str) -> tuple[DataFrame, Json]:
+def parse_json(rows: DataFrame, column: str, exact_numbers: bool = False) -> tuple[DataFrame, Json]:
     """Parse a text column strictly. Gives the rows, with a working column, and the document.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of a list whose second element is the text's hash: that seal is reached only
     if the text is exactly one JSON value. Of repeated keys the last wins, which Spark allows only
-    through a session setting; it is switched on here.
+    through a session setting that must last until the rows are read; it is switched on here.
+
+    A long text that fails is parsed again without the limits on strings, keys and numbers. Valid
+    JSON that no variant can hold, over 128 MB or `MOST_LEVELS` deep, fails the job and is named.
+    With `exact_numbers`, `text` and `source` give every number's exact value.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(column)
-    sealed = F.concat(F.lit("["), F.col(column), F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = _sealed(column, seal.cast("string"), exact_numbers)
+    wrapped = F.concat(F.lit("["), let(sealed, json_text.mark_long_keys), F.lit("]"))
+    again = _second_try(rows, column, F.get(F.from_json(wrapped, "array<variant>", _ROOMY), 0))
     intact = F.filter(
-        F.array(F.try_parse_json(sealed)),
+        F.array(F.coalesce(F.try_parse_json(sealed), again)),
         lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == seal,
     )
     # A generated column is parsed once; a projected one is copied into each filter that reads it.
     name = f"_{column}_json"
     return rows.withColumn(name, F.explode_outer(intact)), Json(F.col(name), "$[0]")
+
+
+def parse_list(rows: DataFrame, column: str, exact_numbers: bool = False) -> Column:
+    """The elements of a strictly valid JSON list as variants, and null for any other text.
+
+    Each element becomes a variant of its own, so the list may be larger than a variant can be.
+    """
+    seal = F.xxhash64(column)
+    sealed = _sealed(column, F.format_string("[%d]", seal), exact_numbers)
+
+    def if_intact(parsed: Column) -> Column:
+        return F.when(F.get(F.get(parsed, 1), 0).try_cast("long") == seal, F.get(parsed, 0))
+
+    def elements(text: Column) -> Column:
+        return let(F.from_json(text, "array<array<variant>>", _ROOMY), if_intact)
+
+    again = _second_try(rows, column, elements(let(sealed, json_text.mark_long_keys)))
+    return F.coalesce(elements(sealed), again)
+
+
+def _sealed(column: str, seal: Column, exact_numbers: bool) -> Column:
+    sealed = F.concat(F.lit("["), F.col(column), F.lit(","), seal, F.lit("]"))
+    return let(sealed, json_text.mark_numbers) if exact_numbers else sealed
+
+
+def _second_try(rows: DataFrame, column: str, parsed: Column) -> Column:
+    """`parsed` for a text that may have met a limit; an error if it is null for valid JSON."""
+    text = F.col(column)
+    # Only a single value is valid both as a member and as a list's content. It is only skipped.
+    probe = F.concat(F.lit('{"a":'), text, F.lit(',"b":['), text, F.lit('],"reached":'))
+    probe = F.concat(probe, F.xxhash64(text).cast("string"), F.lit("}"))
+    is_valid = F.from_json(probe, "reached long", _WITHOUT_LIMITS)["reached"] == F.xxhash64(text)
+    name = next((F.col(name) for name in _ROW_NAMES if name in rows.columns), text.substr(1, 80))
+    refusal = F.raise_error(F.format_string("%s: valid JSON, but too large or deep to read", name))
+    return F.when(
+        F.octet_length(text) > _WITHIN_LIMITS, F.coalesce(parsed, F.when(is_valid, refusal))
+    )

@@ -10,7 +10,8 @@ WHITE_SPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# In captions and categories the separators U+001C to U+001F count as white space too.
+# In captions, categories and config keys the separators U+001C to U+001F count as white space too.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _WORD = r"\p{L}\p{N}_"
 
@@ -22,9 +23,9 @@ WORD_TAG = rf"#([{_WORD}]+)"
 COUNTER_DIGITS = 15
 
 
-def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Column, also: str = "") -> Column:
+    """Remove Unicode white space, and the characters in `also`, from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE + also))
 
 
 def first_group(text: Column, pattern: str, group: int = 1) -> Column:

@@ -9,7 +9,10 @@ from pyspark.sql import types as T
 from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.json_values import Json
 
-MAX_COLUMNS = 10_000
+# Wider tables are too slow to plan. Their rarest keys share one column, a map of variants.
+OWN_COLUMNS = 1000
+OTHER_KEYS = "other_keys"
+_LONGEST_NESTED_TYPE = 20_000
 
 # A key gets the first type that admits the kinds of all its non-null values, or else is a string.
 _ADMITTED_KINDS = {
@@ -49,20 +52,31 @@ def detected_schema(keys: DataFrame) -> T.StructType:
     """The schema that a `census` describes.
 
     Column names ignore case and keys do not, so a name that is taken gets underscores added. Each
-    field's metadata keeps its JSON `key`.
+    field's metadata keeps its JSON `key`. Keys beyond the `OWN_COLUMNS` most filled go to the
+    column `OTHER_KEYS`, and a very wide nested value stays a variant.
     """
-    described = keys.orderBy("column_name").take(MAX_COLUMNS + 1)
-    if len(described) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} keys; give a schema")
+    too_wide = F.length("nested_type") > _LONGEST_NESTED_TYPE
+    described = (
+        keys.withColumn("nested_type", F.when(too_wide, "VARIANT").otherwise(F.col("nested_type")))
+        .orderBy(F.desc("filled"), "column_name")
+        .take(OWN_COLUMNS + 1)
+    )
     schema, taken = T.StructType(), {""}
-    for key in described:
-        name = key.column_name
+
+    def free_name(name: str) -> str:
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
+        return name
+
+    for key in sorted(described[:OWN_COLUMNS]):
+        name = free_name(key.column_name)
         ddl = key.nested_type if key.data_type in ("struct", "array") else key.data_type
         ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", ddl)
         schema.add(name, _storable(T.DataType.fromDDL(ddl)), metadata={"key": key.column_name})
+    if len(described) > OWN_COLUMNS:
+        others = T.MapType(T.StringType(), T.VariantType())
+        schema.add(free_name(OTHER_KEYS), others, metadata={OTHER_KEYS: True})
     return schema
 
 
@@ -70,10 +84,13 @@ def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     """The variant `record` as the columns of `schema`. A value that does not fit fails the job."""
 
     def column(field: T.StructField) -> Column:
+        if field.metadata.get(OTHER_KEYS):
+            own = [other.metadata["key"] for other in schema if other is not field]
+            return F.map_filter("fields", lambda key, _: ~key.isin(own)).alias(field.name)
         value = F.try_element_at("fields", F.lit(field.metadata.get("key", field.name)))
         return value.cast(field.dataType).alias(field.name)
 
-    fields = records.select(Json(F.col("record")).fields().alias("fields"))
+    fields = with_evaluated(records, "fields", Json(F.col("record")).fields())
     return fields.select(*map(column, schema))
 
 

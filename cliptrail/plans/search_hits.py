@@ -31,12 +31,13 @@ def load_hits_with_images(workspace: Workspace, files: Files, strict: bool = Fal
     The others go to the report `invalid_images` or, if `strict`, fail the load before it writes.
     Returns path, pos, `valid` and `images` for every hit.
     """
-    hits = materialize(normalize_embedded_json(read_records(files), "images"))
+    hits = materialize(normalize_embedded_json(read_records(files, exact_numbers=True), "images"))
     invalid = hits.where(~F.col("valid"))
     if strict:
         fail_on_any(invalid, "a hit's images are not valid JSON")
     as_found = Json(F.col("record")).at("images").text().alias("images")
     workspace.report("invalid_images", invalid.select("path", "pos", as_found))
-    valid = hits.where("valid").select("path", "pos", F.to_json("record").alias("hit"), "images")
+    hit = Json(F.col("record")).source().alias("hit")
+    valid = hits.where("valid").select("path", "pos", hit, "images")
     valid.write.parquet(workspace.folder("search_hit_images"), "overwrite")
     return hits.drop("record")

@@ -129,6 +129,7 @@ ASSET_FETCHES = schema_of(
 
 TEXT_FILES = schema_of(path=TEXT, modified_at=TIMESTAMP, content=TEXT)
 BINARY_FILES = schema_of(path=TEXT, modified_at=TIMESTAMP, content=BYTES)
+STORE_OBJECTS = schema_of(path=TEXT, length=LONG, modified_at=TIMESTAMP)
 
 TABLES = {
     "job_config": JOB_CONFIG,
@@ -142,5 +143,6 @@ TABLES = {
     "config_files": TEXT_FILES,
     "search_files": TEXT_FILES,
     "search_keywords": schema_of(keyword_pos=LONG, keyword=TEXT, category=TEXT),
-    "store_objects": schema_of(path=TEXT, length=LONG, modified_at=TIMESTAMP),
+    "store_objects": STORE_OBJECTS,
+    "recent_search_files": TEXT_FILES,
 }

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -31,8 +31,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """`materialize`, and the values of some aggregates over the rows, which cost no further job."""
+    seen, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    rows = materialize(
+        rows.observe(seen, *(m.alias(n) for m, n in zip(measures, names, strict=True)))
+    )
+    return rows, list(map(seen.get.get, names))
+
+
+def total_bytes() -> Column:
+    """An aggregate: the size of all rows as JSON."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a join side and mark it for broadcast if it fits; otherwise the join shuffles."""
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    rows, (size,) = materialize_measuring(rows, total_bytes())
     return F.broadcast(rows) if size <= max_bytes else rows

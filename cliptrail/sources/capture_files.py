@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions import paths
-from cliptrail.functions.binding import first_match
+from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.blobs import utf8_text
+from cliptrail.functions.json_text import member_text
 from cliptrail.functions.json_values import Json, parse_json
 from cliptrail.sources.files import Files, binary_files
 
@@ -21,13 +22,12 @@ def parse_capture_files(files: Files) -> tuple[DataFrame, Json]:
     path = F.col("path")
     name = paths.file_name(path)
     candidates = (
-        binary_files(files)
-        .where(path.endswith(ENDING) & (paths.depth(path) == 3))
+        binary_files(files, path.endswith(ENDING) & (paths.depth(path) == 3))
         .withColumn("scrape_date", paths.folder_day(path))
         .where(F.col("scrape_date").isNotNull())
         .withColumn("text", utf8_text(F.col("content")))
     )
-    parsed, document = parse_json(candidates, "text")
+    parsed, document = parse_json(candidates, "text", exact_numbers=True)
     status = first_match(
         [
             (~document.readable() & (F.length("content") > 0), "unreadable"),
@@ -47,9 +47,10 @@ def parse_capture_files(files: Files) -> tuple[DataFrame, Json]:
 
 
 def read_capture_files(files: Files) -> DataFrame:
-    """`parse_capture_files` with the payload as JSON text in `data`; null if there is none."""
+    """`parse_capture_files` with the payload's own text in `data`; null if there is none."""
     parsed, payload = parse_capture_files(files)
-    return parsed.withColumn("data", payload.source()).select(
+    data = F.when(payload.exists(), member_text(F.col("text"), "data"))
+    return with_evaluated(parsed, "data", data).select(
         "path",
         "scrape_date",
         "post_id",

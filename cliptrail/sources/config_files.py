@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliptrail.functions.documents import yaml_strings
+from cliptrail.functions.binding import with_evaluated
+from cliptrail.functions.documents import block_sequence, yaml_strings
 from cliptrail.functions.paths import file_name, folder_day
 from cliptrail.functions.text import strip
 from cliptrail.operators.frames import enforce_schema
@@ -32,8 +33,7 @@ def read_config_text(files: Files) -> DataFrame:
         return F.nullif(value, F.lit("")).alias(name)
 
     return (
-        text_files(files)
-        .where(F.col("path").endswith(".tsv"))
+        text_files(files, F.col("path").endswith(".tsv"))
         .select("path", lines.alias("lines"))
         .withColumn("header", _split_cells(F.get("lines", 0)))
         .select("path", header, F.posexplode("lines").alias("row_no", "line"))
@@ -57,13 +57,16 @@ def read_config_lookup(files: Files) -> DataFrame:
 
 
 def parse_url_lists(files: Files) -> DataFrame:
-    """Each share_urls*.yaml file with its `urls`, which are null unless it is a YAML sequence."""
+    """Each share_urls*.yaml file with its `urls`, which are null unless it is a YAML sequence.
+
+    Lists of one string a line, such as the exports, are read in the JVM. Only other YAML is parsed
+    in Python.
+    """
     name = file_name(F.col("path"))
-    return (
-        text_files(files)
-        .where(name.startswith("share_urls") & name.endswith(".yaml"))
-        .select("path", yaml_strings(F.col("content")).alias("urls"))
-    )
+    lists = text_files(files, name.startswith("share_urls") & name.endswith(".yaml"))
+    lists = with_evaluated(lists, "plain", block_sequence(F.col("content")))
+    general = yaml_strings(F.when(F.isnull("plain"), F.col("content")))
+    return lists.select("path", F.coalesce("plain", general).alias("urls"))
 
 
 def list_entries(lists: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def load_documents(files: Files, strict: bool = False) -> DataFrame:
         .withColumn("format", first_match(by_ending, default="text"))
         .withColumn("json", F.when(form == "json", content))
     )
-    parsed, value = parse_json(labelled, "json")
+    parsed, value = parse_json(labelled, "json", exact_numbers=True)
     document = F.coalesce(
         F.when(form == "text", content),
         canonical_json(F.col("compact")),

@@ -4,53 +4,65 @@ Every file reader takes either such a table or a folder. Listing millions of sma
 any store, so pack them once (see `plans.archive`) and run later jobs on the table.
 """
 
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cliptrail.functions.blobs import utf8_text
-from cliptrail.operators.frames import small_frame
+from cliptrail.functions.paths import is_marker
+from cliptrail.operators.frames import sum_or_zero
 from cliptrail.schemas import BINARY_FILES, TEXT
-from cliptrail.storage import Location
+from cliptrail.sources.listing import list_store
+from cliptrail.storage import Location, task_file_system
 
 Files = DataFrame | str
 
+# Unfinished writes of this library and of Spark, and Hadoop's success and checksum files.
+BOOKKEEPING = (
+    r"/_staged/[0-9a-f]{32}/|/_temporary/[0-9]+/|/\.spark-staging-|/_SUCCESS\z|/\.[^/]+\.crc\z"
+)
+
+_TASK_BYTES = 64 << 20
+_OPENING_BYTES = 16 << 10
+_BATCH_BYTES = 8 << 20
+
 
 class BadFileError(ValueError):
     """A strict read met a file that it cannot use."""
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, with paths that begin with the folder's own name.
+def read_folder(spark: SparkSession, folder: str, wanted: Column | bool = True) -> DataFrame:
+    """Every file below a folder but `BOOKKEEPING`, with paths that begin with the folder's name.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden. Spark's scan
-    also passes over empty files; they are restored from its listing, without `modified_at`.
+    The executors list and read them. Only files whose `path` is `wanted` are opened.
     """
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    parent = Location(spark, folder).qualified().rpartition("/")[0]
-    utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    filled = scan.select(
-        F.substr("path", F.lit(len(parent) + 2)).alias("path"), utc.alias("modified_at"), "content"
+    root, path = Location(spark, Location(spark, folder).qualified()), F.col("path")
+    listed = (
+        list_store(spark, folder)
+        .withColumn("path", F.concat(F.lit(f"{root.name}/"), path))
+        .where(~is_marker(path) & ~path.rlike(BOOKKEEPING) & wanted)
     )
-    skip = len(urlparse(parent).path) + 1
-    names = [(unquote(urlparse(uri).path)[skip:], None, b"") for uri in scan.inputFiles()]
-    empty = small_frame(spark, BINARY_FILES, names).join(filled.select("path"), "path", "left_anti")
-    return filled.unionByName(empty)
+    work = listed.agg(sum_or_zero(F.col("length") + _OPENING_BYTES)).first()[0]
+    tasks = max(work // _TASK_BYTES, min(work >> 20, spark.sparkContext.defaultParallelism), 1)
+    return listed.repartition(tasks).mapInArrow(partial(_read, root=root.path), BINARY_FILES)
 
 
-def binary_files(files: Files) -> DataFrame:
-    """A file table or a folder, with contents as bytes."""
+def binary_files(files: Files, wanted: Column | bool = True) -> DataFrame:
+    """The `wanted` paths of a file table or a folder, with contents as bytes."""
     if isinstance(files, str):
-        files = read_folder(SparkSession.active(), files)
-    return files.withColumn("content", F.col("content").cast("binary"))
+        return read_folder(SparkSession.active(), files, wanted)
+    return files.where(F.lit(wanted)).withColumn("content", F.col("content").cast("binary"))
 
 
-def text_files(files: Files) -> DataFrame:
-    """A file table or a folder, with contents as text; null where a file is not UTF-8."""
+def text_files(files: Files, wanted: Column | bool = True) -> DataFrame:
+    """Like `binary_files`, with contents as text; null where a file is not UTF-8."""
     if isinstance(files, DataFrame) and files.schema["content"].dataType == TEXT:
-        return files
-    return binary_files(files).withColumn("content", utf8_text(F.col("content")))
+        return files.where(F.lit(wanted))
+    return binary_files(files, wanted).withColumn("content", utf8_text(F.col("content")))
 
 
 def fail_on_any(bad_files: DataFrame, problem: str) -> None:
@@ -58,3 +70,16 @@ def fail_on_any(bad_files: DataFrame, problem: str) -> None:
     path = bad_files.agg(F.min("path")).first()[0]
     if path is not None:
         raise BadFileError(f"{path}: {problem}")
+
+
+def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    (system, base), schema = task_file_system(root), to_arrow_schema(BINARY_FILES)
+    held, size = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with system.open_input_file(f"{base}/{file['path'].partition('/')[2]}") as stream:
+            held.append(file | {"content": stream.read()})
+        size += file["length"] + len(file["path"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)

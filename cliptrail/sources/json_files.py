@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.documents import canonical_json
-from cliptrail.functions.json_values import Json, parse_json
+from cliptrail.functions.json_values import Json, parse_json, parse_list
 from cliptrail.functions.paths import depth, leading_folders
 from cliptrail.operators.detection import census, detected_schema, typed_records
+from cliptrail.operators.joins import join_skewed
 from cliptrail.scratch import materialize
 from cliptrail.sources.files import Files, fail_on_any, text_files
 
 FILE_PROBLEMS = ("bad_json", "not_records")
 
 
-def read_elements(files: Files, keep: Sequence[str] = ("path",)) -> DataFrame:
+def read_elements(
+    files: Files, keep: Sequence[str] = ("path",), exact_numbers: bool = False
+) -> DataFrame:
     """One row per list element, as the variant `record` at `pos`; an object is a list of one.
 
     `problem` is null for objects and `not_object` for other elements. A file without elements
     gives one row without `pos`, whose problem is `bad_json`, `not_records` or `empty_list`.
     """
-    parsed, document = parse_json(text_files(files), "content")
-    elements = F.when(document.is_object(), F.array(document.variant())).otherwise(
-        document.elements()
-    )
+    texts = text_files(files).withColumn("is_list", F.col("content").rlike(r"\A\s*+\["))
+    texts = texts.withColumn("single", F.when(~F.col("is_list"), F.col("content")))
+    listed = F.when(F.col("is_list"), parse_list(texts, "content", exact_numbers))
+    parsed, document = parse_json(with_evaluated(texts, "listed", listed), "single", exact_numbers)
+    elements = F.when(document.is_object(), F.array(document.variant())).otherwise(F.col("listed"))
     record = Json(F.col("record"))
     problem = first_match(
         [
@@ -37,15 +41,16 @@ def read_elements(files: Files, keep: Sequence[str] = ("path",)) -> DataFrame:
         default="not_records",
     )
     return (
-        parsed.withColumns({"readable": document.readable(), "is_list": document.is_array()})
+        parsed.withColumn("readable", document.readable() | F.isnotnull("listed"))
         .select(*keep, "readable", "is_list", F.posexplode_outer(elements).alias("pos", "record"))
         .select(*keep, "pos", "record", problem.alias("problem"))
     )
 
 
-def read_records(files: Files) -> DataFrame:
+def read_records(files: Files, exact_numbers: bool = False) -> DataFrame:
     """Only the objects of `read_elements`: path, pos and `record`."""
-    return read_elements(files).where(F.isnull("problem")).drop("problem")
+    elements = read_elements(files, exact_numbers=exact_numbers)
+    return elements.where(F.isnull("problem")).drop("problem")
 
 
 def read_hits(files: Files) -> DataFrame:
@@ -71,7 +76,8 @@ def normalize_embedded_json(records: DataFrame, key: str) -> DataFrame:
     A string must itself hold JSON; any other value stands for itself, and a missing one is null.
     """
     embedded = F.coalesce(Json(F.col("record")).at(key).text(), F.lit("null"))
-    parsed, document = parse_json(with_evaluated(records, "embedded", embedded), "embedded")
+    rows = with_evaluated(records, "embedded", embedded)
+    parsed, document = parse_json(rows, "embedded", exact_numbers=True)
     compact = F.col("compact")
     return with_evaluated(parsed, "compact", document.source()).select(
         *records.columns, compact.isNotNull().alias("valid"), canonical_json(compact).alias(key)
@@ -90,22 +96,23 @@ def read_prefixes_strictly(files: Files, prefix_depth: int) -> tuple[DataFrame,
     """Read the files under each prefix as one table; one bad file fails that prefix alone.
 
     Gives a report with one row per prefix, and the records of the good prefixes. A record is a map
-    `cells` that has every column of its prefix, null where the record lacks it.
+    `cells` from column name to a variant of the value's own type; a column that it lacks reads
+    null.
     """
     path = F.col("path")
     elements = materialize(
-        read_elements(text_files(files).where(depth(path) >= prefix_depth)).select(
+        read_elements(text_files(files, depth(path) >= prefix_depth)).select(
             leading_folders(path, prefix_depth).alias("prefix"),
             "path",
             "pos",
             "problem",
-            Json(F.col("record")).cast("map<string,string>").alias("cells"),
+            Json(F.col("record")).fields().alias("cells"),
         )
     )
     columns = (
         elements.select("prefix", F.explode("cells"))
         .groupBy("prefix", "key")
-        .agg(F.count("value").alias("filled"))
+        .agg(F.count_if(~F.is_variant_null("value")).alias("filled"))
         .groupBy("prefix")
         .agg(F.sort_array(F.collect_list("key")).alias("names"), F.sum("filled").alias("filled"))
     )
@@ -130,10 +137,5 @@ def read_prefixes_strictly(files: Files, prefix_depth: int) -> tuple[DataFrame,
         F.when(ok, F.array_join("names", ",")).alias("column_names"),
         F.when(ok, F.col("records") * F.size("names") - F.col("filled")).alias("null_cells"),
     )
-    values = F.transform("names", lambda name: F.try_element_at("cells", name))
-    records = (
-        elements.where(F.isnull("problem"))
-        .join(prefixes.where(ok).select("prefix", "names"), "prefix")
-        .select("prefix", "path", "pos", F.map_from_arrays("names", values).alias("cells"))
-    )
-    return report, records
+    records = elements.where(F.isnull("problem")).drop("problem")
+    return report, join_skewed(records, prefixes.where(ok).select("prefix"), ["prefix"], "semi")

@@ -1,27 +1,45 @@
-"""Flat post records that wait for their load: <root>/<Monday>/<day>/.../<name>.json."""
+"""Flat post records that wait for their load: <root>/<Monday>/<day>/.../<name>.json.
+
+The transform's own files are read too: <root>/week_table=<week>/scrape_date=<day>/<name>.json, with
+one record on each line.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from cliptrail.functions.binding import first_match
+from cliptrail.functions.dates import parse_padded_date
 from cliptrail.functions.json_values import Json
-from cliptrail.functions.paths import folder_day
+from cliptrail.functions.paths import segment
 from cliptrail.operators.frames import enforce_schema
 from cliptrail.schemas import BOOLEAN, FLAG, POST_RECORD, POST_SNAPSHOTS
 from cliptrail.sources.files import Files, text_files
 from cliptrail.sources.json_files import read_elements
 
+_PARTITION = "scrape_date="
+
 
-def read_record_files(files: Files) -> DataFrame:
+def read_record_files(files: Files, strays: bool = False) -> DataFrame:
     """Every entry of every record file: path, scrape_date, `problem` and the 36 typed columns.
 
     `problem` is null for a record, `empty_record` for {}, and otherwise as in `read_elements`.
+    With `strays`, a .json file outside any day folder gives one entry, `no_day_folder`.
     """
+    path, content = F.col("path"), F.col("content")
+    day = parse_padded_date(F.regexp_replace(segment(path, 3), f"^{_PARTITION}", ""))
+    by_line = segment(path, 3).startswith(_PARTITION) & content.isNotNull()
+    documents = first_match(
+        [
+            (F.isnull("scrape_date"), F.array(F.lit(None))),
+            (by_line, F.array_remove(F.split(content, "\n"), "")),
+        ],
+        default=F.array(content),
+    )
     dated = (
-        text_files(files)
-        .where(F.col("path").endswith(".json"))
-        .withColumn("scrape_date", folder_day(F.col("path")))
-        .where(F.col("scrape_date").isNotNull())
+        text_files(files, path.endswith(".json") & (day.isNotNull() | F.lit(strays)))
+        .withColumn("scrape_date", day)
+        .withColumn("content", F.explode(documents))
     )
     record = Json(F.col("record"))
 
@@ -33,10 +51,11 @@ def read_record_files(files: Files) -> DataFrame:
             return F.coalesce(value.string(), value.integer().cast("string"))
         return value.text()
 
-    cells = read_elements(dated, keep=["path", "scrape_date"]).select(
+    stray = F.when(F.isnull("scrape_date"), "no_day_folder")
+    cells = read_elements(dated, keep=["path", "scrape_date"], exact_numbers=True).select(
         "path",
         "scrape_date",
-        F.coalesce("problem", F.when(record.size() == 0, "empty_record")).alias("problem"),
+        F.coalesce(stray, "problem", F.when(record.is_empty(), "empty_record")).alias("problem"),
         *[cell(field).alias(field.name) for field in POST_RECORD],
     )
     return enforce_schema(cells, POST_RECORD, keep=["path", "scrape_date", "problem"])

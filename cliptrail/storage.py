@@ -1,11 +1,22 @@
 """Folder bookkeeping on any file system that Spark can reach. Rows never pass through here."""
 
+import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str, memory_map: bool = False) -> tuple[fs.FileSystem, str]:
+    """A qualified path as a Python task reaches it: through Arrow's connectors, not Hadoop's."""
+    if uri.startswith(("/", "file:")):
+        return fs.LocalFileSystem(use_mmap=memory_map), re.sub("^file:/*", "/", uri)
+    scheme, _, place = re.sub("^s3a:", "s3:", uri).partition(":")
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(place, safe='/:@')}")
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, addressed with the session's Hadoop connectors and credentials."""

@@ -4,10 +4,12 @@ import json
 from datetime import date
 
 import pytest
+import yaml
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from cliptrail.functions.documents import block_sequence, yaml_quote
 from cliptrail.plans.search_hits import load_hits, load_hits_with_images
 from cliptrail.schemas import LONG, TEXT, schema_of
 from cliptrail.sources import config_files, documents, json_files, record_files
@@ -15,7 +17,7 @@ from cliptrail.sources.capture_files import read_capture_files
 from cliptrail.sources.files import BadFileError, read_folder
 from cliptrail.sources.tables import read_parquet_prefix, run_sql
 from tests import brute_force
-from tests.helpers import DAY, assert_rows, text_table, write_files
+from tests.helpers import DAY, assert_rows, evaluate, text_table, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -32,7 +34,7 @@ def test_a_folder_gives_every_file_with_its_bytes(spark, tmp_path):
 
 def test_capture_files_are_sorted_out_without_stopping(tmp_path):
     statuses = {
-        "1": (b'{"share_url": "u",\n "data": {"a": 1}}', "ok", "u", '{"a":1}'),
+        "1": (b'{"share_url": "u",\n "data": {"a": 1}}', "ok", "u", '{"a": 1}'),
         "2": (b'{"share_url": 5, "data": null}', "ok", None, None),
         "3": (b"", "empty", None, None),
         "4": (b"0", "empty", None, None),
@@ -92,6 +94,32 @@ def test_url_lists_keep_order_and_a_bad_list_gives_nothing(spark):
     assert lists.where("urls IS NULL").count() == 2
 
 
+ENTRY = st.lists(st.sampled_from([*"ab#: '\"\\né1-[", "''", "null", "\\u0041", "\t"]), max_size=5)
+LINE = st.tuples(st.sampled_from(["- ", "- ", "- a", "- '", '- "', " ", "#"]), ENTRY.map("".join))
+
+
+@given(st.lists(st.lists(LINE, min_size=1, max_size=2), min_size=300, max_size=300))
+def test_lists_read_in_the_jvm_agree_with_the_yaml_library(spark, files):
+    texts = ["\r\n".join(start + rest + start[2:] for start, rest in lines) for lines in files]
+    for text, entries in zip(texts, evaluate(spark, block_sequence, texts), strict=True):
+        assert entries is None or entries == (yaml.safe_load(text) or [])
+
+
+def test_exported_lists_need_no_python(spark):
+    urls = ["https://a/b#c", " null ", "", "\\\"'\n\x00\u2028😀"]
+    text = "".join(f"- {scalar}\n" for scalar in evaluate(spark, yaml_quote, urls))
+    assert evaluate(spark, block_sequence, [text * 20_000]) == [urls * 20_000]
+
+
+def test_hostile_yaml_is_reported_and_an_impossible_date_spoils_only_itself(spark):
+    files = text_table(
+        spark, {"share_urls_1.yaml": "[" * 60_000, "share_urls_2.yaml": "- 2024-11-31\n- a"}
+    )
+    lists = config_files.parse_url_lists(files).orderBy("path").collect()
+    assert [row.urls for row in lists] == [None, [None, "a"]]
+    assert not documents.load_documents(files).orderBy("path").first().ok
+
+
 def test_records_are_typed_leniently_and_the_rest_is_reported(spark):
     loose = {"aweme_id": 7, "job_date": "2025-1-8", "rescrape_3d": "1", "rescrape_7d": 1.0}
     contents = {
@@ -143,7 +171,7 @@ def test_a_folder_of_json_reads_as_one_table_or_not_at_all(tmp_path):
 def test_a_bad_file_fails_only_its_own_prefix(spark):
     contents = {
         "s/good/1": '[{"a": 1}, {"B": null}, {}]',
-        "s/good/deep/2": '{"a": "x"}',
+        "s/good/deep/2": '{"a": "1"}',
         "s/bad/1": '{"a": 1}',
         "s/bad/2": '[{"a": 1}, 2]',
         "s/bad/3": "",
@@ -160,8 +188,8 @@ def test_a_bad_file_fails_only_its_own_prefix(spark):
             ("s/none/", 1, None, 0, "", 0),
         ],
     )
-    cells = [row.cells for row in records.orderBy("path", "pos").collect()]
-    assert cells == [{"B": None, "a": value} for value in ("1", None, None, "x")]
+    cells = records.orderBy("path", "pos").selectExpr("to_json(cells.a)", "to_json(cells.B)")
+    assert cells.collect() == [("1", None), (None, "null"), (None, None), ('"1"', None)]
 
 
 def test_detection_sees_every_record_and_any_key(spark, workspace):
