@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cliptrail import queries
 from cliptrail.functions.dates import DEFAULT_ZONE, local_date
-from cliptrail.plans import archive, capture, load, transform
+from cliptrail.plans import archive, capture, inventory, load, repair, transform
 from cliptrail.plans.daily import run_day
 from cliptrail.plans.export import export_worklist
 from cliptrail.plans.workspace import Workspace
@@ -48,9 +49,10 @@ STREAMS = {
 OPTIONS = {
     "name": {"help": "a name that the command `list` shows"},
     "job": {"choices": STREAMS},
-    "statement": {"help": "SQL over the input tables; :name marks a parameter"},
+    "statement": {"help": "SQL over the tables; :name marks a parameter"},
+    "table": {"choices": Workspace.table_names(), "metavar": "table", "help": "%(choices)s"},
     "folder": {"help": "the folder of files to read"},
-    "--tables": {"required": True, "help": "the folder that holds the input tables, NAME.parquet"},
+    "--tables": {"required": True, "help": "a folder of NAME.parquet tables, or a workspace"},
     "--workspace": {"required": True, "help": "the folder for the job's tables and reports"},
     "--configs": {"required": True, "help": "the folder of exported configs"},
     "--now": {"type": datetime.fromisoformat, "help": "an instant with UTC offset (default: now)"},
@@ -58,6 +60,11 @@ OPTIONS = {
     "--live": {"action": "store_true", "help": "use the network instead of the request logs"},
     "--detail-url": {"help": "with --live: a detail request to model photo requests on"},
     "--rate": {"type": float, "default": Client.requests_per_second, "help": "requests a second"},
+    "--workers": {"type": int, "default": Client.workers, "help": "tasks that share the rate"},
+    "--wave": {"type": int, "default": Client.wave_requests, "help": "requests a worker per save"},
+    "--where": {"required": True, "help": "a SQL condition on the table's columns"},
+    "--set": {"action": "append", "required": True, "metavar": "COLUMN=SQL"},
+    "--prefix": {"default": "", "help": "list only the names that start with this text"},
     "--strict": {"action": "store_true", "help": "fail if any URL stays without a capture"},
     "--load": {"action": "store_true", "help": "then load these days into the weekly tables"},
     "--replace": {"action": "store_true", "help": "replace the days instead of appending to them"},
@@ -109,7 +116,7 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Load day folders of record files into the weekly tables."""
+    """Load day folders of record files, or a workspace's flat_records, into the weekly tables."""
     load.load_record_files(Workspace(spark, args.workspace), args.folder, args.replace)
 
 
@@ -126,6 +133,41 @@ def _dedupe(spark: SparkSession, args: Arguments) -> None:
     load.remove_duplicates(workspace, workspace.post_snapshots.read())
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Correct the post ids in the weekly tables, and delete the rows without a URL."""
+    repair.repair_ids(Workspace(spark, args.workspace)).groupBy("action").count().show()
+
+
+def _requeue(spark: SparkSession, args: Arguments) -> None:
+    """Remove unreadable and gated captures, so that the next run requests their posts again."""
+    config = read_table(spark, args.tables, "job_config")
+    _deliver(repair.requeue_captures(Workspace(spark, args.workspace), config), args)
+
+
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Change the rows of a workspace's table for which a condition holds."""
+    assignments = {name.strip(): F.expr(sql) for name, sql in (s.split("=", 1) for s in args.set)}
+    table = getattr(Workspace(spark, args.workspace), args.table)
+    print(f"{table.update(F.expr(args.where), assignments)} rows updated")
+
+
+def _delete(spark: SparkSession, args: Arguments) -> None:
+    """Remove the rows of a workspace's table for which a condition holds."""
+    table = getattr(Workspace(spark, args.workspace), args.table)
+    print(f"{table.delete(F.expr(args.where))} rows deleted")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Drop the superseded rows from the files of a workspace's table."""
+    getattr(Workspace(spark, args.workspace), args.table).compact()
+
+
+def _inventory(spark: SparkSession, args: Arguments) -> None:
+    """List a folder tree or store prefix into the workspace's table store_objects."""
+    objects = inventory.take_inventory(Workspace(spark, args.workspace), args.folder, args.prefix)
+    print(f"{objects.count()} objects listed")
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Pack a folder of small files into the archive table."""
     archive.pack_files(Workspace(spark, args.workspace), args.folder)
@@ -135,7 +177,7 @@ def _covers(spark: SparkSession, args: Arguments) -> None:
     """Archive the cover images of the posts in the weekly tables."""
     workspace = Workspace(spark, args.workspace)
     if args.live:
-        transport = LiveImages(Client(requests_per_second=args.rate))
+        transport = LiveImages(_client(args))
     else:
         transport = RecordedImages(read_table(spark, args.tables, "asset_fetches"))
     outcomes = archive.archive_covers(workspace, workspace.post_snapshots.read(), transport)
@@ -164,16 +206,24 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(run_sql(spark, args.statement, parameters, _input_tables(spark, args)), args)
 
 
+_LIVE = "--live --rate --workers --wave"
+
 COMMANDS = {
-    "daily": (_daily, "--tables --workspace --now --zone --live --detail-url --rate --strict"),
+    "daily": (_daily, f"--tables --workspace --now --zone {_LIVE} --detail-url --strict"),
     "export": (_export, "--tables --workspace --now --zone"),
     "pack": (_pack, "folder --workspace"),
     "transform": (_transform, "folder --configs --workspace --load"),
     "load": (_load, "folder --workspace --replace"),
     "backfill": (_backfill, "--tables --workspace"),
     "dedupe": (_dedupe, "--workspace"),
+    "repair": (_repair, "--workspace"),
+    "requeue": (_requeue, "--tables --workspace --output"),
+    "update": (_update, "table --set --where --workspace"),
+    "delete": (_delete, "table --where --workspace"),
+    "compact": (_compact, "table --workspace"),
+    "inventory": (_inventory, "folder --prefix --workspace"),
     "archive": (_archive, "folder --workspace"),
-    "covers": (_covers, "--tables --workspace --live --rate"),
+    "covers": (_covers, f"--tables --workspace {_LIVE}"),
     "stream": (_stream, "job folder --tables --workspace --interval"),
     "query": (_query, "name --tables --output"),
     "sql": (_sql, "statement --tables --param --output"),
@@ -201,9 +251,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _input_tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
-    entries = Location(spark, args.tables).children()
-    present = {entry.name.removesuffix(".parquet") for entry in entries}
-    return {name: read_table(spark, args.tables, name) for name in TABLES if name in present}
+    present = {entry.name for entry in Location(spark, args.tables).children()}
+    given = {
+        name: read_table(spark, args.tables, name)
+        for name in TABLES if f"{name}.parquet" in present
+    }
+    return Workspace(spark, args.tables).views() | given
 
 
 def _post_transport(workspace: Workspace, day: date, args: Arguments) -> PostTransport:
@@ -212,8 +265,11 @@ def _post_transport(workspace: Workspace, day: date, args: Arguments) -> PostTra
         return RecordedPosts(pages, read_table(workspace.spark, args.tables, "api_responses"), day)
     if not args.detail_url:
         raise SystemExit("--live needs --detail-url")
-    client = Client(requests_per_second=args.rate)
-    return LivePosts(client, args.detail_url, workspace.post_pages, workspace.api_responses)
+    return LivePosts(_client(args), args.detail_url, workspace.post_pages, workspace.api_responses)
+
+
+def _client(args: Arguments) -> Client:
+    return Client(requests_per_second=args.rate, workers=args.workers, wave_requests=args.wave)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

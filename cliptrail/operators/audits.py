@@ -17,8 +17,8 @@ from cliptrail.scratch import materialize
 CAPTURE_CLASSES = ("unreadable", "gated", "unavailable", "other")
 
 
-def count_capture_classes(captures: DataFrame) -> DataFrame:
-    """Count each day's posts by the first of `CAPTURE_CLASSES` that fits their last capture."""
+def classify_captures(captures: DataFrame) -> DataFrame:
+    """The last capture of each day and post, with the first of `CAPTURE_CLASSES` as its `label`."""
     parsed, payload = parse_json(captures, "data")
     label = first_match(
         [
@@ -28,9 +28,14 @@ def count_capture_classes(captures: DataFrame) -> DataFrame:
         ],
         default="other",
     )
+    return _of_last_capture(parsed, label=label)
+
+
+def count_capture_classes(captures: DataFrame) -> DataFrame:
+    """Count each day's posts by the class of their last capture."""
     counts = [F.count_if(F.col("label") == name).alias(name) for name in CAPTURE_CLASSES]
     return (
-        _of_last_capture(parsed, label=label)
+        classify_captures(captures)
         .groupBy("scrape_date")
         .agg(F.count("*").alias("total"), *counts)
     )
@@ -38,7 +43,7 @@ def count_capture_classes(captures: DataFrame) -> DataFrame:
 
 def find_unavailable(captures: DataFrame) -> DataFrame:
     """The posts whose last capture of a day reports them removed or hidden, with that status."""
-    parsed, payload = parse_json(captures, "data")
+    parsed, payload = parse_json(captures, "data", exact_numbers=True)
     detail = payload.at(*payloads.VIDEO_DETAIL)
     notice = F.struct(
         "share_url",
@@ -52,13 +57,18 @@ def find_unavailable(captures: DataFrame) -> DataFrame:
     )
 
 
-def find_id_mismatches(snapshots: DataFrame) -> DataFrame:
-    """The records whose id is not part of their URL. A null id is looked for as the text None."""
+def id_problem() -> Column:
+    """Why a record's id is not part of its URL, or null. A null id is looked for as "None"."""
     url, post = F.col("share_url"), F.col("aweme_id")
-    reason = first_match([(url.isNull(), "null_url"), (post.isNull(), "null_id")], "mismatch")
-    return snapshots.where(url.isNull() | ~url.contains(F.coalesce(post, F.lit("None")))).select(
-        "scrape_date", "share_url", "aweme_id", reason.alias("reason")
-    )
+    agrees = url.contains(F.coalesce(post, F.lit("None")))
+    cases = [(url.isNull(), "null_url"), (agrees, None), (post.isNull(), "null_id")]
+    return first_match(cases, "mismatch")
+
+
+def find_id_mismatches(snapshots: DataFrame) -> DataFrame:
+    """The records that have an `id_problem`, which is their `reason`."""
+    reasons = snapshots.select("scrape_date", "share_url", "aweme_id", id_problem().alias("reason"))
+    return reasons.where(F.isnotnull("reason"))
 
 
 def reconcile_runs(config: DataFrame, captures: DataFrame) -> DataFrame:
@@ -86,7 +96,8 @@ def reconcile_runs(config: DataFrame, captures: DataFrame) -> DataFrame:
             F.count_if(fit).alias("distinct_records"),
         )
     )
-    counts, day = add_up([urls, records], ["run_date"]), F.col("run_date")
+    due_days = config.select(F.col("job_date").alias("run_date")).dropna()
+    counts, day = add_up([urls, records, due_days], ["run_date"]), F.col("run_date")
     return counts.select(
         day,
         week_label(day).alias("period_web"),

@@ -28,13 +28,10 @@ def latest_captures(captures: DataFrame) -> DataFrame:
 
 def without_outdated(writes: DataFrame, stored: DataFrame) -> DataFrame:
     """The writes of posts for which nothing later is stored."""
-    versions = stored.select(*CAPTURE_KEY, F.struct(*WRITE_ORDER).alias("_stored"))
-    is_outdated = F.struct(*WRITE_ORDER) < F.col("_stored")
-    return (
-        writes.join(versions, CAPTURE_KEY, "left")
-        .where(~is_outdated.eqNullSafe(True))
-        .drop("_stored")
-    )
+    held = stored.select(*(F.col(name).alias(f"_{name}") for name in [*CAPTURE_KEY, *WRITE_ORDER]))
+    same_post = [F.col(name) == F.col(f"_{name}") for name in CAPTURE_KEY]
+    held_order = F.struct(*(F.col(f"_{name}").alias(name) for name in WRITE_ORDER))
+    return writes.join(held, [*same_post, F.struct(*WRITE_ORDER) < held_order], "left_anti")
 
 
 def flatten_payloads(rows: DataFrame, payload: Json, keep: Sequence[str]) -> DataFrame:
@@ -65,7 +62,7 @@ def flatten_captures(captures: DataFrame, columns: Sequence[str] = tuple(ITEM.na
 
     Spark cannot prune columns through the choice of the last write, so name the item `columns`.
     """
-    parsed, payload = parse_json(captures, "data")
+    parsed, payload = parse_json(captures, "data", exact_numbers=bool(columns))
     return latest_captures(
         flatten_payloads(parsed, payload, keep=CAPTURES.names)
         .withColumn("data", F.when(F.isnotnull("reason"), F.col("data")))
@@ -94,7 +91,7 @@ def extract_paths(
 
     Where a path leads nowhere the column is `default`. A JSON null and an empty path give null.
     """
-    parsed, payload = parse_json(captures, "data")
+    parsed, payload = parse_json(captures, "data", exact_numbers=True)
     columns = []
     for name, path in paths.items():
         value = payload.at(*path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.functions.dates import week_label
-from cliptrail.functions.text import strip
+from cliptrail.functions.text import SEPARATORS, strip
 from cliptrail.functions.urls import content_id, post_id, post_kind
 from cliptrail.operators.frames import enforce_schema
 from cliptrail.operators.joins import join_skewed
@@ -77,7 +77,7 @@ def config_lookup(config: DataFrame) -> DataFrame:
     columns = [name if name in key else f"last.{name}" for name in JOB_CONFIG.names]
     return (
         config.where(F.col("job_date").isNotNull() & (F.col("share_url") != ""))
-        .groupBy("job_date", strip(F.col("share_url")).alias("share_url"))
+        .groupBy("job_date", strip(F.col("share_url"), SEPARATORS).alias("share_url"))
         .agg(F.max(ranked_row).alias("last"), F.count("*").alias("candidates"))
         .select(*columns, "candidates")
     )

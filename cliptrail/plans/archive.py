@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cliptrail.functions.blobs import fingerprint
 from cliptrail.functions.paths import content_type
 from cliptrail.operators.assets import cover_urls, settle_downloads
+from cliptrail.operators.waves import in_waves
 from cliptrail.plans.workspace import Workspace
-from cliptrail.scratch import materialize
+from cliptrail.scratch import materialize, scratch_folder
 from cliptrail.sources.files import Files, binary_files
 from cliptrail.sources.transports import ImageTransport
 
@@ -27,25 +28,30 @@ def pack_files(workspace: Workspace, files: Files, prefix: str = "archive/") ->
 def archive_covers(
     workspace: Workspace, snapshots: DataFrame, transport: ImageTransport
 ) -> DataFrame:
-    """Download the covers that `cover_archive` lacks, add the good ones, and report every URL."""
+    """Download the covers that `cover_archive` lacks, add the good ones, and report every URL.
+
+    Each wave of the transport's `wave_size` is archived before the next begins.
+    """
     archive = workspace.cover_archive
     # There are as many covers as posts, far more than Spark estimates: never broadcast them.
     covers = materialize(cover_urls(snapshots)).hint("merge")
     wanted = covers.join(archive.read(), "url", "left_anti")
-    tries = transport.fetch_images(wanted.select("url").hint("merge"))
-    downloads = materialize(settle_downloads(tries, keep_content=True))
-
-    accepted = F.col("outcome") == "ok"
-    day = F.col("first_date").cast("string")
-    archive.append(
-        downloads.where(accepted)
-        .join(covers, "url")
-        .withColumn("name", F.format_string("covers/%s/%s.jpg", day, F.sha2("url", 256)))
-        .withColumn("content_type", content_type(F.col("name")))
-    )
+    accepted, day = F.col("outcome") == "ok", F.col("first_date").cast("string")
+    refusals = scratch_folder(workspace.spark, "refused-covers")
+    for wave in in_waves(wanted, ["url"], getattr(transport, "wave_size", None)):
+        tries = transport.fetch_images(wave.select("url").hint("merge"))
+        downloads = materialize(settle_downloads(tries, keep_content=True))
+        archive.append(
+            downloads.where(accepted)
+            .join(wave.hint("merge"), "url")
+            .withColumn("name", F.format_string("covers/%s/%s.jpg", day, F.sha2("url", 256)))
+            .withColumn("content_type", content_type(F.col("name")))
+        )
+        downloads.where(~accepted).select("url", "outcome").write.parquet(refusals, mode="append")
     archived = archive.read().select(
         "url", F.lit("ok").alias("outcome"), "length", "sha256", "content_type", "name"
     )
-    refused = downloads.where(~accepted).select("url", "outcome")
-    outcomes = archived.unionByName(refused, allowMissingColumns=True)
+    outcomes = archived.unionByName(
+        workspace.spark.read.parquet(refusals), allowMissingColumns=True
+    )
     return covers.join(outcomes, "url", "left").fillna({"outcome": "not_fetched"})

@@ -14,11 +14,12 @@ from cliptrail.operators.capture import (
     triage,
     wrap_captures,
 )
-from cliptrail.operators.posts import CAPTURE_KEY, latest_captures
+from cliptrail.operators.posts import CAPTURE_KEY, latest_captures, without_outdated
+from cliptrail.operators.waves import in_waves
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import CAPTURES
-from cliptrail.scratch import materialize
-from cliptrail.sinks.day_table import Days, days_in
+from cliptrail.scratch import BROADCAST_BYTES, materialize, materialize_measuring, total_bytes
+from cliptrail.sinks.day_table import Days, DayTable, days_in
 from cliptrail.sources.capture_files import read_capture_files
 from cliptrail.sources.files import Files
 from cliptrail.sources.transports import PostTransport
@@ -34,8 +35,7 @@ def stored_captures(
     workspace: Workspace, external: DataFrame | None, days: Days | None = None
 ) -> DataFrame:
     """All captures, or those of `days`: merged into the workspace, fetched, or `external`."""
-    fetched = workspace.fetched_captures.read(days).select(*CAPTURES.names)
-    captures = workspace.captures.read(days).union(fetched)
+    captures = workspace.all_captures(days)
     if external is not None:
         captures = captures.union(external.select(*CAPTURES.names))
     return captures if days is None else captures.where(on_days("scrape_date", days))
@@ -48,33 +48,45 @@ def capture_posts(
     external_captures: DataFrame | None = None,
     max_passes: int = MAX_PASSES,
     strict: bool = False,
+    days: Days | None = None,
 ) -> DataFrame:
     """Request every post of `config` that its day has no capture for; return each URL's state.
 
-    Each pass requests only what is still pending and stores its captures, with their pages, before
-    the next begins, so a restart loses at most one pass. URLs that stay without a capture go to
-    `leftover_urls`; if `strict`, they then raise `UrlsLeftError`.
+    Each pass requests only what is still pending, in waves of the transport's `wave_size`. A wave's
+    captures and pages are stored before the next begins, so a restart repeats at most one wave.
+    URLs that stay without a capture go to `leftover_urls`; if `strict`, they then raise
+    `UrlsLeftError`. Pass the `days` of the config where they are known.
     """
-    store = workspace.fetched_captures
-    days = days_in(config, "job_date") - {None}
-    work = materialize(triage(config, stored_captures(workspace, external_captures, days)))
+    store, wave_size = workspace.fetched_captures, getattr(transport, "wave_size", None)
+    days = days_in(config, "job_date") - {None} if days is None else days
+    work, (remaining, size) = materialize_measuring(
+        triage(config, stored_captures(workspace, external_captures, days)),
+        F.count_if(F.col("state") == "pending"),
+        total_bytes(),
+    )
     pending = pending_requests(work)
-    remaining = pending.count()
     for pass_no in range(1, max_passes + 1):
         if not remaining:
             break
         log.info("pass %d: %d URLs pending", pass_no, remaining)
-        answers = transport.fetch_posts(pending, pass_no)
-        if answers is not None:
-            store.append(wrap_captures(answers), days)
+        any_answers = False
+        for wave in in_waves(pending, CAPTURE_KEY, wave_size, remaining):
+            requests = F.broadcast(wave) if size <= BROADCAST_BYTES else wave
+            if (answers := transport.fetch_posts(requests, pass_no)) is not None:
+                store.append(wrap_captures(answers), days)
+                any_answers = True
+        if any_answers:
             captured = store.read(days).where(F.col("pass_no") == pass_no)
-            pending = materialize(pending.join(captured, CAPTURE_KEY, "left_anti"))
-            remaining = pending.count()
+            pending, (remaining, size) = materialize_measuring(
+                pending.join(captured, CAPTURE_KEY, "left_anti"), F.count("*"), total_bytes()
+            )
 
-    states = materialize(final_states(work, store.read(days)))
-    left_over = states.where(F.col("state").isin("invalid", "failed"))
-    workspace.leftover_urls.replace_days(left_over, days)
-    if strict and (count := left_over.count()):
+    is_left = F.col("state").isin("invalid", "failed")
+    states, (count,) = materialize_measuring(
+        final_states(work, store.read(days)), F.count_if(is_left)
+    )
+    workspace.leftover_urls.replace_days(states.where(is_left), days)
+    if strict and count:
         raise UrlsLeftError(f"{count} URLs have no capture; see {workspace.leftover_urls.path}")
     return states
 
@@ -86,7 +98,7 @@ def merge_captures(workspace: Workspace, writes: DataFrame) -> DataFrame:
     """
     table, days = workspace.captures, days_in(writes)
     before = materialize(table.read(days).select(*CAPTURE_KEY, F.col("capture_id").alias("held")))
-    table.merge(writes, CAPTURE_KEY, latest_captures)
+    _store_latest(table, writes, days)
     untouched = ~on_days("scrape_date", days) | (F.col("held") == F.col("capture_id"))
     action = first_match([(untouched, "kept"), (F.isnull("held"), "inserted")], "replaced")
     return table.read().join(before, CAPTURE_KEY, "left").withColumn("action", action).drop("held")
@@ -98,5 +110,10 @@ def pack_capture_files(workspace: Workspace, files: Files) -> DataFrame:
     readable = scanned.where(F.col("status") == "ok").withColumns(
         {"capture_id": F.xxhash64("path", "modified_at"), "stored_at": F.col("modified_at")}
     )
-    workspace.captures.merge(readable, CAPTURE_KEY, latest_captures)
+    _store_latest(workspace.captures, readable, days_in(readable))
     return scanned.withColumn("has_data", F.isnotnull("data")).drop("data", "modified_at")
+
+
+def _store_latest(table: DayTable, writes: DataFrame, days: Days) -> None:
+    latest = latest_captures(writes.select(*CAPTURES.names))
+    table.upsert(materialize(without_outdated(latest, table.read(days))), CAPTURE_KEY, days)

@@ -3,8 +3,10 @@
 import logging
 from dataclasses import astuple, dataclass, fields
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cliptrail.functions.dates import DEFAULT_ZONE, local_date
 from cliptrail.operators.frames import small_frame
@@ -51,22 +53,21 @@ def run_day(
     day = local_date(now, zone)
     due = due_on(config, day)
     export_worklist(workspace, due, now, zone)
-    states = capture_posts(workspace, due, transport, external_captures, strict=strict)
-    records = store_records(workspace, stored_captures(workspace, external_captures, [day]), due)
+    states = capture_posts(workspace, due, transport, external_captures, strict=strict, days=[day])
+    captures = stored_captures(workspace, external_captures, [day])
+    records = store_records(workspace, captures, due, [day])
     workspace.post_snapshots.replace_days(records.drop("post_id").distinct(), [day])
 
-    urls = dict(states.groupBy("state").count().collect())
-    counts = DayCounts(
-        run_date=day,
-        due=due.count(),
-        already_stored=urls.get("stored", 0),
-        captured=urls.get("captured", 0),
-        invalid=urls.get("invalid", 0),
-        failed=urls.get("failed", 0),
-        quarantined=workspace.quarantine.read([day]).count(),
-        records=records.count(),
-        loaded=workspace.post_snapshots.read([day]).count(),
-    )
+    counted = {
+        "due": due,
+        "quarantined": workspace.quarantine.read([day]),
+        "records": records,
+        "loaded": workspace.post_snapshots.read([day]),
+    }
+    labels = (rows.select(F.lit(name)) for name, rows in counted.items())
+    urls = states.select("state").replace("stored", "already_stored")
+    totals = dict(reduce(DataFrame.union, labels, urls).groupBy("state").count().collect())
+    counts = DayCounts(day, *(totals.get(field.name, 0) for field in fields(DayCounts)[1:]))
     layout = schema_of(**{f.name: DATE if f.type is date else LONG for f in fields(DayCounts)})
     workspace.report(f"runs/{day}", small_frame(workspace.spark, layout, [astuple(counts)]))
     log.info("%s", counts)

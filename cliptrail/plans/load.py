@@ -1,7 +1,6 @@
 """Fill and repair the weekly tables, `post_snapshots`."""
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from cliptrail.plans.capture import stored_captures
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import DATE, LONG, POST_SNAPSHOTS, schema_of
 from cliptrail.scratch import materialize
-from cliptrail.sinks.day_table import Days, days_in, rows_per_day
+from cliptrail.sinks.day_table import Days, days_in
 from cliptrail.sources.files import Files
 from cliptrail.sources.record_files import file_report, read_record_files, usable_records
 
@@ -26,27 +25,26 @@ def load_snapshots(workspace: Workspace, records: DataFrame, replace: bool = Fal
     With `replace`, they take the place of what their days held. The report `duplicates` has each
     day's rows before and after removing duplicates.
     """
-    table, typed = workspace.post_snapshots, enforce_schema(records, POST_SNAPSHOTS)
-    given = rows_per_day(typed)
-    if replace:
-        earlier = Counter()
-        table.replace_days(typed.distinct(), given.keys())
-    else:
-        earlier = rows_per_day(table.read(given.keys()))
-        table.append(typed.distinct())
-    _report_duplicates(workspace, given, rows_per_day(table.read(given.keys())) - earlier)
+    _store_distinct(workspace, enforce_schema(records, POST_SNAPSHOTS), replace)
 
 
 def load_record_files(workspace: Workspace, files: Files, replace: bool = False) -> None:
     """Load day folders of record files, subfolders included, with `load_snapshots`.
 
-    Files with anything that is not a record are listed in the report `skipped_records`.
+    Files with anything that is not a record, or outside any day folder, are listed in the report
+    `skipped_records`.
     """
-    entries = materialize(read_record_files(files))
+    entries = materialize(read_record_files(files, strays=True))
     workspace.report("skipped_records", file_report(entries).where(F.isnotnull("problem")))
     load_snapshots(workspace, usable_records(entries), replace)
 
 
+def load_flat_records(workspace: Workspace, replace: bool = False) -> None:
+    """Load the files that `transform_folders` wrote, in this run or an earlier one."""
+    workspace.flat_records.compact()
+    load_record_files(workspace, workspace.flat_records.path, replace)
+
+
 def backfill(
     workspace: Workspace, config: DataFrame, external_captures: DataFrame | None = None
 ) -> Days:
@@ -69,16 +67,16 @@ def remove_duplicates(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
 
     Returns those rows with their number of `copies`, and writes the report `duplicates`.
     """
-    table, given = workspace.post_snapshots, rows_per_day(snapshots)
-    copies = F.count("*").alias("copies")
-    distinct = materialize(snapshots.groupBy(*POST_SNAPSHOTS.names).agg(copies))
-    table.replace_days(distinct, given.keys())
-    _report_duplicates(workspace, given, rows_per_day(table.read(given.keys())))
-    return distinct
+    return _store_distinct(workspace, snapshots, replace=True)
 
 
-def _report_duplicates(workspace: Workspace, before: Counter, after: Counter) -> None:
-    log.info("%d records, %d of them distinct", before.total(), after.total())
+def _store_distinct(workspace: Workspace, rows: DataFrame, replace: bool) -> DataFrame:
+    distinct = materialize(rows.groupBy(*POST_SNAPSHOTS.names).agg(F.count("*").alias("copies")))
+    counts = distinct.groupBy("scrape_date").agg(F.sum("copies"), F.count("*")).collect()
+    table, days = workspace.post_snapshots, [day for day, _, _ in counts]
+    (table.replace_days if replace else table.append)(distinct, days)
+    for day, before, after in counts:
+        log.info("%s: %d records, %d of them distinct", day, before, after)
     layout = schema_of(scrape_date=DATE, rows_before=LONG, rows_after=LONG)
-    counts = [(day, before[day], after[day]) for day in before]
     workspace.report("duplicates", small_frame(workspace.spark, layout, counts).coalesce(1))
+    return distinct

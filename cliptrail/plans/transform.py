@@ -15,20 +15,23 @@ from cliptrail.operators.posts import (
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import POST_RECORD
 from cliptrail.scratch import materialize
-from cliptrail.sinks.day_table import days_in
+from cliptrail.sinks.day_table import Days, days_in
 from cliptrail.sources.capture_files import parse_capture_files
 from cliptrail.sources.config_files import read_config_lookup
 from cliptrail.sources.files import Files
 
 
-def store_records(workspace: Workspace, captures: DataFrame, config: DataFrame) -> DataFrame:
+def store_records(
+    workspace: Workspace, captures: DataFrame, config: DataFrame, days: Days | None = None
+) -> DataFrame:
     """Merge captures into `records` and `quarantine`; return the records of the days touched.
 
     A post's last capture decides which of the two tables holds it, in whatever order and batches
     the captures come. Giving the same capture again replaces its record, with the present config.
+    Pass the `days` of the captures where they are known.
     """
     records, quarantine = workspace.records, workspace.quarantine
-    days = days_in(captures)
+    days = days_in(captures) if days is None else set(days)
     posts = transform(captures, config.where(on_days("job_date", days)))
     for stored in (records, quarantine):
         if days & stored.days():
@@ -51,7 +54,8 @@ def transform_folders(workspace: Workspace, capture_files: Files, config_files:
     """Transform day folders of captures into `flat_records`, and return the new records.
 
     Config cells stay text until the load. Files that give no record are listed in the report
-    `skipped_captures`. A rerun replaces the records of the posts that it reads.
+    `skipped_captures`, and `written_records` counts the others by day. A rerun replaces the records
+    of the posts that it reads.
     """
     parsed, payload = parse_capture_files(capture_files)
     flat = flatten_payloads(parsed, payload, keep=["path", *CAPTURE_KEY, "status", "share_url"])
@@ -62,4 +66,5 @@ def transform_folders(workspace: Workspace, capture_files: Files, config_files:
 
     records = posts.where(F.isnull("reason")).select("path", *CAPTURE_KEY, *POST_RECORD.names)
     workspace.flat_records.upsert(records, CAPTURE_KEY, days_in(posts), replacing=posts)
+    workspace.report("written_records", records.groupBy("scrape_date").count())
     return records

@@ -1,6 +1,7 @@
 """The folder in which the jobs keep their tables, exports and reports."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 from cliptrail import schemas as S
 from cliptrail.schemas import BYTES, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
 from cliptrail.scratch import scratch_folder
-from cliptrail.sinks.day_table import DayTable
+from cliptrail.sinks.day_table import Days, DayTable
+from cliptrail.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +26,16 @@ _HEALTH_COUNTS = ("tries", "ok", "rate_limited", "auth_errors", "network_errors"
 class _Table:
     """Declares a table of the workspace, stored in a folder named like the attribute."""
 
-    def __init__(self, schema: StructType, day: str = "scrape_date", format: str = "parquet"):
-        self._layout = (schema, day, format)
+    def __init__(self, schema: StructType, **options: object):
+        self._schema, self._options = schema, options
 
     def __set_name__(self, owner: type, name: str) -> None:
         self._name = name
 
     def __get__(self, workspace: "Workspace", owner: type) -> DayTable:
-        return DayTable(workspace.spark, workspace.folder(self._name), *self._layout)
+        return DayTable(
+            workspace.spark, workspace.folder(self._name), self._schema, **self._options
+        )
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,13 @@ class Workspace:
     job_config = _Table(S.JOB_CONFIG, day="job_date")
     post_pages = _Table(S.POST_PAGES)
     api_responses = _Table(S.API_RESPONSES)
-    captures = _Table(S.CAPTURES)
+    captures = _Table(S.CAPTURES, patchable=True)
     fetched_captures = _Table(schema_of(S.CAPTURES, pass_no=INT, html=TEXT))
     leftover_urls = _Table(schema_of(job_date=DATE, share_url=TEXT, state=TEXT), day="job_date")
 
     # Transform: a post is in `records` or in `quarantine`, according to its last capture.
-    records = _Table(schema_of(_CAPTURE_VERSION, S.POST_RECORD))
-    quarantine = _Table(schema_of(S.CAPTURES, reason=TEXT, field=TEXT))
+    records = _Table(schema_of(_CAPTURE_VERSION, S.POST_RECORD), patchable=True)
+    quarantine = _Table(schema_of(S.CAPTURES, reason=TEXT, field=TEXT), patchable=True)
     flat_records = _Table(
         schema_of(_UNTYPED_RECORD, path=TEXT, post_id=TEXT, scrape_date=DATE), format="json"
     )
@@ -75,7 +79,9 @@ class Workspace:
     cover_archive = _Table(schema_of(_ARCHIVED, url=TEXT, first_date=DATE), day="first_date")
 
     # Streams: what each has seen, and what it derives from that.
-    arrivals = _Table(schema_of(scrape_date=DATE, post_id=TEXT, stored_at=TIMESTAMP))
+    processed_posts = _Table(
+        schema_of(scrape_date=DATE, post_id=TEXT, urls=LONG, stored_at=TIMESTAMP), patchable=True
+    )
     day_progress = _Table(
         schema_of(
             job_date=DATE, urls=LONG, processed=LONG, pending=LONG, last_progress_at=TIMESTAMP
@@ -115,7 +121,9 @@ class Workspace:
             urls=LONG,
         ),
         day="day",
+        patchable=True,
     )
+    overnight_episodes = _Table(schema_of(day=DATE, started_on=DATE), day="day")
     visits = _Table(
         schema_of(share_url=TEXT, date_3d=DATE, visit_day=INT, plays=LONG), day="date_3d"
     )
@@ -134,6 +142,25 @@ class Workspace:
         """An empty workspace in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, label))
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        return [name for name, value in vars(cls).items() if isinstance(value, _Table)]
+
+    def all_captures(self, days: Days | None = None) -> DataFrame:
+        """The captures that were merged in and those that were fetched."""
+        fetched = self.fetched_captures.read(days).select(*S.CAPTURES.names)
+        return self.captures.read(days).union(fetched)
+
+    def views(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """The tables written so far, or those among `names`. `captures` includes fetched ones."""
+        written = {entry.name for entry in Location(self.spark, self.root).children()}
+        if "fetched_captures" in written:
+            written.add("captures")
+        return {
+            name: self.all_captures() if name == "captures" else getattr(self, name).read()
+            for name in written.intersection(self.table_names(), names or written)
+        }
+
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from cliptrail.functions.dates import local_date, on_days, week_table
 from cliptrail.functions.payloads import PHOTO_ITEM, STATUS_CODE, VIDEO_DETAIL, VIDEO_ITEM
 from cliptrail.operators.audits import describe_loaded_days
-from cliptrail.operators.posts import extract_paths, flatten_captures
-from cliptrail.plans import load, transform
+from cliptrail.operators.posts import extract_paths, flatten_captures, latest_captures
+from cliptrail.plans import load, repair, transform
 from cliptrail.plans.current_posts import current_state, merge_visits
 from cliptrail.plans.daily import run_day
 from cliptrail.plans.workspace import Workspace
 from cliptrail.queries.worklist import RUN_INSTANT
 from cliptrail.schemas import POST_RECORD
+from cliptrail.sinks.day_table import Days
 from cliptrail.sources.tables import read_table, read_to_parse
 from cliptrail.sources.transports import RecordedPosts
 
@@ -78,21 +79,41 @@ def load_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the record files, drop duplicates and load them; give the weekly tables."""
     workspace = Workspace.scratch(spark, "load")
     load.load_record_files(workspace, read_to_parse(spark, data_dir, "record_files"))
-    week = week_table(F.col("scrape_date")).alias("week_table")
-    return workspace.post_snapshots.read().select("scrape_date", week, *POST_RECORD.names)
+    return _weekly_tables(workspace)
+
+
+def load_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transform the capture files, then load the record files written; give the weekly tables."""
+    workspace = Workspace.scratch(spark, "load-folders")
+    files = [read_to_parse(spark, data_dir, name) for name in ("capture_files", "config_files")]
+    transform.transform_folders(workspace, *files)
+    load.load_flat_records(workspace)
+    return _weekly_tables(workspace)
 
 
 def backfill_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every captured day into a copy of the weekly tables; describe each day afterwards."""
     workspace = Workspace.scratch(spark, "backfill")
-    workspace.post_snapshots.append(read_table(spark, data_dir, "post_snapshots"))
-    captures = read_to_parse(spark, data_dir, "captures")
-    days = load.backfill(workspace, read_table(spark, data_dir, "job_config"), captures)
+    days = _backfill(workspace, data_dir)
     described = describe_loaded_days(workspace.post_snapshots.read())
     reloaded = on_days("scrape_date", days).alias("reloaded")
     return described.select(*described.columns[:2], reloaded, *described.columns[2:])
 
 
+def repair_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the ids, and delete the rows without URL, in the backfilled weekly tables."""
+    workspace = Workspace.scratch(spark, "repair")
+    _backfill(workspace, data_dir)
+    return repair.repair_ids(workspace)
+
+
+def requeue_bad_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove unreadable and gated captures from a capture table; give the URLs pending again."""
+    workspace = Workspace.scratch(spark, "requeue")
+    workspace.captures.append(latest_captures(read_table(spark, data_dir, "captures")))
+    return repair.requeue_captures(workspace, read_table(spark, data_dir, "job_config"))
+
+
 def dedupe_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weekly tables without full-row duplicates; give each row with its copies."""
     snapshots = read_table(spark, data_dir, "post_snapshots")
@@ -122,3 +143,15 @@ def payload_index_path(
 ) -> DataFrame:
     """Values from each payload by paths of keys and list positions; any failure gives null."""
     return extract_paths(read_to_parse(spark, data_dir, "captures"), paths)
+
+
+def _weekly_tables(workspace: Workspace) -> DataFrame:
+    week = week_table(F.col("scrape_date")).alias("week_table")
+    return workspace.post_snapshots.read().select("scrape_date", week, *POST_RECORD.names)
+
+
+def _backfill(workspace: Workspace, data_dir: str) -> Days:
+    spark = workspace.spark
+    workspace.post_snapshots.append(read_table(spark, data_dir, "post_snapshots"))
+    captures = read_to_parse(spark, data_dir, "captures")
+    return load.backfill(workspace, read_table(spark, data_dir, "job_config"), captures)

@@ -1,6 +1,7 @@
 SELECT * EXCLUDE (url) REPLACE (url AS share_url),
        count(*) OVER (PARTITION BY job_date, url) AS candidates
-FROM (SELECT *, regexp_replace(share_url, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS url
+FROM (SELECT *, regexp_replace(
+                 share_url, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS url
       FROM job_config
       WHERE job_date IS NOT NULL AND share_url <> '') c
 QUALIFY candidates = row_number() OVER (

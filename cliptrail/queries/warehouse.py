@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from cliptrail.functions.blobs import fingerprint
 from cliptrail.functions.payloads import NO_CREATE_TIME
 from cliptrail.operators.batching import BATCH_BYTES, CHUNK_ROWS, assign_batches, json_size
-from cliptrail.operators.frames import add_up, sum_or_zero
+from cliptrail.operators.frames import add_up, small_frame, sum_or_zero
 from cliptrail.operators.ordering import number_rows
 from cliptrail.plans.archive import pack_files
 from cliptrail.plans.search_hits import load_hits, load_hits_with_images
 from cliptrail.plans.workspace import Workspace
+from cliptrail.schemas import LONG, schema_of
+from cliptrail.scratch import materialize_measuring
 from cliptrail.sinks.exports import DATASET_FORMATS, read_dataset, write_dataset
 from cliptrail.sources.tables import read_table, read_to_parse, run_sql
 
@@ -96,18 +98,27 @@ def update_config_rows(spark: SparkSession, data_dir: str, *, region: str = "eas
 def delete_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the visits without item from a copy of the weekly tables; count each day's rows."""
     snapshots = read_table(spark, data_dir, "post_snapshots")
-    table = Workspace.scratch(spark, "delete").post_snapshots
+    workspace = Workspace.scratch(spark, "delete")
+    table = workspace.post_snapshots
     table.append(snapshots)
-    table.delete(F.col("createTime_web") == NO_CREATE_TIME)
+    affected = table.delete(F.col("createTime_web") == NO_CREATE_TIME)
     before = snapshots.groupBy("scrape_date").agg(F.count("*").alias("rows_before"))
     remaining = [
         F.count("*").alias("rows_after"),
         F.count_distinct("share_url").alias("posts_after"),
     ]
     after = table.read().groupBy("scrape_date").agg(*remaining)
-    deleted = (F.col("rows_before") - F.col("rows_after")).alias("deleted")
-    return add_up([before, after], ["scrape_date"]).select(
-        "scrape_date", "rows_before", deleted, "rows_after", "posts_after"
+    deleted = F.col("rows_before") - F.col("rows_after")
+    days, (gone,) = materialize_measuring(
+        add_up([before, after], ["scrape_date"]), sum_or_zero(deleted)
+    )
+    if gone != affected:
+        raise RuntimeError(f"{affected} rows were to be deleted, but {gone} are gone")
+    workspace.report(
+        "deleted_rows", small_frame(spark, schema_of(affected_rows=LONG), [(affected,)])
+    )
+    return days.select(
+        "scrape_date", "rows_before", deleted.alias("deleted"), "rows_after", "posts_after"
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from cliptrail.functions.dates import monday_of, on_days, week_table
 from cliptrail.operators.frames import project, small_frame
+from cliptrail.schemas import DATE, LONG, TEXT, schema_of
+from cliptrail.scratch import broadcast_if_small, materialize_measuring
 from cliptrail.sinks.formats import format_options
 from cliptrail.storage import Location, StagingFolder
 
@@ -20,6 +22,7 @@ Days = Collection[date | None]
 
 _WEEK = "week_table"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PLACE = schema_of(_file=TEXT, _row=LONG)
 
 
 def days_in(rows: DataFrame, column: str = "scrape_date") -> set[date | None]:
@@ -39,6 +42,10 @@ class DayTable:
     Spark replaces partitions one after another, so a stop could leave some old and some new. A
     change to stored days is therefore first written whole below <path>/_staged. From then on it
     counts: `read` shows it, and if it is cut short the next change completes it.
+
+    In a `patchable` Parquet table, `upsert` leaves the rows that it replaces in their files and
+    lists them below <path>/_superseded. `read` skips them; run `compact` before another engine
+    reads it.
     """
 
     spark: SparkSession
@@ -46,6 +53,7 @@ class DayTable:
     schema: StructType
     day: str = "scrape_date"
     format: str = "parquet"
+    patchable: bool = False
 
     def days(self) -> set[date | None]:
         """The days that have, or have had, rows."""
@@ -56,12 +64,7 @@ class DayTable:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The table, or only the given days, whose folders alone are listed and scanned."""
-        wanted = [self._root] if days is None else map(self._folder, days)
-        if paths := [folder.path for folder in wanted if folder.exists()]:
-            reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
-            rows = reader.load(paths, self.format, self.schema).to(self.schema)
-        else:
-            rows = small_frame(self.spark, self.schema)
+        rows = self._stored(days).to(self.schema)
         if stopped := self._stopped_change():
             rows = rows.where(~on_days(self.day, stopped.days)).union(stopped.rows(self.schema))
         return rows if days is None else rows.where(on_days(self.day, days))
@@ -73,14 +76,17 @@ class DayTable:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(self._by_day(rows, days)).options(**attempt).mode("append").save(self.path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], days: Days | None = None, nulls: bool = True
+    ) -> None:
         """Add the rows whose `keys` their day does not hold yet; nulls are equal.
 
-        Pass the `days` of the rows where they are known, to save a scan.
+        Pass the `days` of the rows where they are known, to save a scan. Without `nulls` in keys or
+        days, rows that are already partitioned by them are not shuffled again.
         """
         days = days_in(rows, self.day) if days is None else days
-        stored = self.read(days).alias("stored")
-        same = " AND ".join(f"new.`{key}` <=> stored.`{key}`" for key in (self.day, *keys))
+        stored, equals = self.read(days).alias("stored"), "<=>" if nulls else "="
+        same = " AND ".join(f"new.`{key}` {equals} stored.`{key}`" for key in (self.day, *keys))
         self.append(rows.alias("new").join(stored, F.expr(same), "left_anti"), days)
 
     def overwrite_days(self, rows: DataFrame) -> None:
@@ -125,15 +131,32 @@ class DayTable:
 
         Only days that hold such keys are rewritten; pass the `days` to search where they are known.
         Other days are appended to, and first, so a stop can leave a key twice but never lose it.
+        A patchable table rewrites a day only once half of its rows are superseded.
         """
         replacing = rows if replacing is None else replacing
-        rewritten = self._days_holding(replacing, keys, days)
-        if days is None or not rewritten.issuperset(days):
-            self.append(rows.where(~on_days(self.day, rewritten)), days)
-        if rewritten:
-            kept = self.read(rewritten).join(replacing, list(keys), "left_anti")
-            new = project(rows, self.schema).where(on_days(self.day, rewritten))
-            self.replace_days(kept.unionByName(new), rewritten)
+        if days is not None and self.days().isdisjoint(days):
+            self.append(rows, days)
+        elif self.patchable:
+            self._patch(rows, replacing.select(*keys), days)
+        else:
+            self._rewrite(rows, keys, days, replacing)
+
+    def compact(self, days: Days | None = None, least_share: float = 0.0) -> None:
+        """Make the files hold just what `read` gives, in days with that share superseded."""
+        self._finish_stopped_change()
+        if not (marked := self._marked_days(days)):
+            return
+        gone = rows_per_day(self._superseded.read(marked), self.day)
+        live = rows_per_day(self.read(gone), self.day)
+        if due := {day for day in gone if gone[day] >= least_share * (gone[day] + live[day])}:
+            self.replace_days(self.read(due), due)
+            self._superseded._empty(due)
+
+    def delete_keys(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
+        """Remove the stored rows, of `days` if given, that have the same `keys` as `rows`."""
+        self._finish_stopped_change()
+        if held := self._days_holding(rows, keys, days):
+            self.replace_days(self.read(held).join(rows, list(keys), "left_anti"), held)
 
     def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
         """Assign to the rows for which `where` is true, and return their number.
@@ -168,6 +191,56 @@ class DayTable:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def _superseded(self) -> "DayTable":
+        layout = schema_of(_PLACE, **{self.day: DATE})
+        return DayTable(self.spark, (self._root / "_superseded/rows").path, layout, self.day)
+
+    def _marked_days(self, among: Days | None) -> set[date | None]:
+        marked = self._superseded.days() if self.patchable else set()
+        return marked if among is None else marked.intersection(among)
+
+    def _stored(self, days: Days | None) -> DataFrame:
+        """The stored rows of `days` that are not superseded; if patchable, with their place."""
+        wanted = [self._root] if days is None else map(self._folder, days)
+        if not (paths := [folder.path for folder in wanted if folder.exists()]):
+            return small_frame(self.spark, schema_of(self.schema, _PLACE))
+        reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
+        rows = reader.load(paths, self.format, self.schema)
+        if self.patchable:
+            rows = rows.selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _row")
+        if marked := self._marked_days(days):
+            gone = self._superseded.read(marked).toDF("_gone_file", "_gone_row", "_gone_day")
+            same = f"_file = _gone_file AND _row = _gone_row AND `{self.day}` <=> _gone_day"
+            rows = rows.join(broadcast_if_small(gone), F.expr(same), "left_anti")
+        return rows
+
+    def _patch(self, rows: DataFrame, keys: DataFrame, days: Days | None) -> None:
+        self._finish_stopped_change()
+        held = self._stored(days).join(broadcast_if_small(keys), keys.columns, "left_semi")
+        places, (count,) = materialize_measuring(held.select(self.day, *_PLACE.names), F.count("*"))
+        self.append(rows, days)
+        if count:
+            self._superseded.append(places, days)
+            self.compact(days, least_share=0.5)
+
+    def _rewrite(
+        self, rows: DataFrame, keys: Sequence[str], days: Days | None, replacing: DataFrame
+    ) -> None:
+        rewritten = self._days_holding(replacing, keys, days)
+        if days is None or not rewritten.issuperset(days):
+            self.append(rows.where(~on_days(self.day, rewritten)), days)
+        if rewritten:
+            kept = self.read(rewritten).join(replacing, list(keys), "left_anti")
+            new = project(rows, self.schema).where(on_days(self.day, rewritten))
+            self.replace_days(kept.unionByName(new), rewritten)
+
+    def _empty(self, days: Days) -> None:
+        for folder in map(self._folder, days):
+            if folder.exists():
+                nothing = small_frame(self.spark, self.schema).drop(self.day)
+                nothing.write.save(folder.path, self.format, "overwrite")
+
     def _folder(self, day: date | None) -> Location:
         week = monday_of(day).isoformat().replace("-", "") if day else _NULL_PARTITION
         return self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
@@ -213,10 +286,7 @@ class DayTable:
         """Copy a staged change into the table; its days need a shuffle only if they are `mixed`."""
         rows = change.rows(self.schema)
         self._overwrite(self._by_day(rows, change.days) if mixed else rows)
-        for emptied in map(self._folder, change.days - days_in(rows, self.day)):
-            if emptied.exists():
-                nothing = small_frame(self.spark, self.schema).drop(self.day)
-                nothing.write.save(emptied.path, self.format, "overwrite")
+        self._empty(change.days - days_in(rows, self.day))
         change.mark_applied()
 
     def _stopped_change(self) -> "_Change | None":

@@ -7,7 +7,8 @@ _TIMESTAMP = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _OPTIONS = {
     "parquet": {},
-    "json": {**_TIMESTAMP, "ignoreNullFields": "false"},
+    # The load reads JSON files whole, so they are kept small.
+    "json": {**_TIMESTAMP, "ignoreNullFields": "false", "maxRecordsPerFile": "20000"},
     # CSV cannot tell empty text from null; both read back as null.
     "csv": {
         **_TIMESTAMP,

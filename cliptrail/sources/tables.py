@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.paths import segment
 from cliptrail.functions.urls import percent_decode
+from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import TABLES
+from cliptrail.storage import Location
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read <data_dir>/<name>.parquet, a file or a folder, under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read <data_dir>/<name>.parquet, a file or a folder, under its declared schema.
+
+    Without it, `data_dir` may be a workspace, and the table that the jobs wrote there is read.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not Location(spark, path).exists() and (written := Workspace(spark, data_dir).views([name])):
+        return written[name]
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -24,6 +24,8 @@ from cliptrail.storage import Location
 
 
 class PostTransport(Protocol):
+    """A slow transport also has a `wave_size`: how many requests to make before storing them."""
+
     def fetch_posts(self, requests: DataFrame, pass_no: int) -> DataFrame | None:
         """Make one pass over requests (scrape_date, share_url, kind, content_id, post_id).
 
@@ -80,10 +82,16 @@ class LivePosts:
     response_log: DayTable
     signed_in_client: Client | None = None
 
+    @property
+    def wave_size(self) -> int:
+        return self.client.wave_size
+
     def fetch_posts(self, requests: DataFrame, pass_no: int) -> DataFrame:
         in_pass = requests.withColumn("pass_no", F.lit(pass_no))
         pages = self._fetch_videos(in_pass.where(F.col("kind") == "video"))
         responses = self._fetch_photos(in_pass.where(F.col("kind") == "photo"))
+        # The rate limit sets the number of workers, but parsing may use every core.
+        pages = pages.repartition(requests.sparkSession.sparkContext.defaultParallelism, "fetch_id")
         return answered(requests, successful_requests(pages, responses, keep_html=True))
 
     def _fetch_videos(self, requests: DataFrame) -> DataFrame:
@@ -142,6 +150,10 @@ class LiveImages:
 
     client: Client
 
+    @property
+    def wave_size(self) -> int:
+        return self.client.wave_size
+
     def fetch_images(self, urls: DataFrame) -> DataFrame:
         tries = self.client.request(urls.select("url"), tries=MAX_TRIES)
         numbered = tries.withColumn("try_id", F.xxhash64("url", "fetched_at"))

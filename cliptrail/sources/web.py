@@ -42,12 +42,18 @@ def http_get(url: str, headers: Mapping[str, str] | None = None) -> tuple[int, b
 class Client:
     """Sends requests from `workers` tasks, each paced to its share of `requests_per_second`.
 
+    Jobs store their results after every `wave_requests` requests of each worker.
     Leave `spark.speculation` off: a second copy of a task would send its requests again.
     """
 
     send: Send = http_get
     requests_per_second: float = 2.5
     workers: int = 5
+    wave_requests: int = 50
+
+    @property
+    def wave_size(self) -> int:
+        return self.workers * self.wave_requests
 
     def request(self, requests: DataFrame, tries: int = 1) -> DataFrame:
         """Request each row's `url` and add the `ANSWER` columns, one row per try.

@@ -1,6 +1,6 @@
 """Episodes in which the site kept answering a worker with its block page."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from cliptrail.streaming.feeds import start_job
 
 GAP_MINUTES = 10
 
+_SLOTS_A_DAY = 24 * 60 // GAP_MINUTES
+_SLOT = ["worker_id", "slot"]
+
 
 def find_episodes(blocked: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Group each worker's blocked pages; a pause of more than the gap starts a new episode.
@@ -49,10 +52,12 @@ def follow_block_episodes(
 ) -> StreamingQuery:
     """Keep `block_episodes`, open ones included. A late page can extend or join episodes.
 
-    For each worker, a batch reopens the span of time that its pages cover, widened by the stored
-    episodes within reach. The episodes of that span are found again from `blocked_pages`.
+    A batch reopens only the clock slots of its pages and of the stored episodes next to them. The
+    episodes of those slots are found again from `blocked_pages`. An episode is filed under its
+    first day, and `overnight_episodes` says which earlier days reach into a day.
     """
     seen, episodes = workspace.blocked_pages, workspace.block_episodes
+    overnight, slot = workspace.overnight_episodes, F.col("slot")
     stream = (
         pages.where(is_blocked(F.col("html")))
         .withColumn("day", F.col("fetched_at").cast("date"))
@@ -64,38 +69,46 @@ def follow_block_episodes(
         if not (arrived_for := days_in(blocked, "day")):
             return
         seen.append_new(blocked, ["fetch_id"], arrived_for)
-        spans = broadcast_if_small(_reopened_spans(blocked, episodes.read()))
-        first, last = spans.agg(F.min("since").cast("date"), F.max("until").cast("date")).first()
-        days = {day for day in seen.days() if first <= day <= last}
-        reopened = seen.read(days).join(spans, "worker_id").where(_in_span("fetched_at"))
-        found = find_episodes(reopened).withColumn("day", F.col("started_at").cast("date"))
-        kept = episodes.read(days).join(spans, "worker_id", "left").where(~_in_span("started_at"))
-        episodes.replace_days(found.union(kept.select(*found.columns)), days)
+        new = blocked.select("worker_id", _slot("fetched_at").alias("slot")).distinct()
+        near = broadcast_if_small(new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))))
+        days = _days_of(near)
+        days |= days_in(overnight.read(days), "started_on")
+        touched = materialize(
+            _by_slot(episodes.read(days)).join(near, _SLOT, "left_semi").drop("slot").distinct()
+        )
+        reopened = broadcast_if_small(_by_slot(touched).select(*_SLOT).union(new))
+        pages = seen.read(_days_of(reopened)).withColumn("slot", _slot("fetched_at"))
+        found = materialize(
+            find_episodes(pages.join(reopened, _SLOT, "left_semi")).withColumn(
+                "day", F.col("started_at").cast("date")
+            )
+        )
+        reached = _by_slot(found).select(F.col("day").alias("started_on"), _day_of_slot())
+        overnight.append(reached.where(F.col("day") > F.col("started_on")).distinct())
+        key = ["worker_id", "started_at"]
+        episodes.upsert(found, key, days, replacing=touched.select(*key).union(found.select(*key)))
 
     return start_job(workspace, "block_episodes", stream, apply_batch, interval)
 
 
-def _reopened_spans(blocked: DataFrame, stored: DataFrame) -> DataFrame:
-    spans = blocked.groupBy("worker_id").agg(
-        F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")
-    )
-    within_reach = [
-        F.col("worker_id") == F.col("stored_worker"),
-        F.col("ended_at") >= F.col("since") - _minutes(GAP_MINUTES),
-        F.col("started_at") <= F.col("until") + _minutes(GAP_MINUTES),
-    ]
-    return (
-        spans.join(stored.withColumnRenamed("worker_id", "stored_worker"), within_reach, "left")
-        .groupBy("worker_id")
-        .agg(
-            F.min(F.least("since", "started_at")).alias("since"),
-            F.max(F.greatest("until", "ended_at")).alias("until"),
-        )
+def _slot(name: str) -> Column:
+    """The number of a moment's clock slot, counted from 1970."""
+    of_day = F.floor((F.hour(name) * 60 + F.minute(name)) / GAP_MINUTES)
+    return F.unix_date(F.col(name).cast("date")) * _SLOTS_A_DAY + of_day
+
+
+def _by_slot(episodes: DataFrame) -> DataFrame:
+    return episodes.withColumn(
+        "slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at")))
     )
 
 
-def _in_span(column: str) -> Column:
-    return F.col(column).between(F.col("since"), F.col("until")).eqNullSafe(True)
+def _day_of_slot() -> Column:
+    return F.date_from_unix_date(F.floor(F.col("slot") / _SLOTS_A_DAY).cast("int")).alias("day")
+
+
+def _days_of(slots: DataFrame) -> set[date]:
+    return days_in(slots.select(_day_of_slot()), "day")
 
 
 def _minutes(count: int) -> Column:

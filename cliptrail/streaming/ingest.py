@@ -24,7 +24,7 @@ def ingest_captures(
 
     def apply_batch(batch: DataFrame) -> None:
         first = first_per_key(batch, CAPTURE_KEY, WRITE_ORDER)
-        workspace.captures.append_new(first, ["post_id"], days_in(batch))
+        workspace.captures.append_new(first, ["post_id"], days_in(batch), nulls=False)
 
     return start_job(workspace, "ingest_captures", captures, apply_batch, interval)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cliptrail.functions.dates import on_days, window_start
+from cliptrail.functions.dates import on_days, utc_timestamp, window_start
 from cliptrail.functions.urls import post_id
-from cliptrail.operators.joins import join_skewed
+from cliptrail.operators.posts import CAPTURE_KEY
 from cliptrail.operators.responses import classify_tries
 from cliptrail.operators.worklist import listed_urls
 from cliptrail.plans.workspace import Workspace
-from cliptrail.scratch import materialize
+from cliptrail.scratch import broadcast_if_small, materialize, materialize_measuring
 from cliptrail.sinks.day_table import Days, days_in
 from cliptrail.streaming.feeds import start_job
 
@@ -27,47 +27,57 @@ _COUNTED_CLASSES = {
 def follow_day_progress(
     workspace: Workspace, captures: DataFrame, config: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `day_progress`: each day's URLs, how many have a capture, and when the last got one."""
-    progress, arrivals = workspace.day_progress, workspace.arrivals
+    """Keep `day_progress`: each day's URLs, how many have a capture, and when the last got one.
+
+    A batch joins, shuffles and writes only its own posts in `processed_posts`. A day's figures are
+    then the sum and the maximum of two columns of that table.
+    """
+    progress, processed = workspace.day_progress, workspace.processed_posts
+    urls = listed_urls(config).select(F.col("job_date").alias("scrape_date"), "share_url")
+
+    def count_urls(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count_distinct("share_url").alias("urls"))
+
+    due = materialize(count_urls(urls, "scrape_date"))
 
     def refresh(days: Days) -> None:
-        due = config.where(on_days("job_date", days))
-        progress.overwrite_days(work_list_progress(due, arrivals.read(days)))
+        figures = [F.sum("urls").alias("processed"), F.max("stored_at").alias("last_progress_at")]
+        progress.overwrite_days(
+            due.where(on_days("scrape_date", days))
+            .join(processed.read(days).groupBy("scrape_date").agg(*figures), "scrape_date", "left")
+            .fillna({"processed": 0})
+            .withColumn("pending", F.col("urls") - F.col("processed"))
+            .withColumnRenamed("scrape_date", "job_date")
+        )
 
     def apply_batch(batch: DataFrame) -> None:
-        days = days_in(batch)
-        # Only a post's earliest arrival is ever read, so a repeated one does no harm.
-        arrivals.append(batch, days)
+        days, posts = days_in(batch), broadcast_if_small(batch.select(*CAPTURE_KEY).distinct())
+        listed = urls.where(on_days("scrape_date", days))
+        listed = listed.withColumn("post_id", post_id(F.col("share_url")))
+        earlier = processed.read(days).join(posts, CAPTURE_KEY, "left_semi").drop("urls")
+        first_arrivals = (
+            batch.unionByName(earlier)
+            .groupBy(*CAPTURE_KEY)
+            .agg(F.min("stored_at").alias("stored_at"))
+            .join(
+                count_urls(listed.join(posts, CAPTURE_KEY, "left_semi"), *CAPTURE_KEY), CAPTURE_KEY
+            )
+        )
+        processed.upsert(materialize(first_arrivals), CAPTURE_KEY, days)
         refresh(days)
 
-    refresh(days_in(listed_urls(config), "job_date") - progress.days())
-    stream = captures.select(*arrivals.schema.names)
+    refresh(days_in(due) - progress.days())
+    stream = captures.select(*CAPTURE_KEY, "stored_at")
     return start_job(workspace, "day_progress", stream, apply_batch, interval)
 
 
-def work_list_progress(config: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per job_date: its distinct URLs, processed and pending, and the time of the last progress."""
-    first_arrivals = arrivals.groupBy(F.col("scrape_date").alias("job_date"), "post_id").agg(
-        F.min("stored_at").alias("processed_at")
-    )
-    urls = listed_urls(config).select("job_date", "share_url").distinct()
-    posts = urls.select("job_date", post_id(F.col("share_url")).alias("post_id"))
-    return (
-        join_skewed(posts, first_arrivals, ["job_date", "post_id"], "left")
-        .groupBy("job_date")
-        .agg(
-            F.count("*").alias("urls"),
-            F.count("processed_at").alias("processed"),
-            F.count_if(F.isnull("processed_at")).alias("pending"),
-            F.max("processed_at").alias("last_progress_at"),
-        )
-    )
-
-
 def follow_fetch_health(
     workspace: Workspace, responses: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `fetch_health`: the tries of each ten-minute window by class, and the time waited."""
+    """Keep `fetch_health`: the tries of each ten-minute window by class, and the time waited.
+
+    A batch counts again only the windows that it touches.
+    """
     seen, moment = workspace.classified_tries, F.col("fetched_at")
     stream = (
         classify_tries(responses)
@@ -78,9 +88,19 @@ def follow_fetch_health(
 
     def apply_batch(batch: DataFrame) -> None:
         tries = materialize(batch.distinct())
-        days = days_in(tries, "day")
-        seen.append_new(tries, ["response_id"], days)
-        workspace.fetch_health.overwrite_days(_count_tries(seen.read(days)))
+        extent = F.collect_set("day"), F.min("window_start"), F.max("window_start")
+        days, first, last = tries.agg(*extent).first()
+        if not days:
+            return
+        # There are at most 144 windows a day.
+        windows = F.broadcast(tries.select("window_start").distinct())
+        in_range = F.col("window_start").between(utc_timestamp(first), utc_timestamp(last))
+
+        def stored() -> DataFrame:
+            return seen.read(days).where(in_range).join(windows, "window_start", "left_semi")
+
+        seen.append(tries.join(stored(), "response_id", "left_anti"), days)
+        workspace.fetch_health.upsert(materialize(_count_tries(stored())), ["window_start"], days)
 
     return start_job(workspace, "fetch_health", stream, apply_batch, interval)
 

@@ -1,12 +1,13 @@
 """Posts whose plays doubled between their day-3 and day-7 visits, found as visits arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cliptrail.analytics.visits import by_visit_day
+from cliptrail.operators.joins import join_skewed
 from cliptrail.plans.workspace import Workspace
-from cliptrail.scratch import materialize
+from cliptrail.scratch import broadcast_if_small, materialize
 from cliptrail.sinks.day_table import days_in
 from cliptrail.streaming.feeds import start_job
 
@@ -30,21 +31,47 @@ def follow_revisits(
         new = materialize(batch.distinct())
         days = days_in(new, "date_3d")
         workspace.visits.append_new(new, ["share_url", "visit_day", "plays"], days)
-        pairs = _doubled(workspace.visits.read(days).join(new, _PAIR_KEY, "left_semi"))
+        posts = broadcast_if_small(new.select(*_PAIR_KEY).distinct())
+        known = workspace.visits.read(days).join(posts, _PAIR_KEY, "left_semi")
+        pairs = doubled_plays(new, known).union(doubled_plays(known, new)).distinct()
         workspace.revisit_pairs.append_new(pairs, ["share_url", "plays_3d", "plays_7d"], days)
 
     return start_job(workspace, "revisit_pairs", stream, apply_batch, interval)
 
 
-def _doubled(visits: DataFrame) -> DataFrame:
-    def on_day(day: int) -> DataFrame:
+def doubled_plays(early: DataFrame, late: DataFrame) -> DataFrame:
+    """Pair the day-3 counts among `early` with the day-7 counts among `late` that double them.
+
+    One number is less than another exactly if, at one bit, it has 0 and the other 1 while the bits
+    above agree. Joining on that bit and those above makes every joined row a result, so a post with
+    very many counts costs no more than its pairs.
+    """
+
+    def on_day(visits: DataFrame, day: int) -> DataFrame:
         plays = F.col("plays").alias(f"plays_{day}d")
-        return visits.where(F.col("visit_day") == day).select(*_PAIR_KEY, plays)
+        return visits.where(
+            (F.col("visit_day") == day) & (F.col("plays") > 0)
+        ).select(*_PAIR_KEY, plays)
+
+    def forks(number: Column, bit_value: int, widest: str) -> Column:
+        def fork(bit: Column) -> Column:
+            return F.struct(
+                bit.alias("bit"), F.call_function("shiftright", number, bit + 1).alias("above")
+            )
+
+        bits = F.sequence(F.lit(0), F.length(F.bin(widest)) - 1)
+        return F.inline(
+            F.transform(F.filter(bits, lambda b: F.getbit(number, b) == bit_value), fork)
+        )
 
-    before, after = F.col("plays_3d"), F.col("plays_7d")
+    after, too_few = on_day(late, 7), GROWTH_FACTOR * F.col("plays_3d") - 1
+    most = after.groupBy(*_PAIR_KEY).agg(F.max("plays_7d").alias("most"))
     return (
-        on_day(3)
-        .join(on_day(7), _PAIR_KEY)
-        .where((before > 0) & (after >= GROWTH_FACTOR * before))
-        .withColumn("date_7d", F.date_add("date_3d", 7 - 3))
+        join_skewed(on_day(early, 3), most, _PAIR_KEY)
+        .where(too_few < F.col("most"))
+        .select("*", forks(too_few, 0, "most"))
+        .join(
+            after.select("*", forks(F.col("plays_7d"), 1, "plays_7d")), [*_PAIR_KEY, "bit", "above"]
+        )
+        .select(*_PAIR_KEY, F.date_add("date_3d", 7 - 3).alias("date_7d"), "plays_3d", "plays_7d")
     )

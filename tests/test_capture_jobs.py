@@ -2,6 +2,7 @@
 
 import io
 import json
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import pairwise
 from urllib.error import HTTPError
@@ -200,3 +201,34 @@ def test_covers_are_retried_on_network_errors_only_and_archived_once(spark, work
     (image,) = workspace.cover_archive.read().collect()
     assert (image.content, image.content_type) == (b"\xff\xd8", "image/jpeg")
     assert image.name.startswith("covers/2025-01-08/") and image.name.endswith(".jpg")
+
+
+@pytest.mark.parametrize("job", ["posts", "covers"])
+def test_a_stop_within_a_pass_repeats_at_most_one_wave(spark, workspace, tmp_path, job):
+    calls, stopped, body = tmp_path / "calls", tmp_path / "stopped", PAGE.encode()
+    urls = [url(number) for number in range(120)]
+
+    def site(address):
+        with calls.open("a") as log:
+            log.write(f"{address}\n")
+        if len(calls.read_text().split()) == 110 and not stopped.exists():
+            stopped.touch()
+            raise SystemExit("made-up stop")
+        return 200, body
+
+    def run():
+        client = web.Client(site, requests_per_second=10_000, workers=1, wave_requests=40)
+        if job == "covers":
+            rows = [{"scrape_date": DAY, "share_url": each, "video_cover": each} for each in urls]
+            return archive_covers(workspace, frame(spark, POST_SNAPSHOTS, rows), LiveImages(client))
+        logs = workspace.post_pages, workspace.api_responses
+        return capture_posts(workspace, due(spark, urls), LivePosts(client, "https://api/", *logs))
+
+    stored = workspace.cover_archive if job == "covers" else workspace.fetched_captures
+    with pytest.raises(Exception, match="made-up stop"):
+        run()
+    saved = stored.read().count()
+    assert 60 <= saved < 110
+    run()
+    assert stored.read().count() == 120
+    assert Counter(Counter(calls.read_text().split()).values())[2] == 110 - saved

@@ -111,3 +111,28 @@ def test_packed_and_streamed_captures_reach_the_weekly_tables(spark, workspace,
     run(workspace, "covers", "--tables", tables)
     assert_rows(workspace.post_snapshots.read(), "share_url", [(url(1),), (url(2),)])
     assert_rows(workspace.cover_archive.read(), "url", [(cover,)])
+
+
+def test_transform_load_and_sql_commands_work_on_one_workspace(spark, workspace, tmp_path, capsys):
+    for post, caption in enumerate(["two\nlines\u2028", "", None]):
+        document = {"share_url": url(post), "data": photo_payload({"desc": caption})}
+        write_files(tmp_path, {f"raw/{DAY_FOLDER}/{post}.json": json.dumps(document)})
+    write_files(tmp_path, {f"config/{DAY_FOLDER}/c.tsv": f"share_url\taweme_id\n{url(0)}\t0\n"})
+    run(workspace, "transform", tmp_path / "raw", "--configs", tmp_path / "config")
+    run(workspace, "load", workspace.flat_records.path)
+    assert workspace.read_report("skipped_records").isEmpty()
+    run(workspace, "update", "post_snapshots", "--set", "region='a=b'", "--where", "`desc` = ''")
+    run(workspace, "delete", "post_snapshots", "--where", "`desc` IS NULL")
+    assert capsys.readouterr().out.splitlines() == ["1 rows updated", "1 rows deleted"]
+    for command, subject, expected in [
+        (
+            "sql",
+            "SELECT `desc`, region FROM post_snapshots",
+            [("", "a=b"), ("two\nlines\u2028", None)],
+        ),
+        ("query", "id_url_mismatches", [(DAY, url(1), None, "null_id")]),
+    ]:
+        cli.main(
+            [command, subject, "--tables", workspace.root, "--output", str(tmp_path / command)]
+        )
+        assert sorted(spark.read.parquet(str(tmp_path / command)).collect()) == expected

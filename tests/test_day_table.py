@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -145,3 +146,37 @@ def test_a_change_that_fails_while_it_is_computed_leaves_the_table_as_it_was(tab
     with pytest.raises(Exception, match="made-up failure"):
         table.update(F.col("key") == "b", {"value": F.raise_error("made-up failure")})
     assert_holds(table, START)
+
+
+def test_replacing_one_row_of_a_patchable_table_writes_only_that_row(spark, table):
+    table, key = replace(table, patchable=True), F.col("id").cast("string").alias("key")
+    table.append(
+        spark.range(50_000).select(key, F.lit(TUESDAY).alias("day"), F.lit(0).alias("value"))
+    )
+    earlier_files = files_of(table, TUESDAY)
+    for value in (7, 8):
+        table.upsert(rows_of(table, [("5", TUESDAY, value)]), ["key"], [TUESDAY])
+    assert earlier_files < files_of(table, TUESDAY)
+    assert spark.read.parquet(table.path).count() == len(START) + 50_002
+    totals = F.count("*"), F.sum("value")
+    assert table.read([TUESDAY]).agg(*totals).first() == (50_000, 8)
+    table.compact()
+    plain = spark.read.parquet(table.path).where(F.col("day") == TUESDAY)
+    assert plain.agg(*totals).first() == (50_000, 8)
+
+
+def test_a_stopped_patch_loses_no_row_and_its_repeat_completes_it(table, monkeypatch):
+    table, append = replace(table, patchable=True), DayTable.append
+    new = [("b", MONDAY, 9), ("c", None, 9)]
+
+    def append_and_stop(*arguments):
+        append(*arguments)
+        monkeypatch.undo()
+        raise Stopped
+
+    monkeypatch.setattr(DayTable, "append", append_and_stop)
+    with pytest.raises(Stopped):
+        table.upsert(rows_of(table, new), ["key"])
+    assert_holds(table, [*START, *new])
+    table.upsert(rows_of(table, new), ["key"])
+    assert_holds(table, [START[0], START[2], *new])

@@ -6,8 +6,16 @@ from datetime import date, datetime, timedelta
 
 import yaml
 
+from cliptrail.operators.frames import enforce_schema
 from cliptrail.queries import fetching, files, records, streams, warehouse
-from cliptrail.schemas import CAPTURES, CONFIG_COLUMNS, ITEM_OBJECTS, ITEM_PATHS, JOB_CONFIG
+from cliptrail.schemas import (
+    CAPTURES,
+    CONFIG_COLUMNS,
+    ITEM_OBJECTS,
+    ITEM_PATHS,
+    JOB_CONFIG,
+    POST_SNAPSHOTS,
+)
 from tests import brute_force
 from tests.brute_force import INVALID, canonical, strict_json
 from tests.helpers import bag, stored_rows
@@ -135,6 +143,14 @@ def test_transform_day_folders(spark, data_dir):
     assert bag(records.transform_day_folders(spark, data_dir).collect()) == bag(expected)
 
 
+def test_load_day_folders_types_what_the_transform_gives(spark, data_dir):
+    flat = records.transform_day_folders(spark, data_dir)
+    expected = enforce_schema(flat, POST_SNAPSHOTS).distinct().collect()
+    assert bag(
+        records.load_day_folders(spark, data_dir).drop("week_table").collect()
+    ) == bag(expected)
+
+
 def test_size_batches(spark, data_dir):
     def size(row):
         record = {name: row[name] for name in ("scrape_date", "share_url", "data")}

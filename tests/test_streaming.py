@@ -4,11 +4,14 @@ The rows are made up, and some payloads are broken on purpose.
 """
 
 import json
+import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import (
     API_RESPONSES,
     CAPTURES,
@@ -160,3 +163,40 @@ def test_visits_pair_up_whichever_arrives_first(workspace, deliver):
     deliver(revisits.follow_revisits, POST_SNAPSHOTS, early_visits, crash_after="append")
     deliver(revisits.follow_revisits, POST_SNAPSHOTS, [*early_visits, visit("7d", "30", 4)])
     assert_rows(workspace.revisit_pairs.read(), "plays_3d plays_7d", [(10, 20), (10, 30)])
+
+
+def test_a_page_extends_an_episode_of_several_days_and_spares_the_days_between(workspace, deliver):
+    def blocked(minutes):
+        return page(minutes, "u", "Security Check")
+
+    def files():
+        return set(Path(workspace.block_episodes.path).glob("*/day=2025-01-02/*.parquet"))
+
+    lone, end = -6 * 1440, 3 * 1440
+    deliver(episodes.follow_block_episodes, POST_PAGES, [*map(blocked, [lone, *range(0, end, 10)])])
+    untouched = files()
+    late = [blocked(2 * lone), blocked(end)]
+    deliver(episodes.follow_block_episodes, POST_PAGES, late, crash_after="upsert")
+    expected = [(at(2 * lone), 1), (at(lone), 1), (at(0), end // 10 + 1)]
+    assert_rows(workspace.block_episodes.read(), "started_at pages", expected)
+    assert untouched and files() == untouched
+
+
+def test_pairing_counts_is_exact_and_costs_only_its_results(spark, workspace):
+    chance = random.Random(1)
+    early, late = ({0, 1, 2, 10**15 - 1, *chance.sample(range(300), 60)} for _ in range(2))
+    expected = [(a, b) for a in early for b in late if 0 < 2 * a <= b]
+    counts = [("few", 3, n) for n in early] + [("few", 7, n) for n in late]
+    few = small_frame(
+        spark, workspace.visits.schema, [(post, DAY, *rest) for post, *rest in counts]
+    )
+    # Ten billion comparisons, of which only those with the extreme count of each visit qualify.
+    many = spark.range(1, 200_001).selectExpr(
+        "'many'",
+        f"DATE '{DAY}'",
+        "if(id % 2 = 1, 3, 7)",
+        "CASE id WHEN 1 THEN 1 WHEN 2 THEN 9999999 ELSE 1000000 + id END",
+    )
+    pairs = revisits.doubled_plays(few.union(many), few.union(many))
+    assert_rows(pairs.where("share_url = 'few'"), "plays_3d plays_7d", expected)
+    assert pairs.where("share_url = 'many'").count() == 199_999
