@@ -34,28 +34,44 @@ def pairs_used_together(snapshots: DataFrame) -> DataFrame:
     """Every pair of tags that share at least two posts, with their Jaccard index and lift."""
     all_posts = snapshots.agg(F.count_distinct("share_url").cast("double")).scalar()
     expected = F.col("posts_a").cast("double") * F.col("posts_b")
-    return _tag_pairs(snapshots).withColumns(
+    return _tag_pairs(_post_tags(snapshots)).withColumns(
         {"jaccard": F.col("posts") / _either(), "lift": F.col("posts") * all_posts / expected}
     )
 
 
 def topics(snapshots: DataFrame) -> DataFrame:
-    """Each tag's `community`: the least tag among all that chains of links connect it with."""
-    links = materialize(_tag_pairs(snapshots).where(F.col("posts") * LINK_ONE_IN >= _either()))
-    roots = connected_components(links, "tag_a", "tag_b").toDF("tag", "community")
-    sizes = roots.groupBy("community").agg((F.count("*") + 1).alias("community_size"))
-    link_ends = links.select(F.explode(F.array("tag_a", "tag_b")).alias("tag"), F.lit(1).alias("n"))
-    tags = (
-        link_ends.union(_tagged(snapshots).select("tag", F.lit(0)))
-        .groupBy("tag")
-        .agg(F.sum("n").alias("links"))
-        .join(roots, "tag", "left")
-        .withColumn("community", F.coalesce("community", "tag"))
+    """Each tag's `community`: the least tag among all that chains of links connect it with.
+
+    Tags with the same posts have the same links. Only the least of such `twins` is paired, so a
+    long list of tags that several posts repeat costs no more than one tag.
+    """
+    post_tags = materialize(_post_tags(snapshots))
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "share_url")) for half in range(2)]
+    posts = F.struct(F.count("*").alias("count"), *digests).alias("posts")
+    tags = materialize(post_tags.groupBy("tag").agg(posts))
+    classes = materialize(
+        tags.groupBy("posts").agg(F.min("tag").alias("node"), F.count("*").alias("twins"))
     )
+    nodes = classes.where(F.col("posts.count") > 1)
+    pairs = _tag_pairs(
+        join_skewed(post_tags, nodes.select(F.col("node").alias("tag")), ["tag"], "semi")
+    )
+    links = materialize(
+        pairs.where(F.col("posts") * LINK_ONE_IN >= _either()).select("tag_a", "tag_b")
+    )
+    ends = links.union(links.select("tag_b", "tag_a")).toDF("own", "node")
+    neighbours = join_skewed(ends, nodes, ["node"]).groupBy("own").sum("twins")
+    linked = materialize(
+        nodes.join(connected_components(links, "tag_a", "tag_b"), "node", "left")
+        .join(neighbours.toDF("node", "others"), "node", "left")
+        .withColumn("community", F.coalesce("root", "node"))
+        .withColumn("links", F.coalesce("others", F.lit(0)) + F.col("twins") - 1)
+    )
+    sizes = linked.groupBy("community").agg(F.sum("twins").alias("community_size"))
     return (
-        join_skewed(tags, sizes, ["community"], "left")
-        .fillna({"community_size": 1})
-        .select("tag", "community", "community_size", "links")
+        join_skewed(tags, join_skewed(linked, sizes, ["community"]), ["posts"], "left")
+        .select("tag", F.coalesce("community", "tag").alias("community"), "community_size", "links")
+        .fillna({"community_size": 1, "links": 0})
     )
 
 
@@ -63,9 +79,12 @@ def _tagged(snapshots: DataFrame) -> DataFrame:
     return post_rows(snapshots).withColumn("tag", F.explode(split_hashtags(F.col("desc"))))
 
 
-def _tag_pairs(snapshots: DataFrame) -> DataFrame:
-    post_tags = _tagged(snapshots).select("share_url", "tag").distinct()
-    pairs = repeated_pairs(post_tags.toDF("basket", "item"))
+def _post_tags(snapshots: DataFrame) -> DataFrame:
+    return _tagged(snapshots).select("share_url", "tag").distinct()
+
+
+def _tag_pairs(post_tags: DataFrame) -> DataFrame:
+    pairs = repeated_pairs(post_tags.select("share_url", "tag").toDF("basket", "item"))
     return pairs.toDF("tag_a", "tag_b", "posts", "posts_a", "posts_b")
 
 

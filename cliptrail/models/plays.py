@@ -19,13 +19,13 @@ MODEL = "models/day7_plays"
 
 # Rates are shrunk by so many imagined plays, so that barely played posts do not dominate the fit.
 _PRIOR_PLAYS = 20
-_MAX_GAIN = 10.0
 
 
 def forecast_plays(workspace: Workspace, snapshots: DataFrame, held_out_from: date) -> DataFrame:
     """Learn from the posts first visited before a date, and predict for every post.
 
     The report `day7_plays` gives the error on the other posts, beside that of the mean gain.
+    Without examples no model is `fitted` or saved, and plays are predicted to stay as they are.
     """
     posts = materialize(
         day3_posts(snapshots).withColumn("held_out", F.col("visited_on") >= held_out_from)
@@ -42,6 +42,7 @@ def forecast_plays(workspace: Workspace, snapshots: DataFrame, held_out_from: da
 
     miss = F.log1p("predicted_plays") - F.log1p("plays_7d")
     errors = scored.where("held_out").agg(
+        F.lit(mean_gain is not None).alias("fitted"),
         F.count("plays_7d").alias("held_out_posts"),
         F.avg(F.abs(miss)).alias("error"),
         F.avg(F.abs(_gain() - (mean_gain or 0.0))).alias("baseline_error"),
@@ -79,8 +80,7 @@ def day3_posts(snapshots: DataFrame) -> DataFrame:
 
 def predict(model: LinearRegressionModel, posts: DataFrame) -> DataFrame:
     """Add `predicted_plays` to rows of `day3_posts`."""
-    gain = F.least(F.col("prediction"), F.lit(_MAX_GAIN))
-    plays = F.greatest(F.expm1(F.log1p("plays_3d") + gain), F.lit(0.0))
+    plays = F.greatest(F.expm1(F.log1p("plays_3d") + F.col("prediction")), F.lit(0.0))
     return model.transform(_with_features(posts)).select(
         *posts.columns, plays.alias("predicted_plays")
     )

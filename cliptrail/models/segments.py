@@ -20,7 +20,8 @@ _MAX_STARTS = 10
 def segment_authors(workspace: Workspace, snapshots: DataFrame, segments: int = 5) -> DataFrame:
     """Give every author with all four `MEASURES` a `segment`.
 
-    The report `author_segments` has each segment's size and its centre, in ln(1 + x).
+    The report `author_segments` has each segment's size and its centre, in ln(1 + x). With fewer
+    than two different authors no model is `fitted` or saved, and all are in segment 0.
     """
     authors = materialize(
         with_counters(snapshots)
@@ -38,9 +39,8 @@ def segment_authors(workspace: Workspace, snapshots: DataFrame, segments: int =
         assigned = model.transform(authors)
 
     centre = [F.avg(F.log1p(name)).alias(f"log_{name}") for name in MEASURES]
-    workspace.report(
-        "author_segments", assigned.groupBy("segment").agg(F.count("*").alias("authors"), *centre)
-    )
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("authors"), *centre)
+    workspace.report("author_segments", sizes.withColumn("fitted", F.lit(possible >= 2)))
     return assigned.select("author_id", *MEASURES, "segment")
 
 

@@ -26,7 +26,7 @@ def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
             F.count("*").alias("count"), F.max(F.struct("size", "basket")).alias("last")
         )
     ).where(F.col("count") > 1)
-    prefixes = sized.join(items, "item").where(F.col("basket") != F.col("last.basket"))
+    prefixes = join_skewed(sized, items, ["item"]).where(F.col("basket") != F.col("last.basket"))
 
     def side(suffix: str) -> DataFrame:
         return items.toDF(*[f"{name}_{suffix}" for name in items.columns])
@@ -38,8 +38,8 @@ def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     }
     return (
         _count_pairs(prefixes, tile_items)
-        .join(side("a"), "item_a")
-        .join(side("b"), "item_b")
+        .transform(join_skewed, side("a"), ["item_a"])
+        .transform(join_skewed, side("b"), ["item_b"])
         .withColumns(uncounted)
         .join(sized.hint("merge"), ["basket", "item"], "left")
         .withColumn("shared", F.col("count") + F.isnotnull("size").cast("int"))
