@@ -30,7 +30,9 @@ def blocks(
             yield batch.slice(start, stop - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `keys`, so that no group of rows is divided."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):

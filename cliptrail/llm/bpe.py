@@ -2,7 +2,8 @@
 
 A rolling hash cuts every text into chunks by content, so a passage is cut alike wherever it stands.
 Only the chunks' digests are shuffled to find the shared ones. Each of those is encoded once and its
-ids are sent to the documents that hold it. A document encodes the rest itself and repairs the joins.
+ids are sent to the documents that hold it. A document encodes the rest itself and repairs the
+joins.
 """
 
 from collections.abc import Iterator

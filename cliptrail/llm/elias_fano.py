@@ -28,7 +28,7 @@ def encode(values: np.ndarray) -> list[np.ndarray]:
 
 
 class EliasFano:
-    """A view of a coded sequence. It takes its four arrays from `arrays` and copies none of them."""
+    """A view of a coded sequence. It takes its four arrays from `arrays` and copies none."""
 
     def __init__(self, arrays: Iterator[np.ndarray]):
         self.count, self._width, self._largest = next(arrays).tolist()

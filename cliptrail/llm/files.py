@@ -1,17 +1,17 @@
 """Files that tasks write to, and read from, storage that all executors share."""
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
+
+from cliptrail.storage import task_file_system
 
 
 @contextmanager
 def create(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. Each task attempt must use its own name."""
-    system, path = _locate(uri)
+    system, path = task_file_system(uri)
     with system.open_output_stream(f"{path}.open", compression=None) as stream:
         yield stream
     system.move(f"{path}.open", path)
@@ -19,17 +19,11 @@ def create(uri: str) -> Iterator[pa.NativeFile]:
 
 def stream(uri: str) -> pa.NativeFile:
     """Read a file from start to end, decompressed as its ending says."""
-    system, path = _locate(uri)
+    system, path = task_file_system(uri)
     return system.open_input_stream(path)
 
 
 def mapped(uri: str) -> pa.NativeFile:
-    """Map a file into memory where the storage is mounted; elsewhere it is fetched as it is read."""
-    system, path = _locate(uri)
+    """Map a file into memory where the storage is mounted; elsewhere reads fetch it."""
+    system, path = task_file_system(uri, memory_map=True)
     return system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith(("/", "file:")):
-        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -150,7 +150,9 @@ def _deal(ordered: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
     """The members of every group, each with its tile and the `load` that it puts on a tile."""
     load = F.greatest(F.col("shared") / TILE_SHINGLES, F.lit(1 / tile_sets))
     members = ordered.select(
-        "doc_id", "size", "shared", "centrality", load.alias("load"), F.explode("groups").alias("group")
+        "doc_id", "size", "shared", "centrality", load.alias("load"), F.explode(
+            "groups"
+        ).alias("group")
     )
     groups = members.groupBy("group").agg(
         F.count("*").alias("sets"),
@@ -187,7 +189,9 @@ def _spanning_links(
             .repartition(*_TILE)
             .sortWithinPartitions(*_TILE, "doc_id")
             .mapInArrow(
-                partial(_join_tiles, ratio=ratio), "doc_id long, group long, least long, core boolean"
+                partial(
+                    _join_tiles, ratio=ratio
+                ), "doc_id long, group long, least long, core boolean"
             )
         )
 

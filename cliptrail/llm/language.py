@@ -35,7 +35,7 @@ WORD_EVIDENCE = 6.0
 _SLOTS = 1 << SLOT_BITS
 _EXCLUDED = -1e4
 _SCORED_BYTES = 12 << 20
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ lower-case words joined by single spaces. "~" stands for what may come before a
 from typing import NamedTuple
 
 HINT, NAME, WORDING, DENIAL = 1, 2, 3, 4
-_VERSION = "(?: version | ver | ?v ?| )?"
+_VERSION = "(?: version | ver | v ?| )"
 
 
 class Signature(NamedTuple):
@@ -90,10 +90,11 @@ mit-0        spdx         spdx license identifier mit 0
 x11          x11          x11 licen[sc]e
 isc          isc          isc licen[sc]e|spdx license identifier isc
 apache       apache       apache (?:software licen[sc]e|licence)
-apache-1.0   apache       apache(?: software)?(?: licen[sc]e)~1 0
-apache-1.1   apache       apache(?: software)?(?: licen[sc]e)~1 1
-apache-2.0   apache       apache(?: software)?(?: licen[sc]e)~2(?: 0)?
-apache-2.0   apache       apache~2(?: 0)? licen[sc]ed?|spdx license identifier apache 2 0
+apache-1.0   apache       apache(?: software)? licen[sc]e~1 0
+apache-1.1   apache       apache(?: software)? licen[sc]e~1 1
+apache-2.0   apache       apache(?: software)? licen[sc]e~2(?: 0)?
+apache-2.0   apache       apache v?2(?: 0)? licen[sc]ed?|spdx license identifier apache 2 0
+apache-2.0   apache2      apache2 licen[sc]ed?
 apache-2.0   apache       apache org licenses license 2 0
 gpl          gnu          gnu (?:general public licen[sc]e|gpl)
 gpl          gnu          gnu org (?:licenses|copyleft) gpl

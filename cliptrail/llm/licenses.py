@@ -16,7 +16,7 @@ from cliptrail.llm.license_rules import HINT, NAME, SIGNATURES, WORDING, Signatu
 from cliptrail.llm.tables import save
 
 CONFIDENCE = {HINT: 0.5, NAME: 0.9, WORDING: 1.0}
-_SIGNATURES = "array<struct<rule: int, label: string, priority: int, keyword: string, pattern: string>>"
+_SIGNATURES = "array<struct<rule int, label string, priority int, keyword string, pattern string>>"
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:

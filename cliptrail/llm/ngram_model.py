@@ -97,7 +97,7 @@ def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 1.0)) -> Model:
     The order is one more than the number of `discounts`. The lowest order is the add-one unigram.
     Repeated rows count again. Without training rows every token is unknown, with probability 1.
     """
-    if not discounts or not 0 < discounts[0] <= discounts[-1] <= 1 or sorted(discounts) != [*discounts]:
+    if not discounts or [*discounts] != sorted(d for d in discounts if 0 < d <= 1):
         raise ValueError("discounts must lie above 0 and at most at 1, and must not fall")
     spark, layout = corpus.blocks.sparkSession, corpus.vocabulary.layout
     folder = Location(spark, scratch_folder(spark, "trie"))

@@ -40,7 +40,9 @@ def write_trie(
         number = np.cumsum(in_use) - 1
         arrays += _Level.encode(parent_count, parents[in_use], earlier[in_use], backoff[in_use])
         parent_count = int(in_use.sum())
-        arrays += _Level.encode(parent_count, number[context[listed]], word[listed], smoothed[listed])
+        arrays += _Level.encode(
+            parent_count, number[context[listed]], word[listed], smoothed[listed]
+        )
         going_on = in_use[node]
         grams, counts = grams[:, going_on], counts[going_on]
         node, probability = number[node[going_on]], smoothed[entry[going_on]]
@@ -60,7 +62,7 @@ class Trie:
         self._levels = [(_Level(arrays), _Level(arrays)) for _ in range(depth)]
 
     def log_probabilities(self, grams: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        """The log10 probability of each n-gram's last word, given `lowest`, that without context."""
+        """The log10 probability of each n-gram's last word; `lowest` is that without context."""
         scores, rows, node = lowest.copy(), np.arange(len(lowest)), np.zeros(len(lowest), np.int64)
         for depth, (contexts, followers) in enumerate(self._levels, 1):
             node = contexts.find(node, grams[depth][rows])

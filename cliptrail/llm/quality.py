@@ -173,7 +173,9 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
     def add_term(sums: Column, index: Column) -> Column:
         term = sums["term"] + F.log((trials - index + 1) / index * (chance / (1 - chance)))
         larger, smaller = F.greatest(term, sums["total"]), F.least(term, sums["total"])
-        return F.struct(term.alias("term"), (larger + F.log1p(F.exp(smaller - larger))).alias("total"))
+        return F.struct(
+            term.alias("term"), (larger + F.log1p(F.exp(smaller - larger))).alias("total")
+        )
 
     none = trials * math.log1p(-chance)
     start = F.struct(none.alias("term"), none.alias("total"))

@@ -61,7 +61,9 @@ def _anchor_changes(tokens: np.ndarray, window: int, anchor: int) -> tuple[np.nd
     return firsts[moved], buckets[moved]
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> np.ndarray:
     """Radix-sort suffixes of `data` through `depth` bytes, and return those that stay tied.
 
     `starts` come grouped by bucket. Each pass orders the groups by their next digit of eight bytes,

@@ -22,7 +22,8 @@ def judge_urls(
 
     `rules` has `verdict` ("allow" or "block"), `host` and `path`. A rule fits its host and all
     subdomains if the URL's path starts with its own, as plain text. The longest `host + path` wins;
-    of equally long ones a block does, then the last by name. Without a rule the verdict is `default`.
+    of equally long ones a block does, then the last by name. Without a rule the verdict is
+    `default`.
 
     A null URL, or one without "://", has an empty host and path and fits no rule. A rule's null
     path is empty; one without a host or a known verdict is ignored. Repeated rules count once, and

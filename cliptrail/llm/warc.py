@@ -31,7 +31,9 @@ _CHUNKS = (
     "record_id string, chunk_no int, last boolean, headers map<string, string>, http binary,"
     " data binary, bytes_so_far long, digest_so_far string"
 )
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def page_chunks(
@@ -166,7 +168,9 @@ def _uuid(name: Column) -> Column:
 def _base32(hex_digest: Column) -> Column:
     fives = (F.conv(F.substring(hex_digest, start, 10), 16, 32) for start in range(1, 41, 10))
     digits = F.concat(*(F.lpad(five, 8, "0") for five in fives))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _on_one_line(value: Column) -> Column:

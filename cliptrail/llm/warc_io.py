@@ -1,4 +1,4 @@
-"""WARC 1.1 files as streams of chunk rows. Neither direction holds more than a chunk of a record."""
+"""WARC 1.1 files as streams of chunk rows. Neither direction holds more than one chunk."""
 
 import base64
 import hashlib

@@ -28,7 +28,9 @@ class Matcher:
         starts = self._unskipped(words) - self.length
         windows = words[starts[:, None] + np.arange(self.length)]
         keys = self._keys(windows)
-        tested, stop = (np.searchsorted(self._sorted_keys, keys, side) for side in ("left", "right"))
+        tested, stop = (
+            np.searchsorted(self._sorted_keys, keys, side) for side in ("left", "right")
+        )
         found, open_windows = np.full(len(starts), -1), np.flatnonzero(tested < stop)
         while len(open_windows):
             pattern = self._order[tested[open_windows]]

@@ -24,7 +24,9 @@ def windows(tokens, width):
 
 def spans_of(positions):
     starts = sorted(p for p in positions if p - 1 not in positions)
-    return list(zip(starts, sorted(p + 1 for p in positions if p + 1 not in positions), strict=True))
+    return list(
+        zip(starts, sorted(p + 1 for p in positions if p + 1 not in positions), strict=True)
+    )
 
 
 def repeated_spans(sequences, width):
@@ -57,7 +59,8 @@ def classes(texts, width, percent):
             holders[shingle].append(key)
     least = {key: key for key in sets}
     for a, b in {pair for keys in holders.values() for pair in combinations(keys, 2)}:
-        if least[a] != least[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        one, other = sets[a], sets[b]
+        if least[a] != least[b] and 100 * len(one & other) >= percent * len(one | other):
             low, high = sorted((least[a], least[b]))
             least = {key: low if root == high else root for key, root in least.items()}
     return {key: (len(sets[key]), least[key]) for key in sets}

@@ -39,7 +39,9 @@ def test_token_ids(spark, data_dir, texts):
     for key, text in texts.items():
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
-        expected.append((key, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(decoded)))
+        expected.append(
+            (key, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(decoded))
+        )
     assert by_id(queries.token_ids(spark, data_dir)) == expected
 
 
@@ -122,9 +124,13 @@ def test_language_model_scores(spark, data_dir, texts):
 
 def test_archived_pages(spark, data_dir):
     first, expected = {}, []
-    for key, html in sorted((row["page_id"], row["html"]) for row in stored_rows(data_dir, "pages")):
+    for key, html in sorted(
+        (row["page_id"], row["html"]) for row in stored_rows(data_dir, "pages")
+    ):
         payload = (html or "").encode()
         role = ("revisit", first[payload]) if payload in first else ("response", None)
         first.setdefault(payload, key)
-        expected.append((key, len(payload), b32encode(sha1(payload).digest()).decode(), *role, True))
+        expected.append(
+            (key, len(payload), b32encode(sha1(payload).digest()).decode(), *role, True)
+        )
     assert by_id(queries.archived_pages(spark, data_dir)) == expected
