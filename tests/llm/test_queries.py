@@ -7,11 +7,12 @@ from collections import Counter
 from hashlib import sha1, sha256
 from zlib import crc32
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from cliptrail.llm import queries
-from tests.helpers import stored_rows
+from cliptrail.llm import queries, sql
+from tests.helpers import bag, stored_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 
@@ -25,6 +26,20 @@ def digest(data):
     return sha256(data).hexdigest()
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.url_verdicts, sql.URL_VERDICTS), (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP)],
+    ids=["url_verdicts", "benchmark_overlap"],
+)
+def test_a_query_matches_its_sql(spark, data_dir, query, statement):
+    with duckdb.connect() as database:
+        for name in ("documents", "pages", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        result, expected = query(spark, data_dir), database.sql(statement)
+        assert result.columns == expected.columns
+        assert bag(result.collect()) == bag(expected.fetchall())
+
+
 def test_repeated_passages(spark, data_dir, texts):
     data = [(text or "").encode() for text in texts.values()]
     expected = []
