@@ -7,10 +7,12 @@ import pytest
 
 from cliptrail.cli import named_queries
 from cliptrail.operators.capture import successful_requests
+from cliptrail.operators.cooccurrence import repeated_pairs
 from cliptrail.operators.joins import join_skewed
 from cliptrail.operators.worklist import due_on
 from cliptrail.schemas import JOB_CONFIG
 from cliptrail.scratch import scratch_folder, shared_folder
+from cliptrail.sources.json_files import read_prefixes_strictly
 from cliptrail.sources.tables import read_table
 from tests.helpers import DAY, frame
 
@@ -72,7 +74,9 @@ def test_top_posts_and_their_totals_share_one_shuffle(spark, data_dir):
     assert "ReusedExchange" in plan_of(top)
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
+@pytest.fixture
+def session(spark):
+    """A session in which a few kilobytes make a hot partition, and nothing is broadcast."""
     session = spark.newSession()
     for setting, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -82,6 +86,28 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }.items():
         session.conf.set(setting, value)
+    return session
+
+
+def test_a_hot_tag_is_split(session):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    item = "explode(if(id < 2000, array('hot', concat('rare', id div 2)), array('hot'))) AS item"
+    baskets = session.range(40_000, numPartitions=8).selectExpr("id AS basket", item)
+    pairs = repeated_pairs(baskets).groupBy().count()
+    assert pairs.collect() == [(1000,)]
+    assert re.search(r"skew=true\) \[_route#\w+, item#", plan_of(pairs))
+
+
+def test_a_hot_prefix_is_split(session):
+    files = session.range(40_000, numPartitions=8).selectExpr(
+        "concat('s/', if(id % 20 = 0, id, 0), '/', id) AS path", "to_json(struct(id)) AS content"
+    )
+    records = read_prefixes_strictly(files, 2)[1].selectExpr("count(cells)", "max(path)")
+    assert records.collect()[0][0] == 40_000
+    assert "skew=true" in plan_of(records)
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(session):
     rows = session.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "id")
     lookup = session.range(200_000).selectExpr("id div 2 AS key").groupBy("key").count()
 
