@@ -65,6 +65,13 @@ def capture_posts(
         total_bytes(),
     )
     pending = pending_requests(work)
+    # Days without earlier captures can get only those of the work list, which was just measured.
+    few_captures = size <= BROADCAST_BYTES and store.days().isdisjoint(days)
+
+    def captured() -> DataFrame:
+        rows = store.read(days).select(*CAPTURE_KEY, "pass_no", "share_url")
+        return F.broadcast(rows) if few_captures else rows
+
     for pass_no in range(1, max_passes + 1):
         if not remaining:
             break
@@ -76,15 +83,13 @@ def capture_posts(
                 store.append(wrap_captures(answers), days)
                 any_answers = True
         if any_answers:
-            captured = store.read(days).where(F.col("pass_no") == pass_no)
+            just_captured = captured().where(F.col("pass_no") == pass_no)
             pending, (remaining, size) = materialize_measuring(
-                pending.join(captured, CAPTURE_KEY, "left_anti"), F.count("*"), total_bytes()
+                pending.join(just_captured, CAPTURE_KEY, "left_anti"), F.count("*"), total_bytes()
             )
 
     is_left = F.col("state").isin("invalid", "failed")
-    states, (count,) = materialize_measuring(
-        final_states(work, store.read(days)), F.count_if(is_left)
-    )
+    states, (count,) = materialize_measuring(final_states(work, captured()), F.count_if(is_left))
     workspace.leftover_urls.replace_days(states.where(is_left), days)
     if strict and count:
         raise UrlsLeftError(f"{count} URLs have no capture; see {workspace.leftover_urls.path}")

@@ -1,7 +1,7 @@
 """List a folder tree or store prefix on the executors.
 
-Spark's own listing is gathered on the driver, hides names that start with a dot or an underscore,
-and its scans pass over empty files. This one sees everything, and the driver sees only counts.
+Spark's own listing is gathered in one process, hides names that start with a dot or an underscore,
+and its scans pass over empty files. This one sees everything, and only counts leave the executors.
 """
 
 from collections import deque
