@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptrail.analytics.visits import with_counters
+from cliptrail.operators.frames import small_frame
 from cliptrail.plans.workspace import Workspace
+from cliptrail.schemas import BOOLEAN, schema_of
 from cliptrail.scratch import materialize
 
 MODEL = "models/author_segments"
@@ -21,7 +23,7 @@ def segment_authors(workspace: Workspace, snapshots: DataFrame, segments: int =
     """Give every author with all four `MEASURES` a `segment`.
 
     The report `author_segments` has each segment's size and its centre, in ln(1 + x). With fewer
-    than two different authors no model is `fitted` or saved, and all are in segment 0.
+    than two different authors all are in segment 0, and `author_model` says that none was `fitted`.
     """
     authors = materialize(
         with_counters(snapshots)
@@ -40,7 +42,9 @@ def segment_authors(workspace: Workspace, snapshots: DataFrame, segments: int =
 
     centre = [F.avg(F.log1p(name)).alias(f"log_{name}") for name in MEASURES]
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("authors"), *centre)
-    workspace.report("author_segments", sizes.withColumn("fitted", F.lit(possible >= 2)))
+    workspace.report("author_segments", sizes)
+    outcome = small_frame(workspace.spark, schema_of(fitted=BOOLEAN), [(possible >= 2,)])
+    workspace.report("author_model", outcome)
     return assigned.select("author_id", *MEASURES, "segment")
 
 
