@@ -54,14 +54,13 @@ def follow_day_progress(
         days, posts = days_in(batch), broadcast_if_small(batch.select(*CAPTURE_KEY).distinct())
         listed = urls.where(on_days("scrape_date", days))
         listed = listed.withColumn("post_id", post_id(F.col("share_url")))
+        url_counts = count_urls(listed.join(posts, CAPTURE_KEY, "left_semi"), *CAPTURE_KEY)
         earlier = processed.read(days).join(posts, CAPTURE_KEY, "left_semi").drop("urls")
         first_arrivals = (
             batch.unionByName(earlier)
             .groupBy(*CAPTURE_KEY)
             .agg(F.min("stored_at").alias("stored_at"))
-            .join(
-                count_urls(listed.join(posts, CAPTURE_KEY, "left_semi"), *CAPTURE_KEY), CAPTURE_KEY
-            )
+            .join(url_counts, CAPTURE_KEY)
         )
         processed.upsert(materialize(first_arrivals), CAPTURE_KEY, days)
         refresh(days)

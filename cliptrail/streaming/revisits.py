@@ -48,30 +48,25 @@ def doubled_plays(early: DataFrame, late: DataFrame) -> DataFrame:
     """
 
     def on_day(visits: DataFrame, day: int) -> DataFrame:
-        plays = F.col("plays").alias(f"plays_{day}d")
-        return visits.where(
-            (F.col("visit_day") == day) & (F.col("plays") > 0)
-        ).select(*_PAIR_KEY, plays)
+        counted = visits.where((F.col("visit_day") == day) & (F.col("plays") > 0))
+        return counted.select(*_PAIR_KEY, F.col("plays").alias(f"plays_{day}d"))
 
     def forks(number: Column, bit_value: int, widest: str) -> Column:
         def fork(bit: Column) -> Column:
-            return F.struct(
-                bit.alias("bit"), F.call_function("shiftright", number, bit + 1).alias("above")
-            )
+            above = F.call_function("shiftright", number, bit + 1)
+            return F.struct(bit.alias("bit"), above.alias("above"))
 
         bits = F.sequence(F.lit(0), F.length(F.bin(widest)) - 1)
-        return F.inline(
-            F.transform(F.filter(bits, lambda b: F.getbit(number, b) == bit_value), fork)
-        )
+        matching = F.filter(bits, lambda bit: F.getbit(number, bit) == bit_value)
+        return F.inline(F.transform(matching, fork))
 
     after, too_few = on_day(late, 7), GROWTH_FACTOR * F.col("plays_3d") - 1
     most = after.groupBy(*_PAIR_KEY).agg(F.max("plays_7d").alias("most"))
+    larger = after.select("*", forks(F.col("plays_7d"), 1, "plays_7d"))
     return (
         join_skewed(on_day(early, 3), most, _PAIR_KEY)
         .where(too_few < F.col("most"))
         .select("*", forks(too_few, 0, "most"))
-        .join(
-            after.select("*", forks(F.col("plays_7d"), 1, "plays_7d")), [*_PAIR_KEY, "bit", "above"]
-        )
+        .join(larger, [*_PAIR_KEY, "bit", "above"])
         .select(*_PAIR_KEY, F.date_add("date_3d", 7 - 3).alias("date_7d"), "plays_3d", "plays_7d")
     )
