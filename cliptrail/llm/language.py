@@ -60,7 +60,7 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null.
 
-    Tasks count into a table of fixed size per language, and only the sums reach the driver.
+    Tasks count into a table of fixed size per language, and only the sums are collected.
     Repeated rows count again. Without any labelled letter the model knows only "und".
     """
     labelled = docs.select(F.col("lang").cast("string"), utf8("text")).dropna(subset="lang")
