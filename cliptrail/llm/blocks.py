@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 import xxhash
 
 BLOCK_BYTES = 2 << 20
+ROW_OVERHEAD = 64
 # The two kinds of word: runs without ASCII white space, and runs without any ASCII punctuation.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-_ROW_OVERHEAD = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_ODD = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -25,7 +25,7 @@ def blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about `size` bytes in `column`, plus at most one longer row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _ROW_OVERHEAD)
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + ROW_OVERHEAD)
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
 
@@ -58,6 +58,25 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of natural numbers in order, as two columns, and which each input is."""
+    low_bits, row_bits = int(second.max(initial=0)).bit_length(), len(first).bit_length()
+    keys = first.astype(np.int64) << low_bits | second
+    if int(keys.max(initial=0)).bit_length() + row_bits > 63:
+        keys, which = np.unique(keys, return_inverse=True)
+    else:
+        # Sorting keys that carry their row is several times faster than sorting rows by key.
+        keys <<= row_bits
+        keys |= np.arange(len(keys))
+        keys.sort()
+        rows, heads = keys & (1 << row_bits) - 1, np.ones(len(keys), bool)
+        keys >>= row_bits
+        heads[1:] = keys[1:] != keys[:-1]
+        keys, which = keys.compress(heads), np.empty(len(rows), np.int64)
+        which[rows] = np.cumsum(heads) - 1
+    return keys >> low_bits, keys & (1 << low_bits) - 1, which
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and then where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,8 +8,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cliptrail.llm.blocks import bounds_of, eight_bytes
+from cliptrail.llm.blocks import bounds_of, eight_bytes, run_bounds
 
+_SEARCHED_AT_ONCE = 1 << 13
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _NTH_BIT_OF_BYTE = np.argsort(1 - _BITS_OF_BYTE, axis=1, kind="stable").astype(np.uint8)
 
@@ -41,17 +42,20 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each target, and whether it is equal."""
-        possible = targets <= self._largest
-        high, low = np.divmod(np.minimum(targets, self._largest), 1 << self._width)
+        pieces = np.array_split(targets, len(targets) // _SEARCHED_AT_ONCE + 1)
+        return tuple(map(np.concatenate, zip(*map(self._successor, pieces), strict=True)))
+
+    def _successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        possible, targets = targets <= self._largest, np.minimum(targets, self._largest)
+        high, low = targets >> self._width, targets & (1 << self._width) - 1
         # The values with a given high part lie between two zeros of the bitmap.
-        first = self._select(high, ones=False) - high
-        end = self._select(high + 1, ones=False) - high - 1
-        stop, searching = end.copy(), np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + stop[searching]) >> 1
-            below = self._low(middle) < low[searching]
-            first[searching[below]], stop[searching[~below]] = middle[below] + 1, middle[~below]
-            searching = searching[first[searching] < stop[searching]]
+        runs = run_bounds(high)
+        high, repeats = high[runs[:-1]], np.diff(runs)
+        first = np.repeat(self._select(high, ones=False) - high, repeats)
+        end = np.repeat(self._select(high + 1, ones=False) - high - 1, repeats)
+        for bit in reversed(range(int((end - first).max(initial=0)).bit_length())):
+            rows = np.flatnonzero(first + (1 << bit) <= end)
+            first[rows] += (self._low(first[rows] + (1 << bit) - 1) < low[rows]) << bit
         equal = possible & (first < end) & (self._low(first) == low)
         return np.where(possible, first, self.count), equal
 

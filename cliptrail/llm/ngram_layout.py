@@ -1,13 +1,16 @@
 """How n-grams are dealt to the shards of a model, and packed for the journey."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from cliptrail.llm import blocks as B
 
-_PACKED_AT_ONCE = 1 << 15
+_PACKED_AT_ONCE = 1 << 12
+_UNPACKED_BYTES = 1 << 15
+_TABULATED_IDS = 1 << 16
 
 
 class Layout:
@@ -29,9 +32,10 @@ class Layout:
         slices = -(-frequent // shard_tokens)
         self._first_shards, self._frequent_mass = B.bounds_of(slices), int(frequent.sum())
         self._slice_widths = np.append(self.tokens // slices + 1, self.tokens + 1)
+        self._first_steps = B.owners(np.minimum(self._first_ids, _TABULATED_IDS)).astype(np.uint16)
 
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
+        return self._counts[self._steps(ids)]
 
     def unigram(self, ids: np.ndarray) -> np.ndarray:
         """The add-one probability among the known words and the unknown one."""
@@ -57,15 +61,22 @@ class Layout:
         further = -((self._masses[step] - edges) // np.maximum(self._counts[step], 1))
         ids = np.minimum(self._first_ids[step] + further, self.unknown + 1)
         alone = np.diff(self._mass_before(ids) + ids)[0] / (self.tokens + self.unknown + 1)
-        return alone, (tokens + alone) / (self.count(word) + 1)
+        return alone, (tokens + alone) / (self.count(np.array([word]))[0] + 1)
+
+    def _steps(self, ids: np.ndarray) -> np.ndarray:
+        """Each id's row of the histogram: from a table for frequent words, else by search."""
+        steps = np.append(self._first_steps, 0).take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= len(self._first_steps))
+        steps[rare] = np.searchsorted(self._first_ids, ids[rare], "right") - 1
+        return steps
 
     def _mass_before(self, ids: np.ndarray) -> np.ndarray:
-        step = np.searchsorted(self._first_ids, ids, "right") - 1
+        step = self._steps(ids)
         return self._masses[step] + (ids - self._first_ids[step]) * self._counts[step]
 
 
 def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
-    """Rows of natural numbers as base-128 varints, one value for each range of rows."""
+    """Rows of natural numbers below 2^56 as base-128 varints, one value for each range of rows."""
     pieces, row_sizes = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
     for first in range(0, bounds[-1], _PACKED_AT_ONCE):
         values = np.column_stack([c[first : first + _PACKED_AT_ONCE] for c in columns]).ravel()
@@ -73,13 +84,12 @@ def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
         for bits in range(7, int(values.max()).bit_length(), 7):
             sizes += values >= 1 << bits
         ends = B.bounds_of(sizes)
-        piece, places = np.empty(ends[-1], np.uint8), ends[:-1]
-        while len(values):
-            more = values > 127
-            piece[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
-            more = np.flatnonzero(more)
-            values, places = values[more] >> 7, places[more] + 1
-        pieces.append(piece)
+        piece = np.empty(ends[-1] + 9, np.uint8)
+        # What spills over a short value's end is overwritten by the earlier bytes of the next ones.
+        for byte in reversed(range(sizes.max())):
+            more = (sizes > byte + 1).view(np.uint8) << 7
+            piece[byte:][ends[:-1]] = (values >> 7 * byte).astype(np.uint8) | more
+        pieces.append(piece[: ends[-1]])
         row_sizes.append(np.diff(ends[:: len(columns)]))
     return B.binary_column(np.concatenate(pieces), B.bounds_of(np.concatenate(row_sizes))[bounds])
 
@@ -87,10 +97,13 @@ def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
 def unpack(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `pack` for rows of `width` numbers."""
     data, bounds = B.flat_bytes(packed)
-    lasts = np.flatnonzero(data < 128)
-    values, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
-    longer, back = np.flatnonzero(sizes > 1), 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 127
-        longer, back = longer[sizes[longer] > back + 1], back + 1
-    return values.reshape(-1, width).T, np.searchsorted(lasts, bounds) // width
+    is_last, pieces, start = data < 128, [np.empty(0, np.int64)], 0
+    words = B.eight_bytes(np.append(data, np.zeros(8, np.uint8)), "<i8")
+    while start < len(data):
+        ends = np.flatnonzero(is_last[start : start + _UNPACKED_BYTES]) + (start + 1)
+        sizes, start = np.diff(ends, prepend=start), ends[-1]
+        word = words[ends - sizes]
+        values = sum(word >> byte & 127 << 7 * byte for byte in range(sizes.max()))
+        pieces.append(values & (1 << 7 * sizes) - 1)
+    counts = [np.count_nonzero(is_last[first:stop]) for first, stop in pairwise(bounds.tolist())]
+    return np.concatenate(pieces).reshape(-1, width).T, B.bounds_of(counts) // width

@@ -9,7 +9,7 @@ time, and only sums per document come back. Neither the vocabulary nor the model
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -130,9 +130,10 @@ def score(corpus: Corpus, model: Model) -> DataFrame:
         .join(broadcast_if_small(model.shards), "shard", "left")
         .repartition("shard", F.pmod(F.xxhash64("block"), readers))
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, **facts), "block long, row long, gain long")
-        .groupBy("block", "row")
-        .agg((F.sum("gain") / _UNITS).alias("gain"))
+        .mapInArrow(partial(_answer, **facts), "block long, rows array<int>, gains array<long>")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_add_gains, "block long, row long, gain double")
     )
     schema = StructType.fromDDL(
         "block long, row long, training boolean, n_tokens long, n_known long, unigram_score double"
@@ -224,21 +225,28 @@ def _each_block(batches: Batches) -> Iterator[_Block]:
     return (_Block(batch, row) for batch in batches for row in range(len(batch)))
 
 
-def _each_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
-    """Sorted messages as (shard, its messages in slices of bounded size)."""
+def _each_group(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Sorted rows as (key, the slices of the batches that hold it)."""
     slices = (
-        (block["shard"][first].as_py(), block.slice(first, stop - first))
-        for block in B.blocks(batches, "grams", _MESSAGE_BYTES)
-        for first, stop in pairwise(B.run_bounds(block["shard"].to_numpy()))
+        (batch[key][first].as_py(), batch.slice(first, stop - first))
+        for batch in batches
+        for first, stop in pairwise(B.run_bounds(batch[key].to_numpy()))
     )
-    return ((shard, map(itemgetter(1), own)) for shard, own in groupby(slices, itemgetter(0)))
+    return ((value, map(itemgetter(1), own)) for value, own in groupby(slices, itemgetter(0)))
+
+
+def _each_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    return _each_group(B.blocks(batches, "grams", _MESSAGE_BYTES), "shard")
 
 
 def _add_up(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Merge rows that are equal but for their last column, a count."""
-    names = list(map(str, range(len(columns))))
-    groups = pa.table(list(columns), names).group_by(names[:-1], use_threads=False)
-    return [column.to_numpy() for column in groups.aggregate([(names[-1], "sum")]).columns]
+    *keys, counts = columns
+    group = reduce(lambda first, second: B.distinct_pairs(first, second)[2], keys)
+    sums = np.bincount(group, counts).astype(np.int64)
+    examples = np.empty(len(sums), np.int64)
+    examples[group] = np.arange(len(group))
+    return [*(key[examples] for key in keys), sums]
 
 
 def _send_counts(batches: Batches, layout: Layout, depth: int) -> Batches:
@@ -287,8 +295,23 @@ def _answer(batches: Batches, layout: Layout, depth: int) -> Batches:
             gain = np.rint((gain + in_context - alone) * _UNITS).astype(np.int64)
             blocks = np.repeat(message["block"].to_numpy(), np.diff(bounds))
             firsts = B.run_bounds(blocks, rows)[:-1]
-            sums = np.add.reduceat(gain, firsts)
-            yield pa.record_batch({"block": blocks[firsts], "row": rows[firsts], "gain": sums})
+            runs = B.run_bounds(blocks[firsts])
+            answers = {
+                "block": blocks[firsts[runs[:-1]]],
+                "rows": B.list_column(rows[firsts].astype(np.int32), runs),
+                "gains": B.list_column(np.add.reduceat(gain, firsts), runs),
+            }
+            yield pa.record_batch(answers)
+
+
+def _add_gains(batches: Batches) -> Batches:
+    for block, answers in _each_group(batches, "block"):
+        totals = np.zeros(BLOCK_BYTES // B.ROW_OVERHEAD + 1, np.int64)
+        for answer in answers:
+            np.add.at(totals, *(answer[name].flatten().to_numpy() for name in ("rows", "gains")))
+        rows = np.flatnonzero(totals)
+        gains = {"block": np.full(len(rows), block), "row": rows, "gain": totals[rows] / _UNITS}
+        yield pa.record_batch(gains)
 
 
 def _score_words(batches: Batches, layout: Layout) -> Batches:

@@ -27,8 +27,8 @@ def write_trie(
     arrays, node, probability = [], np.zeros(len(counts), np.int64), lowest
     parent_count = 1
     for depth, discount in enumerate(discounts, 1):
-        parents, earlier, node = _distinct_edges(node, grams[depth])
-        context, word, entry = _distinct_edges(node, grams[0])
+        parents, earlier, node = B.distinct_pairs(node, grams[depth])
+        context, word, entry = B.distinct_pairs(node, grams[0])
         seen = np.bincount(entry, counts)
         total = np.bincount(context, seen)
         backoff = discount * np.bincount(context) / total
@@ -99,7 +99,7 @@ class _Level:
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The child of each parent that has the given word, or -1."""
-        parents, words, asked = _distinct_edges(parents, words)
+        parents, words, asked = B.distinct_pairs(parents, words)
         runs = B.run_bounds(parents)
         first, stop = self._pointers[parents[runs[:-1]]], self._pointers[parents[runs[:-1]] + 1]
         base = np.zeros(len(first), np.int64)
@@ -109,10 +109,3 @@ class _Level:
 
     def values(self, children: np.ndarray) -> np.ndarray:
         return self._codebook[self._codes[children]]
-
-
-def _distinct_edges(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct (parent, word) pairs in order, and which of them each input is."""
-    radix = int(words.max(initial=0)) + 1
-    edges, which = np.unique(parents * radix + words, return_inverse=True)
-    return *np.divmod(edges, radix), which
