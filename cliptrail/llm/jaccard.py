@@ -39,7 +39,11 @@ _SUMMARY = (
 
 
 def similarity_classes(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, tile_sets: int = 256
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    tile_sets: int = 256,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per `doc_id`: `n_shingles`, `copy_of` and `component_id`.
 
@@ -48,6 +52,10 @@ def similarity_classes(
     more, compared in integers. `component_id` is the least id that links reach, and `copy_of` the
     least id with the same set.
 
+    `count_links` adds `n_links`, the exact number of other documents that link with this one. Equal
+    sets are counted by their number, but every set then visits every tile of its groups, so the
+    time grows with the square of the largest family of different sets.
+
     A null text or one without words has the empty set and links with nothing. Of rows that share an
     id, the one with the largest set stands for it. A null id links with nothing and has no class.
     """
@@ -69,16 +77,21 @@ def similarity_classes(
             .mapInArrow(partial(_list_sets, words=words), "doc_id long, shingles array<long>")
         )
         ordered = keep(_rarest_first(sets, candidates, ratio))
-        links = _spanning_links(ordered, keep(_deal(ordered, ratio, tile_sets)), ratio, keep)
+        members = keep(_deal(ordered, ratio, tile_sets))
+        links = _spanning_links(ordered, members, ratio, keep)
         roots = connected_components(links, "doc_id", "least").toDF("copy_of", "root")
-        return save(
-            join_skewed(documents, roots, ["copy_of"], "left").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("root", "copy_of").alias("component_id"),
-                "copy_of",
-            )
+        classes = join_skewed(documents, roots, ["copy_of"], "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("root", "copy_of").alias("component_id"),
+            "copy_of",
         )
+        if count_links:
+            counts = keep(_link_counts(documents, ordered, members, ratio))
+            classes = join_skewed(classes, counts, ["copy_of"], "left").select(
+                *classes.columns, F.coalesce("n_links", F.lit(0)).alias("n_links")
+            )
+        return save(classes)
 
 
 def _with_first_copy(summaries: DataFrame) -> DataFrame:
@@ -149,11 +162,8 @@ def _rarest_first(sets: DataFrame, sizes: DataFrame, ratio: Fraction) -> DataFra
 def _deal(ordered: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
     """The members of every group, each with its tile and the `load` that it puts on a tile."""
     load = F.greatest(F.col("shared") / TILE_SHINGLES, F.lit(1 / tile_sets))
-    members = ordered.select(
-        "doc_id", "size", "shared", "centrality", load.alias("load"), F.explode(
-            "groups"
-        ).alias("group")
-    )
+    group = F.explode("groups").alias("group")
+    members = ordered.select("doc_id", "size", "shared", "centrality", load.alias("load"), group)
     groups = members.groupBy("group").agg(
         F.count("*").alias("sets"),
         F.min("size").alias("smallest"),
@@ -183,16 +193,9 @@ def _spanning_links(
     sets = ordered.select("doc_id", "size", "frequencies", "shingles")
 
     def join_tiles(seats: DataFrame) -> DataFrame:
-        return (
-            seats.select("doc_id", *_TILE, "central", "stored", "probes")
-            .join(sets, "doc_id")
-            .repartition(*_TILE)
-            .sortWithinPartitions(*_TILE, "doc_id")
-            .mapInArrow(
-                partial(
-                    _join_tiles, ratio=ratio
-                ), "doc_id long, group long, least long, core boolean"
-            )
+        seats = seats.select("doc_id", *_TILE, "central", "stored", "probes")
+        return _in_tiles(seats, sets).mapInArrow(
+            partial(_join_tiles, ratio=ratio), "doc_id long, group long, least long, core boolean"
         )
 
     yes, no = F.lit(True), F.lit(False)
@@ -217,6 +220,31 @@ def _spanning_links(
     return found.select("doc_id", "least").distinct()
 
 
+def _link_counts(
+    documents: DataFrame, ordered: DataFrame, members: DataFrame, ratio: Fraction
+) -> DataFrame:
+    """Rows (copy_of, n_links): a set's own copies, and the copies of all its partners."""
+    copies = documents.groupBy(F.col("copy_of").alias("doc_id")).agg(F.count("*").alias("copies"))
+    sets = ordered.drop("shared", "centrality").join(copies, "doc_id")
+    own, every = F.col("tile"), F.explode(_each("tiles"))
+
+    def seats(tile: Column, batch: Column, stored: bool) -> DataFrame:
+        place = tile.alias("tile"), batch.alias("batch")
+        return members.select("doc_id", "group", *place, F.lit(stored).alias("stored"))
+
+    return (
+        _in_tiles(seats(own, every, True).union(seats(every, own, False)), sets)
+        .mapInArrow(partial(_count_in_tiles, ratio=ratio), "doc_id long, links long")
+        .union(copies.select("doc_id", F.col("copies") - 1))
+        .groupBy(F.col("doc_id").alias("copy_of"))
+        .agg(F.sum("links").alias("n_links"))
+    )
+
+
+def _in_tiles(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    return seats.join(sets, "doc_id").repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
+
+
 def _ceil_div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
 
@@ -281,25 +309,54 @@ def _list_sets(batches: Batches, words: int) -> Batches:
 def _join_tiles(batches: Batches, ratio: Fraction) -> Batches:
     """For each seat, the least id of its class in the tile, and whether the centre is in it."""
     for rows in B.whole_groups(batches, _TILE):
-        bounds = B.bounds_of(pc.list_value_length(rows["shingles"]).to_numpy())
-        shingles, frequencies = (rows[n].flatten().to_numpy() for n in ("shingles", "frequencies"))
-        sizes, central, stored, probes = (
-            rows[name].to_numpy(zero_copy_only=False)
-            for name in ("size", "central", "stored", "probes")
-        )
+        central, probes = _flags(rows, "central"), _flags(rows, "probes")
         least = np.empty(len(rows), np.int64)
-        for first, stop in pairwise(B.run_bounds(*(rows[key].to_numpy() for key in _TILE))):
-            seats, elements = slice(first, stop), slice(bounds[first], bounds[stop])
-            ranks = _ranks(shingles[elements], frequencies[elements])
-            paths = np.split(ranks, bounds[first + 1 : stop] - bounds[first])
-            tree = PrefixTree(paths, sizes[seats].tolist(), np.flatnonzero(stored[seats]).tolist())
-            for probe in np.flatnonzero(probes[seats]).tolist():
+        for first, stop, tree in _trees(rows):
+            for probe in np.flatnonzero(probes[first:stop]).tolist():
                 tree.link(probe, ratio)
-            least[seats] = [first + tree.class_of(seat) for seat in range(stop - first)]
+            least[first:stop] = [first + tree.class_of(seat) for seat in range(stop - first)]
         found = {"least": rows["doc_id"].take(least), "core": np.isin(least, least[central])}
         yield pa.record_batch({"doc_id": rows["doc_id"], "group": rows["group"]} | found)
 
 
+def _count_in_tiles(batches: Batches, ratio: Fraction) -> Batches:
+    """For each visiting set, the copies of its partners in the tile.
+
+    Two sets may meet in several groups, and count each other only in the least of those.
+    """
+    for rows in B.whole_groups(batches, _TILE):
+        ids, copies, group, groups = (
+            rows[name].to_pylist() for name in ("doc_id", "copies", "group", "groups")
+        )
+        lesser = [{g for g in own if g < here} for own, here in zip(groups, group, strict=True)]
+        visiting, links = ~_flags(rows, "stored"), np.zeros(len(rows), np.int64)
+        for first, stop, tree in _trees(rows):
+            for seat in (first + np.flatnonzero(visiting[first:stop])).tolist():
+                hosts = (first + partner for partner in tree.partners(seat - first, ratio))
+                links[seat] = sum(
+                    copies[host]
+                    for host in hosts
+                    if ids[host] != ids[seat] and lesser[host].isdisjoint(lesser[seat])
+                )
+        yield pa.record_batch({"doc_id": rows["doc_id"], "links": links}).filter(links > 0)
+
+
+def _trees(rows: pa.RecordBatch) -> Iterator[tuple[int, int, PrefixTree]]:
+    """For each tile: where its seats start and stop, and the tree of its stored sets."""
+    bounds = B.bounds_of(pc.list_value_length(rows["shingles"]).to_numpy())
+    shingles, frequencies = (rows[n].flatten().to_numpy() for n in ("shingles", "frequencies"))
+    sizes, stored = rows["size"].to_pylist(), _flags(rows, "stored")
+    for first, stop in pairwise(B.run_bounds(*(rows[key].to_numpy() for key in _TILE)).tolist()):
+        seats, elements = slice(first, stop), slice(bounds[first], bounds[stop])
+        ranks = _ranks(shingles[elements], frequencies[elements])
+        paths = np.split(ranks, bounds[first + 1 : stop] - bounds[first])
+        yield first, stop, PrefixTree(paths, sizes[seats], np.flatnonzero(stored[seats]).tolist())
+
+
+def _flags(rows: pa.RecordBatch, name: str) -> np.ndarray:
+    return rows[name].to_numpy(zero_copy_only=False)
+
+
 def _ranks(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     """Number a tile's n-grams from 0 in the global order: by frequency, then by hash."""
     order = np.lexsort((shingles, frequencies))

@@ -1,8 +1,9 @@
 """The Jaccard join of one tile of sets: a trie of ordered sets, searched with length bounds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -60,36 +61,52 @@ class PrefixTree:
     def link(self, probe: int, threshold: Fraction) -> None:
         """Put `probe` in one class with every stored set that is similar enough.
 
+        A subtree is left out if all of it is in the probe's class already, which makes a family of
+        near copies cost linear time.
+        """
+
+        def in_class_of(member: int, node: _Node) -> bool:
+            return node.in_one_class and self.class_of(node.member) == self.class_of(member)
+
+        opened = []
+        for node in self._search(probe, threshold, skip=partial(in_class_of, probe)):
+            if node.children:
+                opened.append(node)
+            else:
+                least, other = sorted((self.class_of(probe), self.class_of(node.member)))
+                self._parents[other] = least
+        for node in reversed(opened):
+            node.in_one_class = all(in_class_of(node.member, child) for child in node.children)
+
+    def partners(self, probe: int, threshold: Fraction) -> list[int]:
+        """Every stored set that is similar enough to `probe`."""
+        reached = self._search(probe, threshold, skip=lambda node: False)
+        return [node.member for node in reached if not node.children]
+
+    def _search(
+        self, probe: int, threshold: Fraction, skip: Callable[[_Node], bool]
+    ) -> Iterator[_Node]:
+        """The nodes that may lead to a partner, parents first. A leaf among them is a partner.
+
         The overlap with a prefix is counted once for all sets below it. A subtree is left out if
-        the remaining lengths cannot make up the overlap that its smallest set needs, or if all of
-        it is in the probe's class already, which makes a family of near copies cost linear time.
+        the remaining lengths cannot make up the overlap that its smallest set needs.
         """
         path, size, marks = self._paths[probe], self._sizes[probe], self._marks
         part, whole = threshold.as_integer_ratio()
         marks[path] = True
-        opened, pending = [], [(node, 0, len(path)) for node in self._top]
+        pending = [(node, 0, len(path)) for node in self._top]
         while pending:
             node, overlap, rest = pending.pop()
-            if node.in_one_class and self.class_of(node.member) == self.class_of(probe):
+            if skip(node):
                 continue
             if len(node.label):
                 overlap += int(np.count_nonzero(marks[node.label]))
                 rest = len(path) - int(path.searchsorted(node.label[-1], "right"))
             reachable = overlap + min(rest, node.longest_rest)
-            if reachable * (part + whole) < part * (size + node.smallest_size):
-                continue
-            if node.children:
-                opened.append(node)
+            if reachable * (part + whole) >= part * (size + node.smallest_size):
                 pending += [(child, overlap, rest) for child in node.children]
-            else:
-                least, other = sorted((self.class_of(probe), self.class_of(node.member)))
-                self._parents[other] = least
+                yield node
         marks[path] = False
-        for node in reversed(opened):
-            node.in_one_class = all(
-                child.in_one_class and self.class_of(child.member) == self.class_of(node.member)
-                for child in node.children
-            )
 
 
 def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:

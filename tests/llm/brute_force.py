@@ -49,21 +49,33 @@ def without_spans(data, spans):
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def classes(texts, width, percent):
-    """{id: (set size, least id reached)} from {id: text}."""
-    sets, holders = {}, defaultdict(list)
-    for key, text in sorted(texts.items()):
-        words = spaced_words(lower(text))
-        sets[key] = set(windows(words, min(width, len(words)))) if words else set()
+def shingle_set(text, width):
+    words = spaced_words(lower(text))
+    return set(windows(words, min(width, len(words)))) if words else set()
+
+
+def links(texts, width, percent):
+    """Every pair of ids whose sets are similar enough, from {id: text}."""
+    sets = {key: shingle_set(text, width) for key, text in texts.items()}
+    holders = defaultdict(list)
+    for key in sorted(sets):
         for shingle in sets[key]:
             holders[shingle].append(key)
-    least = {key: key for key in sets}
-    for a, b in {pair for keys in holders.values() for pair in combinations(keys, 2)}:
-        one, other = sets[a], sets[b]
-        if least[a] != least[b] and 100 * len(one & other) >= percent * len(one | other):
+    return [
+        (a, b)
+        for a, b in {pair for keys in holders.values() for pair in combinations(keys, 2)}
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+
+
+def classes(texts, width, percent):
+    """{id: (set size, least id reached)} from {id: text}."""
+    least = {key: key for key in texts}
+    for a, b in links(texts, width, percent):
+        if least[a] != least[b]:
             low, high = sorted((least[a], least[b]))
             least = {key: low if root == high else root for key, root in least.items()}
-    return {key: (len(sets[key]), least[key]) for key in sets}
+    return {key: (len(shingle_set(text, width)), least[key]) for key, text in texts.items()}
 
 
 def quality_counts(text):

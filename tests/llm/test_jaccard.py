@@ -1,5 +1,6 @@
 """The texts here are made up."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -29,7 +30,9 @@ def test_the_tree_finds_the_classes_of_all_pairs(sets, tenths):
     least = list(members)
     for a, b in combinations(members, 2):
         overlap = len(sets[a][0] & sets[b][0])
-        if 10 * overlap >= tenths * (sizes[a] + sizes[b] - overlap):
+        similar = 10 * overlap >= tenths * (sizes[a] + sizes[b] - overlap)
+        assert (b in tree.partners(a, Fraction(tenths, 10))) == similar
+        if similar:
             low, high = sorted((least[a], least[b]))
             least = [low if root == high else root for root in least]
     assert [tree.class_of(member) for member in members] == least
@@ -48,6 +51,20 @@ def test_families_and_chains_match_brute_force_across_tiles(spark):
     assert classes_of(found) == brute_force.classes(dict(enumerate(texts)), 4, 85)
 
 
+def test_links_are_counted_once_across_groups_tiles_and_copies(spark):
+    base = prose(1, 200)
+    family = [edited(base, n, n % 7) for n in range(40)]
+    family += [edited(text, 100 + n, 1) for n, text in enumerate(family[:20])]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *family, *family[::3], *family[::5]]
+    ids = list(range(len(texts)))
+    docs = documents(spark, [*texts, base], [*ids, None])
+    found = similarity_classes(docs, words=4, threshold=0.85, tile_sets=5, count_links=True)
+    pairs = brute_force.links(dict(enumerate(texts)), 4, 85)
+    ends = Counter(key for pair in pairs for key in pair)
+    assert dict(found.select("doc_id", "n_links").collect()) == {i: ends[i] for i in [*ids, None]}
+    assert similarity_classes(docs.limit(0), count_links=True).collect() == []
+
+
 def test_the_threshold_itself_links_and_odd_ids_have_a_defined_result(spark):
     def first(count, letter):
         return " ".join(f"{letter}{number}" for number in range(count))
