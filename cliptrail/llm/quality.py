@@ -7,7 +7,7 @@ This is "Learn then Test" (Angelopoulos et al., 2021) with fixed sequences and B
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,9 @@ REPEAT_WINDOW = 5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
+# The low bits of a sort key, which can hold any index of an array.
+_START_BITS = 31
+
 
 class Rule(NamedTuple):
     """Rejects a document whose `count / per` exceeds a cutoff between `lenient` and `strict`."""
@@ -62,13 +65,16 @@ def measure(docs: DataFrame, stratum: str | None = "lang") -> DataFrame:
         F.coalesce(text, F.lit("")).alias("text"),
     )
     rows = with_evaluated(rows, "words", F.regexp_extract_all(text, F.lit(SPACED_WORD), 0))
+    # Most of a text is in none of the counted classes, so one pass spares three.
+    rows = with_evaluated(rows, "unusual", F.regexp_replace(text, "[a-z ]+", ""))
+    unusual = F.col("unusual")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": _characters(text, r"[#*$%&|<>]"),
-        "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_non_letters": _characters(text, r"[^\p{L}\x20\p{M}\x09-\x0D]"),
+        "n_symbols": _characters(unusual, r"[#*$%&|<>]"),
+        "n_capitals": _characters(unusual, r"\p{Lu}"),
+        "n_non_letters": _characters(unusual, r"[^\p{L}\x20\p{M}\x09-\x0D]"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
@@ -78,7 +84,7 @@ def measure(docs: DataFrame, stratum: str | None = "lang") -> DataFrame:
     return (
         rows.withColumn("lines", lines)
         .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .drop("text", "words", "lines")
+        .drop("text", "words", "unusual", "lines")
         .withColumn("base_failed", too_short | repetitive)
     )
 
@@ -188,18 +194,22 @@ def _failed(rules: Sequence[Rule], level: Column) -> Column:
 
 
 def _characters(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text holds twice or more."""
+    """How many words lie in a window that the text holds twice or more.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    Hashes find the few windows that can have a twin, and only those are compared as text.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + offset) for offset in range(REPEAT_WINDOW)))
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def own_words(start: Column, index: Column) -> Column:
@@ -207,13 +217,25 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda a, b: a + b)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(
-            let(let(F.sort_array(numbered), repeated_starts), covered)
-        )
+    def count(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda code, start: F.shiftleft(code, _START_BITS) + start)
+        suspects = _with_twins(packed, lambda entry: F.shiftright(entry, _START_BITS))
+        repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.sort_array(entries), beside_a_twin)
