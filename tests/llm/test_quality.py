@@ -27,6 +27,12 @@ def test_counts_match_brute_force_without_python(spark):
     assert "Python" not in measured._jdf.queryExecution().executedPlan().toString()
 
 
+def test_windows_that_share_only_a_short_hash_are_not_repeats(spark):
+    # Among this many windows, about twenty pairs agree in the 33 bits that pick the suspects.
+    text = " ".join(map(str, [*range(600_000), *range(7)]))
+    assert quality.measure(documents(spark, [text])).first().n_repeat_words == 14
+
+
 def test_the_binomial_tail_is_exact_even_where_its_first_terms_underflow(spark):
     cases = [(0, 1), (0, 90), (3, 200), (7, 7), (950, 20_000)]
     tail = quality.binomial_tail(F.col("k"), F.col("n"), 0.05)
