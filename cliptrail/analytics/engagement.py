@@ -85,9 +85,8 @@ def most_played(snapshots: DataFrame, count: int = 10) -> DataFrame:
     top = top_per_key(posts, keys, [F.desc("plays"), "share_url"], count)
     # The totals carry the same columns as the posts, so both branches share one scan and shuffle.
     totals = posts.groupBy(*keys).agg(
-        F.max("author_id").alias("author_id"), F.sum(
-            F.col("plays").cast("decimal(28)")
-        ).alias("total")
+        F.max("author_id").alias("author_id"),
+        F.sum(F.col("plays").cast("decimal(28)")).alias("total"),
     )
     total = F.max("total").over(Window.partitionBy(*keys)).cast("double")
     return (
