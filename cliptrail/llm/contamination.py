@@ -1,29 +1,38 @@
 """Find benchmark passages in documents with a Wu-Manber search.
 
-The benchmark's windows go to the tasks, and texts are searched where they lie. A benchmark above
-`part_bytes` is searched part by part, so what a task holds stays bounded. Words are compared
-exactly; hashes only skip positions and choose which windows to test.
+Spark deals the benchmark into parts of bounded size, and tasks write each part's search tables to
+the shared folder. The texts are then read and split once, however large the benchmark is, and
+searched where they lie, with one part mapped at a time. Words are compared exactly; hashes only
+skip positions and choose which windows to test.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptrail.functions.binding import with_evaluated
 from cliptrail.llm import blocks as B
-from cliptrail.llm.tables import ROW_KEY, join_sparse, row_key, save, utf8
-from cliptrail.llm.wu_manber import Matcher
+from cliptrail.llm import files
+from cliptrail.llm.tables import temporary_tables, utf8
+from cliptrail.llm.wu_manber import Matcher, Tables
+from cliptrail.scratch import scratch_folder
+from cliptrail.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
 
+PART_BYTES = 4 << 20
 _HITS = "n_words long, n_hit long, spans array<struct<start: long, end: long>>, items array<string>"
+_NAMED = pa.schema({"text": pa.int64(), "item": pa.string()})
 _PIECE_WINDOWS = 1024
+_LARGEST_BLOCK = 8 * B.BLOCK_BYTES
 
 
 def find_contamination(
@@ -31,7 +40,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     percent: int = 5,
-    part_bytes: int = 4 << 20,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """For each row: `n_words`, the hit word `spans`, `n_hit`, `items` and `contaminated`.
 
@@ -42,26 +51,49 @@ def find_contamination(
 
     Null texts have no words on either side. Items that share an id count once, and an item with a
     null id hits words but is not listed. Repeated rows and null `doc_id`s are judged like others.
+    An empty benchmark hits nothing, no documents give no rows, and other columns are not read.
     """
+    return search(docs, index_benchmark(benchmark, window, part_bytes), percent)
+
+
+def index_benchmark(
+    benchmark: DataFrame, window: int = 13, part_bytes: int = PART_BYTES
+) -> list[str]:
+    """Write the search tables, one file for about `part_bytes` of items, and give their paths."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = docs.select("doc_id", *row_key(), utf8("text"))
-    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_HITS)])
-    pieces = save(_pieces(benchmark, window))
+    spark = benchmark.sparkSession
+    place = Location(spark, scratch_folder(spark, "benchmark"))
+    place.make_folder()
+    folder, seen = place.qualified(), Observation()
+
+    def write_part(items: pa.Table) -> pa.Table:
+        uri = f"{folder}/{uuid.uuid4().hex}.arrow"
+        files.write_arrays(uri, _Part.encode(items, window))
+        return pa.table({"uri": [uri]})
+
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    parts = (pieces.agg(F.sum(size)).first()[0] or 0) // part_bytes + 1
+    with temporary_tables(spark) as keep:
+        pieces = keep(_pieces(benchmark, window).observe(seen, F.sum(size).alias("bytes")))
+        parts = (seen.get.get("bytes") or 0) // part_bytes + 1
+        dealt = pieces.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+        written = dealt.groupBy("part").applyInArrow(write_part, "uri string")
+        return [uri for (uri,) in written.collect()]
+
 
-    def search(rows: DataFrame, part: int) -> DataFrame:
-        items = pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        return rows.mapInArrow(partial(_search, windows=_Windows(items, window)), schema)
+def search(
+    docs: DataFrame, index: Sequence[str], percent: int = 5, carry: Sequence[str] = ()
+) -> DataFrame:
+    """`find_contamination` with the files of `index_benchmark`, which many corpora can share.
 
-    if parts > 1:
-        hits = [save(search(texts, part).where(F.col("n_hit") > 0)) for part in range(1, parts)]
-        gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items")]
-        earlier = save(reduce(DataFrame.union, hits).groupBy(*ROW_KEY).agg(*gathered))
-        texts = join_sparse(texts, earlier, ROW_KEY, "left")
+    The columns in `carry` are passed on, so that filtering by the result needs no join.
+    """
+    passed = ["doc_id", *carry]
+    texts = docs.select(*passed, utf8("text"))
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_HITS)])
+    hits = texts.mapInArrow(partial(_search, index=index, passed=passed), schema)
     enough = 100 * F.col("n_hit") >= percent * F.col("n_words")
-    return search(texts, 0).withColumn("contaminated", (F.col("n_hit") > 0) & enough)
+    return hits.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
 def _pieces(benchmark: DataFrame, window: int) -> DataFrame:
@@ -77,39 +109,62 @@ def _pieces(benchmark: DataFrame, window: int) -> DataFrame:
     return pieces.distinct()
 
 
-class _Windows:
-    """One matcher per window length, so that short items do not shorten the others' shifts."""
+class _Part:
+    """Some items, searched in place in their file.
+
+    There is one matcher per window length, so that short items do not shorten the others' shifts.
+    A distinct window is named by one place where it starts among the items' words.
+    """
 
-    def __init__(self, items: pa.Table, window: int):
+    def __init__(self, uri: str):
+        self._vocabulary, self._names, *numbers = files.map_arrays(uri)
+        arrays = (array.to_numpy() for array in numbers)
+        codes, self._matchers = next(arrays), []
+        for length in next(arrays):
+            tables = Tables(*(next(arrays) for _ in Tables._fields))
+            matcher = Matcher(sliding_window_view(codes, length), tables)
+            self._matchers.append((matcher, next(arrays), next(arrays)))
+
+    @staticmethod
+    def encode(items: pa.Table, window: int) -> list:
         words = B.Words.of(items["text"].combine_chunks(), B.PLAIN_WORD)
         ids = items["item_id"].combine_chunks().cast(pa.string())
-        self.vocabulary, self.names = words.vocabulary, ids.drop_null().unique()
-        item_of = pc.index_in(ids, self.names).fill_null(-1).to_numpy()
-        sizes, self.matchers = np.diff(words.bounds), []
-        for length in B.distinct(np.minimum(sizes, window)):
+        names, sizes = ids.drop_null().unique(), np.diff(words.bounds)
+        item_of = pc.index_in(ids, names).fill_null(-1).to_numpy()
+        lengths = B.distinct(np.minimum(sizes, window))
+        arrays = [words.vocabulary, names, words.codes, lengths]
+        for length in lengths:
             counts = np.where(np.minimum(sizes, window) == length, sizes - length + 1, 0)
             starts = B.ranges(words.bounds[:-1], counts)
-            windows = np.lib.stride_tricks.sliding_window_view(words.codes, length)[starts]
-            coded = B.binary_column(windows, np.arange(len(starts) + 1) * 4 * length)
-            coded = coded.dictionary_encode()
-            patterns = B.flat_bytes(coded.dictionary)[0].view(np.int32).reshape(-1, length)
-            pattern, item = _distinct_pairs(coded.indices.to_numpy(), np.repeat(item_of, counts))
-            bounds = np.searchsorted(pattern, np.arange(len(patterns) + 1))
-            self.matchers.append((Matcher(patterns), bounds, item))
-
-    def occurrences(self, words: B.Words) -> Iterator[tuple]:
-        """Per matcher: (text, start, end) of the occurrences, and the distinct (text, item id)."""
-        known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()
-        for matcher, bounds, items in self.matchers:
-            start, pattern = matcher.search(known[words.codes])
+            windows = sliding_window_view(words.codes, length)
+            packed = B.binary_column(windows[starts], np.arange(len(starts) + 1) * 4 * length)
+            which = packed.dictionary_encode().indices.to_numpy()
+            places = np.empty(which.max() + 1, np.int64)
+            places[which] = starts
+            holders = _distinct_pairs(places[which], np.repeat(item_of, counts))
+            arrays += [*Tables.of(windows, places), *(side.astype(np.int32) for side in holders)]
+        return arrays
+
+    def occurrences(self, words: B.Words) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
+        """Per matcher: where the occurrences start and end, and the distinct (text, item).
+
+        Places count the block's words, and one more after every text, which keeps the spans of
+        neighbours from merging.
+        """
+        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
+        codes = known[words.codes]
+        for matcher, patterns, items in self._matchers:
+            start, pattern = matcher.search(codes)
             text = np.searchsorted(words.bounds, start, "right") - 1
             inside = start + matcher.length <= words.bounds[text + 1]
-            text, start = text[inside], (start - words.bounds[text])[inside]
-            holder, pattern = _distinct_pairs(text, pattern[inside])
-            counts = bounds[pattern + 1] - bounds[pattern]
-            item = items[B.ranges(bounds[pattern], counts)]
-            holder, item = _distinct_pairs(np.repeat(holder, counts), item)
-            yield (text, start, start + matcher.length), (holder, self.names.take(item))
+            start = (start + text)[inside]
+            text, pattern = _distinct_pairs(text[inside], pattern[inside])
+            pattern = pattern.astype(patterns.dtype)
+            first, stop = (patterns.searchsorted(pattern, side) for side in ("left", "right"))
+            item = items[B.ranges(first, stop - first)]
+            text, item = _distinct_pairs(np.repeat(text, stop - first), item)
+            named = pa.table([text, self._names.take(item)], schema=_NAMED)
+            yield start, start + matcher.length, named
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,29 +173,21 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _earlier_occurrences(block: pa.RecordBatch) -> tuple:
-    """What other parts of the benchmark found, in the form of `_Windows.occurrences`."""
-    if "spans" not in block.column_names:
-        none = np.empty(0, np.int64)
-        return (none, none, none), (none, pa.array([], pa.string()))
-    text, holder = (pc.list_parent_indices(block[name]).to_numpy() for name in ("spans", "items"))
-    start, end = (field.to_numpy() for field in block["spans"].flatten().flatten())
-    return (text, start, end), (holder, block["items"].flatten().cast(pa.string()))
-
-
-def _search(batches: Batches, windows: _Windows) -> Batches:
-    for block in B.blocks(batches):
+def _search(batches: Batches, index: Sequence[str], passed: Sequence[str]) -> Batches:
+    open_part = lru_cache(maxsize=1)(_Part)
+    # Every block opens every part, so the more parts there are, the larger a block should be.
+    for block in B.blocks(batches, size=min(B.BLOCK_BYTES * max(len(index), 1), _LARGEST_BLOCK)):
         words, rows = B.Words.of(block["text"], B.PLAIN_WORD), np.arange(len(block) + 1)
-        spans, items = zip(_earlier_occurrences(block), *windows.occurrences(words), strict=True)
-        text, start, end = map(np.concatenate, zip(*spans, strict=True))
-        # One unused position after every text keeps the spans of neighbours from merging.
+        start, end, found = rows[:0], rows[:0], [_NAMED.empty_table()]
+        for uri in index:
+            for starts, ends, named in open_part(uri).occurrences(words):
+                start, end = B.merge_spans(np.append(start, starts), np.append(end, ends))
+                found.append(named)
         origins = words.bounds + rows
-        start, end = B.merge_spans(origins[text] + start, origins[text] + end)
         per_text = np.searchsorted(start, origins)
         origin = origins[B.owners(per_text)]
         merged = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
-        named = pa.concat_tables(pa.table(list(pair), ["text", "item"]) for pair in items)
-        named = named.group_by(["text", "item"], use_threads=False).aggregate([])
+        named = pa.concat_tables(found).group_by(_NAMED.names, use_threads=False).aggregate([])
         named = named.sort_by([("text", "ascending"), ("item", "ascending")])
         item_bounds = np.searchsorted(named["text"].to_numpy(), rows)
         hits = {
@@ -149,4 +196,4 @@ def _search(batches: Batches, windows: _Windows) -> Batches:
             "spans": B.list_column(merged, per_text),
             "items": B.list_column(named["item"].combine_chunks(), item_bounds),
         }
-        yield pa.record_batch({name: block[name] for name in ("doc_id", *ROW_KEY)} | hits)
+        yield pa.record_batch({name: block[name] for name in passed} | hits)

@@ -1,10 +1,12 @@
 """Files that tasks write to, and read from, storage that all executors share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 
+from cliptrail.llm.blocks import list_column
 from cliptrail.storage import task_file_system
 
 
@@ -23,7 +25,15 @@ def stream(uri: str) -> pa.NativeFile:
     return system.open_input_stream(path)
 
 
-def mapped(uri: str) -> pa.NativeFile:
-    """Map a file into memory where the storage is mounted; elsewhere reads fetch it."""
+def write_arrays(uri: str, arrays: Sequence[np.ndarray | pa.Array]) -> None:
+    """Write arrays of any types and lengths as one Arrow file."""
+    image = pa.record_batch({str(i): list_column(a, [0, len(a)]) for i, a in enumerate(arrays)})
+    with create(uri) as target, pa.ipc.new_file(target, image.schema) as writer:
+        writer.write_batch(image)
+
+
+def map_arrays(uri: str) -> list[pa.Array]:
+    """What `write_arrays` wrote: memory-mapped where the storage is mounted, elsewhere fetched."""
     system, path = task_file_system(uri, memory_map=True)
-    return system.open_input_file(path)
+    with system.open_input_file(path) as source:
+        return [column.values for column in pa.ipc.open_file(source).get_batch(0).columns]

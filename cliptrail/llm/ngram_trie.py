@@ -7,7 +7,6 @@ weights and probabilities take one byte each. A shard is one Arrow file that is
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 
 from cliptrail.llm import blocks as B
 from cliptrail.llm import elias_fano, files
@@ -46,19 +45,14 @@ def write_trie(
         going_on = in_use[node]
         grams, counts = grams[:, going_on], counts[going_on]
         node, probability = number[node[going_on]], smoothed[entry[going_on]]
-    columns = {str(i): B.list_column(array, [0, len(array)]) for i, array in enumerate(arrays)}
-    image = pa.record_batch(columns)
-    with files.create(uri) as stream, pa.ipc.new_file(stream, image.schema) as writer:
-        writer.write_batch(image)
+    files.write_arrays(uri, arrays)
 
 
 class Trie:
     """A memory-mapped shard with contexts of up to `depth` words."""
 
     def __init__(self, uri: str, depth: int):
-        with files.mapped(uri) as source:
-            columns = pa.ipc.open_file(source).get_batch(0).columns
-        arrays = (column.values.to_numpy() for column in columns)
+        arrays = (array.to_numpy() for array in files.map_arrays(uri))
         self._levels = [(_Level(arrays), _Level(arrays)) for _ in range(depth)]
 
     def log_probabilities(self, grams: np.ndarray, lowest: np.ndarray) -> np.ndarray:

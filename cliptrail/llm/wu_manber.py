@@ -1,39 +1,57 @@
 """Wu and Manber's multi-pattern search (1994) over word ids, with many cursors moving at once."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from cliptrail.llm.blocks import mix
 
 _LANE = 256
+_BLOCK = 2
+
+
+class Tables(NamedTuple):
+    """The shift for each block hash, and the patterns' `rows` in the order of their `keys`."""
+
+    shifts: np.ndarray
+    keys: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, patterns: np.ndarray, rows: np.ndarray) -> "Tables":
+        """The tables that find `patterns[rows]`."""
+        chosen, length = patterns[rows], patterns.shape[1]
+        block, bits = min(_BLOCK, length), min(max((4 * chosen.size).bit_length(), 10), 24)
+        shifts = np.full(1 << bits, min(length - block + 1, 255), np.uint8)
+        # A later place in a pattern allows a shorter shift, and overwrites an earlier one.
+        for end in range(block, length + 1):
+            shifts[_slots(chosen[:, end - block : end], bits)] = min(length - end, 255)
+        keys = _keys(chosen, bits)
+        order = np.argsort(keys)
+        return cls(shifts, keys[order], rows[order].astype(np.int32))
 
 
 class Matcher:
-    """Finds the rows of `patterns`: distinct sequences of word ids, all of one length."""
+    """Finds the rows of `patterns`: distinct sequences of word ids, all of one length.
+
+    With `tables` it finds only the rows that they list. So `patterns` can be a sliding view of a
+    text, and overlapping patterns take no more room than that text.
+    """
 
-    def __init__(self, patterns: np.ndarray):
+    def __init__(self, patterns: np.ndarray, tables: Tables | None = None):
         self.patterns, self.length = patterns, patterns.shape[1]
-        self._block = min(2, self.length)
-        self._bits = min(max((4 * patterns.size).bit_length(), 10), 24)
-        self.shifts = np.full(1 << self._bits, min(self.length - self._block + 1, 255), np.uint8)
-        # A later place in a pattern allows a shorter shift, and overwrites an earlier one.
-        for end in range(self._block, self.length + 1):
-            slots = self._slots(patterns[:, end - self._block : end])
-            self.shifts[slots] = min(self.length - end, 255)
-        keys = self._keys(patterns)
-        self._order = np.argsort(keys)
-        self._sorted_keys = keys[self._order]
+        self._tables = tables or Tables.of(patterns, np.arange(len(patterns)))
+        self._bits = len(self._tables.shifts).bit_length() - 1
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern of every occurrence in `words`, overlapping ones included."""
         starts = self._unskipped(words) - self.length
         windows = words[starts[:, None] + np.arange(self.length)]
-        keys = self._keys(windows)
-        tested, stop = (
-            np.searchsorted(self._sorted_keys, keys, side) for side in ("left", "right")
-        )
+        keys = _keys(windows, self._bits)
+        tested, stop = (self._tables.keys.searchsorted(keys, side) for side in ("left", "right"))
         found, open_windows = np.full(len(starts), -1), np.flatnonzero(tested < stop)
         while len(open_windows):
-            pattern = self._order[tested[open_windows]]
+            pattern = self._tables.rows[tested[open_windows]]
             equal = (windows[open_windows] == self.patterns[pattern]).all(axis=1)
             found[open_windows[equal]] = pattern[equal]
             tested[open_windows] += 1
@@ -44,20 +62,23 @@ class Matcher:
         """The window ends at which the shift table says 0. One cursor walks each lane of ends."""
         cursors = np.arange(self.length, len(words) + 1, _LANE)
         limits, stops = np.minimum(cursors + _LANE, len(words) + 1), [cursors[:0]]
+        last_block = np.arange(-min(_BLOCK, self.length), 0)
         while len(cursors):
-            shifts = self.shifts[self._slots(words[cursors[:, None] + np.arange(-self._block, 0)])]
+            shifts = self._tables.shifts[_slots(words[cursors[:, None] + last_block], self._bits)]
             stops.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             cursors, limits = cursors[cursors < limits], limits[cursors < limits]
         return np.concatenate(stops)
 
-    def _slots(self, blocks: np.ndarray) -> np.ndarray:
-        return _hash_rows(blocks) >> np.uint64(64 - self._bits)
 
-    def _keys(self, windows: np.ndarray) -> np.ndarray:
-        """The bucket of the last block, then a hash of the words before it to narrow the bucket."""
-        bucket = self._slots(windows[:, -self._block :])
-        return bucket << np.uint64(32) | _hash_rows(windows[:, : -self._block]) >> np.uint64(32)
+def _slots(blocks: np.ndarray, bits: int) -> np.ndarray:
+    return _hash_rows(blocks) >> np.uint64(64 - bits)
+
+
+def _keys(windows: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket of the last block, then a hash of the words before it to narrow the bucket."""
+    bucket = _slots(windows[:, -_BLOCK:], bits)
+    return bucket << np.uint64(32) | _hash_rows(windows[:, :-_BLOCK]) >> np.uint64(32)
 
 
 def _hash_rows(rows: np.ndarray) -> np.ndarray:

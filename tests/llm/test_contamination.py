@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cliptrail.llm.contamination import find_contamination
+from cliptrail.llm.contamination import find_contamination, index_benchmark, search
+from cliptrail.llm.tables import save
 from cliptrail.llm.wu_manber import Matcher
 from tests.helpers import assert_rows
 from tests.llm import brute_force
@@ -45,3 +46,16 @@ def test_a_twentieth_contaminates_and_odd_ids_are_judged_alike(spark):
     found = find_contamination(docs, frame(spark, ITEMS, [(1, "hit")]))
     assert_rows(found, "doc_id contaminated", [(1, True), (1, True), (None, False), (2, False)])
     assert_rows(find_contamination(docs, frame(spark, ITEMS, [])), "n_hit", [(0,)] * 4)
+
+
+def test_a_benchmark_of_many_parts_needs_one_scan_and_no_shuffle_of_the_texts(spark):
+    common = prose(0, 13)
+    items = [(key, f"{prose(key, key % 40)} {common * (key % 3 == 0)}") for key in range(1, 300)]
+    texts = [common, " ".join(text for _, text in items[::7]), None, *common.split(" ", 1)]
+    index = index_benchmark(frame(spark, ITEMS, items), part_bytes=4000)
+    found = search(save(documents(spark, texts)), index)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(index) > 8
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    rows = [(row.n_words, row.spans, row["items"]) for row in by_id(found)]
+    assert rows == list(brute_force.contamination(texts, items, 13))
