@@ -50,14 +50,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.discard()
 
 
-def join_sparse(rows: DataFrame, notes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_sparse(
+    rows: DataFrame, notes: DataFrame, keys: Sequence[str], how: str, words: int = FILTER_WORDS
+) -> DataFrame:
     """Join wide rows to saved notes on some of them: "inner", "left", "semi" or "anti".
 
-    A bitmap of the notes' keys, of at most `FILTER_WORDS` 64-bit words, is broadcast, and only the
-    rows that it marks cross the shuffle. As the bitmap fills up this becomes the plain join.
+    A bitmap of the notes' keys, of at most so many 64-bit `words`, is broadcast, and only the rows
+    that it marks cross the shuffle; a second scan fetches the others. With more notes than bits it
+    would mark most rows, so the plain join, which scans them once, is used instead.
     """
+    if notes.count() > 64 * words:
+        return rows.join(notes, list(keys), how)
     code = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(code, 6), F.lit(FILTER_WORDS))
+    word = F.pmod(F.shiftright(code, 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
     bitmap = notes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
