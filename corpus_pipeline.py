@@ -5,19 +5,26 @@ but the last return the columns that they were given, whatever their names. No i
 This module belongs to `cliptrail.llm`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliptrail.llm import bpe, contamination, jaccard, quality, repeats
 from cliptrail.llm.blocks import SPACED_WORD
 from cliptrail.llm.queries import table, tokenizer_file
+from cliptrail.llm.stages import run_stages
 from cliptrail.llm.tables import ROW_KEY, join_sparse, row_key, save, temporary_tables
+from cliptrail.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. Good repeats stay."""
     verdicts = quality.judge(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, verdicts.where(~F.col("kept")))
+    rejected = save(verdicts.where("NOT kept").select(*ROW_KEY).distinct())
+    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    return join_sparse(rows, rejected, ROW_KEY, "anti").select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +65,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5 % or more of their words in benchmark windows. Null texts stay."""
-    found = contamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    index = contamination.index_benchmark(table(spark, sf_dir, "benchmark"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    found = contamination.search(rows, index, carry=["row"])
+    return found.where("NOT contaminated").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +95,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return save(last(spark, docs, sf_dir))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rows = docs.select(*row_key(), F.struct("*").alias("row"))
-    keys = save(rejected.select(*ROW_KEY).distinct())
-    return join_sparse(rows, keys, ROW_KEY, "anti").select("row.*")
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages and keep the table of each. After a stop, the same command goes on."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    given = parser.parse_args(arguments)
+    for stage in run_stages(build_session(), STAGES, given.tables, given.output):
+        print(f"{stage.name}: {stage.rows_written:,} of {stage.rows_read:,} rows in {stage.table}")
+
+
+if __name__ == "__main__":
+    main()
