@@ -9,7 +9,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,8 @@ WORD_EVIDENCE = 6.0
 _SLOTS = 1 << SLOT_BITS
 _EXCLUDED = -1e4
 _SCORED_BYTES = 12 << 20
+# Bounds the repeated work in a text whose paths never meet.
+_CURSORS_PER_TEXT = 64
 _RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
@@ -100,31 +101,38 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 15.0
     return texts.mapInArrow(partial(_label, model=model, penalty=switch_penalty), schema)
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, bounds: np.ndarray, penalty: float, stride: int = 250
+) -> np.ndarray:
     """Each word's label on its text's best path, given `scores[label, word]`.
 
-    All texts advance together, one word a step. The longest come first, so the texts that are still
-    running are a prefix of those of the step before.
+    Cursors set out together, `stride` words apart, as if a text began there. Each overwrites what
+    the cursor ahead of it left, until the two agree. This gives exactly the result of one pass, and
+    as paths soon forget their start, a long text needs far fewer steps than it has words.
     """
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    steps = B.bounds_of(running)
-    words = bounds[longest_first][B.ranges(np.zeros_like(running), running)] + B.owners(steps)
-    spans = list(pairwise(steps.tolist()))
+    words = scores.shape[1]
+    stride = max(stride, np.diff(bounds).max(initial=0) // _CURSORS_PER_TEXT)
+    cuts = B.distinct(np.append(bounds, np.arange(0, words, stride)))
+    inside = np.ones(words + 1, bool)
+    inside[bounds] = False
+
     # `best` becomes the best path's score to each word and label, less that of the leading label.
-    best, previous = scores.take(words, axis=1), np.zeros((len(scores), len(lengths)), scores.dtype)
-    for first, stop in spans:
-        current = best[:, first:stop]
-        current += np.maximum(previous[:, : stop - first], -penalty)
+    best, cursors = np.full_like(scores, np.nan), cuts[:-1]
+    current = scores.take(cursors, axis=1)
+    while len(cursors):
         current -= current.max(axis=0)
-        previous = current
-    path, columns = best.argmax(axis=0), np.arange(len(words))
-    for (first, stop), (earlier, _) in pairwise(reversed(spans)):
-        following, here = path[first:stop], slice(earlier, earlier + stop - first)
-        np.copyto(path[here], following, where=best[following, columns[here]] >= -penalty)
-    labels = np.empty_like(path)
-    labels[words] = path
+        going = (current != best.take(cursors, axis=1)).any(axis=0) & inside[cursors + 1]
+        best[:, cursors] = current
+        cursors, current = cursors[going] + 1, current.compress(going, axis=1)
+        current = scores.take(cursors, axis=1) + np.maximum(current, -penalty)
+
+    leading, labels, cursors = best.argmax(axis=0), np.full(words, -1), cuts[1:] - 1
+    path = leading[cursors]
+    while len(cursors):
+        going = (path != labels[cursors]) & inside[cursors]
+        labels[cursors] = path
+        cursors, path = cursors[going] - 1, path[going]
+        path = np.where(best[path, cursors] >= -penalty, path, leading[cursors])
     return labels
 
 

@@ -45,6 +45,20 @@ def test_viterbi_finds_a_best_path_for_every_text(lengths, seed, penalty):
         assert value(labels[start:end], start) == best
 
 
+@settings(max_examples=200)
+@given(
+    lengths=st.lists(st.integers(0, 90), max_size=4),
+    seed=st.integers(0, 99),
+    penalty=st.sampled_from([0, 2, 15, 1000]),
+    stride=st.integers(1, 20),
+)
+def test_many_cursors_find_the_path_of_a_single_pass(lengths, seed, penalty, stride):
+    bounds = bounds_of(lengths)
+    scores = np.random.default_rng(seed).integers(-3, 1, (3, bounds[-1])).astype(np.float32)
+    single = language.viterbi(scores, bounds, penalty, stride=bounds[-1] + 1)
+    assert language.viterbi(scores, bounds, penalty, stride).tolist() == single.tolist()
+
+
 def test_spans_follow_passages_and_scripts_but_not_stray_words(spark, model):
     first, second = speak("aa", 30), speak("bb", 12).upper()
     texts = [f"😀 {first}. {second}!", f"{first} schung {first}", f"{first}да{first}"]
