@@ -41,6 +41,7 @@ def encode(
 
     A null text is empty and has no ids. Repeated rows each get a result. Ids of documents are only
     passed on, so they may be null or repeated.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     Codec(definition).check()

@@ -51,7 +51,8 @@ def find_contamination(
 
     Null texts have no words on either side. Items that share an id count once, and an item with a
     null id hits words but is not listed. Repeated rows and null `doc_id`s are judged like others.
-    An empty benchmark hits nothing, no documents give no rows, and other columns are not read.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
+    An empty benchmark hits nothing.
     """
     return search(docs, index_benchmark(benchmark, window, part_bytes), percent)
 

@@ -58,6 +58,7 @@ def similarity_classes(
 
     A null text or one without words has the empty set and links with nothing. Of rows that share an
     id, the one with the largest set stands for it. A null id links with nothing and has no class.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")

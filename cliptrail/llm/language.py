@@ -58,16 +58,19 @@ class LanguageModel:
         return np.where(allowed, np.maximum(scores - scores.max(axis=0), -WORD_EVIDENCE), _EXCLUDED)
 
 
-def train(docs: DataFrame) -> LanguageModel:
+def train(docs: DataFrame, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null.
 
     Tasks count into a table of fixed size per language, and only the sums are collected.
     Repeated rows count again. Without any labelled letter the model knows only "und".
+
+    Every task holds the model, at 256 KB a language. More than `most_languages` raise, so that a
+    wrong column cannot exhaust memory; pass a larger number for a corpus that has more.
     """
     labelled = docs.select(F.col("lang").cast("string"), utf8("text")).dropna(subset="lang")
-    names = sorted(row.lang for row in labelled.select("lang").distinct().head(MOST_LANGUAGES + 1))
-    if len(names) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values; is it the right column?")
+    names = sorted(row.lang for row in labelled.select("lang").distinct().head(most_languages + 1))
+    if len(names) > most_languages:
+        raise ValueError(f"lang has more than {most_languages} values; is it the right column?")
     alphabet = Alphabet()
     sums = (
         labelled.mapInArrow(partial(_count, names=names, alphabet=alphabet), "cell long, n long")
@@ -95,6 +98,7 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 15.0
     `lang_pred` is the language with the most letters, the first by name in a tie. `score` is its
     share of the letters times its posterior on those words. A null text or one without a letter is
     "und", with score 0 and no spans. Repeated rows and null ids are labelled like any other.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     texts = docs.select("doc_id", utf8("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_RESULT)])

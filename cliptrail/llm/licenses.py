@@ -28,6 +28,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     others, distinct and sorted, and `score` is their best confidence, or 0.
 
     A null text has no words and no detections. Repeated rows and null ids are scanned like others.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     matched = save(_matches(docs, signatures).withColumn("row", F.monotonically_increasing_id()))
     in_rule = Window.partitionBy("row", "rule").orderBy("nth")

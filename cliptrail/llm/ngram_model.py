@@ -71,6 +71,7 @@ def index_words(
 
     Without a model's `vocabulary`, one is made of all words of the rows for which `training` holds.
     A null text is empty, so it has only its end.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     flag = F.coalesce(F.lit(training), F.lit(False)).alias("training")
     texts = docs.select("doc_id", flag, utf8("text"))

@@ -161,6 +161,7 @@ def judge(
     Null is a stratum like any other. Where no level is certified, `level` is null and only the base
     rules apply. A value equal to its cutoff passes. Repeated rows each get their verdict but count
     once as evidence, and a row with a null id has no label.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     measured = save(measure(docs, stratum))
     levels = calibrate(measured, labels, risk, error, rules)

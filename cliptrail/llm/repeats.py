@@ -55,6 +55,7 @@ def remove_repeats(
 
     A null text is empty, and one shorter than the window stays whole. A repeated row is a copy like
     any other. Ids are only passed on, so they may be null or repeated.
+    A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     if not 0 < window <= LONGEST_WINDOW or unit not in _TOKEN:
         raise ValueError(f"cannot search windows of {window} {unit}")

@@ -28,6 +28,7 @@ def judge_urls(
     A null URL, or one without "://", has an empty host and path and fits no rule. A rule's null
     path is empty; one without a host or a known verdict is ignored. Repeated rules count once, and
     repeated rows and null ids get their verdict like any other.
+    A long URL is taken whole, no rows give no rows, and other columns are not read.
     """
     listed = _rule_digests(rules, prefix_bytes)
     # At most one number for each character of the longest rule.

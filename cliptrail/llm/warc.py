@@ -48,6 +48,7 @@ def page_chunks(
     response, and the others are revisits of it without a payload. A null html is empty, and a null
     URL is "about:blank". A null id counts as the greatest. Rows that tie for the least id, such as
     repeated rows, are all responses.
+    A long page is taken whole, no rows give no rows, and other columns are not read.
     """
     rows = pages.select("page_id", *row_key("page_id", "html"), "url", utf8("html")).withColumn(
         "record_id", _uuid(F.to_json(F.struct("page_id", "text_hash", "url")))

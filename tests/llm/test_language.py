@@ -89,3 +89,11 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 def test_a_model_without_labels_knows_no_language(spark):
     docs = documents(spark, ["some words"], langs=[None])
     assert_rows(language.identify(docs, language.train(docs)), "lang_pred score", [("und", 0.0)])
+
+
+def test_the_caller_sets_how_many_languages_a_model_may_have(spark):
+    langs = [f"l{number:03}" for number in range(language.MOST_LANGUAGES + 1)]
+    docs = documents(spark, ["word"] * len(langs), langs=langs)
+    with pytest.raises(ValueError, match="more than"):
+        language.train(docs)
+    assert language.train(docs, most_languages=len(langs)).languages == langs
