@@ -29,7 +29,7 @@ class Layout:
         self._masses, self.shard_tokens = B.bounds_of(counts * words), shard_tokens
         self.unknown, self.tokens = int(self._first_ids[-1]), int(self._masses[-1])
         frequent = np.repeat(counts, words * (counts > shard_tokens))
-        slices = -(-frequent // shard_tokens)
+        slices, self.sliced_words = -(-frequent // shard_tokens), len(frequent)
         self._first_shards, self._frequent_mass = B.bounds_of(slices), int(frequent.sum())
         self._slice_widths = np.append(self.tokens // slices + 1, self.tokens + 1)
         self._first_steps = B.owners(np.minimum(self._first_ids, _TABULATED_IDS)).astype(np.uint16)
@@ -48,20 +48,9 @@ class Layout:
         own += self._first_shards[frequent]
         return own[previous] + mass[last] // self._slice_widths[frequent][previous]
 
-    def slice_shares(self, shard: int, tokens: int) -> tuple[float, float]:
-        """The probability of a shard's following words: alone, and after the shard's word.
-
-        Inside a shard, probabilities are conditional on it, so it needs no counts from the others.
-        """
-        if shard >= self._first_shards[-1]:
-            return 1.0, 1.0
-        word = np.searchsorted(self._first_shards, shard, "right") - 1
-        edges = (shard - self._first_shards[word] + np.arange(2)) * self._slice_widths[word]
-        step = np.searchsorted(self._masses, edges, "right") - 1
-        further = -((self._masses[step] - edges) // np.maximum(self._counts[step], 1))
-        ids = np.minimum(self._first_ids[step] + further, self.unknown + 1)
-        alone = np.diff(self._mass_before(ids) + ids)[0] / (self.tokens + self.unknown + 1)
-        return alone, (tokens + alone) / (self.count(np.array([word]))[0] + 1)
+    def is_slice(self, shard: int) -> bool:
+        """Whether a shard is one of the several of a frequent word."""
+        return shard < self._first_shards[-1]
 
     def _steps(self, ids: np.ndarray) -> np.ndarray:
         """Each id's row of the histogram: from a table for frequent words, else by search."""

@@ -4,10 +4,11 @@
 `train` sends every block's counted n-grams to their shards, and each shard becomes an Elias-Fano
 trie in the shared folder. `score` sends n-grams the same way, so that a task maps one shard at a
 time, and only sums per document come back. Neither the vocabulary nor the model is ever gathered.
+Shards only divide the storage: the model is the same for any size of shard, up to quantisation.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, pairwise
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cliptrail.llm import blocks as B
+from cliptrail.llm import ngram_slices
 from cliptrail.llm.ngram_layout import Layout, pack, unpack
-from cliptrail.llm.ngram_trie import Trie, write_trie
+from cliptrail.llm.ngram_trie import Trie, Weights, write_trie, write_weights
 from cliptrail.llm.tables import save, temporary_tables, utf8
 from cliptrail.scratch import broadcast_if_small, scratch_folder
 from cliptrail.storage import Location
@@ -30,10 +32,13 @@ Batches = Iterator[pa.RecordBatch]
 
 BLOCK_BYTES = 6 << 20
 _MESSAGE_BYTES = 2 << 20
+_MESSAGE_ROWS = 1 << 12
 _ID_BITS = 36
 # Parts of a score are added as integers, so the sum does not depend on their order.
 _UNITS = 10**7
 _BLOCKS = "training array<boolean>, texts array<binary>, words array<binary>, counts array<long>"
+# What training passes from step to step: files that it wrote, and packed messages to shards.
+_PARTS = "kind string, shard long, uri string, tokens long, grams binary"
 
 
 @dataclass(frozen=True)
@@ -54,11 +59,15 @@ class Corpus:
 
 @dataclass(frozen=True)
 class Model:
-    """The table (shard, uri, tokens) of the trie files, and one discount per context length."""
+    """The table (shard, uri, tokens, weights) of the files, and one discount per context length.
+
+    `word_weights` are the log10 back-off weights after the words that fill several shards, by id.
+    """
 
     shards: DataFrame
     vocabulary: Vocabulary
     discounts: Sequence[float]
+    word_weights: np.ndarray
 
 
 def index_words(
@@ -103,16 +112,28 @@ def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 1.0)) -> Model:
     spark, layout = corpus.blocks.sparkSession, corpus.vocabulary.layout
     folder = Location(spark, scratch_folder(spark, "trie"))
     folder.make_folder()
-    build = partial(_build_shards, layout=layout, discounts=discounts, folder=folder.qualified())
-    shards = (
-        corpus.blocks.mapInArrow(
-            partial(_send_counts, layout=layout, depth=len(discounts)), "shard long, grams binary"
-        )
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(build, "shard long, uri string, tokens long")
+    facts = {"discounts": discounts, "folder": folder.qualified()}
+    ends = corpus.vocabulary.words.where(F.col("word") == F.lit(b"")).agg(F.min("id"))
+    counts = corpus.blocks.mapInArrow(
+        partial(_send_counts, layout=layout, depth=len(discounts)), "shard long, grams binary"
     )
-    return Model(save(shards), corpus.vocabulary, discounts)
+    with temporary_tables(spark) as keep:
+
+        def by_shard(messages: DataFrame, step: Callable, **more: object) -> DataFrame:
+            messages = messages.repartition("shard").sortWithinPartitions("shard")
+            return keep(messages.mapInArrow(partial(step, **facts, **more), _PARTS))
+
+        built = by_shard(counts, _build_shards, layout=layout)
+        summed = by_shard(built.where("kind = 'tallies'"), _sum_contexts, end=ends.first()[0])
+        waiting = built.union(summed).where("kind IN ('counts', 'sums')")
+        tries = built.union(by_shard(waiting, _build_slices, layout=layout)).where("kind = 'trie'")
+        weights = summed.where("kind = 'weights'").select("shard", F.col("uri").alias("weights"))
+        shards = save(tries.select("shard", "uri", "tokens").join(weights, "shard", "full"))
+        # There are no more of these words than the layout already lists.
+        packed = [row.grams for row in summed.where("kind = 'words'").collect()]
+    words = unpack(pa.array(packed, pa.binary()), len(discounts) + 3)[0]
+    logs = np.log10(ngram_slices.backoff_weights(words, discounts))
+    return Model(shards, corpus.vocabulary, discounts, np.bincount(words[0], logs))
 
 
 def score(corpus: Corpus, model: Model) -> DataFrame:
@@ -139,10 +160,12 @@ def score(corpus: Corpus, model: Model) -> DataFrame:
     schema = StructType.fromDDL(
         "block long, row long, training boolean, n_tokens long, n_known long, unigram_score double"
     ).add("doc_id", corpus.blocks.schema["doc_ids"].dataType.elementType)
+    score_words = partial(_score_words, layout=facts["layout"], weights=model.word_weights)
+    gain = F.col("backoff") + F.coalesce("gain", F.lit(0.0))
     return (
-        corpus.blocks.mapInArrow(partial(_score_words, layout=facts["layout"]), schema)
+        corpus.blocks.mapInArrow(score_words, schema.add("backoff", "double"))
         .join(gains, ["block", "row"], "left")
-        .withColumn("score", F.col("unigram_score") + F.coalesce("gain", F.lit(0.0)))
+        .withColumn("score", F.col("unigram_score") + gain)
         .select("doc_id", "training", "n_tokens", "n_known", "unigram_score", "score")
     )
 
@@ -216,12 +239,17 @@ class _Block:
     def messages(self, layout: Layout, grams: list[np.ndarray], extra: np.ndarray) -> dict:
         """The n-grams as ids, each with its `extra` number, in one packed value per shard."""
         shards = layout.shards(self.ids, grams[1], grams[0])
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        runs = B.run_bounds(shards[order])
+        order, runs = _runs_of(shards)
         columns = [*(self.ids[column[order]] for column in grams), extra[order]]
         return {"shard": shards[order[runs[:-1]]], "grams": pack(columns, runs)}
 
 
+def _runs_of(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of rows by shard, and the bounds of each shard's run in it."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    return order, B.run_bounds(shards[order])
+
+
 def _each_block(batches: Batches) -> Iterator[_Block]:
     return (_Block(batch, row) for batch in batches for row in range(len(batch)))
 
@@ -266,10 +294,82 @@ def _build_shards(batches: Batches, layout: Layout, discounts: Sequence, folder:
             if rows.shape[1] > room:
                 rows = np.array(_add_up(rows))
                 room = max(room, 2 * rows.shape[1])
-        uri, tokens = f"{folder}/{shard}-{uuid.uuid4().hex}.arrow", int(rows[-1].sum())
-        lowest = layout.unigram(rows[0]) / layout.slice_shares(shard, tokens)[0]
-        write_trie(uri, rows[:-1], rows[-1], lowest, discounts)
-        yield pa.record_batch({"shard": [shard], "uri": [uri], "tokens": [tokens]})
+        if not layout.is_slice(shard):
+            yield _write_shard(shard, rows, layout, discounts, folder)
+            continue
+        rows = np.array(_add_up(rows))
+        bounds = np.append(np.arange(0, rows.shape[1], _MESSAGE_ROWS), rows.shape[1])
+        yield _parts("counts", np.full(len(bounds) - 1, shard), grams=pack(rows, bounds))
+        for homes, tallies in ngram_slices.tally(layout, shard, rows[:-1], rows[-1]):
+            yield _send("tallies", homes, tallies)
+
+
+def _sum_contexts(batches: Batches, end: int, discounts: Sequence, folder: str) -> Batches:
+    """Add up the contexts that are at home in each shard, and keep their back-off weights."""
+    depth = len(discounts)
+    for shard, messages in _each_shard(batches):
+        tallies = [unpack(m["grams"], depth + ngram_slices.TALLY_FIELDS)[0] for m in messages]
+        slices, sums, contexts = ngram_slices.add_tallies(np.hstack(tallies))
+        yield _send("sums", slices, sums)
+        # Only ends stand before an end in a context, so this word alone fixes all its weights.
+        by_word = (contexts[depth] == 1) | (contexts[0] == end)
+        yield _send("words", np.full(by_word.sum(), shard), contexts[:, by_word])
+        if not by_word.all():
+            uri, contexts = _new_file(folder, shard), contexts[:, ~by_word]
+            weights = ngram_slices.backoff_weights(contexts, discounts)
+            write_weights(uri, contexts[:depth], contexts[depth], weights)
+            yield _parts("weights", [shard], uri)
+
+
+def _build_slices(batches: Batches, layout: Layout, discounts: Sequence, folder: str) -> Batches:
+    widths = {"counts": len(discounts) + 2, "sums": ngram_slices.SUM_FIELDS}
+    for shard, messages in _each_shard(batches):
+        parts = pa.concat_batches(list(messages))
+        kinds = parts["kind"].to_numpy(zero_copy_only=False)
+        rows, sums = (unpack(parts["grams"].filter(kinds == k), n)[0] for k, n in widths.items())
+        whole = ngram_slices.whole_counts(rows[:-1], sums)
+        yield _write_shard(shard, rows, layout, discounts, folder, whole)
+
+
+def _write_shard(
+    shard: int,
+    rows: np.ndarray,
+    layout: Layout,
+    discounts: Sequence,
+    folder: str,
+    whole: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    uri = _new_file(folder, shard)
+    write_trie(uri, rows[:-1], rows[-1], layout.unigram(rows[0]), discounts, whole)
+    return _parts("trie", [shard], uri, int(rows[-1].sum()))
+
+
+def _new_file(folder: str, shard: int) -> str:
+    return f"{folder}/{shard}-{uuid.uuid4().hex}.arrow"
+
+
+def _send(kind: str, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    order, runs = _runs_of(shards)
+    return _parts(kind, shards[order[runs[:-1]]], grams=pack([c[order] for c in columns], runs))
+
+
+def _parts(
+    kind: str,
+    shards: Sequence[int],
+    uri: str | None = None,
+    tokens: int | None = None,
+    grams: pa.Array | None = None,
+) -> pa.RecordBatch:
+    """Rows of `_PARTS`."""
+    size = len(shards)
+    columns = {
+        "kind": pa.array([kind] * size, pa.string()),
+        "shard": pa.array(shards, pa.int64()),
+        "uri": pa.array([uri] * size, pa.string()),
+        "tokens": pa.array([tokens] * size, pa.int64()),
+        "grams": pa.nulls(size, pa.binary()) if grams is None else grams,
+    }
+    return pa.record_batch(columns)
 
 
 def _ask(batches: Batches, layout: Layout, depth: int) -> Batches:
@@ -285,15 +385,18 @@ def _ask(batches: Batches, layout: Layout, depth: int) -> Batches:
 def _answer(batches: Batches, layout: Layout, depth: int) -> Batches:
     """Per document, how much a shard's n-grams add to the log probabilities of their last words."""
     for shard, messages in _each_shard(batches):
-        trie = None
+        trie = weights = None
         for message in messages:
-            uri, tokens = message["uri"][0].as_py(), message["tokens"][0].as_py() or 0
+            uri, weights_uri = message["uri"][0].as_py(), message["weights"][0].as_py()
             trie = trie or (uri and Trie(uri, depth))
-            alone, in_context = np.log10(layout.slice_shares(shard, tokens))
+            weights = weights or (weights_uri and Weights(weights_uri, depth))
             (*grams, rows), bounds = unpack(message["grams"], depth + 2)
-            lowest = np.log10(layout.unigram(grams[0])) - alone
+            lowest = np.log10(layout.unigram(grams[0]))
             gain = (trie.log_probabilities(grams, lowest) if trie else lowest) - lowest
-            gain = np.rint((gain + in_context - alone) * _UNITS).astype(np.int64)
+            if weights:
+                sliced = np.flatnonzero(grams[0] < layout.sliced_words)
+                gain[sliced] += weights.log_weights([column[sliced] for column in grams[:-1]])
+            gain = np.rint(gain * _UNITS).astype(np.int64)
             blocks = np.repeat(message["block"].to_numpy(), np.diff(bounds))
             firsts = B.run_bounds(blocks, rows)[:-1]
             runs = B.run_bounds(blocks[firsts])
@@ -315,10 +418,10 @@ def _add_gains(batches: Batches) -> Batches:
         yield pa.record_batch(gains)
 
 
-def _score_words(batches: Batches, layout: Layout) -> Batches:
+def _score_words(batches: Batches, layout: Layout, weights: np.ndarray) -> Batches:
     for block in _each_block(batches):
         known, logs = block.ids != layout.unknown, np.log10(layout.unigram(block.ids))
-        firsts = block.bounds[:-1]
+        firsts, backoff = block.bounds[:-1], np.append(weights, 0.0).take(block.ids, mode="clip")
         result = {
             "block": np.full(len(firsts), block.number),
             "row": np.arange(len(firsts)),
@@ -327,5 +430,6 @@ def _score_words(batches: Batches, layout: Layout) -> Batches:
             "n_known": np.add.reduceat(known[block.codes], firsts, dtype=np.int64),
             "unigram_score": np.add.reduceat(logs[block.codes], firsts),
             "doc_id": block.doc_ids,
+            "backoff": np.add.reduceat(backoff[block.codes], firsts),
         }
         yield pa.record_batch(result)

@@ -15,22 +15,36 @@ QUANTIZED_STEPS = 255
 
 
 def write_trie(
-    uri: str, grams: np.ndarray, counts: np.ndarray, lowest: np.ndarray, discounts: Sequence[float]
+    uri: str,
+    grams: np.ndarray,
+    counts: np.ndarray,
+    lowest: np.ndarray,
+    discounts: Sequence[float],
+    whole: np.ndarray | None = None,
 ) -> None:
     """Smooth counted n-grams by interpolated absolute discounting, and write their trie.
 
     `grams[0]` holds the predicted words, `grams[k]` those k places earlier, and `lowest` each
     predicted word's probability without a context. An n-gram whose count is all discounted has
     exactly the probability that backing off gives it, and needs no entry.
+
+    A slice holds only some followers of its contexts, and is smoothed with their `whole` counts.
+    Its values are probabilities divided by the contexts' back-off weights, which are kept apart.
     """
     arrays, node, probability = [], np.zeros(len(counts), np.int64), lowest
-    parent_count = 1
+    parent_count, apart = 1, np.ones(1)
     for depth, discount in enumerate(discounts, 1):
         parents, earlier, node = B.distinct_pairs(node, grams[depth])
         context, word, entry = B.distinct_pairs(node, grams[0])
         seen = np.bincount(entry, counts)
-        total = np.bincount(context, seen)
-        backoff = discount * np.bincount(context) / total
+        if whole is None:
+            total = np.bincount(context, seen)
+            backoff = discount * np.bincount(context) / total
+        else:
+            total, followers = np.empty((2, len(parents)))
+            total[node], followers[node] = whole[0]
+            apart = apart[parents] * discount * followers / total
+            total, backoff = total * apart, np.ones(len(parents))
         smoothed = np.empty(len(seen))
         smoothed[entry] = probability
         smoothed = (seen - discount) / total[context] + backoff[context] * smoothed
@@ -45,9 +59,42 @@ def write_trie(
         going_on = in_use[node]
         grams, counts = grams[:, going_on], counts[going_on]
         node, probability = number[node[going_on]], smoothed[entry[going_on]]
+        if whole is not None:
+            whole, apart = whole[1:, :, going_on], apart[in_use]
+    files.write_arrays(uri, arrays)
+
+
+def write_weights(uri: str, words: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> None:
+    """Write a trie of contexts alone, each made of the first `lengths` of its `words`."""
+    arrays, node, parent_count = [], np.zeros(len(lengths), np.int64), 1
+    for depth in range(len(words)):
+        parents, earlier, node = B.distinct_pairs(node, words[depth])
+        values, longer = np.ones(len(parents)), lengths > depth + 1
+        values[node[~longer]] = weights[~longer]
+        arrays += _Level.encode(parent_count, parents, earlier, values)
+        words, lengths, weights = words[:, longer], lengths[longer], weights[longer]
+        node, parent_count = node[longer], len(parents)
     files.write_arrays(uri, arrays)
 
 
+class Weights:
+    """The memory-mapped back-off weights of contexts of up to `depth` words."""
+
+    def __init__(self, uri: str, depth: int):
+        arrays = (array.to_numpy() for array in files.map_arrays(uri))
+        self._levels = [_Level(arrays) for _ in range(depth)]
+
+    def log_weights(self, grams: Sequence[np.ndarray]) -> np.ndarray:
+        """The sum of the log10 weights of the contexts in which each n-gram ends."""
+        size = len(grams[0])
+        sums, rows, node = np.zeros(size), np.arange(size), np.zeros(size, np.int64)
+        for depth, contexts in enumerate(self._levels):
+            node = contexts.find(node, grams[depth][rows])
+            rows, node = rows[node >= 0], node[node >= 0]
+            sums[rows] += contexts.values(node)
+        return sums
+
+
 class Trie:
     """A memory-mapped shard with contexts of up to `depth` words."""
 
@@ -83,12 +130,13 @@ class _Level:
         widths = np.zeros(nodes, np.int64)
         np.maximum.at(widths, parents, words + 1)
         logs = np.log10(values)
-        step = logs.min(initial=-1e-9) / QUANTIZED_STEPS
+        top = logs.max(initial=0)
+        step = (logs.min(initial=-1e-9) - top) / QUANTIZED_STEPS
         return [
             *elias_fano.encode(np.searchsorted(parents, np.arange(nodes + 1))),
             *elias_fano.encode(B.bounds_of(widths)[parents] + words),
-            np.arange(QUANTIZED_STEPS + 1) * step,
-            np.rint(logs / step).astype(np.uint8),
+            top + np.arange(QUANTIZED_STEPS + 1) * step,
+            np.rint((logs - top) / step).astype(np.uint8),
         ]
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:

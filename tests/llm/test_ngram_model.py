@@ -41,15 +41,17 @@ def test_packed_rows_come_back(values):
     assert (found.tolist(), found_bounds.tolist()) == (columns.tolist(), bounds)
 
 
-def test_a_frequent_word_is_spread_over_shards_whose_shares_add_up():
+def test_a_frequent_word_is_spread_over_slices_of_its_own():
     layout = Layout([(500, 1), (90, 2), (7, 30), (1, 200)], shard_tokens=8)
     ids = np.arange(layout.unknown + 1)
     for word, least in [(0, 20), (2, 5), (40, 1)]:
         shards = layout.shards(ids, np.full(len(ids), word), ids)
         assert len(set(shards)) >= least
+        others = layout.shards(ids, np.full(len(ids), word + 1), ids)
         for shard in set(shards):
-            share = layout.unigram(ids[shards == shard]).sum()
-            assert layout.slice_shares(shard, 0)[0] == pytest.approx(share)
+            assert layout.is_slice(shard) == (word < layout.sliced_words) == (least > 1)
+            assert not (layout.is_slice(shard) and shard in others)
+            assert (np.diff(ids[shards == shard]) == 1).all()
 
 
 def test_a_trie_gives_a_distribution_after_any_context(tmp_path):
@@ -89,6 +91,21 @@ def test_split_contexts_predict_held_out_text(spark):
         assert row.score == pytest.approx(exact(texts[row.doc_id]), rel=0.1)
 
 
+@pytest.mark.parametrize("discounts", [(0.9, 1.0), (0.8,), (0.5, 0.6, 0.7)])
+def test_the_size_of_the_shards_does_not_change_the_scores(spark, discounts):
+    phrases = ["in the house", "on the table", "at the door of the house", "the the end", ""]
+    training = [*phrases * 30, "by the sea", "in the sea", *(prose(n, 12) for n in range(10))]
+    texts = [*phrases, "in the table", "on the", "by the door", "in the unseen", "unseen the end"]
+    texts += training[-4:]
+    docs = documents(spark, [*texts, *training])
+    exact = brute_force.language_model(training, discounts)
+    for shard_tokens in (8, 1 << 30):
+        corpus = ngram_model.index_words(docs, F.col("doc_id") >= len(texts), None, shard_tokens)
+        scores = ngram_model.score(corpus, ngram_model.train(corpus, discounts))
+        for row, text in zip(by_id(scores.where("NOT training")), texts, strict=True):
+            assert row.score == pytest.approx(exact(text), abs=0.01 * row.n_tokens), text
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     corpus = ngram_model.index_words(documents(spark, ["a b", "a b", None], [1, 1, None]), False)
     scores = ngram_model.score(corpus, ngram_model.train(corpus))
