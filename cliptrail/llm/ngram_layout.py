@@ -52,6 +52,14 @@ class Layout:
         """Whether a shard is one of the several of a frequent word."""
         return shard < self._first_shards[-1]
 
+    def least_words(self, shards: np.ndarray | int) -> np.ndarray:
+        """For each shard, an id at or just below those of its next-to-last words."""
+        mass = self._frequent_mass + (shards - self._first_shards[-1]).clip(0) * self.shard_tokens
+        step = np.searchsorted(self._masses, mass, "right") - 1
+        rare = self._first_ids[step] + (mass - self._masses[step]) // self._counts[step].clip(1)
+        frequent = np.searchsorted(self._first_shards, shards, "right") - 1
+        return np.where(frequent < self.sliced_words, frequent, rare)
+
     def _steps(self, ids: np.ndarray) -> np.ndarray:
         """Each id's row of the histogram: from a table for frequent words, else by search."""
         steps = np.append(self._first_steps, 0).take(ids, mode="clip")

@@ -101,10 +101,11 @@ def index_words(
         return Corpus(save(blocks.drop("words", "counts").join(ids, "block")), vocabulary)
 
 
-def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 1.0)) -> Model:
+def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 0.9)) -> Model:
     """Count every n-gram of the training rows, and smooth by interpolated absolute discounting.
 
     The order is one more than the number of `discounts`. The lowest order is the add-one unigram.
+    Below a discount of 1 every n-gram is kept; at 1, those seen once score like unseen ones.
     Repeated rows count again. Without training rows every token is unknown, with probability 1.
     """
     if not discounts or [*discounts] != sorted(d for d in discounts if 0 < d <= 1):
@@ -236,12 +237,35 @@ class _Block:
             columns[-1][self.bounds[:-1]] = self.codes[-1]
         return columns
 
-    def messages(self, layout: Layout, grams: list[np.ndarray], extra: np.ndarray) -> dict:
-        """The n-grams as ids, each with its `extra` number, in one packed value per shard."""
+    def messages(
+        self, layout: Layout, grams: list[np.ndarray], extra: np.ndarray, rising: bool = False
+    ) -> dict:
+        """The n-grams as ids, each with its `extra` number, in one packed value per shard.
+
+        Small numbers pack best. So the next-to-last word counts from its shard's least one, and
+        `rising` extras from the one before.
+        """
         shards = layout.shards(self.ids, grams[1], grams[0])
         order, runs = _runs_of(shards)
+        shards, firsts = shards[order[runs[:-1]]], runs[:-1]
         columns = [*(self.ids[column[order]] for column in grams), extra[order]]
-        return {"shard": shards[order[runs[:-1]]], "grams": pack(columns, runs)}
+        columns[1] -= np.repeat(layout.least_words(shards), np.diff(runs))
+        if rising:
+            columns[-1] = np.diff(columns[-1], prepend=0)
+            columns[-1][firsts] = extra[order[firsts]]
+        return {"shard": shards, "grams": pack(columns, runs)}
+
+
+def _read_messages(
+    packed: pa.Array, layout: Layout, shard: int, depth: int, rising: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `_Block.messages` for one shard: the rows, and each message's bounds."""
+    rows, bounds = unpack(packed, depth + 2)
+    rows[1] += layout.least_words(shard)
+    if rising:
+        sums = B.bounds_of(rows[-1])
+        rows[-1] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    return rows, bounds
 
 
 def _runs_of(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -290,7 +314,8 @@ def _build_shards(batches: Batches, layout: Layout, discounts: Sequence, folder:
     for shard, messages in _each_shard(batches):
         rows, room = np.empty((len(discounts) + 2, 0), np.int64), 2 * layout.shard_tokens
         for message in messages:
-            rows = np.hstack([rows, unpack(message["grams"], len(rows))[0]])
+            more, _ = _read_messages(message["grams"], layout, shard, len(discounts))
+            rows = np.hstack([rows, more])
             if rows.shape[1] > room:
                 rows = np.array(_add_up(rows))
                 room = max(room, 2 * rows.shape[1])
@@ -377,7 +402,8 @@ def _ask(batches: Batches, layout: Layout, depth: int) -> Batches:
         grams = block.grams(depth)
         # After an unknown word the unigram's probability stands.
         known = (block.ids != layout.unknown)[grams[1]]
-        asked = block.messages(layout, [c[known] for c in grams], B.owners(block.bounds)[known])
+        rows = B.owners(block.bounds)[known]
+        asked = block.messages(layout, [c[known] for c in grams], rows, rising=True)
         number = np.full(len(asked["shard"]), block.number)
         yield pa.record_batch({"shard": asked["shard"], "block": number, "grams": asked["grams"]})
 
@@ -390,7 +416,7 @@ def _answer(batches: Batches, layout: Layout, depth: int) -> Batches:
             uri, weights_uri = message["uri"][0].as_py(), message["weights"][0].as_py()
             trie = trie or (uri and Trie(uri, depth))
             weights = weights or (weights_uri and Weights(weights_uri, depth))
-            (*grams, rows), bounds = unpack(message["grams"], depth + 2)
+            (*grams, rows), bounds = _read_messages(message["grams"], layout, shard, depth, True)
             lowest = np.log10(layout.unigram(grams[0]))
             gain = (trie.log_probabilities(grams, lowest) if trie else lowest) - lowest
             if weights:

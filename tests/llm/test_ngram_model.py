@@ -106,6 +106,14 @@ def test_the_size_of_the_shards_does_not_change_the_scores(spark, discounts):
             assert row.score == pytest.approx(exact(text), abs=0.01 * row.n_tokens), text
 
 
+def test_a_trigram_seen_once_scores_above_an_unseen_one(spark):
+    # The first two texts have the same word and bigram counts, and differ only in their trigrams.
+    texts = ["a b c", "a b e", "a b c", "d b e"]
+    corpus = ngram_model.index_words(documents(spark, texts), F.col("doc_id") >= 2)
+    seen, unseen, *_ = by_id(ngram_model.score(corpus, ngram_model.train(corpus)))
+    assert seen.score > unseen.score + 0.1
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     corpus = ngram_model.index_words(documents(spark, ["a b", "a b", None], [1, 1, None]), False)
     scores = ngram_model.score(corpus, ngram_model.train(corpus))
