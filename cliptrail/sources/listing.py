@@ -20,6 +20,7 @@ from cliptrail.scratch import materialize_measuring
 from cliptrail.storage import Location, task_file_system
 
 EXTRA_FOLDERS = 64
+_ENOUGH_ENTRIES = 1000
 _FOLDERS_PER_TASK = 256
 _ENTRIES = schema_of(STORE_OBJECTS, unopened=BOOLEAN)
 
@@ -30,7 +31,8 @@ def list_store(
     """`path`, `length` and `modified_at` of the files below `root` whose path has the `prefix`.
 
     An empty folder gives a marker: its path with a final slash, and length 0. No content is read.
-    A task opens its own folders and `extra_folders` below them; the rest are dealt out again.
+    A task opens its own folders, and up to `extra_folders` below them while it has seen only few
+    entries; the rest are dealt out again, so that full folders are listed in parallel.
     """
     place, cores = Location(spark, root), spark.sparkContext.defaultParallelism
     if not place.exists():
@@ -53,11 +55,15 @@ def _walk(
     system, base = task_file_system(root)
     base, schema = f"{base.rstrip('/')}/", to_arrow_schema(_ENTRIES)
     folders = deque(folder for batch in batches for folder in batch.to_pylist())
-    for _ in range(len(folders) + extra_folders):
+    own, listed = len(folders), 0
+    for opened in range(own + extra_folders):
         if not folders:
             return
+        if opened >= own and listed >= _ENOUGH_ENTRIES:
+            break
         folder = folders.popleft()
         children = system.get_file_info(FileSelector(base + folder["path"]))
+        listed += len(children)
         entries = [folder | {"unopened": False}] if folder["path"] and not children else []
         for child in children:
             is_folder = child.type == FileType.Directory

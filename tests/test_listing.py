@@ -3,13 +3,14 @@
 import os
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from cliptrail.plans.archive import pack_files
 from cliptrail.plans.inventory import take_inventory
 from cliptrail.plans.load import load_record_files
 from cliptrail.queries.store import list_objects
-from cliptrail.sources.listing import list_store
+from cliptrail.sources.listing import _walk, list_store
 from tests.helpers import assert_rows, write_files
 
 DAY_FOLDER = "raw/2025-01-06/2025-01-08"
@@ -34,6 +35,21 @@ def test_every_file_and_empty_folder_is_listed(spark, store, extra_folders):
     assert_rows(listed, "path length", [*files, ("rawer/empty/", 0)])
 
 
+def test_a_task_hands_on_folders_once_it_has_seen_many_entries(tmp_path):
+    def walk(folders):
+        own = pa.record_batch({"path": folders})
+        batches = _walk([own], str(tmp_path), prefix="", extra_folders=64)
+        entries = [entry for batch in batches for entry in batch.to_pylist()]
+        return ([e["path"] for e in entries if e["unopened"] == flag] for flag in (False, True))
+
+    names = [f"{day}/{post}.json" for day in range(3) for post in range(1000)]
+    write_files(tmp_path, dict.fromkeys(names, ""))
+    first_files, handed_on = walk([""])
+    assert (len(first_files), len(handed_on)) == (1000, 2)
+    other_files, left = walk(handed_on)
+    assert (sorted(first_files + other_files), left) == (sorted(names), [])
+
+
 def test_a_prefix_is_plain_text_and_the_listing_serves_the_store_queries(spark, workspace, store):
     os.utime(store / "rawer" / "empty", (1741487400.75,) * 2)
     marker = [("rawer/empty/", datetime(2025, 3, 9, 2, 30))]
