@@ -91,8 +91,9 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classes of documents whose sets of 4-word shingles are at least 85 % alike."""
-    return jaccard.similarity_classes(table(spark, data_dir, "documents"), words=4, threshold=0.85)
+    """Each document's class and number of links, where 4-word shingles are at least 85 % alike."""
+    docs = table(spark, data_dir, "documents")
+    return jaccard.similarity_classes(docs, words=4, threshold=0.85, count_links=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,8 @@ def test_near_copy_classes(spark, data_dir, texts):
     rows = queries.near_copy_classes(spark, data_dir).collect()
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in rows}
     assert found == brute_force.classes(texts, 4, 85)
+    ends = Counter(key for pair in brute_force.links(texts, 4, 85) for key in pair)
+    assert {row.doc_id: row.n_links for row in rows} == {key: ends[key] for key in texts}
 
 
 def test_quality_verdicts(spark, data_dir, texts):
