@@ -150,3 +150,50 @@ def language_model(training, discounts):
         return p
 
     return lambda text: sum(math.log10(probability(*event)) for event in events(text))
+
+
+def ranked(docs, items, count, k1=20, b=50):
+    """Rows (item_id, rank, doc_id, score) from lists of (id, text), by scoring every document."""
+    bags = [(key, Counter(plain_words(text))) for key, text in docs if plain_words(text)]
+    holders = Counter(term for _, bag in bags for term in bag)
+    total, asked, rows = sum(bag.total() for _, bag in bags), defaultdict(set), []
+    for key, text in items:
+        asked[key].update(plain_words(text))
+
+    def impact(term, bag, length):
+        weight = math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+        norm = 100 - b + b * length * len(bags) // total
+        return weight * (10**9 * bag[term] // (1000 * bag[term] + k1 * norm))
+
+    def score(terms, bag):
+        length = bag.total()
+        return sum(impact(term, bag, length) for term in terms & bag.keys())
+
+    for item, terms in asked.items():
+        scores = [(key, value) for key, bag in bags if (value := score(terms, bag))]
+        scores.sort(key=lambda found: (-found[1], found[0] is None, found[0]))
+        rows += [(item, rank, *found) for rank, found in enumerate(scores[:count], 1)]
+    return rows
+
+
+def one_edit_apart(one, other):
+    if len(one) == len(other):
+        return sum(a != b for a, b in zip(one, other, strict=True)) == 1
+    short, long = sorted((one, other), key=len)
+    if len(long) > len(short) + 1:
+        return False
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def variants(counts, dominance=2):
+    """Rows (word, form, root, n, n_near, form_n) from {word: n}, by comparing all pairs."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+
+    def form(word):
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        return best if best is not None and counts[best] >= dominance * counts[word] else None
+
+    def root(word):
+        return word if form(word) is None else root(form(word))
+
+    return [(w, form(w), root(w), n, len(near[w]), counts.get(form(w))) for w, n in counts.items()]
