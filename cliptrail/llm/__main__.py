@@ -17,6 +17,9 @@ COMMANDS = {
     "contamination": queries.benchmark_overlap,
     "scores": queries.language_model_scores,
     "archive": queries.archived_pages,
+    "toxicity": queries.toxicity_scores,
+    "search": queries.best_documents,
+    "spelling": queries.spelling_variants,
 }
 
 

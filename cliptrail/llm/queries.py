@@ -1,6 +1,6 @@
 """Each operator with its production parameters, on a folder of tables: `query(spark, data_dir)`.
 
-The results hold one row per document or page, with digests in place of texts and token ids.
+Most results hold one row per document or page, with digests in place of texts and token ids.
 """
 
 import os
@@ -18,6 +18,9 @@ from cliptrail.llm import (
     ngram_model,
     quality,
     repeats,
+    search,
+    spelling,
+    toxicity,
     url_filter,
     warc,
 )
@@ -45,9 +48,9 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def held_out(folds: int) -> Column:
+def held_out(folds: int, fold: int = 2) -> Column:
     """Whether a document is in the one fold of `folds` that nothing learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +179,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("refers_to").cast(id_type),
         "intact",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a model that saw four fifths of the corpus."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    unseen = held_out(5, fold=0)
+    classifier = toxicity.train(docs.where(~unseen), labels.where(~unseen))
+    scores = toxicity.score(docs, classifier)
+    return scores.select("doc_id", unseen.alias("held_out"), "score", "predicted")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best under BM25."""
+    index = search.build_index(table(spark, data_dir, "documents"))
+    return search.search(index, table(spark, data_dir, "benchmark"), count=50)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with its usual spelling, where that is one edit away."""
+    return spelling.group_variants(spelling.letter_runs(table(spark, data_dir, "documents")))

@@ -44,3 +44,62 @@ FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE doc_id IS NOT NULL)
 LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+BEST_DOCUMENTS = r"""
+WITH tokens AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM tokens WHERE doc_id IS NOT NULL GROUP BY doc_id, term),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings),
+impacts AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * docs + 2)::DOUBLE / (2 * df + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * docs // terms))) AS impact
+    FROM postings, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM tokens WHERE doc_id IS NULL) JOIN impacts USING (term)
+    GROUP BY item_id, doc_id HAVING score > 0)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 50
+"""
+
+LETTER_RUNS = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[a-z\x{C0}-\x{FF}]+')) AS word
+FROM documents
+"""
+
+# Takes a statement that gives the words, such as LETTER_RUNS, in place of {runs}.
+VARIANTS_OF_RUNS = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM ({runs}) WHERE length(word) >= 5 GROUP BY word HAVING n >= 3),
+rests AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)),
+shorter AS (SELECT word, rest AS near FROM rests WHERE rest IN (SELECT word FROM words)),
+pairs AS (
+    SELECT a.word, b.word AS near
+    FROM rests a JOIN rests b USING (place, rest) WHERE a.word <> b.word
+    UNION FROM shorter UNION SELECT near, word FROM shorter),
+best AS (
+    SELECT pairs.word, count(*) AS n_near, first(near ORDER BY n DESC, near) AS near, max(n) AS top
+    FROM pairs JOIN words ON near = words.word GROUP BY pairs.word),
+forms AS (
+    SELECT word, CASE WHEN top >= 2 * n THEN near END AS form, n, coalesce(n_near, 0) AS n_near,
+           CASE WHEN top >= 2 * n THEN top END AS form_n
+    FROM words LEFT JOIN best USING (word)),
+roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
+
+SPELLING_VARIANTS = VARIANTS_OF_RUNS.format(runs=LETTER_RUNS)

@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cliptrail.llm import queries
+from cliptrail.llm.__main__ import COMMANDS
 from cliptrail.llm.tables import save
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, edited, frame, prose
@@ -32,7 +33,7 @@ SURVIVORS = [(1, CLEAN), (4, ORIGINAL), (7, f"{FIRST} "), (8, f"\n{SECOND}"), TE
 def write_tables(spark, folder, docs):
     tables = {
         "documents": docs,
-        "labels": frame(spark, "doc_id long, quality int", []),
+        "labels": frame(spark, "doc_id long, quality int, toxic int", []),
         "benchmark": frame(spark, "item_id long, text string", [(1, ITEM)]),
         "pages": frame(spark, "page_id long, url string, html string", []),
     }
@@ -71,16 +72,6 @@ def test_a_stage_takes_nulls_and_passes_every_column_on(spark, tmp_path, stage,
     assert {row.doc_id: row.asDict() for row in result.collect()} == expected
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        corpus_pipeline.run,
-        queries.document_languages,
-        queries.url_verdicts,
-        queries.license_mentions,
-        queries.language_model_scores,
-        queries.archived_pages,
-    ],
-)
+@pytest.mark.parametrize("query", [corpus_pipeline.run, *COMMANDS.values()])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(spark, tmp_path, documents(spark, []))).collect() == []

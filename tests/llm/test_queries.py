@@ -28,8 +28,13 @@ def digest(data):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.url_verdicts, sql.URL_VERDICTS), (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP)],
-    ids=["url_verdicts", "benchmark_overlap"],
+    [
+        (queries.url_verdicts, sql.URL_VERDICTS),
+        (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP),
+        (queries.best_documents, sql.BEST_DOCUMENTS),
+        (queries.spelling_variants, sql.SPELLING_VARIANTS),
+    ],
+    ids=["url_verdicts", "benchmark_overlap", "best_documents", "spelling_variants"],
 )
 def test_a_query_matches_its_sql(spark, data_dir, query, statement):
     with duckdb.connect() as database:
@@ -132,10 +137,12 @@ def test_language_model_scores(spark, data_dir, texts):
     held = {key for key in texts if crc32(str(key).encode()) % 7 == 2}
     counts = Counter(word for key in tokens.keys() - held for word in tokens[key])
     total, rows = counts.total(), by_id(queries.language_model_scores(spark, data_dir))
+    exact = brute_force.language_model([texts[key] for key in texts.keys() - held], (0.9, 0.9))
     for row, (key, words) in zip(rows, tokens.items(), strict=True):
         assert row[:5] == (key, key in held, len(words), sum(w in counts for w in words), total)
         base = sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words)
         assert row.base_score == pytest.approx(base, rel=1e-12)
+        assert row.score == pytest.approx(exact(texts[key]), abs=0.01 * len(words))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
@@ -151,3 +158,13 @@ def test_archived_pages(spark, data_dir):
             (key, len(payload), b32encode(sha1(payload).digest()).decode(), *role, True)
         )
     assert by_id(queries.archived_pages(spark, data_dir)) == expected
+
+
+def test_toxicity_scores(spark, data_dir, texts):
+    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(data_dir, "labels")}
+    rows, outcomes = by_id(queries.toxicity_scores(spark, data_dir)), Counter()
+    for row, key in zip(rows, texts, strict=True):
+        assert row[:2] == (key, crc32(str(key).encode()) % 5 == 0)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+        outcomes[truth.get(key), row.predicted] += row.held_out
+    assert outcomes[1, 1] >= 2 * outcomes[1, 0] and outcomes[1, 1] > 10 * outcomes[0, 1]
