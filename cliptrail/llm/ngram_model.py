@@ -5,6 +5,9 @@
 trie in the shared folder. `score` sends n-grams the same way, so that a task maps one shard at a
 time, and only sums per document come back. Neither the vocabulary nor the model is ever gathered.
 Shards only divide the storage: the model is the same for any size of shard, up to quantisation.
+
+The n-grams outweigh the texts, so they travel in waves: `train` builds a share of the shards at a
+time, and `score` takes a share of the blocks. A wave's shuffle is freed before the next begins.
 """
 
 import uuid
@@ -31,6 +34,8 @@ from cliptrail.storage import Location
 Batches = Iterator[pa.RecordBatch]
 
 BLOCK_BYTES = 6 << 20
+WAVES = 3
+_TASKS_PER_BLOCK = 2
 _MESSAGE_BYTES = 2 << 20
 _MESSAGE_ROWS = 1 << 12
 _ID_BITS = 36
@@ -51,11 +56,17 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Blocks of documents whose packed `texts` point into the block's `ids`."""
+    """`size` blocks of documents whose packed `texts` point into the block's `ids`."""
 
     blocks: DataFrame
+    size: int
     vocabulary: Vocabulary
 
+    def deal(self, messages: DataFrame, *keys: Column | str) -> DataFrame:
+        """Shuffle one wave's messages to as many tasks as keep each task's share constant."""
+        tasks = _TASKS_PER_BLOCK * self.size // WAVES + 1
+        return messages.repartition(tasks, *keys).sortWithinPartitions(keys[0])
+
 
 @dataclass(frozen=True)
 class Model:
@@ -98,7 +109,9 @@ def index_words(
             .groupBy("block")
             .agg(F.collect_list("entry").alias("ids"))
         )
-        return Corpus(save(blocks.drop("words", "counts").join(ids, "block")), vocabulary)
+        size = blocks.count()
+        blocks, ids = (rows.repartition(size + 1, "block") for rows in (blocks, ids))
+        return Corpus(save(blocks.drop("words", "counts").join(ids, "block")), size, vocabulary)
 
 
 def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 0.9)) -> Model:
@@ -115,16 +128,18 @@ def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 0.9)) -> Model:
     folder.make_folder()
     facts = {"discounts": discounts, "folder": folder.qualified()}
     ends = corpus.vocabulary.words.where(F.col("word") == F.lit(b"")).agg(F.min("id"))
-    counts = corpus.blocks.mapInArrow(
-        partial(_send_counts, layout=layout, depth=len(discounts)), "shard long, grams binary"
-    )
+    send = partial(_send_counts, layout=layout, depth=len(discounts))
     with temporary_tables(spark) as keep:
 
         def by_shard(messages: DataFrame, step: Callable, **more: object) -> DataFrame:
-            messages = messages.repartition("shard").sortWithinPartitions("shard")
-            return keep(messages.mapInArrow(partial(step, **facts, **more), _PARTS))
+            work = partial(step, **facts, **more)
+            return keep(corpus.deal(messages, "shard").mapInArrow(work, _PARTS))
 
-        built = by_shard(counts, _build_shards, layout=layout)
+        def build(wave: int) -> DataFrame:
+            counts = corpus.blocks.mapInArrow(partial(send, wave=wave), "shard long, grams binary")
+            return by_shard(counts, _build_shards, layout=layout)
+
+        built = reduce(DataFrame.union, map(build, range(WAVES)))
         summed = by_shard(built.where("kind = 'tallies'"), _sum_contexts, end=ends.first()[0])
         waiting = built.union(summed).where("kind IN ('counts', 'sums')")
         tries = built.union(by_shard(waiting, _build_slices, layout=layout)).where("kind = 'trie'")
@@ -148,16 +163,23 @@ def score(corpus: Corpus, model: Model) -> DataFrame:
     facts = {"layout": model.vocabulary.layout, "depth": len(model.discounts)}
     # A shard with a very frequent pair of words is asked very often, so several tasks map it.
     readers = F.ceil(F.coalesce("tokens", F.lit(1)) / (2 * model.vocabulary.layout.shard_tokens))
-    gains = (
-        corpus.blocks.mapInArrow(partial(_ask, **facts), "shard long, block long, grams binary")
-        .join(broadcast_if_small(model.shards), "shard", "left")
-        .repartition("shard", F.pmod(F.xxhash64("block"), readers))
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, **facts), "block long, rows array<int>, gains array<long>")
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(_add_gains, "block long, row long, gain double")
-    )
+    shards = broadcast_if_small(model.shards)
+
+    def gains_of(wave: int) -> DataFrame:
+        asked = (
+            corpus.blocks.where(F.pmod(F.xxhash64("block", F.lit("wave")), F.lit(WAVES)) == wave)
+            .mapInArrow(partial(_ask, **facts), "shard long, block long, grams binary")
+            .join(shards, "shard", "left")
+        )
+        return save(
+            corpus.deal(asked, "shard", F.pmod(F.xxhash64("block"), readers))
+            .mapInArrow(partial(_answer, **facts), "block long, rows array<int>, gains array<long>")
+            .repartition("block")
+            .sortWithinPartitions("block")
+            .mapInArrow(_add_gains, "block long, row long, gain double")
+        )
+
+    gains = reduce(DataFrame.union, map(gains_of, range(WAVES)))
     schema = StructType.fromDDL(
         "block long, row long, training boolean, n_tokens long, n_known long, unigram_score double"
     ).add("doc_id", corpus.blocks.schema["doc_ids"].dataType.elementType)
@@ -302,10 +324,12 @@ def _add_up(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [*(key[examples] for key in keys), sums]
 
 
-def _send_counts(batches: Batches, layout: Layout, depth: int) -> Batches:
+def _send_counts(batches: Batches, layout: Layout, depth: int, wave: int) -> Batches:
     for block in _each_block(batches):
-        training = np.repeat(block.training, np.diff(block.bounds))
-        grams = [column[training] for column in block.grams(depth)]
+        grams = block.grams(depth)
+        wanted = np.repeat(block.training, np.diff(block.bounds))
+        wanted &= layout.shards(block.ids, grams[1], grams[0]) % WAVES == wave
+        grams = [column[wanted] for column in grams]
         *grams, counts = _add_up([*grams, np.ones(len(grams[0]), np.int8)])
         yield pa.record_batch(block.messages(layout, grams, counts))
 

@@ -64,7 +64,7 @@ def test_a_trie_gives_a_distribution_after_any_context(tmp_path):
         assert (10**logs).sum() == pytest.approx(1, abs=0.02)
 
 
-@pytest.mark.parametrize("discounts", [(0.9, 1.0), (0.5, 0.6, 0.7)])
+@pytest.mark.parametrize("discounts", [(0.9, 0.9), (0.9, 1.0), (0.5, 0.6, 0.7)])
 def test_new_texts_score_as_by_brute_force_up_to_quantisation(spark, discounts):
     training = [
         *ODD_TEXTS, *ODD_TEXTS, prose(0, 30_000, "a b c"), *(prose(n, 50) for n in range(20))
@@ -118,3 +118,13 @@ def test_without_training_rows_every_token_is_unknown(spark):
     corpus = ngram_model.index_words(documents(spark, ["a b", "a b", None], [1, 1, None]), False)
     scores = ngram_model.score(corpus, ngram_model.train(corpus))
     assert_rows(scores, "doc_id n_tokens n_known score", [(1, 3, 0, 0.0)] * 2 + [(None, 1, 0, 0.0)])
+
+
+def test_repeated_rows_count_again_and_null_ids_are_scored(spark):
+    texts, ids = ["a b c", "a b c", "a b d", "a b d e"], [1, 1, None, None]
+    corpus = ngram_model.index_words(documents(spark, texts, ids))
+    model = ngram_model.train(corpus)
+    exact = brute_force.language_model(texts, model.discounts)
+    rows = ngram_model.score(corpus, model).orderBy(F.desc("doc_id"), "n_tokens").collect()
+    assert [row.doc_id for row in rows] == ids
+    assert [row.score for row in rows] == pytest.approx(list(map(exact, texts)), abs=0.02)
