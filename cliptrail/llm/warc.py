@@ -102,7 +102,8 @@ def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     """The chunks of the files in the column `uri`, with `bytes_so_far` and `digest_so_far`.
 
     On a record's last chunk these are the length and base32 SHA-1 of its payload. A record without
-    a payload has one empty chunk. A damaged file fails the read and is named.
+    a payload has one empty chunk. A damaged file fails the read and is named, and so does one with
+    WARC or HTTP headers of over 16 MB, which every chunk of their record would have to carry.
     """
     schema, uris = StructType.fromDDL(_CHUNKS), manifest.select("uri").dropna()
     read = partial(_read, schema=to_arrow_schema(schema), chunk_bytes=chunk_bytes)

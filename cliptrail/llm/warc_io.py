@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from itertools import chain, count
 from typing import BinaryIO
 
-_LONGEST_HEAD = 1 << 24
+LONGEST_HEAD = 1 << 24
 
 
 def write_record(first: dict, following: Iterator[dict], output: BinaryIO, level: int) -> None:
@@ -29,17 +29,17 @@ def write_record(first: dict, following: Iterator[dict], output: BinaryIO, level
 
 def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """Every record's payload in chunks, each with the length and SHA-1 of the payload so far."""
-    while version := source.readline(_LONGEST_HEAD):
+    while version := source.readline(LONGEST_HEAD):
         if not version.strip():
             continue
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not start with its version")
-        headers = _fields(_head(source, _LONGEST_HEAD))
+        headers = _fields(_head(source))
         if not headers.get("Content-Length", "").isdigit():
             raise ValueError("a record has no length")
         left, digest, so_far = int(headers["Content-Length"]), hashlib.sha1(), 0
         has_http = headers.get("Content-Type", "").startswith("application/http")
-        http = _head(source, min(left, _LONGEST_HEAD)) if has_http else b""
+        http = _head(source, left) if has_http else b""
         left -= len(http)
         for number in count():
             data = source.read(min(left, chunk_bytes))
@@ -61,13 +61,15 @@ def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
                 break
 
 
-def _head(source: BinaryIO, most: int) -> bytes:
-    """The lines through the next empty one."""
-    head = bytearray()
+def _head(source: BinaryIO, left: int = LONGEST_HEAD + 1) -> bytes:
+    """The lines through the next empty one, or all that is `left` of a record without one."""
+    head, most = bytearray(), min(left, LONGEST_HEAD + 1)
     while line := source.readline(most - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
             break
+    if len(head) > LONGEST_HEAD:
+        raise ValueError(f"a record's headers are longer than {LONGEST_HEAD:,} bytes")
     return bytes(head)
 
 

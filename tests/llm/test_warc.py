@@ -82,3 +82,15 @@ def test_damage_is_refused_in_both_directions(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.0\r\ncontent-length: 9\r\n\r\nshort")
     with pytest.raises(Exception, match="cut.warc: the last record is cut short"):
         warc.read_archives(frame(spark, "uri string", [(str(tmp_path / "cut.warc"),)])).collect()
+
+
+def test_an_endless_http_head_is_refused_and_never_taken_for_payload():
+    def payloads(head_bytes):
+        block = b"x" * (head_bytes - 4) + b"\r\n\r\nbody"
+        fields = f"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n"
+        source = io.BytesIO(f"{fields}\r\n".encode() + block)
+        return [chunk["data"] for chunk in warc_io.read_chunks(source, 1 << 16)]
+
+    assert payloads(warc_io.LONGEST_HEAD) == [b"body"]
+    with pytest.raises(ValueError, match="headers are longer"):
+        payloads(warc_io.LONGEST_HEAD + 1)
