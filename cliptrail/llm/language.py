@@ -3,10 +3,14 @@
 A word can only belong to the languages that use its script. Among those it is scored by its hashed
 character n-grams. Viterbi's algorithm then finds the best sequence of labels for a whole text when
 every change of language costs a penalty. Texts are never shuffled.
+
+The model takes 256 KB a language. Tasks write it in parts to the shared folder and map it from
+there, so it can have as many languages as the labels name.
 """
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptrail.llm import blocks as B
+from cliptrail.llm import files
 from cliptrail.llm.scripts import SCRIPT_CODES, Alphabet
-from cliptrail.llm.tables import utf8
+from cliptrail.llm.tables import temporary_tables, utf8
+from cliptrail.operators.joins import join_skewed
+from cliptrail.scratch import scratch_folder
+from cliptrail.storage import Location
 
 Batches = Iterator[pa.RecordBatch]
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 256
 GRAM_LENGTHS = (1, 2, 3, 4)
 SLOT_BITS = 16
 LEAST_SCRIPT_SHARE = 0.02
@@ -32,6 +39,10 @@ LEAST_SCRIPT_SHARE = 0.02
 WORD_EVIDENCE = 6.0
 
 _SLOTS = 1 << SLOT_BITS
+# A language's counters: its slots, a neutral one, and its scripts.
+_COUNTERS = _SLOTS + 1 + SCRIPT_CODES
+_PART_LANGUAGES = 16
+_COUNTED_LANGUAGES = 128
 _EXCLUDED = -1e4
 _SCORED_BYTES = 12 << 20
 # Bounds the repeated work in a text whose paths never meet.
@@ -41,55 +52,38 @@ _RESULT = "lang_pred string, score double, spans array<struct<start long, end lo
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights[slot, language]` and `candidates[script, language]`. The last slot is neutral."""
+    """The `languages` in order, and the files of their `parts`."""
 
     languages: list[str]
-    weights: np.ndarray
-    candidates: np.ndarray
+    parts: Sequence[str]
     alphabet: Alphabet
 
-    def word_scores(self, spellings: pa.Array) -> np.ndarray:
-        """`scores[language, word]`: a log-likelihood relative to the word's best language."""
-        grams, bounds, script = _features(spellings, self.alphabet)
-        places = sum(self.weights.take(slots, axis=0) for slots in grams)
-        scores = np.add.reduceat(places, bounds[:-1]) / len(GRAM_LENGTHS)
-        allowed = self.candidates[script].T
-        scores = np.where(allowed, scores.T, -np.inf).astype(np.float32, order="C")
-        return np.where(allowed, np.maximum(scores - scores.max(axis=0), -WORD_EVIDENCE), _EXCLUDED)
-
 
-def train(docs: DataFrame, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
+def train(docs: DataFrame) -> LanguageModel:
     """Learn from the whole `text` of every row whose `lang` is not null.
 
-    Tasks count into a table of fixed size per language, and only the sums are collected.
+    Tasks count into a table of fixed size per language. Only the languages' names and one such
+    table for them all are collected.
     Repeated rows count again. Without any labelled letter the model knows only "und".
-
-    Every task holds the model, at 256 KB a language. More than `most_languages` raise, so that a
-    wrong column cannot exhaust memory; pass a larger number for a corpus that has more.
     """
     labelled = docs.select(F.col("lang").cast("string"), utf8("text")).dropna(subset="lang")
-    names = sorted(row.lang for row in labelled.select("lang").distinct().head(most_languages + 1))
-    if len(names) > most_languages:
-        raise ValueError(f"lang has more than {most_languages} values; is it the right column?")
-    alphabet = Alphabet()
-    sums = (
-        labelled.mapInArrow(partial(_count, names=names, alphabet=alphabet), "cell long, n long")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
-    counts = np.zeros((_SLOTS + 1 + SCRIPT_CODES, len(names)), np.float32)
-    counts.flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    seen = counts.any(axis=0)
-    names, counts = [name for name, used in zip(names, seen, strict=True) if used], counts[:, seen]
-    if not names:
-        names, counts = [UNDETERMINED], np.ones((len(counts), 1), np.float32)
-    grams, scripts = (part / part.sum(axis=0) for part in (counts[:_SLOTS], counts[_SLOTS + 1 :]))
-    weights = np.zeros((_SLOTS + 1, len(names)), np.float32)
-    weights[:_SLOTS] = np.log(grams + 0.01 * grams.mean(axis=1, keepdims=True) + 1e-12)
-    candidates = scripts >= LEAST_SCRIPT_SHARE
-    candidates[~candidates.any(axis=1)] = True
-    return LanguageModel(names, weights, candidates, alphabet)
+    names = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    spark, alphabet = docs.sparkSession, Alphabet()
+    count = partial(_count, names=names, alphabet=alphabet)
+    with temporary_tables(spark) as keep:
+        counts = keep(
+            labelled.mapInArrow(count, "language long, slot long, n long")
+            .groupBy("language", "slot")
+            .agg(F.sum("n").alias("n"))
+        )
+        grams = counts.where(F.col("slot") < _SLOTS)
+        totals = grams.groupBy("language").agg(F.sum("n").alias("total"))
+        if not (seen := sorted(language for language, _ in totals.collect())):
+            return LanguageModel([UNDETERMINED], [], alphabet)
+        share = F.sum(F.col("n") / F.col("total")) / len(seen)
+        shares = join_skewed(grams, totals, ["language"]).groupBy("slot").agg(share).toArrow()
+        usual = np.bincount(*(column.to_numpy() for column in shares.columns), _SLOTS)
+        return LanguageModel([names[n] for n in seen], _write_parts(counts, usual), alphabet)
 
 
 def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 15.0) -> DataFrame:
@@ -140,7 +134,7 @@ def viterbi(
     return labels
 
 
-def _features(spellings: pa.Array, alphabet: Alphabet) -> tuple[Iterator, np.ndarray, np.ndarray]:
+def _features(spellings: pa.Array, alphabet: Alphabet) -> tuple[list, np.ndarray, np.ndarray]:
     """The slots of the padded words' n-grams by length, their bounds, and each word's script."""
     data, byte_bounds = B.flat_bytes(spellings)
     points, lengths = data.view("<u4"), np.diff(byte_bounds) // 4
@@ -153,12 +147,19 @@ def _features(spellings: pa.Array, alphabet: Alphabet) -> tuple[Iterator, np.nda
         hashes = B.rolling_hashes(padded, length)[: bounds[-1]] >> np.uint64(64 - SLOT_BITS)
         return np.where(room >= length, hashes.view(np.int64), _SLOTS)
 
-    return map(slots, GRAM_LENGTHS), bounds, alphabet.script[points[byte_bounds[:-1] // 4]]
+    return [*map(slots, GRAM_LENGTHS)], bounds, alphabet.script[points[byte_bounds[:-1] // 4]]
 
 
 def _count(batches: Batches, names: list[str], alphabet: Alphabet) -> Batches:
-    size = _SLOTS + 1 + SCRIPT_CODES
-    totals = defaultdict(lambda: np.zeros(size))
+    totals = defaultdict(lambda: np.zeros(_COUNTERS))
+
+    def hand_over() -> Batches:
+        while totals:
+            language, counts = totals.popitem()
+            slots = np.flatnonzero(counts)
+            own = np.full(len(slots), language)
+            yield pa.record_batch({"language": own, "slot": slots, "n": counts[slots].astype(int)})
+
     for block in B.blocks(batches):
         words = alphabet.words(block["text"])
         languages = pc.index_in(block["lang"], pa.array(names)).to_numpy()
@@ -168,19 +169,63 @@ def _count(batches: Batches, names: list[str], alphabet: Alphabet) -> Batches:
             grams, bounds, script = _features(words.spellings.take(np.flatnonzero(uses)), alphabet)
             uses = uses[uses > 0].astype(float)
             weights = np.repeat(uses, np.diff(bounds))
-            totals[language] += sum(np.bincount(slots, weights, size) for slots in grams)
+            totals[language] += sum(np.bincount(slots, weights, _COUNTERS) for slots in grams)
             totals[language][_SLOTS + 1 :] += np.bincount(script, uses, SCRIPT_CODES)
-    for language, counts in totals.items():
-        slots = np.flatnonzero(counts)
-        cells = slots * len(names) + language
-        yield pa.record_batch({"cell": cells, "n": counts[slots].astype(np.int64)})
+            if len(totals) > _COUNTED_LANGUAGES:
+                yield from hand_over()
+    yield from hand_over()
+
+
+def _write_parts(counts: DataFrame, usual: np.ndarray) -> list[str]:
+    """Smooth the counts towards each slot's `usual` share, and write them as log weights."""
+    place = Location(counts.sparkSession, scratch_folder(counts.sparkSession, "languages"))
+    place.make_folder()
+    folder = place.qualified()
+
+    def write_part(rows: pa.Table) -> pa.Table:
+        languages, column = np.unique(rows["language"].to_numpy(), return_inverse=True)
+        table = np.zeros((_COUNTERS, len(languages)))
+        table[rows["slot"].to_numpy(), column] = rows["n"].to_numpy()
+        grams, scripts = (part / part.sum(axis=0) for part in (table[:_SLOTS], table[_SLOTS + 1 :]))
+        weights = np.zeros((_SLOTS + 1, len(languages)), np.float32)
+        weights[:_SLOTS] = np.log(grams + 0.01 * usual[:, None] + 1e-12)
+        uri = f"{folder}/{uuid.uuid4().hex}.arrow"
+        files.write_arrays(uri, [weights.ravel(), scripts.ravel()])
+        return pa.table({"first": languages[:1], "uri": [uri]})
+
+    parts = counts.withColumn("part", F.floor(F.col("language") / _PART_LANGUAGES)).groupBy("part")
+    written = parts.applyInArrow(write_part, "first long, uri string")
+    return [uri for _, uri in sorted(written.collect())]
+
+
+class _MappedModel:
+    """Each part's `weights[slot, language]`, and `candidates[script, language]` for them all."""
+
+    def __init__(self, model: LanguageModel):
+        parts = [[array.to_numpy() for array in files.map_arrays(uri)] for uri in model.parts]
+        parts = parts or [(np.zeros(_SLOTS + 1, np.float32), np.zeros(SCRIPT_CODES))]
+        self._alphabet = model.alphabet
+        self._weights = [weights.reshape(_SLOTS + 1, -1) for weights, _ in parts]
+        scripts = np.hstack([shares.reshape(SCRIPT_CODES, -1) for _, shares in parts])
+        self._candidates = scripts >= LEAST_SCRIPT_SHARE
+        self._candidates[~self._candidates.any(axis=1)] = True
+
+    def word_scores(self, spellings: pa.Array) -> np.ndarray:
+        """`scores[language, word]`: a log-likelihood relative to the word's best language."""
+        grams, bounds, script = _features(spellings, self._alphabet)
+        places = (sum(weights.take(slots, axis=0) for slots in grams) for weights in self._weights)
+        scores = np.hstack([np.add.reduceat(part, bounds[:-1]) for part in places]) / len(grams)
+        allowed = self._candidates[script].T
+        scores = np.where(allowed, scores.T, -np.inf).astype(np.float32, order="C")
+        return np.where(allowed, np.maximum(scores - scores.max(axis=0), -WORD_EVIDENCE), _EXCLUDED)
 
 
 def _label(batches: Batches, model: LanguageModel, penalty: float) -> Batches:
     kinds, names = len(model.languages), pa.array([*model.languages, UNDETERMINED])
-    for block in B.blocks(batches, size=min(_SCORED_BYTES // kinds, B.BLOCK_BYTES)):
+    mapped = _MappedModel(model)
+    for block in B.blocks(batches, size=min(_SCORED_BYTES // kinds + 1, B.BLOCK_BYTES)):
         words, texts = model.alphabet.words(block["text"]), len(block)
-        scores = model.word_scores(words.spellings).take(words.codes, axis=1)
+        scores = mapped.word_scores(words.spellings).take(words.codes, axis=1)
         labels, text = viterbi(scores, words.bounds, penalty), B.owners(words.bounds)
         letters = np.bincount(text * kinds + labels, words.ends - words.starts, texts * kinds)
         letters = letters.reshape(texts, kinds)

@@ -3,7 +3,9 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from functools import cache
+from itertools import combinations, groupby
 
 
 def lower(text):
@@ -197,3 +199,80 @@ def variants(counts, dominance=2):
         return word if form(word) is None else root(form(word))
 
     return [(w, form(w), root(w), n, len(near[w]), counts.get(form(w))) for w, n in counts.items()]
+
+
+def language_namer(labelled, slot, penalty=15, evidence=6):
+    """A function from a text in one script to its (language, spans), given (text, lang) pairs.
+
+    `slot` names the counter of a character n-gram.
+    """
+
+    def words_of(text):
+        return "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+
+    @cache
+    def slots(word):
+        return [slot("".join(gram)) for n in (1, 2, 3, 4) for gram in windows(f"\0{word}\0", n)][1:]
+
+    counts = defaultdict(Counter)
+    for text, lang in labelled:
+        counts[lang].update(each for word in words_of(text) for each in slots(word))
+    totals = {lang: counts[lang].total() for lang in sorted(counts)}
+
+    @cache
+    def weights(each):
+        shares = {lang: counts[lang][each] / total for lang, total in totals.items()}
+        usual = sum(shares.values()) / len(shares)
+        return {lang: math.log(share + 0.01 * usual + 1e-12) for lang, share in shares.items()}
+
+    @cache
+    def scores(word):
+        sums = {lang: sum(weights(each)[lang] for each in slots(word)) / 4 for lang in totals}
+        return {lang: max(own - max(sums.values()), -evidence) for lang, own in sums.items()}
+
+    def name(text):
+        words, best, came_from = words_of(text), dict.fromkeys(totals, 0.0), []
+        for word in words:
+            leader = max(best, key=best.get)
+            switched = best[leader] - penalty
+            came_from.append({lang: lang if best[lang] >= switched else leader for lang in best})
+            best = {lang: max(best[lang], switched) + own for lang, own in scores(word).items()}
+        lang, letters, path = max(best, key=best.get), Counter(), []
+        for word, before in zip(reversed(words), reversed(came_from), strict=True):
+            letters[lang] += len(word)
+            path.append(lang)
+            lang = before[lang]
+        return max(sorted(letters), key=letters.get, default="und"), len([*groupby(path)])
+
+    return name
+
+
+def quality_verdicts(rows, good, rules, levels, risk=Fraction(1, 20), error=0.05):
+    """{doc_id: (level, kept)} from measured rows and {doc_id: whether it is labelled good}."""
+
+    def fails(row, level):
+        return any(
+            row[per] and row[count] / row[per] > lenient + level * ((strict - lenient) / levels)
+            for _, count, per, lenient, strict in rules
+        )
+
+    strata, chosen = defaultdict(list), {}
+    for row in rows:
+        if row["doc_id"] in good and not row["base_failed"]:
+            strata[row["stratum"]].append(row)
+    for stratum, own in strata.items():
+        n, gains = sum(good[row["doc_id"]] for row in own), {}
+        for level in range(levels + 1):
+            lost = Counter(good[row["doc_id"]] for row in own if fails(row, level))
+            fewer = range(lost[True] + 1)
+            tail = sum(math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in fewer)
+            if tail <= error / len(strata):
+                gains[level] = lost[False] - lost[True]
+        if best := [level for level in gains if gains[level] == max(gains.values())]:
+            chosen[stratum] = best[(len(best) - 1) // 2]
+
+    def verdict(row):
+        level = chosen.get(row["stratum"])
+        return level, not row["base_failed"] and (level is None or not fails(row, level))
+
+    return {row["doc_id"]: verdict(row) for row in rows}

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cliptrail.llm import language
+from cliptrail.llm import language, queries
 from cliptrail.llm.blocks import bounds_of
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -91,9 +91,14 @@ def test_a_model_without_labels_knows_no_language(spark):
     assert_rows(language.identify(docs, language.train(docs)), "lang_pred score", [("und", 0.0)])
 
 
-def test_the_caller_sets_how_many_languages_a_model_may_have(spark):
-    langs = [f"l{number:03}" for number in range(language.MOST_LANGUAGES + 1)]
-    docs = documents(spark, ["word"] * len(langs), langs=langs)
-    with pytest.raises(ValueError, match="more than"):
-        language.train(docs)
-    assert language.train(docs, most_languages=len(langs)).languages == langs
+def test_the_query_learns_three_hundred_languages(spark, tmp_path):
+    langs = [f"l{number:03}" for number in range(300)] * 8
+    texts = [chr(0x4E00 + int(lang[1:])) * 5 for lang in langs]
+    documents(spark, texts, langs=langs).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.document_languages(spark, str(tmp_path)))
+    assert [row.lang_pred for row in rows] == langs
+
+
+def test_of_two_languages_with_as_many_letters_the_first_by_name_wins(spark, model):
+    docs = documents(spark, ["bako mitu дани кост", "дани кост bako mitu"])
+    assert_rows(language.identify(docs, model), "lang_pred", [("aa",)] * 2)
