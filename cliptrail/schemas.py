@@ -129,6 +129,7 @@ ASSET_FETCHES = schema_of(
 
 TEXT_FILES = schema_of(path=TEXT, modified_at=TIMESTAMP, content=TEXT)
 BINARY_FILES = schema_of(path=TEXT, modified_at=TIMESTAMP, content=BYTES)
+FILE_CHUNKS = schema_of(BINARY_FILES, chunk=LONG, last=BOOLEAN, length=LONG, sha256=TEXT)
 STORE_OBJECTS = schema_of(path=TEXT, length=LONG, modified_at=TIMESTAMP)
 
 TABLES = {

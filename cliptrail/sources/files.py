@@ -1,23 +1,23 @@
-"""Files as rows of (path, modified_at, content).
+"""Files as rows of (path, modified_at, content), whole or in chunks.
 
 Every file reader takes either such a table or a folder. Listing millions of small files is slow on
 any store, so pack them once (see `plans.archive`) and run later jobs on the table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from cliptrail.functions.blobs import utf8_text
 from cliptrail.functions.paths import is_marker
-from cliptrail.operators.frames import sum_or_zero
-from cliptrail.schemas import BINARY_FILES, TEXT
+from cliptrail.schemas import BINARY_FILES, FILE_CHUNKS, TEXT
 from cliptrail.sources.listing import list_store
-from cliptrail.storage import Location, task_file_system
+from cliptrail.stores.connection import Digest
+from cliptrail.stores.tasks import Rows, Store, deal_by_size, map_rows
 
 Files = DataFrame | str
 
@@ -25,30 +25,48 @@ Files = DataFrame | str
 BOOKKEEPING = (
     r"/_staged/[0-9a-f]{32}/|/_temporary/[0-9]+/|/\.spark-staging-|/_SUCCESS\z|/\.[^/]+\.crc\z"
 )
-
-_TASK_BYTES = 64 << 20
-_OPENING_BYTES = 16 << 10
-_BATCH_BYTES = 8 << 20
+# Spark reads 4,096 rows of a table at a time, which for chunks of this size is 64 MB.
+CHUNK_BYTES = 16 << 10
 
 
 class BadFileError(ValueError):
     """A strict read met a file that it cannot use."""
 
 
-def read_folder(spark: SparkSession, folder: str, wanted: Column | bool = True) -> DataFrame:
-    """Every file below a folder but `BOOKKEEPING`, with paths that begin with the folder's name.
+@dataclass(frozen=True)
+class Folder:
+    """Some `files` of a store, listed with paths that begin with the name of its root."""
 
-    The executors list and read them. Only files whose `path` is `wanted` are opened.
-    """
-    root, path = Location(spark, Location(spark, folder).qualified()), F.col("path")
-    listed = (
-        list_store(spark, folder)
-        .withColumn("path", F.concat(F.lit(f"{root.name}/"), path))
-        .where(~is_marker(path) & ~path.rlike(BOOKKEEPING) & wanted)
-    )
-    work = listed.agg(sum_or_zero(F.col("length") + _OPENING_BYTES)).first()[0]
-    tasks = max(work // _TASK_BYTES, min(work >> 20, spark.sparkContext.defaultParallelism), 1)
-    return listed.repartition(tasks).mapInArrow(partial(_read, root=root.path), BINARY_FILES)
+    store: Store
+    files: DataFrame
+
+    @classmethod
+    def listed(cls, spark: SparkSession, folder: str, wanted: Column | bool = True) -> "Folder":
+        """Every file below a folder whose `path` is `wanted`, but for `BOOKKEEPING`."""
+        store, path = Store.at(spark, folder), F.col("path")
+        named = F.concat(F.lit(f"{store.name}/"), path)
+        found = list_store(spark, folder).withColumn("path", named)
+        return cls(store, found.where(~is_marker(path) & ~path.rlike(BOOKKEEPING) & wanted))
+
+    def whole(self, lenient: bool = False) -> DataFrame:
+        """One row per file. If `lenient`, one that cannot be opened has null for its content."""
+        read = partial(_read_whole, store=self.store, lenient=lenient)
+        return map_rows(deal_by_size(self.files), read, BINARY_FILES)
+
+    def chunks(self) -> DataFrame:
+        """As `cut_into_chunks`, without ever holding a file."""
+        read = partial(_read_chunks, store=self.store)
+        return map_rows(deal_by_size(self.files), read, FILE_CHUNKS)
+
+
+def below_root(path: str) -> str:
+    """A `Folder`'s path as its store knows it."""
+    return path.partition("/")[2]
+
+
+def read_folder(spark: SparkSession, folder: str, wanted: Column | bool = True) -> DataFrame:
+    """The `wanted` files below a folder. The executors list them, and open no others."""
+    return Folder.listed(spark, folder, wanted).whole()
 
 
 def binary_files(files: Files, wanted: Column | bool = True) -> DataFrame:
@@ -65,6 +83,18 @@ def text_files(files: Files, wanted: Column | bool = True) -> DataFrame:
     return binary_files(files, wanted).withColumn("content", utf8_text(F.col("content")))
 
 
+def cut_into_chunks(files: DataFrame) -> DataFrame:
+    """Each file as rows numbered by `chunk`, with the `length` and `sha256` of all bytes so far.
+
+    So the `last` chunk describes the whole file. An empty file has one empty chunk.
+    """
+
+    def cut(rows: Rows) -> Rows:
+        return chain.from_iterable(_chunks(file, [file["content"] or b""]) for file in rows)
+
+    return map_rows(binary_files(files).select(*BINARY_FILES.names), cut, FILE_CHUNKS)
+
+
 def fail_on_any(bad_files: DataFrame, problem: str) -> None:
     """Raise `BadFileError`, naming the first `path`, unless there are no rows."""
     path = bad_files.agg(F.min("path")).first()[0]
@@ -72,14 +102,26 @@ def fail_on_any(bad_files: DataFrame, problem: str) -> None:
         raise BadFileError(f"{path}: {problem}")
 
 
-def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    (system, base), schema = task_file_system(root), to_arrow_schema(BINARY_FILES)
-    held, size = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        with system.open_input_file(f"{base}/{file['path'].partition('/')[2]}") as stream:
-            held.append(file | {"content": stream.read()})
-        size += file["length"] + len(file["path"])
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held, size = [], 0
-    yield pa.RecordBatch.from_pylist(held, schema)
+def _read_whole(listed: Rows, store: Store, lenient: bool) -> Rows:
+    with store.connect() as files:
+        for file in listed:
+            try:
+                file["content"] = b"".join(files.read(below_root(file["path"])))
+            except OSError:
+                if not lenient:
+                    raise
+            yield file
+
+
+def _read_chunks(listed: Rows, store: Store) -> Rows:
+    with store.connect() as files:
+        for file in listed:
+            yield from _chunks(file, files.read(below_root(file["path"])))
+
+
+def _chunks(file: dict, pieces: Iterable[bytes]) -> Rows:
+    parts = (p[at : at + CHUNK_BYTES] for p in pieces for at in range(0, len(p), CHUNK_BYTES))
+    digest = Digest()
+    for number, (part, following) in enumerate(pairwise(chain([next(parts, b"")], parts, [None]))):
+        place = {"chunk": number, "last": following is None, "content": digest.add(part)}
+        yield file | place | digest.cells()

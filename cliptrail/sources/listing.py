@@ -1,23 +1,16 @@
-"""List a folder tree or store prefix on the executors.
-
-Spark's own listing is gathered in one process, hides names that start with a dot or an underscore,
-and its scans pass over empty files. This one sees everything, and only counts leave the executors.
-"""
+"""List a folder tree or store prefix on the executors. Only counts leave them."""
 
 from collections import deque
-from collections.abc import Iterator
 from functools import partial, reduce
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import BOOLEAN, STORE_OBJECTS, schema_of
 from cliptrail.scratch import materialize_measuring
-from cliptrail.storage import Location, task_file_system
+from cliptrail.storage import Location
+from cliptrail.stores.tasks import Rows, Store, map_rows
 
 EXTRA_FOLDERS = 64
 _ENOUGH_ENTRIES = 1000
@@ -32,52 +25,45 @@ def list_store(
 
     An empty folder gives a marker: its path with a final slash, and length 0. No content is read.
     A task opens its own folders, and up to `extra_folders` below them while it has seen only few
-    entries; the rest are dealt out again, so that full folders are listed in parallel.
+    entries; the rest are dealt out again, so that full folders are listed in parallel. Entries are
+    passed on page by page, so a folder of any size takes the same memory.
     """
-    place, cores = Location(spark, root), spark.sparkContext.defaultParallelism
-    if not place.exists():
+    if not Location(spark, root).exists():
         raise FileNotFoundError(root)
-    walk = partial(_walk, root=place.qualified(), prefix=prefix, extra_folders=extra_folders)
+    walk = partial(_walk, store=Store.at(spark, root), prefix=prefix, extra_folders=extra_folders)
     folders, waiting, found = small_frame(spark, _ENTRIES, [("", 0, None, True)]), 1, []
+    cores = spark.sparkContext.defaultParallelism
     while waiting:
         tasks = max(min(waiting, cores), waiting // _FOLDERS_PER_TASK)
         entries, (waiting,) = materialize_measuring(
-            folders.repartition(tasks).mapInArrow(walk, _ENTRIES), F.count_if("unopened")
+            map_rows(folders.repartition(tasks), walk, _ENTRIES), F.count_if("unopened")
         )
         folders = entries.where("unopened")
         found.append(entries.where("NOT unopened").drop("unopened"))
     return reduce(DataFrame.union, found)
 
 
-def _walk(
-    batches: Iterator[pa.RecordBatch], root: str, prefix: str, extra_folders: int
-) -> Iterator[pa.RecordBatch]:
-    system, base = task_file_system(root)
-    base, schema = f"{base.rstrip('/')}/", to_arrow_schema(_ENTRIES)
-    folders = deque(folder for batch in batches for folder in batch.to_pylist())
-    own, listed = len(folders), 0
-    for opened in range(own + extra_folders):
-        if not folders:
-            return
-        if opened >= own and listed >= _ENOUGH_ENTRIES:
-            break
-        folder = folders.popleft()
-        children = system.get_file_info(FileSelector(base + folder["path"]))
-        listed += len(children)
-        entries = [folder | {"unopened": False}] if folder["path"] and not children else []
-        for child in children:
-            is_folder = child.type == FileType.Directory
-            entry = {
-                "path": folder["path"] + child.base_name + "/" * is_folder,
-                "length": child.size or 0,
-                "modified_at": child.mtime_ns and child.mtime_ns // 1000,
-                "unopened": is_folder,
-            }
-            if child.is_file:
-                entries.append(entry)
-            elif is_folder and prefix.startswith(entry["path"][: len(prefix)]):
-                folders.append(entry)
-        yield pa.RecordBatch.from_pylist(
-            [e for e in entries if e["path"].startswith(prefix)], schema
-        )
-    yield pa.RecordBatch.from_pylist(list(folders), schema)
+def _walk(own: Rows, store: Store, prefix: str, extra_folders: int) -> Rows:
+    below, listed = deque(), 0
+
+    def folders() -> Rows:
+        yield from own
+        while below and listed < _ENOUGH_ENTRIES:
+            yield below.popleft()
+
+    with store.connect() as files:
+        for folder in folders():
+            listed_before = listed
+            for child in files.entries(folder["path"]):
+                listed += 1
+                path = folder["path"] + child.name
+                entry = child._asdict() | {"path": path, "unopened": path.endswith("/")}
+                leads_on = entry["unopened"] and prefix.startswith(path[: len(prefix)])
+                if leads_on and extra_folders:
+                    extra_folders -= 1
+                    below.append(entry)
+                elif leads_on or path.startswith(prefix):
+                    yield entry
+            if listed == listed_before and folder["path"] and folder["path"].startswith(prefix):
+                yield folder | {"unopened": False}
+    yield from below

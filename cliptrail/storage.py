@@ -17,6 +17,11 @@ def task_file_system(uri: str, memory_map: bool = False) -> tuple[fs.FileSystem,
     return fs.FileSystem.from_uri(f"{scheme}:{quote(place, safe='/:@')}")
 
 
+def literal_path(path: str) -> str:
+    """A path escaped so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, addressed with the session's Hadoop connectors and credentials."""
@@ -78,7 +83,10 @@ class Location:
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        if self.path.startswith(("/", "file:")):
+            return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        # A named store's credentials may have been set on the session alone.
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 class StagingFolder(Location):

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,19 @@ def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
 
 
+@pytest.fixture(params=["mounted", "hadoop"])
+def uri_of(request, spark, tmp_path):
+    """Names a path below `tmp_path`, directly or in a store that only this session can open."""
+    if request.param == "mounted":
+        yield str
+        return
+    store = f"store{uuid.uuid4().hex}"
+    setting = f"fs.viewfs.mounttable.{store}.link./data"
+    spark.conf.set(setting, tmp_path.as_uri())
+    yield lambda path: f"viewfs://{store}/data/{path.relative_to(tmp_path)}"
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="module")
 def many_partitions(spark):
     """Keep small shuffles spread over several partitions, as large ones are."""

@@ -1,12 +1,15 @@
 """Builders for small inputs, all of them made up, and ways to compare results."""
 
 import json
+import tracemalloc
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cliptrail.functions.markup import STATE_SCRIPT_ID
@@ -33,6 +36,40 @@ def write_files(root, contents):
         (root / path).write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
+def files_below(root):
+    """What `write_files` would be given, without Hadoop's checksum files."""
+    files = (path for path in root.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopped_at(owner, method, when=lambda *arguments: True):
+    """Expect the block to be cut short just before a call whose arguments meet a condition."""
+    original = getattr(owner, method)
+
+    def stop_or_call(*arguments, **options):
+        if when(*arguments):
+            raise Stopped("made-up stop")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(owner, method, stop_or_call)
+        yield
+
+
+def peak_bytes(work):
+    """The result of a call, and the most memory that Python objects took meanwhile."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def evaluate(spark, function, texts):
     """A column function's result for each text."""
     rows = small_frame(spark, schema_of(text=TEXT), [(text,) for text in texts])

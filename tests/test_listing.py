@@ -2,16 +2,19 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from cliptrail.plans.archive import pack_files
 from cliptrail.plans.inventory import take_inventory
 from cliptrail.plans.load import load_record_files
 from cliptrail.queries.store import list_objects
+from cliptrail.schemas import STORE_OBJECTS
+from cliptrail.sources.files import read_folder
 from cliptrail.sources.listing import _walk, list_store
-from tests.helpers import assert_rows, write_files
+from cliptrail.stores.tasks import BATCH_ROWS, Store, in_batches
+from tests.helpers import assert_rows, peak_bytes, write_files
 
 DAY_FOLDER = "raw/2025-01-06/2025-01-08"
 NAMES = ["1.json", "_2.json", ".3.json", "_retry/4.json", "a b/[한]*%20.json"]
@@ -35,11 +38,30 @@ def test_every_file_and_empty_folder_is_listed(spark, store, extra_folders):
     assert_rows(listed, "path length", [*files, ("rawer/empty/", 0)])
 
 
-def test_a_task_hands_on_folders_once_it_has_seen_many_entries(tmp_path):
+def test_any_store_gives_its_hidden_and_empty_files_with_their_times(spark, store, uri_of):
+    os.utime(store / "raw/stray.json", (1741487400.75,) * 2)
+    files = {row.path: row for row in read_folder(spark, uri_of(store / "raw")).collect()}
+    assert files.pop("raw/stray.json")[1:] == (datetime(2025, 3, 9, 2, 30, 0, 750_000), b"")
+    assert sorted(files) == sorted(f"{DAY_FOLDER}/{name}" for name in NAMES)
+    assert all(row.content == (store / path).read_bytes() for path, row in files.items())
+
+
+def test_a_flat_folder_is_listed_in_the_memory_of_one_page(spark, tmp_path, uri_of):
+    def listed(folder, names):
+        (tmp_path / folder).mkdir()
+        for name in range(names):
+            (Path.mkdir if name % 2 else Path.touch)(tmp_path / folder / str(name))
+        entries = _walk([{"path": ""}], Store.at(spark, uri_of(tmp_path / folder)), "", 64)
+        return peak_bytes(lambda: sum(map(len, in_batches(entries, STORE_OBJECTS))))
+
+    (_, for_one_page), (count, for_ten) = listed("few", BATCH_ROWS), listed("many", 10 * BATCH_ROWS)
+    assert count == 10 * BATCH_ROWS and for_ten < 1.2 * for_one_page
+
+
+def test_a_task_hands_on_folders_once_it_has_seen_many_entries(spark, tmp_path):
     def walk(folders):
-        own = pa.record_batch({"path": folders})
-        batches = _walk([own], str(tmp_path), prefix="", extra_folders=64)
-        entries = [entry for batch in batches for entry in batch.to_pylist()]
+        own = ({"path": folder} for folder in folders)
+        entries = list(_walk(own, Store.at(spark, str(tmp_path)), prefix="", extra_folders=64))
         return ([e["path"] for e in entries if e["unopened"] == flag] for flag in (False, True))
 
     names = [f"{day}/{post}.json" for day in range(3) for post in range(1000)]
