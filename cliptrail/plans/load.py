@@ -41,7 +41,7 @@ def load_record_files(workspace: Workspace, files: Files, replace: bool = False)
 
 def load_flat_records(workspace: Workspace, replace: bool = False) -> None:
     """Load the files that `transform_folders` wrote, in this run or an earlier one."""
-    workspace.flat_records.compact()
+    workspace.flat_records.finish_stopped_change()
     load_record_files(workspace, workspace.flat_records.path, replace)
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from cliptrail import schemas as S
-from cliptrail.schemas import BYTES, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
+from cliptrail.schemas import BOOLEAN, BYTES, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
 from cliptrail.scratch import scratch_folder
-from cliptrail.sinks.day_table import Days, DayTable
+from cliptrail.sinks.day_table import BUCKETS, Days, DayTable
 from cliptrail.storage import Location
 
 log = logging.getLogger(__name__)
 
+_POST = ["post_id"]
 _CAPTURE_VERSION = schema_of(scrape_date=DATE, post_id=TEXT, capture_id=LONG, stored_at=TIMESTAMP)
 _UNTYPED_RECORD = schema_of(
     **{f.name: TEXT if f.name in S.CONFIG_COLUMNS else f.dataType for f in S.POST_RECORD}
@@ -33,31 +34,37 @@ class _Table:
         self._name = name
 
     def __get__(self, workspace: "Workspace", owner: type) -> DayTable:
-        return DayTable(
-            workspace.spark, workspace.folder(self._name), self._schema, **self._options
-        )
+        path, options = workspace.folder(self._name), self._options
+        return DayTable(workspace.spark, path, self._schema, buckets=workspace.buckets, **options)
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Tables come into being with their first write and read as empty until then."""
+    """Tables come into being with their first write and read as empty until then.
+
+    Those whose rows get replaced one by one divide each day into `buckets`. Choose so many that a
+    bucket holds a few hundred megabytes; a table that exists keeps the number that it has.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int = BUCKETS
 
     # Capture: the config, the request logs, the payloads, and the URLs that a run gave up on.
     job_config = _Table(S.JOB_CONFIG, day="job_date")
     post_pages = _Table(S.POST_PAGES)
     api_responses = _Table(S.API_RESPONSES)
-    captures = _Table(S.CAPTURES, patchable=True)
+    captures = _Table(S.CAPTURES, bucket_by=_POST)
     fetched_captures = _Table(schema_of(S.CAPTURES, pass_no=INT, html=TEXT))
     leftover_urls = _Table(schema_of(job_date=DATE, share_url=TEXT, state=TEXT), day="job_date")
 
     # Transform: a post is in `records` or in `quarantine`, according to its last capture.
-    records = _Table(schema_of(_CAPTURE_VERSION, S.POST_RECORD), patchable=True)
-    quarantine = _Table(schema_of(S.CAPTURES, reason=TEXT, field=TEXT), patchable=True)
+    records = _Table(schema_of(_CAPTURE_VERSION, S.POST_RECORD), bucket_by=_POST)
+    quarantine = _Table(schema_of(S.CAPTURES, reason=TEXT, field=TEXT), bucket_by=_POST)
     flat_records = _Table(
-        schema_of(_UNTYPED_RECORD, path=TEXT, post_id=TEXT, scrape_date=DATE), format="json"
+        schema_of(_UNTYPED_RECORD, path=TEXT, post_id=TEXT, scrape_date=DATE),
+        format="json",
+        bucket_by=_POST,
     )
 
     # Load: the weekly tables, what each record file gave, and the current state of each post.
@@ -74,13 +81,18 @@ class Workspace:
         day="first_date",
     )
 
-    # Archives.
-    file_archive = _Table(schema_of(_ARCHIVED, file_date=DATE), day="file_date")
+    # Archives. A file is one or more chunks, each with the length and digest of its bytes so far.
+    file_archive = _Table(
+        schema_of(_ARCHIVED, chunk=LONG, last=BOOLEAN, modified_at=TIMESTAMP, file_date=DATE),
+        day="file_date",
+        bucket_by=["name"],
+    )
     cover_archive = _Table(schema_of(_ARCHIVED, url=TEXT, first_date=DATE), day="first_date")
 
     # Streams: what each has seen, and what it derives from that.
+    arrived_files = _Table(schema_of(S.STORE_OBJECTS, scrape_date=DATE, status=TEXT))
     processed_posts = _Table(
-        schema_of(scrape_date=DATE, post_id=TEXT, urls=LONG, stored_at=TIMESTAMP), patchable=True
+        schema_of(scrape_date=DATE, post_id=TEXT, urls=LONG, stored_at=TIMESTAMP), bucket_by=_POST
     )
     day_progress = _Table(
         schema_of(
@@ -121,7 +133,7 @@ class Workspace:
             urls=LONG,
         ),
         day="day",
-        patchable=True,
+        bucket_by=["worker_id"],
     )
     overnight_episodes = _Table(schema_of(day=DATE, started_on=DATE), day="day")
     visits = _Table(
@@ -151,6 +163,11 @@ class Workspace:
         fetched = self.fetched_captures.read(days).select(*S.CAPTURES.names)
         return self.captures.read(days).union(fetched)
 
+    def tables_behind(self, name: str) -> dict[str, DayTable]:
+        """The tables whose rows a name shows in `views`."""
+        names = ["captures", "fetched_captures"] if name == "captures" else [name]
+        return {name: getattr(self, name) for name in names}
+
     def views(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
         """The tables written so far, or those among `names`. `captures` includes fetched ones."""
         written = {entry.name for entry in Location(self.spark, self.root).children()}
@@ -164,6 +181,9 @@ class Workspace:
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def location(self, name: str) -> Location:
+        return Location(self.spark, self.folder(name))
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep the latest run's findings as Parquet in reports/<name>."""
         folder = self.folder(f"reports/{name}")

@@ -1,4 +1,4 @@
-"""A partitioned table, <path>/week_table=<yyyyMMdd>/<day column>=<day>/, changed by whole days."""
+"""A partitioned table: <path>/week_table=<yyyyMMdd>/<day column>=<day>/[bucket=<number>/]."""
 
 import json
 import secrets
@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,19 @@ from pyspark.sql.types import StructType
 
 from cliptrail.functions.dates import monday_of, on_days, week_table
 from cliptrail.operators.frames import project, small_frame
-from cliptrail.schemas import DATE, LONG, TEXT, schema_of
-from cliptrail.scratch import broadcast_if_small, materialize_measuring
+from cliptrail.schemas import INT, schema_of
+from cliptrail.scratch import BROADCAST_BYTES, materialize_measuring, total_bytes
 from cliptrail.sinks.formats import format_options
 from cliptrail.storage import Location, StagingFolder
 
 Days = Collection[date | None]
+# Days and buckets. A table without buckets has only bucket 0, and no folder for it.
+Partitions = set[tuple[date | None, int]]
 
-_WEEK = "week_table"
+BUCKETS = 8
+
+_WEEK, _BUCKET = "week_table", "bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PLACE = schema_of(_file=TEXT, _row=LONG)
 
 
 def days_in(rows: DataFrame, column: str = "scrape_date") -> set[date | None]:
@@ -30,22 +34,22 @@ def days_in(rows: DataFrame, column: str = "scrape_date") -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
-def rows_per_day(rows: DataFrame, column: str = "scrape_date") -> Counter[date | None]:
-    """The number of rows for each date of a column."""
-    return Counter(dict(rows.groupBy(column).count().collect()))
+def describe_update(where: Column, assignments: Mapping[str, Column]) -> str:
+    """Text that tells a repeated update from another."""
+    return f"SET {sorted((name, str(value)) for name, value in assignments.items())} WHERE {where}"
 
 
 @dataclass(frozen=True)
 class DayTable:
     """Plain files that any engine can read, for one writer at a time.
 
+    A change overwrites the partitions that it touches. With `bucket_by`, each day is divided by the
+    hash of those columns, so that replacing a row rewrites only its bucket. The table keeps the
+    number of `buckets` that it was first written with.
+
     Spark replaces partitions one after another, so a stop could leave some old and some new. A
-    change to stored days is therefore first written whole below <path>/_staged. From then on it
+    change to stored rows is therefore first written whole below <path>/_staged. From then on it
     counts: `read` shows it, and if it is cut short the next change completes it.
-
-    In a `patchable` Parquet table, `upsert` leaves the rows that it replaces in their files and
-    lists them below <path>/_superseded. `read` skips them; run `compact` before another engine
-    reads it.
     """
 
     spark: SparkSession
@@ -53,28 +57,26 @@ class DayTable:
     schema: StructType
     day: str = "scrape_date"
     format: str = "parquet"
-    patchable: bool = False
+    bucket_by: Sequence[str] = ()
+    buckets: int = BUCKETS
 
     def days(self) -> set[date | None]:
         """The days that have, or have had, rows."""
         prefix, stopped = f"{self.day}=", self._stopped_change()
         folders = [day for week in self._root.children(_WEEK) for day in week.children(prefix)]
         stored = {_parse_day(folder.name.removeprefix(prefix)) for folder in folders}
-        return stored | stopped.days if stopped else stored
+        return stored | _days_of(stopped.partitions) if stopped else stored
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The table, or only the given days, whose folders alone are listed and scanned."""
-        rows = self._stored(days).to(self.schema)
-        if stopped := self._stopped_change():
-            rows = rows.where(~on_days(self.day, stopped.days)).union(stopped.rows(self.schema))
-        return rows if days is None else rows.where(on_days(self.day, days))
+        return self._read_with_buckets(days).drop(_BUCKET)
 
     def append(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Add rows to their days. Knowing that their `days` are just one saves a shuffle."""
-        self._finish_stopped_change()
+        """Add rows to their days. Knowing that their `days` are just one can save a shuffle."""
+        self.finish_stopped_change()
         # With an attempt number of its own, the job cannot commit the leftovers of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(self._by_day(rows, days)).options(**attempt).mode("append").save(self.path)
+        self._writer(self._dealt(rows, days)).options(**attempt).mode("append").save(self.path)
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], days: Days | None = None, nulls: bool = True
@@ -90,23 +92,26 @@ class DayTable:
         self.append(rows.alias("new").join(stored, F.expr(same), "left_anti"), days)
 
     def overwrite_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows` without staging: for rows a rerun derives again."""
-        self._finish_stopped_change()
-        self._overwrite(self._by_day(rows))
+        """Replace the days that occur in `rows`, which a rerun must be able to derive again."""
+        if self.bucket_by:
+            self.replace_days(rows, days_in(rows, self.day))
+        else:
+            self.finish_stopped_change()
+            self._overwrite(self._dealt(rows))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `rows`, which may be derived from this table, the whole content of `days`.
 
         A row of any other day fails the change, because it would displace what that day holds.
         """
-        self._finish_stopped_change()
+        self.finish_stopped_change()
         stray = F.raise_error("a row lies outside the days that are being replaced")
         checked_day = F.when(on_days(self.day, days), F.col(self.day)).otherwise(stray)
         rows = rows.withColumn(self.day, checked_day)
         if self.days().isdisjoint(days):
-            self._overwrite(self._by_day(rows, days))
+            self._overwrite(self._dealt(rows, days))
         else:
-            self._stage_and_apply(rows, days, mixed=True)
+            self._stage_and_apply(rows, self._all_of(days))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -117,7 +122,7 @@ class DayTable:
         """
         days = days_in(rows, self.day)
         if self.day not in keys:
-            days |= self._days_holding(rows, keys)
+            days |= _days_of(self._find(rows, keys)[1])
         self.replace_days(combine(self.read(days).union(project(rows, self.schema))), days)
 
     def upsert(
@@ -129,34 +134,25 @@ class DayTable:
     ) -> None:
         """Add rows in place of the stored rows that have their keys, or the keys of `replacing`.
 
-        Only days that hold such keys are rewritten; pass the `days` to search where they are known.
-        Other days are appended to, and first, so a stop can leave a key twice but never lose it.
-        A patchable table rewrites a day only once half of its rows are superseded.
+        Only partitions that hold such keys are rewritten; pass the `days` to search where they are
+        known. Others are appended to, and first, so a stop never loses a key. It can leave one
+        twice, until the upsert is repeated, only if the key moves to another day.
         """
-        replacing = rows if replacing is None else replacing
-        if days is not None and self.days().isdisjoint(days):
-            self.append(rows, days)
-        elif self.patchable:
-            self._patch(rows, replacing.select(*keys), days)
-        else:
-            self._rewrite(rows, keys, days, replacing)
-
-    def compact(self, days: Days | None = None, least_share: float = 0.0) -> None:
-        """Make the files hold just what `read` gives, in days with that share superseded."""
-        self._finish_stopped_change()
-        if not (marked := self._marked_days(days)):
-            return
-        gone = rows_per_day(self._superseded.read(marked), self.day)
-        live = rows_per_day(self.read(gone), self.day)
-        if due := {day for day in gone if gone[day] >= least_share * (gone[day] + live[day])}:
-            self.replace_days(self.read(due), due)
-            self._superseded._empty(due)
+        self.finish_stopped_change()
+        gone, held = self._find(rows if replacing is None else replacing, keys, days)
+        rows, rewritten = self._with_buckets(project(rows, self.schema)), self._within(held)
+        if days is None or held != self._all_of(days):
+            self.append(rows.where(~rewritten), days)
+        if held:
+            kept = self._without(gone, held)
+            self._stage_and_apply(kept.unionByName(rows.where(rewritten)), held)
 
     def delete_keys(self, rows: DataFrame, keys: Sequence[str], days: Days | None = None) -> None:
         """Remove the stored rows, of `days` if given, that have the same `keys` as `rows`."""
-        self._finish_stopped_change()
-        if held := self._days_holding(rows, keys, days):
-            self.replace_days(self.read(held).join(rows, list(keys), "left_anti"), held)
+        self.finish_stopped_change()
+        gone, held = self._find(rows, keys, days)
+        if held:
+            self._stage_and_apply(self._without(gone, held), held)
 
     def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
         """Assign to the rows for which `where` is true, and return their number.
@@ -165,146 +161,170 @@ class DayTable:
         """
         if unknown := set(assignments) - set(self.schema.names):
             raise ValueError(f"no such columns: {sorted(unknown)}")
-        statement = f"SET {sorted((k, str(v)) for k, v in assignments.items())} WHERE {where}"
-        finished = self._finish_stopped_change()
-        if finished and finished.statement == statement:
-            return finished.affected
+        statement, stopped = describe_update(where, assignments), self._stopped_change()
+        self.finish_stopped_change()
+        if stopped and stopped.statement == statement:
+            return stopped.affected
         changed = {
             name: F.when(where, value.cast(self.schema[name].dataType)).otherwise(F.col(name))
             for name, value in assignments.items()
         }
-        days, affected = self._matches(where, changed.get(self.day, F.col(self.day)))
-        if affected:
-            rows = self.read(days).withColumns(changed)
-            self._stage_and_apply(rows, days, self.day in changed, statement, affected)
+        places = self._count(self.read().where(where), self._place(), self._place(**changed))
+        if affected := places.total() // 2:
+            rows = self._read_partitions(set(places)).withColumns(changed)
+            moves = not changed.keys().isdisjoint([self.day, *self.bucket_by])
+            self._stage_and_apply(rows, set(places), moves, statement, affected)
         return affected
 
     def delete(self, where: Column) -> int:
         """Remove the rows for which `where` is true, and return their number."""
-        self._finish_stopped_change()
-        days, affected = self._matches(where, F.col(self.day))
-        if affected:
-            self._stage_and_apply(self.read(days).where(~where.eqNullSafe(True)), days, mixed=False)
-        return affected
+        self.finish_stopped_change()
+        if places := self._count(self.read().where(where), self._place()):
+            kept = self._read_partitions(set(places)).where(~where.eqNullSafe(True))
+            self._stage_and_apply(kept, set(places), mixed=False)
+        return places.total()
+
+    def finish_stopped_change(self) -> None:
+        """Make the files hold what `read` shows, if the last change was cut short."""
+        if stopped := self._stopped_change():
+            self._apply(stopped)
 
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
     @property
-    def _superseded(self) -> "DayTable":
-        layout = schema_of(_PLACE, **{self.day: DATE})
-        return DayTable(self.spark, (self._root / "_superseded/rows").path, layout, self.day)
+    def _bucket_note(self) -> Location:
+        return self._root / "_buckets"
 
-    def _marked_days(self, among: Days | None) -> set[date | None]:
-        marked = self._superseded.days() if self.patchable else set()
-        return marked if among is None else marked.intersection(among)
+    def _bucket_count(self) -> int:
+        if not self.bucket_by:
+            return 1
+        return int(self._bucket_note.read_note()) if self._bucket_note.exists() else self.buckets
 
-    def _stored(self, days: Days | None) -> DataFrame:
-        """The stored rows of `days` that are not superseded; if patchable, with their place."""
-        wanted = [self._root] if days is None else map(self._folder, days)
-        if not (paths := [folder.path for folder in wanted if folder.exists()]):
-            return small_frame(self.spark, schema_of(self.schema, _PLACE))
-        reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
-        rows = reader.load(paths, self.format, self.schema)
-        if self.patchable:
-            rows = rows.selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _row")
-        if marked := self._marked_days(days):
-            gone = self._superseded.read(marked).toDF("_gone_file", "_gone_row", "_gone_day")
-            same = f"_file = _gone_file AND _row = _gone_row AND `{self.day}` <=> _gone_day"
-            rows = rows.join(broadcast_if_small(gone), F.expr(same), "left_anti")
-        return rows
-
-    def _patch(self, rows: DataFrame, keys: DataFrame, days: Days | None) -> None:
-        self._finish_stopped_change()
-        held = self._stored(days).join(broadcast_if_small(keys), keys.columns, "left_semi")
-        places, (count,) = materialize_measuring(held.select(self.day, *_PLACE.names), F.count("*"))
-        self.append(rows, days)
-        if count:
-            self._superseded.append(places, days)
-            self.compact(days, least_share=0.5)
-
-    def _rewrite(
-        self, rows: DataFrame, keys: Sequence[str], days: Days | None, replacing: DataFrame
-    ) -> None:
-        rewritten = self._days_holding(replacing, keys, days)
-        if days is None or not rewritten.issuperset(days):
-            self.append(rows.where(~on_days(self.day, rewritten)), days)
-        if rewritten:
-            kept = self.read(rewritten).join(replacing, list(keys), "left_anti")
-            new = project(rows, self.schema).where(on_days(self.day, rewritten))
-            self.replace_days(kept.unionByName(new), rewritten)
-
-    def _empty(self, days: Days) -> None:
-        for folder in map(self._folder, days):
-            if folder.exists():
-                nothing = small_frame(self.spark, self.schema).drop(self.day)
-                nothing.write.save(folder.path, self.format, "overwrite")
+    def _bucket(self, **changed: Column) -> Column:
+        """A row's bucket, or the one that it has once some columns are `changed`."""
+        key = [changed.get(n, F.col(n)).cast(self.schema[n].dataType) for n in self.bucket_by]
+        return F.pmod(F.xxhash64(*key), F.lit(self._bucket_count())).cast(INT) if key else F.lit(0)
+
+    def _place(self, **changed: Column) -> Column:
+        day = changed.get(self.day, F.col(self.day))
+        return F.struct(day.alias("day"), self._bucket(**changed).alias(_BUCKET))
+
+    def _with_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket())
+
+    def _all_of(self, days: Days) -> Partitions:
+        return set(product(days, range(self._bucket_count())))
+
+    def _within(self, partitions: Partitions) -> Column:
+        """Whether a row with its bucket lies in one of the partitions. It is never null."""
+        labels = ", ".join(f"'{day}/{n}'" if day else f"'{n}'" for day, n in partitions)
+        label = f"concat_ws('/', `{self.day}`, {_BUCKET})"
+        return F.expr(f"{label} IN ({labels})" if partitions else "false")
 
-    def _folder(self, day: date | None) -> Location:
+    def _folder(self, day: date | None, bucket: int | None = None) -> Location:
         week = monday_of(day).isoformat().replace("-", "") if day else _NULL_PARTITION
-        return self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
-
-    def _days_holding(
-        self, rows: DataFrame, keys: Sequence[str], among: Days | None = None
-    ) -> set[date | None]:
-        """The days of the stored rows that have the same keys as `rows`."""
-        return days_in(self.read(among).join(rows, list(keys), "left_semi"), self.day)
-
-    def _matches(self, where: Column, new_day: Column) -> tuple[set[date | None], int]:
-        """The days that the matching rows lie in or move to, and the number of those rows."""
-        places = self.read().where(where).select(F.explode(F.array(self.day, new_day)).alias("day"))
-        counts = rows_per_day(places, "day")
-        return set(counts), counts.total() // 2
-
-    def _by_day(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
-        """Shuffle rows of mixed days so that a small day gets one file and a large day many."""
+        folder = self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
+        return folder / f"{_BUCKET}={bucket}" if self.bucket_by and bucket is not None else folder
+
+    def _read_with_buckets(self, days: Days | None) -> DataFrame:
+        layout = schema_of(self.schema, **{_BUCKET: INT})
+        wanted = [self._root] if days is None else map(self._folder, days)
+        if paths := [folder.path for folder in wanted if folder.exists()]:
+            reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
+            rows = reader.load(paths, self.format, layout if self.bucket_by else self.schema)
+            rows = (rows if self.bucket_by else self._with_buckets(rows)).to(layout)
+        else:
+            rows = small_frame(self.spark, layout)
+        if stopped := self._stopped_change():
+            staged = self._with_buckets(stopped.rows(self.schema))
+            rows = rows.where(~self._within(stopped.partitions)).union(staged)
+        return rows if days is None else rows.where(on_days(self.day, days))
+
+    def _read_partitions(self, partitions: Partitions) -> DataFrame:
+        return self._read_with_buckets(_days_of(partitions)).where(self._within(partitions))
+
+    def _count(self, rows: DataFrame, *places: Column) -> Counter:
+        """How many of the rows' `places` fall in each partition."""
+        counts = rows.select(F.inline(F.array(*places))).groupBy("day", _BUCKET).count()
+        return Counter({(day, bucket): count for day, bucket, count in counts.collect()})
+
+    def _find(
+        self, rows: DataFrame, keys: Sequence[str], days: Days | None = None
+    ) -> tuple[DataFrame, Partitions]:
+        """The `keys` of the rows, ready for a join, and the partitions that hold any of them."""
+        days = self.days() if days is None else self.days().intersection(days)
+        if not days:
+            return rows.select(*keys), set()
+        # Keys that fix their bucket are looked for nowhere else.
+        bucket = self._bucket() if {*self.bucket_by} <= {*keys} else F.lit(None).cast(INT)
+        wanted, (size, buckets) = materialize_measuring(
+            rows.select(*keys), total_bytes(), F.collect_set(bucket)
+        )
+        wanted = F.broadcast(wanted) if (size or 0) <= BROADCAST_BYTES else wanted
+        stored = self._read_with_buckets(days)
+        stored = stored.where(F.col(_BUCKET).isin(buckets)) if buckets else stored
+        held = stored.join(wanted, list(keys), "left_semi").select(self.day, _BUCKET).distinct()
+        return wanted, set(map(tuple, held.collect()))
+
+    def _without(self, keys: DataFrame, partitions: Partitions) -> DataFrame:
+        return self._read_partitions(partitions).join(keys, keys.columns, "left_anti")
+
+    def _dealt(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
+        """Shuffle rows so that a small partition gets one file and a large one many."""
+        if self.bucket_by:
+            return self._with_buckets(rows).hint("rebalance", self.day, _BUCKET)
         return rows.hint("rebalance", self.day) if days is None or len(days) > 1 else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (
-            project(rows, self.schema)
-            .withColumn(_WEEK, week_table(F.col(self.day)))
-            .write.format(self.format)
-            .options(**format_options(self.format))
-            .partitionBy(_WEEK, self.day)
-        )
+        rows = project(rows, self.schema).withColumn(_WEEK, week_table(F.col(self.day)))
+        levels = [_WEEK, self.day]
+        if self.bucket_by:
+            if not self._bucket_note.exists():
+                self._bucket_note.write_note(str(self.buckets))
+            rows, levels = self._with_buckets(rows), [*levels, _BUCKET]
+        writer = rows.write.format(self.format).options(**format_options(self.format))
+        return writer.partitionBy(levels)
 
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _stage_and_apply(
-        self, rows: DataFrame, days: Days, mixed: bool, statement: str = "", affected: int = 0
+        self,
+        rows: DataFrame,
+        partitions: Partitions,
+        mixed: bool = True,
+        statement: str = "",
+        affected: int = 0,
     ) -> None:
         folder = StagingFolder.inside(self._root / "_staged")
-        change = _Change(folder, set(days), statement, affected)
+        change = _Change(folder, partitions, statement, affected)
         change.save(project(rows, self.schema))
         self._apply(change, mixed)
         folder.discard()
 
     def _apply(self, change: "_Change", mixed: bool = True) -> None:
-        """Copy a staged change into the table; its days need a shuffle only if they are `mixed`."""
+        """Copy a staged change into the table; its rows need a shuffle only if they are `mixed`."""
         rows = change.rows(self.schema)
-        self._overwrite(self._by_day(rows, change.days) if mixed else rows)
-        self._empty(change.days - days_in(rows, self.day))
+        self._overwrite(self._dealt(rows, _days_of(change.partitions)) if mixed else rows)
+        nothing = small_frame(self.spark, self.schema).drop(self.day)
+        for emptied in change.partitions - set(self._count(rows, self._place())):
+            if (folder := self._folder(*emptied)).exists():
+                nothing.write.save(folder.path, self.format, "overwrite")
         change.mark_applied()
 
     def _stopped_change(self) -> "_Change | None":
         changes = map(_Change.unapplied, (self._root / "_staged").children())
         return next(filter(None, changes), None)
 
-    def _finish_stopped_change(self) -> "_Change | None":
-        if stopped := self._stopped_change():
-            self._apply(stopped)
-        return stopped
-
 
 @dataclass(frozen=True)
 class _Change:
-    """The new content of some days. It counts once its note is written, until it is applied."""
+    """The new content of some partitions. It counts from its note's writing until it is applied."""
 
     folder: Location
-    days: set[date | None]
+    partitions: Partitions
     statement: str
     affected: int
 
@@ -313,12 +333,13 @@ class _Change:
         if (folder / "applied").exists() or not (folder / "note.json").exists():
             return None
         note = json.loads((folder / "note.json").read_note())
-        return cls(folder, set(map(_parse_day, note["days"])), note["statement"], note["affected"])
+        partitions = {(_parse_day(day), bucket) for day, bucket in note["partitions"]}
+        return cls(folder, partitions, note["statement"], note["affected"])
 
     def save(self, rows: DataFrame) -> None:
         rows.write.parquet((self.folder / "rows").path)
-        days = [str(day or _NULL_PARTITION) for day in self.days]
-        note = {"days": days, "statement": self.statement, "affected": self.affected}
+        partitions = [(str(day or _NULL_PARTITION), bucket) for day, bucket in self.partitions]
+        note = {"partitions": partitions, "statement": self.statement, "affected": self.affected}
         (self.folder / "note.json").write_note(json.dumps(note))
 
     def rows(self, schema: StructType) -> DataFrame:
@@ -328,5 +349,9 @@ class _Change:
         (self.folder / "applied").make_folder()
 
 
+def _days_of(partitions: Partitions) -> set[date | None]:
+    return {day for day, _ in partitions}
+
+
 def _parse_day(label: str) -> date | None:
     return None if label == _NULL_PARTITION else date.fromisoformat(label)

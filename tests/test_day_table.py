@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,17 +9,13 @@ from pyspark.sql import functions as F
 from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import DATE, LONG, TEXT, schema_of
 from cliptrail.sinks.day_table import DayTable
-from tests.helpers import assert_rows, write_files
+from tests.helpers import Stopped, assert_rows, write_files
 
 LAYOUT = schema_of(key=TEXT, day=DATE, value=LONG)
 SUNDAY, MONDAY, TUESDAY = (date(2025, 1, day) for day in (5, 6, 7))
 START = [("a", SUNDAY, 1), ("b", MONDAY, 2), (None, MONDAY, None), ("c", None, 3)]
 
 
-class Stopped(Exception):
-    pass
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     table = DayTable(spark, str(tmp_path / "table"), LAYOUT, "day")
@@ -148,35 +145,63 @@ def test_a_change_that_fails_while_it_is_computed_leaves_the_table_as_it_was(tab
     assert_holds(table, START)
 
 
-def test_replacing_one_row_of_a_patchable_table_writes_only_that_row(spark, table):
-    table, key = replace(table, patchable=True), F.col("id").cast("string").alias("key")
-    table.append(
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path / "keyed"), LAYOUT, "day", bucket_by=["key"])
+    table.append(rows_of(table, START))
+    return table
+
+
+def assert_files_hold(table, expected):
+    assert_holds(table, expected)
+    assert_rows(table.spark.read.parquet(table.path), "key day value", expected)
+
+
+def test_replacing_one_of_many_rows_rewrites_one_bucket(spark, bucketed):
+    key, root = F.col("id").cast("string").alias("key"), Path(bucketed.path)
+    bucketed.append(
         spark.range(50_000).select(key, F.lit(TUESDAY).alias("day"), F.lit(0).alias("value"))
     )
-    earlier_files = files_of(table, TUESDAY)
-    for value in (7, 8):
-        table.upsert(rows_of(table, [("5", TUESDAY, value)]), ["key"], [TUESDAY])
-    assert earlier_files < files_of(table, TUESDAY)
-    assert spark.read.parquet(table.path).count() == len(START) + 50_002
-    totals = F.count("*"), F.sum("value")
-    assert table.read([TUESDAY]).agg(*totals).first() == (50_000, 8)
-    table.compact()
-    plain = spark.read.parquet(table.path).where(F.col("day") == TUESDAY)
-    assert plain.agg(*totals).first() == (50_000, 8)
-
-
-def test_a_stopped_patch_loses_no_row_and_its_repeat_completes_it(table, monkeypatch):
-    table, append = replace(table, patchable=True), DayTable.append
-    new = [("b", MONDAY, 9), ("c", None, 9)]
-
-    def append_and_stop(*arguments):
-        append(*arguments)
-        monkeypatch.undo()
-        raise Stopped
+    for change, totals in [
+        (lambda: bucketed.upsert(rows_of(bucketed, [("5", TUESDAY, 7)]), ["key"]), (50_000, 7)),
+        (lambda: bucketed.update(F.col("value") == 7, {"value": F.lit(8)}), (50_000, 8)),
+        (lambda: bucketed.delete(F.col("value") == 8), (49_999, 0)),
+    ]:
+        before = set(root.rglob("*.parquet"))
+        change()
+        assert len({file.parent for file in before ^ set(root.rglob("*.parquet"))}) == 1
+        for rows in (bucketed.read(), spark.read.parquet(bucketed.path)):
+            day = rows.where(F.col("day") == TUESDAY)
+            assert day.agg(F.count("*"), F.sum("value")).first() == totals
+
+
+def test_a_row_whose_key_or_day_changes_is_found_in_its_new_bucket(bucketed):
+    changes = {"key": F.concat("key", F.lit("2")), "day": F.lit(TUESDAY)}
+    assert bucketed.update(F.col("value") > 0, changes) == 3
+    new = [(key, TUESDAY, 9) for key in ("a2", "b2", "c2", "d2")]
+    bucketed.upsert(rows_of(bucketed, new), ["key", "day"], [TUESDAY])
+    assert_files_hold(bucketed, [START[2], *new])
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_began_with(bucketed):
+    new = [("a", SUNDAY, 7), ("b", MONDAY, 8), ("c", None, 9)]
+    replace(bucketed, buckets=1000).upsert(rows_of(bucketed, new), ["key"])
+    assert_files_hold(bucketed, [START[2], *new])
 
-    monkeypatch.setattr(DayTable, "append", append_and_stop)
+
+def test_replacing_a_day_empties_the_buckets_that_get_no_row(bucketed):
+    bucketed.overwrite_days(rows_of(bucketed, [("z", MONDAY, 4)]))
+    bucketed.delete_keys(rows_of(bucketed, START[3:]), ["key"])
+    assert_files_hold(bucketed, [START[0], ("z", MONDAY, 4)])
+
+
+def test_a_stopped_upsert_of_buckets_neither_loses_nor_doubles_a_row(bucketed, monkeypatch):
+    new = [("b", MONDAY, 9), ("c", None, 9), ("d", TUESDAY, 9)]
+    stop_after_writing(monkeypatch, MONDAY)
     with pytest.raises(Stopped):
-        table.upsert(rows_of(table, new), ["key"])
-    assert_holds(table, [*START, *new])
-    table.upsert(rows_of(table, new), ["key"])
-    assert_holds(table, [START[0], START[2], *new])
+        bucketed.upsert(rows_of(bucketed, new), ["key"])
+    # Spark removes a partition's folder before it moves the new one in.
+    shutil.rmtree(next(Path(bucketed.path).glob("week_table=__*/*/bucket=*")))
+    assert_holds(bucketed, [START[0], START[2], *new])
+    bucketed.upsert(rows_of(bucketed, new), ["key"])
+    assert_files_hold(bucketed, [START[0], START[2], *new])

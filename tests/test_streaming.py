@@ -135,7 +135,7 @@ def test_a_late_page_joins_two_episodes_across_midnight(workspace, deliver):
     deliver(episodes.follow_block_episodes, POST_PAGES, first)
     assert workspace.block_episodes.read().count() == 4
     deliver(episodes.follow_block_episodes, POST_PAGES, [page(5, "u", None, fetched_at=moment(20))])
-    deliver(episodes.follow_block_episodes, POST_PAGES, [blocked(6, 5)], crash_after="replace_days")
+    deliver(episodes.follow_block_episodes, POST_PAGES, [blocked(6, 5)], crash_after="_overwrite")
     assert_rows(
         workspace.block_episodes.read(),
         "worker_id started_at ended_at pages urls",
