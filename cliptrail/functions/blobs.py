@@ -1,4 +1,6 @@
-"""File contents and response bodies."""
+"""File contents, response bodies and digests."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ def fingerprint(content: Column) -> list[Column]:
     return [F.length(content).cast("long").alias("length"), F.sha2(content, 256).alias("sha256")]
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns that, unlike `xxhash64`, notices which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def utf8_text(content: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
     return F.try_validate_utf8(content.cast("string"))

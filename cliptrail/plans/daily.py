@@ -3,19 +3,21 @@
 import logging
 from dataclasses import astuple, dataclass, fields
 from datetime import date, datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.blobs import row_digest
 from cliptrail.functions.dates import DEFAULT_ZONE, local_date
+from cliptrail.journal import Stages
 from cliptrail.operators.frames import small_frame
 from cliptrail.operators.worklist import due_on
 from cliptrail.plans.capture import capture_posts, stored_captures
 from cliptrail.plans.export import export_worklist
 from cliptrail.plans.transform import store_records
 from cliptrail.plans.workspace import Workspace
-from cliptrail.schemas import DATE, LONG, schema_of
+from cliptrail.schemas import DATE, LONG, POST_SNAPSHOTS, schema_of
 from cliptrail.sources.transports import PostTransport
 
 log = logging.getLogger(__name__)
@@ -44,29 +46,62 @@ def run_day(
     zone: str = DEFAULT_ZONE,
     external_captures: DataFrame | None = None,
     strict: bool = False,
+    resume: bool = True,
 ) -> DayCounts:
     """Run the date that `zone` has at `now`; the first stage that fails raises and ends the run.
 
-    The clock is not read again, so a run that passes midnight stays on its day. After a stop in
-    any stage, run it again: nothing stored is requested twice, and the load replaces the day.
+    The clock is not read again, so a run that passes midnight stays on its day. After a stop, run
+    it again: it goes on at the stage that failed, or at the first whose config or captures have
+    changed since, and gives the counts of an unbroken run. After a finished run, or without
+    `resume`, it starts over. Nothing stored is ever requested twice, and the load replaces the day.
     """
     day = local_date(now, zone)
-    due = due_on(config, day)
-    export_worklist(workspace, due, now, zone)
-    states = capture_posts(workspace, due, transport, external_captures, strict=strict, days=[day])
-    captures = stored_captures(workspace, external_captures, [day])
-    records = store_records(workspace, captures, due, [day])
-    workspace.post_snapshots.replace_days(records.drop("post_id").distinct(), [day])
-
-    counted = {
-        "due": due,
-        "quarantined": workspace.quarantine.read([day]),
-        "records": records,
-        "loaded": workspace.post_snapshots.read([day]),
+    due, stages = due_on(config, day), Stages(workspace.location(f"journal/runs/{day}"), resume)
+
+    def captures() -> DataFrame:
+        return stored_captures(workspace, external_captures, [day])
+
+    config_state, capture_state = cache(lambda: _state(due)), cache(lambda: _state(captures()))
+
+    def export() -> None:
+        export_worklist(workspace, due, now, zone)
+
+    def capture() -> dict[str, int]:
+        urls = capture_posts(
+            workspace, due, transport, external_captures, strict=strict, days=[day]
+        )
+        capture_state.cache_clear()
+        return dict(urls.groupBy("state").count().collect())
+
+    def transform() -> None:
+        store_records(workspace, captures(), due, [day], only_changes=True)
+
+    stages.run("export", export, config_state)
+    urls = stages.run("capture", capture, lambda: [strict, capture_state()])
+    stages.run("transform", transform, capture_state)
+    records = workspace.records.read([day]).select(*POST_SNAPSHOTS.names)
+    workspace.post_snapshots.replace_days(records.distinct(), [day])
+    counts = _report(workspace, day, {"due": config_state()["rows"], **urls})
+    stages.finish()
+    return counts
+
+
+def _state(rows: DataFrame) -> dict[str, int]:
+    """The number of rows and a checksum that does not depend on their order."""
+    checksum = F.sum(row_digest(rows.columns).cast("decimal(28)"))
+    count, total = rows.agg(F.count("*"), checksum).first()
+    return {"rows": count, "checksum": int(total or 0)}
+
+
+def _report(workspace: Workspace, day: date, known: dict[str, int]) -> DayCounts:
+    tables = {
+        "quarantined": workspace.quarantine,
+        "records": workspace.records,
+        "loaded": workspace.post_snapshots,
     }
-    labels = (rows.select(F.lit(name)) for name, rows in counted.items())
-    urls = states.select("state").replace("stored", "already_stored")
-    totals = dict(reduce(DataFrame.union, labels, urls).groupBy("state").count().collect())
+    labels = (table.read([day]).select(F.lit(name).alias("name")) for name, table in tables.items())
+    totals = dict(reduce(DataFrame.union, labels).groupBy("name").count().collect())
+    totals |= known | {"already_stored": known.get("stored", 0)}
     counts = DayCounts(day, *(totals.get(field.name, 0) for field in fields(DayCounts)[1:]))
     layout = schema_of(**{f.name: DATE if f.type is date else LONG for f in fields(DayCounts)})
     workspace.report(f"runs/{day}", small_frame(workspace.spark, layout, [astuple(counts)]))

@@ -1,8 +1,9 @@
 """Turn captures into flat records, setting aside those that cannot be used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptrail.functions.blobs import row_digest
 from cliptrail.functions.dates import on_days
 from cliptrail.operators.posts import (
     CAPTURE_KEY,
@@ -22,23 +23,30 @@ from cliptrail.sources.files import Files
 
 
 def store_records(
-    workspace: Workspace, captures: DataFrame, config: DataFrame, days: Days | None = None
+    workspace: Workspace,
+    captures: DataFrame,
+    config: DataFrame,
+    days: Days | None = None,
+    only_changes: bool = False,
 ) -> DataFrame:
     """Merge captures into `records` and `quarantine`; return the records of the days touched.
 
     A post's last capture decides which of the two tables holds it, in whatever order and batches
     the captures come. Giving the same capture again replaces its record, with the present config.
-    Pass the `days` of the captures where they are known.
+    Pass the `days` of the captures where they are known. For whole days that may be stored already,
+    `only_changes` reads their rows in order to write only those that differ.
     """
     records, quarantine = workspace.records, workspace.quarantine
     days = days_in(captures) if days is None else set(days)
     posts = transform(captures, config.where(on_days("job_date", days)))
-    for stored in (records, quarantine):
-        if days & stored.days():
-            posts = without_outdated(posts, stored.read(days))
+    in_use = [table for table in (records, quarantine) if days & table.days()]
+    for table in in_use:
+        posts = without_outdated(posts, table.read(days))
     posts = materialize(posts)
-    quarantine.upsert(posts.where(F.isnotnull("reason")), CAPTURE_KEY, days, replacing=posts)
-    records.upsert(posts.where(F.isnull("reason")), CAPTURE_KEY, days, replacing=posts)
+    for table, belongs in [(quarantine, F.isnotnull("reason")), (records, F.isnull("reason"))]:
+        compare = only_changes and table in in_use
+        changed = materialize(_differing(posts, belongs, table.read(days))) if compare else posts
+        table.upsert(changed.where(belongs), CAPTURE_KEY, days, replacing=changed)
     return records.read(days).select(*CAPTURE_KEY, *POST_RECORD.names)
 
 
@@ -68,3 +76,10 @@ def transform_folders(workspace: Workspace, capture_files: Files, config_files:
     workspace.flat_records.upsert(records, CAPTURE_KEY, days_in(posts), replacing=posts)
     workspace.report("written_records", records.groupBy("scrape_date").count())
     return records
+
+
+def _differing(posts: DataFrame, belongs: Column, stored: DataFrame) -> DataFrame:
+    """All posts but those that belong to a table and are `stored` there as they are."""
+    digest = row_digest(stored.columns)
+    held = stored.select(*CAPTURE_KEY, digest.alias("digest"))
+    return posts.withColumn("digest", F.when(belongs, digest)).join(held, held.columns, "left_anti")

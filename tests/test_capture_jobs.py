@@ -5,26 +5,31 @@ import json
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import pairwise
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
+from cliptrail.plans import daily
 from cliptrail.plans.archive import archive_covers
 from cliptrail.plans.capture import UrlsLeftError, capture_posts
 from cliptrail.plans.daily import DayCounts, run_day
 from cliptrail.schemas import API_RESPONSES, CAPTURES, JOB_CONFIG, POST_PAGES, POST_SNAPSHOTS
+from cliptrail.sinks.day_table import DayTable
 from cliptrail.sources import web
 from cliptrail.sources.transports import LiveImages, LivePosts, RecordedPosts
 from tests.helpers import (
     DAY,
     assert_rows,
     capture,
+    files_below,
     frame,
     page,
     page_html,
     photo_payload,
     response,
+    stopped_at,
     url,
     video_payload,
 )
@@ -120,6 +125,33 @@ def test_a_stopped_day_resumes_and_a_rerun_changes_nothing(workspace, config, ea
     assert_rows(workspace.read_report(f"runs/{DAY}"), "run_date loaded", [(DAY, 3)])
 
 
+def test_a_restart_after_a_failed_load_only_loads(workspace, config, earlier, recorded):
+    with stopped_at(DayTable, "replace_days", lambda table, *_: table == workspace.post_snapshots):
+        run_day(workspace, config, recorded, NOW, external_captures=earlier)
+    with pytest.MonkeyPatch.context() as patch:
+        for stage in ("export_worklist", "capture_posts", "store_records"):
+            patch.delattr(daily, stage)
+        counts = run_day(workspace, config, recorded, NOW, external_captures=earlier)
+    assert counts == DayCounts(DAY, 8, 1, 3, 1, 1, quarantined=1, records=3, loaded=3)
+
+    written = files_below(Path(workspace.records.path))
+    run_day(workspace, config, recorded, NOW, external_captures=earlier)
+    assert files_below(Path(workspace.records.path)) == written
+
+
+def test_a_restart_repeats_the_stages_whose_input_has_changed(spark, workspace, recorded):
+    def run(region, caption):
+        config = due(spark, [STORED]).withColumn("region", F.lit(region))
+        stored = frame(spark, CAPTURES, [capture(1, 1, photo_payload({"desc": caption}))])
+        run_day(workspace, config, recorded, NOW, external_captures=stored)
+
+    for changed in [("old", "new"), ("new", "old")]:
+        with stopped_at(daily, "_report"):
+            run("old", "old")
+        run(*changed)
+        assert_rows(workspace.post_snapshots.read(), "region desc", [changed])
+
+
 def test_live_requests_are_logged_retried_and_signed_in(spark, workspace, tmp_path):
     open_page, body, asked = PAGE.encode(), BODY.encode(), tmp_path / "asked"
     gated_page = page_html(video_payload({"serverABVersions": []})).encode()
