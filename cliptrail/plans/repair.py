@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match
 from cliptrail.functions.urls import post_id
+from cliptrail.journal import Backlog
 from cliptrail.operators.audits import classify_captures, find_id_mismatches, id_problem
 from cliptrail.operators.frames import small_frame
 from cliptrail.operators.joins import join_skewed
-from cliptrail.operators.posts import CAPTURE_KEY
+from cliptrail.operators.posts import CAPTURE_KEY, latest_captures, without_outdated
 from cliptrail.operators.worklist import listed_urls
-from cliptrail.plans.capture import stored_captures
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import LONG, schema_of
 from cliptrail.scratch import materialize
@@ -51,18 +51,22 @@ def requeue_captures(workspace: Workspace, config: DataFrame) -> DataFrame:
     """Remove the posts whose last capture of a day is unreadable or gated from that day's captures.
 
     Returns the due URLs that are pending again. The report `removed_captures` lists all that went,
-    due or not.
+    due or not. The list is saved first, so the run after a stop finishes and reports it, except for
+    posts that have been captured again since.
     """
-    classes = classify_captures(stored_captures(workspace, None))
-    bad = classes.where(F.col("label").isin(*REQUEUED_CLASSES))
-    workspace.report("removed_captures", bad.withColumnRenamed("label", "reason"))
-    removed = workspace.read_report("removed_captures")
-    days = days_in(removed)
-    for table in (workspace.captures, workspace.fetched_captures):
-        table.delete_keys(removed, CAPTURE_KEY, days)
+    stored = workspace.all_captures()
+    bad = classify_captures(stored).withColumnRenamed("label", "reason")
+    bad = bad.where(F.col("reason").isin(*REQUEUED_CLASSES))
+    backlog = Backlog(workspace.location("journal/requeue"), bad.schema)
+    listed = materialize(latest_captures(bad.union(without_outdated(backlog.unfinished(), stored))))
+    with backlog.working_on(listed):
+        days = days_in(listed)
+        for table in workspace.tables_behind("captures").values():
+            table.delete_keys(listed, CAPTURE_KEY, days)
+        workspace.report("removed_captures", listed)
     due = listed_urls(config).select("job_date", "share_url").distinct()
     return join_skewed(
         due.withColumn("post_id", post_id(F.col("share_url"))),
-        removed.withColumnRenamed("scrape_date", "job_date"),
+        listed.withColumnRenamed("scrape_date", "job_date"),
         ["job_date", "post_id"],
     ).select("job_date", "share_url", "post_id", "capture_id", "reason")

@@ -2,10 +2,15 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from cliptrail.operators.audits import find_id_mismatches
 from cliptrail.plans.repair import repair_ids, requeue_captures
+from cliptrail.plans.statements import delete_rows, update_rows
 from cliptrail.schemas import CAPTURES, JOB_CONFIG, POST_SNAPSHOTS
-from tests.helpers import DAY, assert_rows, capture, frame, url, video_payload
+from cliptrail.sinks.day_table import DayTable
+from tests.helpers import DAY, assert_rows, capture, frame, stopped_at, url, video_payload
 
 
 def test_a_second_audit_finds_only_what_the_repair_left(spark, workspace):
@@ -37,3 +42,41 @@ def test_bad_captures_leave_both_capture_tables_and_their_urls_are_pending(spark
         assert_rows(requeue_captures(workspace, config), "share_url capture_id reason", again)
         assert_rows(workspace.read_report("removed_captures"), "capture_id", removed)
         assert_rows(workspace.all_captures(), "capture_id", [(3,), (4,)])
+
+
+@pytest.fixture
+def store(spark, workspace):
+    def store(merged=(), fetched=()):
+        for table, rows in [(workspace.captures, merged), (workspace.fetched_captures, fetched)]:
+            table.append(frame(spark, table.schema, rows))
+
+    return store
+
+
+def test_a_requeue_stopped_between_the_tables_lets_no_earlier_capture_return(
+    spark, workspace, store
+):
+    store(merged=[capture(3, 1, "{"), capture(4, 2, "{")], fetched=[capture(1, 1, {})])
+    config = frame(spark, JOB_CONFIG, [{"job_date": DAY, "share_url": url(n)} for n in (1, 2)])
+    with stopped_at(DayTable, "delete_keys", lambda table, *_: table == workspace.fetched_captures):
+        requeue_captures(workspace, config)
+    store(fetched=[capture(9, 2, {})])
+    for removed in ([("1", 3, "unreadable")], []):
+        assert_rows(requeue_captures(workspace, config), "post_id capture_id reason", removed)
+        assert_rows(workspace.read_report("removed_captures"), "post_id capture_id reason", removed)
+        assert_rows(workspace.all_captures(), "capture_id", [(9,)])
+
+
+def test_statements_on_captures_reach_fetched_ones_and_apply_once_after_a_stop(workspace, store):
+    def renumber():
+        raised = {"capture_id": F.col("capture_id") + 10}
+        return update_rows(workspace, "captures", F.lit(True), raised)
+
+    store(merged=[capture(1, 1, {}), capture(2, 2, {})], fetched=[capture(3, 1, {})])
+    with stopped_at(DayTable, "update", lambda table, *_: table == workspace.fetched_captures):
+        renumber()
+    for numbers in ([11, 12, 13], [21, 22, 23]):
+        assert renumber() == 3
+        assert_rows(workspace.all_captures(), "capture_id", zip(numbers))
+    assert delete_rows(workspace, "captures", F.col("post_id") == "1") == 2
+    assert_rows(workspace.all_captures(), "post_id", [("2",)])
