@@ -1,18 +1,21 @@
 """Canonical JSON and YAML. Spark has no reader for general YAML, so that runs in Python tasks."""
 
+import io
 import json
 import sys
 from base64 import b64encode
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType
 
 from cliptrail.functions.json_values import MOST_LEVELS
+from cliptrail.schemas import TEXT, schema_of
 
 try:
     import yaml
@@ -37,33 +40,43 @@ _YAML_STRING = (
 _YAML_COMMENT = rf"#[^{_YAML_CONTROL}]*+"
 _YAML_LINE = rf"(?:- ++(?:{_YAML_STRING})(?: ++(?:{_YAML_COMMENT})?+)?+| *+(?:{_YAML_COMMENT})?+)"
 
-YAML_LEVELS = 400
-# Beyond so many zeros a number keeps its exponent.
-_PLAIN_ZEROS = 10_000
+# The C loader recurses, and would overflow its stack at a few times this depth.
+YAML_LEVELS = 10_000
+# As for a variant. A large exponent or nested aliases can make a few bytes print longer than this.
+LONGEST_DOCUMENT = 128 << 20
+
+
+class _TooLargeError(Exception):
+    """A valid value has no JSON form within the limits, or none at all, as it contains itself."""
 
 
 def canonical_json(compact: Column) -> Column:
     """Canonical form of `Json.source()`: keys sorted by code point, numbers short and plain.
 
-    Only the rare documents that Spark may not have printed that way already are sent to Python.
+    It is null where it would pass `LONGEST_DOCUMENT`. Only the rare documents that Spark may not
+    have printed that way already are sent to Python.
     """
 
-    def reprint(text: str) -> str:
-        return _dump(json.loads(text, parse_float=Decimal, parse_int=Decimal))
+    def reprint(text: str) -> str | None:
+        with suppress(_TooLargeError, InvalidOperation):
+            return _dump(json.loads(text, parse_float=Decimal, parse_int=Decimal))
 
-    @F.pandas_udf(StringType())
+    @F.pandas_udf(TEXT)
     def polish(texts: pd.Series) -> pd.Series:
         sys.setrecursionlimit(max(sys.getrecursionlimit(), 3 * MOST_LEVELS))
         return texts.map(reprint, na_action="ignore")
 
-    return F.coalesce(polish(F.when(compact.rlike(_NEEDS_POLISH), compact)), compact)
+    rough = compact.rlike(_NEEDS_POLISH)
+    return F.when(rough, polish(F.when(rough, compact))).otherwise(compact)
 
 
 def yaml_to_json(text: Column) -> Column:
-    """One YAML 1.1 document without custom tags as canonical JSON; null if it is not one."""
-    return _read_yaml(
-        text, lambda document, loader: _dump(yaml.load(document, loader)), StringType()
-    )
+    """One YAML 1.1 document without custom tags: its `value` as canonical JSON, or a `problem`.
+
+    That is `invalid`, `too_large` for a valid document that cannot be printed, or `too_deep` for
+    text beyond `YAML_LEVELS`, which is not read to its end.
+    """
+    return _read_yaml(text, lambda document, loader: _dump(yaml.load(document, loader)), TEXT)
 
 
 def block_sequence(text: Column) -> Column:
@@ -84,9 +97,9 @@ def block_sequence(text: Column) -> Column:
 
 
 def yaml_strings(text: Column) -> Column:
-    """Any YAML sequence as an array, with null for entries that are not strings.
+    """The `value` of a YAML sequence, with null for entries that are not strings, or a `problem`.
 
-    An empty document is an empty sequence; anything else gives null.
+    An empty document is an empty sequence. Other valid documents have neither value nor problem.
     """
 
     def entries(document: str, loader: type) -> list[str | None] | None:
@@ -95,7 +108,7 @@ def yaml_strings(text: Column) -> Column:
             return [entry.value if _is_scalar(entry, "str") else None for entry in node.value]
         return [] if node is None or _is_scalar(node, "null") else None
 
-    return _read_yaml(text, entries, ArrayType(StringType()))
+    return _read_yaml(text, entries, ArrayType(TEXT))
 
 
 def yaml_quote(text: Column) -> Column:
@@ -125,37 +138,70 @@ def _is_shallow(document: str, loader: type) -> bool:
 
 
 def _read_yaml(text: Column, convert: Callable[[str, type], object], result: DataType) -> Column:
-    def read(document: str) -> object:
+    def read(document: str | None) -> tuple[object, str | None]:
+        if not isinstance(document, str):
+            return None, None
         if yaml is None:
             raise ImportError("reading YAML needs the package PyYAML")
         loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
         try:
-            return convert(document, loader) if _is_shallow(document, loader) else None
-        except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError):
+            if _is_shallow(document, loader):
+                return convert(document, loader), None
+            return None, "too_deep"
+        except RecursionError:
+            return None, "too_deep"
+        except _TooLargeError:
+            return None, "too_large"
+        except (yaml.YAMLError, ValueError, LookupError, AttributeError):
             # Scalars that do not fit their tag, such as an impossible date, raise plain errors.
-            return None
+            return None, "invalid"
 
-    @F.pandas_udf(result)
-    def read_yaml(documents: pd.Series) -> pd.Series:
-        return documents.map(read, na_action="ignore")
+    @F.pandas_udf(schema_of(value=result, problem=TEXT))
+    def read_yaml(documents: pd.Series) -> pd.DataFrame:
+        sys.set_int_max_str_digits(0)
+        return pd.DataFrame(map(read, documents), columns=["value", "problem"])
 
     return read_yaml(text)
 
 
 def _dump(value: object) -> str:
+    """Canonical JSON. Open containers are kept on a list, so depth costs no stack."""
+    printed, unfinished = io.StringIO(), [_pieces(value)]
+    while unfinished:
+        match next(unfinished[-1], None):
+            case None:
+                unfinished.pop()
+            case str(piece):
+                printed.write(piece)
+            case inner:
+                unfinished.append(inner)
+        if printed.tell() > LONGEST_DOCUMENT or len(unfinished) > 10 * YAML_LEVELS:
+            raise _TooLargeError
+    return printed.getvalue()
+
+
+def _pieces(value: object) -> Iterator[str | Iterator]:
+    """A value's text, with the pieces of each value inside it still to be taken."""
     match value:
         case dict():
-            members = sorted({_as_text(key): _dump(item) for key, item in value.items()}.items())
-            return "{" + ",".join(f"{_dump(key)}:{item}" for key, item in members) + "}"
+            members = {_as_text(key): item for key, item in value.items()}
+            yield "{"
+            for number, key in enumerate(sorted(members)):
+                yield from ("," if number else "", _pieces(key), ":", _pieces(members[key]))
+            yield "}"
         case set():
-            return _dump(dict.fromkeys(value))
+            yield _pieces(dict.fromkeys(value))
         case list() | tuple():
-            return "[" + ",".join(map(_dump, value)) + "]"
+            yield "["
+            for number, item in enumerate(value):
+                yield from ("," if number else "", _pieces(item))
+            yield "]"
         case float() | Decimal():
-            return _plain_number(value)
+            yield _plain_number(value)
         case date() | bytes():
-            return _dump(_as_text(value))
-    return json.dumps(value, ensure_ascii=False)
+            yield _pieces(_as_text(value))
+        case _:
+            yield json.dumps(value, ensure_ascii=False)
 
 
 def _as_text(value: object) -> str:
@@ -175,7 +221,7 @@ def _plain_number(value: float | Decimal) -> str:
         return "null"
     if not number:
         return "0"
-    if abs(number.as_tuple().exponent) > _PLAIN_ZEROS + len(number.as_tuple().digits):
-        return str(number)
+    if abs(number.adjusted()) > LONGEST_DOCUMENT:
+        raise _TooLargeError
     digits = format(number, "f")
     return digits.rstrip("0").rstrip(".") if "." in digits else digits

@@ -158,7 +158,9 @@ class Json:
         return F.when(self._type_name() == type_name, self.cast(type_name))
 
 
-def parse_json(rows: DataFrame, column: str, exact_numbers: bool = False) -> tuple[DataFrame, Json]:
+def parse_json(
+    rows: DataFrame, column: str, exact_numbers: bool = False, set_aside: bool = False
+) -> tuple[DataFrame, Json]:
     """Parse a text column strictly. Gives the rows, with a working column, and the document.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
@@ -168,13 +170,15 @@ def parse_json(rows: DataFrame, column: str, exact_numbers: bool = False) -> tup
 
     A long text that fails is parsed again without the limits on strings, keys and numbers. Valid
     JSON that no variant can hold, over 128 MB or `MOST_LEVELS` deep, fails the job and is named.
+    With `set_aside` it is only unreadable, and `is_too_large` tells it from invalid text.
     With `exact_numbers`, `text` and `source` give every number's exact value.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(column)
     sealed = _sealed(column, seal.cast("string"), exact_numbers)
     wrapped = F.concat(F.lit("["), let(sealed, json_text.mark_long_keys), F.lit("]"))
-    again = _second_try(rows, column, F.get(F.from_json(wrapped, "array<variant>", _ROOMY), 0))
+    roomy = F.get(F.from_json(wrapped, "array<variant>", _ROOMY), 0)
+    again = _second_try(rows, column, roomy, set_aside)
     intact = F.filter(
         F.array(F.coalesce(F.try_parse_json(sealed), again)),
         lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == seal,
@@ -184,7 +188,9 @@ def parse_json(rows: DataFrame, column: str, exact_numbers: bool = False) -> tup
     return rows.withColumn(name, F.explode_outer(intact)), Json(F.col(name), "$[0]")
 
 
-def parse_list(rows: DataFrame, column: str, exact_numbers: bool = False) -> Column:
+def parse_list(
+    rows: DataFrame, column: str, exact_numbers: bool = False, set_aside: bool = False
+) -> Column:
     """The elements of a strictly valid JSON list as variants, and null for any other text.
 
     Each element becomes a variant of its own, so the list may be larger than a variant can be.
@@ -198,24 +204,27 @@ def parse_list(rows: DataFrame, column: str, exact_numbers: bool = False) -> Col
     def elements(text: Column) -> Column:
         return let(F.from_json(text, "array<array<variant>>", _ROOMY), if_intact)
 
-    again = _second_try(rows, column, elements(let(sealed, json_text.mark_long_keys)))
+    again = _second_try(rows, column, elements(let(sealed, json_text.mark_long_keys)), set_aside)
     return F.coalesce(elements(sealed), again)
 
 
+def is_too_large(text: Column) -> Column:
+    """Whether a text that could not be parsed is valid JSON all the same."""
+    # Only a single value is valid both as a member and as a list's content. It is only skipped.
+    probe = F.concat(F.lit('{"a":'), text, F.lit(',"b":['), text, F.lit('],"reached":'))
+    probe = F.concat(probe, F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.from_json(probe, "reached long", _WITHOUT_LIMITS)["reached"] == F.xxhash64(text)
+
+
 def _sealed(column: str, seal: Column, exact_numbers: bool) -> Column:
     sealed = F.concat(F.lit("["), F.col(column), F.lit(","), seal, F.lit("]"))
     return let(sealed, json_text.mark_numbers) if exact_numbers else sealed
 
 
-def _second_try(rows: DataFrame, column: str, parsed: Column) -> Column:
+def _second_try(rows: DataFrame, column: str, parsed: Column, set_aside: bool) -> Column:
     """`parsed` for a text that may have met a limit; an error if it is null for valid JSON."""
     text = F.col(column)
-    # Only a single value is valid both as a member and as a list's content. It is only skipped.
-    probe = F.concat(F.lit('{"a":'), text, F.lit(',"b":['), text, F.lit('],"reached":'))
-    probe = F.concat(probe, F.xxhash64(text).cast("string"), F.lit("}"))
-    is_valid = F.from_json(probe, "reached long", _WITHOUT_LIMITS)["reached"] == F.xxhash64(text)
     name = next((F.col(name) for name in _ROW_NAMES if name in rows.columns), text.substr(1, 80))
     refusal = F.raise_error(F.format_string("%s: valid JSON, but too large or deep to read", name))
-    return F.when(
-        F.octet_length(text) > _WITHIN_LIMITS, F.coalesce(parsed, F.when(is_valid, refusal))
-    )
+    checked = parsed if set_aside else F.coalesce(parsed, F.when(is_too_large(text), refusal))
+    return F.when(F.octet_length(text) > _WITHIN_LIMITS, checked)

@@ -1,18 +1,20 @@
 """Detecting a table schema from JSON records, all of which take part."""
 
 import re
+from collections.abc import Iterable, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.json_values import Json
+from cliptrail.scratch import broadcast_if_small
 
-# Wider tables are too slow to plan. Their rarest keys share one column, a map of variants.
-OWN_COLUMNS = 1000
-OTHER_KEYS = "other_keys"
-_LONGEST_NESTED_TYPE = 20_000
+# A key with more distinct names inside it is a dictionary, for which no struct could be planned.
+MOST_NESTED_NAMES = 2000
+_OPEN_TYPES = {"struct": "map<string,variant>", "array": "array<variant>"}
 
 # A key gets the first type that admits the kinds of all its non-null values, or else is a string.
 _ADMITTED_KINDS = {
@@ -25,7 +27,11 @@ _ADMITTED_KINDS = {
 
 
 def census(records: DataFrame) -> DataFrame:
-    """Per top-level key of the variant `record`: its type, and the records that fill it or not."""
+    """Per top-level key of the variant `record`: its type, and the records that fill it or not.
+
+    A key is `open_ended` if its values hold over `MOST_NESTED_NAMES` names. They are counted before
+    any type is merged, so no task gathers more than those.
+    """
     kind, filled = F.col("kind"), F.count_if(F.col("kind") != "null")
     data_type = first_match(
         (
@@ -34,64 +40,67 @@ def census(records: DataFrame) -> DataFrame:
         ),
         default="string",
     )
-    nested = F.when(kind.isin("object", "array"), F.col("value"))
     cells = records.select(F.explode(Json(F.col("record")).fields()).alias("column_name", "value"))
+    cells = with_evaluated(cells, "kind", Json(F.col("value")).fine_kind())
+    is_nested = kind.isin("object", "array")
+    typed = F.when(is_nested & F.isnull("names"), F.col("value"))
     return (
-        with_evaluated(cells, "kind", Json(F.col("value")).fine_kind())
+        cells.join(broadcast_if_small(_dictionaries(cells.where(is_nested))), "column_name", "left")
         .groupBy("column_name")
         .agg(
             data_type.alias("data_type"),
-            F.schema_of_variant_agg(nested).alias("nested_type"),
+            F.schema_of_variant_agg(typed).alias("nested_type"),
+            (F.count("names") > 0).alias("open_ended"),
             filled.alias("filled"),
         )
         .withColumn("nulls", records.agg(F.count("*")).scalar() - F.col("filled"))
     )
 
 
-def detected_schema(keys: DataFrame) -> T.StructType:
-    """The schema that a `census` describes.
+def schema_of_keys(keys: Iterable[Row], reserved: Sequence[str] = ()) -> T.StructType:
+    """The columns that some rows of a `census` describe.
 
-    Column names ignore case and keys do not, so a name that is taken gets underscores added. Each
-    field's metadata keeps its JSON `key`. Keys beyond the `OWN_COLUMNS` most filled go to the
-    column `OTHER_KEYS`, and a very wide nested value stays a variant.
+    Column names ignore case and keys do not, so a name that is taken or `reserved` gets underscores
+    added. Each field's metadata keeps its JSON `key`. An open-ended object is a map of variants,
+    and such a list holds variants.
     """
-    too_wide = F.length("nested_type") > _LONGEST_NESTED_TYPE
-    described = (
-        keys.withColumn("nested_type", F.when(too_wide, "VARIANT").otherwise(F.col("nested_type")))
-        .orderBy(F.desc("filled"), "column_name")
-        .take(OWN_COLUMNS + 1)
-    )
-    schema, taken = T.StructType(), {""}
-
-    def free_name(name: str) -> str:
+    schema, taken, parse = T.StructType(), {"", *reserved}, cache(T.DataType.fromDDL)
+    for key in sorted(keys, key=lambda key: key.column_name):
+        name, ddl = key.column_name, key.data_type
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        return name
-
-    for key in sorted(described[:OWN_COLUMNS]):
-        name = free_name(key.column_name)
-        ddl = key.nested_type if key.data_type in ("struct", "array") else key.data_type
-        ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", ddl)
-        schema.add(name, _storable(T.DataType.fromDDL(ddl)), metadata={"key": key.column_name})
-    if len(described) > OWN_COLUMNS:
-        others = T.MapType(T.StringType(), T.VariantType())
-        schema.add(free_name(OTHER_KEYS), others, metadata={OTHER_KEYS: True})
+        if ddl in _OPEN_TYPES:
+            ddl = _OPEN_TYPES[ddl] if key.open_ended else key.nested_type
+            ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", ddl)
+        schema.add(name, _storable(parse(ddl)), metadata={"key": key.column_name})
     return schema
 
 
 def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     """The variant `record` as the columns of `schema`. A value that does not fit fails the job."""
+    return typed_fields(records.select(Json(F.col("record")).fields().alias("fields")), schema)
+
+
+def typed_fields(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Like `typed_records` for the map of variants `fields`, after the columns in `keep`."""
 
     def column(field: T.StructField) -> Column:
-        if field.metadata.get(OTHER_KEYS):
-            own = [other.metadata["key"] for other in schema if other is not field]
-            return F.map_filter("fields", lambda key, _: ~key.isin(own)).alias(field.name)
         value = F.try_element_at("fields", F.lit(field.metadata.get("key", field.name)))
-        return value.cast(field.dataType).alias(field.name)
+        return value.cast(field.dataType).alias(field.name, metadata=field.metadata)
 
-    fields = with_evaluated(records, "fields", Json(F.col("record")).fields())
-    return fields.select(*map(column, schema))
+    return with_evaluated(rows, "fields", F.col("fields")).select(*keep, *map(column, schema))
+
+
+def _dictionaries(nested_cells: DataFrame) -> DataFrame:
+    """The keys with too many `names` inside."""
+    names = F.regexp_extract_all(F.schema_of_variant("value"), F.lit(r"((?:`[^`]*+`|\w)++):"), 1)
+    return (
+        nested_cells.select("column_name", F.explode(names).alias("name"))
+        .groupBy("column_name")
+        .agg(F.count_distinct("name").alias("names"))
+        .where(F.col("names") > MOST_NESTED_NAMES)
+    )
 
 
 def _storable(data_type: T.DataType) -> T.DataType:

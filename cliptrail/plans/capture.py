@@ -20,7 +20,7 @@ from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import CAPTURES
 from cliptrail.scratch import BROADCAST_BYTES, materialize, materialize_measuring, total_bytes
 from cliptrail.sinks.day_table import Days, DayTable, days_in
-from cliptrail.sources.capture_files import read_capture_files
+from cliptrail.sources.capture_files import as_captures, read_capture_files
 from cliptrail.sources.files import Files
 from cliptrail.sources.transports import PostTransport
 
@@ -112,9 +112,7 @@ def merge_captures(workspace: Workspace, writes: DataFrame) -> DataFrame:
 def pack_capture_files(workspace: Workspace, files: Files) -> DataFrame:
     """Merge the readable files of day folders into `captures`; return every file's status."""
     scanned = materialize(read_capture_files(files))
-    readable = scanned.where(F.col("status") == "ok").withColumns(
-        {"capture_id": F.xxhash64("path", "modified_at"), "stored_at": F.col("modified_at")}
-    )
+    readable = as_captures(scanned)
     _store_latest(workspace.captures, readable, days_in(readable))
     return scanned.withColumn("has_data", F.isnotnull("data")).drop("data", "modified_at")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptrail.functions.json_values import Json
-from cliptrail.operators.detection import census, detected_schema, typed_records
+from cliptrail.operators.detection import census, typed_records
 from cliptrail.plans.workspace import Workspace
 from cliptrail.scratch import materialize
+from cliptrail.sinks.wide_table import ROW_ID, WideTable
 from cliptrail.sources.files import Files, fail_on_any
 from cliptrail.sources.json_files import normalize_embedded_json, read_records
 
@@ -15,29 +16,37 @@ from cliptrail.sources.json_files import normalize_embedded_json, read_records
 def load_hits(workspace: Workspace, files: Files, schema: StructType | None = None) -> DataFrame:
     """Replace `search_hits` with all records, under `schema` or one detected from all of them.
 
-    Returns the census of the records' keys: column_name, data_type, filled and nulls.
+    A detected schema has a typed column for every key; see `hit_table`. Returns the census of the
+    records' keys: column_name, data_type, filled and nulls.
     """
-    records = materialize(read_records(files).select("record"))
-    keys = materialize(census(records))
-    schema = schema or detected_schema(keys)
+    row_id = F.monotonically_increasing_id().alias(ROW_ID)
+    records = materialize(read_records(files).select(row_id, "record"))
+    keys, table = materialize(census(records)), hit_table(workspace)
     if schema:
-        typed_records(records, schema).write.parquet(workspace.folder("search_hits"), "overwrite")
-    return keys.drop("nested_type")
+        typed_records(records, schema).write.parquet(table.path, "overwrite")
+    else:
+        table.write(records, keys)
+    return keys.select("column_name", "data_type", "filled", "nulls")
+
+
+def hit_table(workspace: Workspace) -> WideTable:
+    """The hits that were loaded under a detected schema."""
+    return WideTable(workspace.spark, workspace.folder("search_hits"))
 
 
 def load_hits_with_images(workspace: Workspace, files: Files, strict: bool = False) -> DataFrame:
     """Replace `search_hit_images` with the hits whose `images` is valid JSON, in canonical form.
 
-    The others go to the report `invalid_images` or, if `strict`, fail the load before it writes.
-    Returns path, pos, `valid` and `images` for every hit.
+    The others, and those too long to print, go to the report `invalid_images` or, if `strict`, fail
+    the load before it writes. Returns path, pos, `valid` and `images` for every hit.
     """
     hits = materialize(normalize_embedded_json(read_records(files, exact_numbers=True), "images"))
-    invalid = hits.where(~F.col("valid"))
+    invalid = hits.where(F.isnull("images"))
     if strict:
-        fail_on_any(invalid, "a hit's images are not valid JSON")
+        fail_on_any(invalid, "a hit's images are not valid JSON, or too long to print")
     as_found = Json(F.col("record")).at("images").text().alias("images")
-    workspace.report("invalid_images", invalid.select("path", "pos", as_found))
+    workspace.report("invalid_images", invalid.select("path", "pos", "valid", as_found))
     hit = Json(F.col("record")).source().alias("hit")
-    valid = hits.where("valid").select("path", "pos", hit, "images")
+    valid = hits.where(F.isnotnull("images")).select("path", "pos", hit, "images")
     valid.write.parquet(workspace.folder("search_hit_images"), "overwrite")
     return hits.drop("record")

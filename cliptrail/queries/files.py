@@ -23,7 +23,7 @@ def read_url_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = materialize(
         config_files.parse_url_lists(read_to_parse(spark, data_dir, "config_files"))
     )
-    unreadable = lists.where(F.isnull("urls")).select("path")
+    unreadable = lists.where(F.isnull("urls")).select("path", "problem")
     Workspace.scratch(spark, "url-lists").report("unreadable_url_lists", unreadable)
     return config_files.list_entries(lists)
 
@@ -41,8 +41,12 @@ def skipped_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Each JSON, YAML or text file as one document, null where its content is bad."""
-    return documents.load_documents(read_to_parse(spark, data_dir, "config_files"), strict)
+    """Each JSON, YAML or text file as one document. Those without one go to a report."""
+    files = read_to_parse(spark, data_dir, "config_files")
+    loaded = materialize(documents.load_documents(files, strict))
+    unread = loaded.where(F.isnull("document")).select("path", "problem")
+    Workspace.scratch(spark, "documents").report("unreadable_documents", unread)
+    return loaded.drop("problem")
 
 
 def scan_json_strict(spark: SparkSession, data_dir: str) -> DataFrame:

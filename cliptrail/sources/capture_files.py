@@ -7,17 +7,19 @@ from cliptrail.functions import paths
 from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.blobs import utf8_text
 from cliptrail.functions.json_text import member_text
-from cliptrail.functions.json_values import Json, parse_json
+from cliptrail.functions.json_values import Json, is_too_large, parse_json
 from cliptrail.sources.files import Files, binary_files
 
 ENDING = ".json"
+UNOPENED = "unopened"
 
 
 def parse_capture_files(files: Files) -> tuple[DataFrame, Json]:
     """The capture files with `scrape_date`, `post_id`, `status` and `share_url`, and the payload.
 
-    The status is ok, empty, unreadable or not_object; a bad file never stops the scan. Subfolders
-    and other endings are ignored.
+    The status is ok, empty, unreadable or not_object; too_large for valid JSON that no variant can
+    hold; and `UNOPENED` without a content. A bad file never stops the scan. Subfolders and other
+    endings are ignored.
     """
     path = F.col("path")
     name = paths.file_name(path)
@@ -27,10 +29,12 @@ def parse_capture_files(files: Files) -> tuple[DataFrame, Json]:
         .where(F.col("scrape_date").isNotNull())
         .withColumn("text", utf8_text(F.col("content")))
     )
-    parsed, document = parse_json(candidates, "text", exact_numbers=True)
+    parsed, document = parse_json(candidates, "text", exact_numbers=True, set_aside=True)
+    fault = F.when(is_too_large(F.col("text")), "too_large").otherwise("unreadable")
     status = first_match(
         [
-            (~document.readable() & (F.length("content") > 0), "unreadable"),
+            (F.isnull("content"), UNOPENED),
+            (~document.readable() & (F.length("content") > 0), fault),
             (document.is_empty(), "empty"),
             (~document.is_object(), "not_object"),
         ],
@@ -59,3 +63,10 @@ def read_capture_files(files: Files) -> DataFrame:
         F.nullif("data", F.lit("null")).alias("data"),
         "modified_at",
     )
+
+
+def as_captures(scanned: DataFrame) -> DataFrame:
+    """The readable files of `read_capture_files` as captures, written when last modified."""
+    return scanned.where(F.col("status") == "ok").withColumns(
+        {"capture_id": F.xxhash64("path", "modified_at"), "stored_at": F.col("modified_at")}
+    )

@@ -57,7 +57,7 @@ def read_config_lookup(files: Files) -> DataFrame:
 
 
 def parse_url_lists(files: Files) -> DataFrame:
-    """Each share_urls*.yaml file with its `urls`, which are null unless it is a YAML sequence.
+    """Each share_urls*.yaml file with its `urls`, or a `problem`: invalid, too_deep or no_list.
 
     Lists of one string a line, such as the exports, are read in the JVM. Only other YAML is parsed
     in Python.
@@ -66,7 +66,12 @@ def parse_url_lists(files: Files) -> DataFrame:
     lists = text_files(files, name.startswith("share_urls") & name.endswith(".yaml"))
     lists = with_evaluated(lists, "plain", block_sequence(F.col("content")))
     general = yaml_strings(F.when(F.isnull("plain"), F.col("content")))
-    return lists.select("path", F.coalesce("plain", general).alias("urls"))
+    problem = F.when(F.isnull("urls"), F.coalesce("general.problem", F.lit("no_list")))
+    return (
+        lists.withColumn("general", general)
+        .withColumn("urls", F.coalesce("plain", "general.value"))
+        .select("path", "urls", problem.alias("problem"))
+    )
 
 
 def list_entries(lists: DataFrame) -> DataFrame:

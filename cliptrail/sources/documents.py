@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.documents import canonical_json, yaml_to_json
-from cliptrail.functions.json_values import parse_json
+from cliptrail.functions.json_values import is_too_large, parse_json
 from cliptrail.scratch import materialize
 from cliptrail.sources.files import Files, fail_on_any, text_files
 
@@ -13,7 +13,9 @@ from cliptrail.sources.files import Files, fail_on_any, text_files
 def load_documents(files: Files, strict: bool = False) -> DataFrame:
     """Each file's `format` and `document`: canonical JSON for .json and .yaml, else its text.
 
-    Bad content gives a null document with `ok` false or, if `strict`, raises `BadFileError`.
+    A file without a document has a `problem` or, if `strict`, raises `BadFileError`. `ok` says
+    whether the content is valid: false if it is `invalid`, true if it is only `too_large` to hold,
+    and null if it is `too_deep` to tell.
     """
     path, content, form = F.col("path"), F.col("content"), F.col("format")
     by_ending = [(path.endswith(".json"), "json"), (path.endswith(".yaml"), "yaml")]
@@ -22,20 +24,29 @@ def load_documents(files: Files, strict: bool = False) -> DataFrame:
         .withColumn("format", first_match(by_ending, default="text"))
         .withColumn("json", F.when(form == "json", content))
     )
-    parsed, value = parse_json(labelled, "json", exact_numbers=True)
+    parsed, value = parse_json(labelled, "json", exact_numbers=True, set_aside=True)
     document = F.coalesce(
-        F.when(form == "text", content),
-        canonical_json(F.col("compact")),
-        yaml_to_json(F.when(form == "yaml", content)),
+        F.when(form == "text", content), canonical_json(F.col("compact")), "yaml.value"
+    )
+    too_large = F.isnotnull("compact") | is_too_large(F.col("json"))
+    problem = first_match(
+        [(F.isnotnull("document"), None), (too_large, "too_large")],
+        default=F.coalesce("yaml.problem", F.lit("invalid")),
+    )
+    ok = first_match(
+        [(F.col("problem") == "invalid", False), (F.col("problem") == "too_deep", None)], True
     )
     documents = (
         with_evaluated(parsed, "compact", value.source())
+        .withColumn("yaml", yaml_to_json(F.when(form == "yaml", content)))
         .withColumn("document", document)
-        .select("path", "format", F.isnotnull("document").alias("ok"), "document")
+        .withColumn("problem", problem)
+        .select("path", "format", ok.alias("ok"), "document", "problem")
     )
     if strict:
         documents = materialize(documents)
         fail_on_any(documents.where(~F.col("ok")), "the content is not valid for its format")
+        fail_on_any(documents.where(F.isnull("document")), "too large or deep to read")
     return documents
 
 

@@ -7,42 +7,48 @@ from pyspark.sql import functions as F
 
 from cliptrail.functions.binding import first_match, with_evaluated
 from cliptrail.functions.documents import canonical_json
-from cliptrail.functions.json_values import Json, parse_json, parse_list
+from cliptrail.functions.json_values import Json, is_too_large, parse_json, parse_list
 from cliptrail.functions.paths import depth, leading_folders
-from cliptrail.operators.detection import census, detected_schema, typed_records
+from cliptrail.operators.detection import census, schema_of_keys, typed_records
 from cliptrail.operators.joins import join_skewed
 from cliptrail.scratch import materialize
 from cliptrail.sources.files import Files, fail_on_any, text_files
 
-FILE_PROBLEMS = ("bad_json", "not_records")
+FILE_PROBLEMS = ("bad_json", "not_records", "too_large")
 
 
 def read_elements(
-    files: Files, keep: Sequence[str] = ("path",), exact_numbers: bool = False
+    files: Files,
+    keep: Sequence[str] = ("path",),
+    exact_numbers: bool = False,
+    set_aside: bool = False,
 ) -> DataFrame:
     """One row per list element, as the variant `record` at `pos`; an object is a list of one.
 
     `problem` is null for objects and `not_object` for other elements. A file without elements
     gives one row without `pos`, whose problem is `bad_json`, `not_records` or `empty_list`.
+    A record that fits no variant fails the job or, with `set_aside`, makes its file `too_large`.
     """
     texts = text_files(files).withColumn("is_list", F.col("content").rlike(r"\A\s*+\["))
     texts = texts.withColumn("single", F.when(~F.col("is_list"), F.col("content")))
-    listed = F.when(F.col("is_list"), parse_list(texts, "content", exact_numbers))
-    parsed, document = parse_json(with_evaluated(texts, "listed", listed), "single", exact_numbers)
+    listed = F.when(F.col("is_list"), parse_list(texts, "content", exact_numbers, set_aside))
+    texts = with_evaluated(texts, "listed", listed)
+    parsed, document = parse_json(texts, "single", exact_numbers, set_aside)
     elements = F.when(document.is_object(), F.array(document.variant())).otherwise(F.col("listed"))
     record = Json(F.col("record"))
     problem = first_match(
         [
             (record.is_object(), None),
             (F.isnotnull("pos"), "not_object"),
-            (~F.col("readable"), "bad_json"),
+            (F.isnotnull("fault"), F.col("fault")),
             (F.col("is_list"), "empty_list"),
         ],
         default="not_records",
     )
+    fault = F.when(is_too_large(F.col("content")), "too_large").otherwise("bad_json")
     return (
-        parsed.withColumn("readable", document.readable() | F.isnotnull("listed"))
-        .select(*keep, "readable", "is_list", F.posexplode_outer(elements).alias("pos", "record"))
+        parsed.withColumn("fault", F.when(~document.readable() & F.isnull("listed"), fault))
+        .select(*keep, "fault", "is_list", F.posexplode_outer(elements).alias("pos", "record"))
         .select(*keep, "pos", "record", problem.alias("problem"))
     )
 
@@ -57,7 +63,7 @@ def read_hits(files: Files) -> DataFrame:
     """One row per search hit, and one with only `path` and `problem` per unusable file."""
     hit = Json(F.col("record"))
     return (
-        read_elements(files)
+        read_elements(files, set_aside=True)
         .where(F.isnull("problem") | F.col("problem").isin(*FILE_PROBLEMS))
         .select(
             "path",
@@ -74,6 +80,7 @@ def normalize_embedded_json(records: DataFrame, key: str) -> DataFrame:
     """Add each record's `key` as a column of canonical JSON, and whether it is `valid`.
 
     A string must itself hold JSON; any other value stands for itself, and a missing one is null.
+    A valid value whose canonical form is too long to print is null.
     """
     embedded = F.coalesce(Json(F.col("record")).at(key).text(), F.lit("null"))
     rows = with_evaluated(records, "embedded", embedded)
@@ -89,7 +96,7 @@ def read_json_table(files: Files) -> DataFrame:
     elements = materialize(read_elements(files))
     fail_on_any(elements.where(F.col("problem") != "empty_list"), "not a record or a list of them")
     records = elements.where(F.isnull("problem"))
-    return typed_records(records, detected_schema(census(records)))
+    return typed_records(records, schema_of_keys(census(records).toLocalIterator()))
 
 
 def read_prefixes_strictly(files: Files, prefix_depth: int) -> tuple[DataFrame, DataFrame]:

@@ -83,8 +83,10 @@ def test_yaml_documents(spark):
         "b: '5'\na: [yes, ~, 0x10, 1.50]": '{"a":[true,null,16,1.5],"b":"5"}',
         "2024-01-02: 2024-01-03\n1: é": '{"1":"é","2024-01-02":"2024-01-03"}',
     }
-    invalid = ["[a, b", "a: 1\n---\nb: 2", "!custom x", "2024-13-45", "&a [*a]", None]
-    assert_maps(spark, yaml_to_json, valid | dict.fromkeys(invalid))
+    invalid = ["[a, b", "a: 1\n---\nb: 2", "!custom x", "2024-13-45"]
+    problems = dict.fromkeys(invalid, "invalid") | {"&a [*a]": "too_large", None: None}
+    expected = {text: (valid.get(text), problems.get(text)) for text in valid | problems}
+    assert_maps(spark, yaml_to_json, expected)
 
 
 @given(st.lists(st.text(max_size=8), min_size=100, max_size=100))

@@ -8,13 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cliptrail.functions.documents import YAML_LEVELS
 from cliptrail.functions.json_text import member_text
 from cliptrail.functions.json_values import MOST_LEVELS, Json, parse_json
-from cliptrail.operators.detection import OWN_COLUMNS
 from cliptrail.operators.posts import extract_paths, flatten_captures
-from cliptrail.plans.search_hits import load_hits
 from cliptrail.schemas import CAPTURES
 from cliptrail.sources import documents, json_files
+from cliptrail.sources.config_files import parse_url_lists
+from cliptrail.sources.files import BadFileError
 from tests.helpers import assert_maps, assert_rows, capture, frame, photo_payload, text_table
 from tests.test_json_values import VALUES
 
@@ -55,8 +56,10 @@ def test_valid_json_that_no_variant_holds_is_named_and_broken_json_is_reported(s
     depth = 10 * MOST_LEVELS
     broken = json_files.read_hits(text_table(spark, {"open": "[" * depth}))
     assert_rows(broken, "problem", [("bad_json",)])
+    deep = text_table(spark, {"deep.json": "[" * depth + "]" * depth})
+    assert_rows(json_files.read_hits(deep), "path problem", [("deep.json", "too_large")])
     with pytest.raises(Exception, match="deep.json: valid JSON"):
-        json_files.read_hits(text_table(spark, {"deep.json": "[" * depth + "]" * depth})).collect()
+        json_files.read_records(deep).collect()
 
 
 def test_a_long_key_keeps_its_name(spark):
@@ -94,9 +97,26 @@ def test_a_member_keeps_its_own_text(spark, pairs):
     assert_maps(spark, lambda text: member_text(text, "data"), expected)
 
 
-def test_any_number_of_keys_is_counted_and_loaded(spark, workspace):
-    hits = [{"common": 1, f"key{number}": number} for number in range(10_000)]
-    assert load_hits(workspace, text_table(spark, {"hits": json.dumps(hits)})).count() == 10_001
-    table = spark.read.parquet(workspace.folder("search_hits"))
-    totals = table.agg(F.sum("common"), F.sum(F.size("other_keys"))).first()
-    assert totals == (10_000, 10_001 - OWN_COLUMNS)
+def test_numbers_are_printed_plainly_until_memory_forbids_and_then_the_file_is_named(spark):
+    contents = {"long.json": "[1e10002, 1e-20000]", "endless.json": "1e999999999"}
+    files = text_table(spark, contents | {"absurd.json": "1e" + "9" * 30})
+    expected = [(True, f"[1{'0' * 10_002},0.{'0' * 19_999}1]", None)]
+    expected += [(True, None, "too_large")] * 2
+    assert_rows(documents.load_documents(files), "ok document problem", expected)
+    with pytest.raises(BadFileError, match="absurd.json: too large"):
+        documents.load_documents(files, strict=True)
+
+
+def test_deep_yaml_reads_like_deep_json_and_is_never_called_invalid(spark):
+    def nested(levels):
+        return "[" * levels + "]" * levels
+
+    contents = {"a.json": nested(401), "a.yaml": nested(401)}
+    contents["share_urls.yaml"] = nested(YAML_LEVELS)
+    expected = [(path, True, text, None) for path, text in contents.items()]
+    contents |= {"share_urls_2.yaml": nested(YAML_LEVELS + 1), "b.json": nested(YAML_LEVELS)}
+    expected += [("share_urls_2.yaml", None, None, "too_deep"), ("b.json", True, None, "too_large")]
+    files = text_table(spark, contents)
+    assert_rows(documents.load_documents(files), "path ok document problem", expected)
+    lists = parse_url_lists(files).orderBy("path").select("urls", "problem")
+    assert lists.collect() == [([None], None), (None, "too_deep")]
