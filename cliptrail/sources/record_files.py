@@ -1,45 +1,40 @@
 """Flat post records that wait for their load: <root>/<Monday>/<day>/.../<name>.json.
 
 The transform's own files are read too: <root>/week_table=<week>/scrape_date=<day>/<name>.json, with
-one record on each line.
+one record on each line. Spark scans those line by line, so several tasks share a large one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from cliptrail.functions.binding import first_match
+from cliptrail.functions.blobs import utf8_text
 from cliptrail.functions.dates import parse_padded_date
 from cliptrail.functions.json_values import Json
 from cliptrail.functions.paths import segment
+from cliptrail.functions.urls import percent_decode
 from cliptrail.operators.frames import enforce_schema
 from cliptrail.schemas import BOOLEAN, FLAG, POST_RECORD, POST_SNAPSHOTS
 from cliptrail.sources.files import Files, text_files
 from cliptrail.sources.json_files import read_elements
+from cliptrail.storage import Location, literal_path
 
-_PARTITION = "scrape_date="
+_WEEK, _DAY = "week_table=", "scrape_date="
+_TABLE_NOTES = {"_SUCCESS", "_buckets", "_staged", "_temporary"}
 
 
 def read_record_files(files: Files, strays: bool = False) -> DataFrame:
     """Every entry of every record file: path, scrape_date, `problem` and the 36 typed columns.
 
     `problem` is null for a record, `empty_record` for {}, and otherwise as in `read_elements`.
-    With `strays`, a .json file outside any day folder gives one entry, `no_day_folder`.
+    With `strays`, a .json file outside any day folder gives an entry, `no_day_folder`.
     """
-    path, content = F.col("path"), F.col("content")
-    day = parse_padded_date(F.regexp_replace(segment(path, 3), f"^{_PARTITION}", ""))
-    by_line = segment(path, 3).startswith(_PARTITION) & content.isNotNull()
-    documents = first_match(
-        [
-            (F.isnull("scrape_date"), F.array(F.lit(None))),
-            (by_line, F.array_remove(F.split(content, "\n"), "")),
-        ],
-        default=F.array(content),
-    )
-    dated = (
-        text_files(files, path.endswith(".json") & (day.isNotNull() | F.lit(strays)))
-        .withColumn("scrape_date", day)
-        .withColumn("content", F.explode(documents))
+    path = F.col("path")
+    day = parse_padded_date(F.regexp_replace(segment(path, 3), f"^{_DAY}", ""))
+    wanted = path.endswith(".json") & (day.isNotNull() | F.lit(strays))
+    documents = _scan_folder(files, wanted) if isinstance(files, str) else _split(files, wanted)
+    dated = documents.withColumns(
+        {"scrape_date": day, "content": F.when(day.isNotNull(), F.col("content"))}
     )
     record = Json(F.col("record"))
 
@@ -52,7 +47,8 @@ def read_record_files(files: Files, strays: bool = False) -> DataFrame:
         return value.text()
 
     stray = F.when(F.isnull("scrape_date"), "no_day_folder")
-    cells = read_elements(dated, keep=["path", "scrape_date"], exact_numbers=True).select(
+    elements = read_elements(dated, ["path", "scrape_date"], exact_numbers=True, set_aside=True)
+    cells = elements.select(
         "path",
         "scrape_date",
         F.coalesce(stray, "problem", F.when(record.is_empty(), "empty_record")).alias("problem"),
@@ -73,3 +69,31 @@ def file_report(entries: DataFrame) -> DataFrame:
         F.count_if(F.col("problem") == "empty_record").alias("empty_records"),
         F.min("problem").alias("problem"),
     )
+
+
+def _split(files: Files, wanted: Column) -> DataFrame:
+    """Rows (path, content) for whole files, and for each line of the transform's files."""
+    content = F.col("content")
+    by_line = segment(F.col("path"), 3).startswith(_DAY) & content.isNotNull()
+    parts = F.when(by_line, F.array_remove(F.split(content, "\n"), "")).otherwise(F.array(content))
+    return text_files(files, wanted).select("path", F.explode(parts).alias("content"))
+
+
+def _scan_folder(folder: str, wanted: Column) -> DataFrame:
+    """What `_split` gives for a folder, without holding any of the transform's files whole."""
+    spark = SparkSession.active()
+    root = Location(spark, Location(spark, folder).qualified())
+    if not root.children(_WEEK):
+        return _split(folder, wanted)
+    file = percent_decode(F.col("_metadata.file_path"))
+    path = F.concat(F.lit(f"{root.name}/{_WEEK}"), F.substring_index(file, f"/{_WEEK}", -1))
+    lines = (
+        spark.read.options(lineSep="\n", recursiveFileLookup=True)
+        .text(f"{literal_path(root.path)}/{_WEEK}*")
+        .where(F.octet_length("value") > 0)
+        .select(path.alias("path"), utf8_text(F.col("value")).alias("content"))
+        .where(wanted)
+    )
+    if all(entry.name.startswith(_WEEK) or entry.name in _TABLE_NOTES for entry in root.children()):
+        return lines
+    return lines.union(_split(folder, wanted & ~segment(F.col("path"), 2).startswith(_WEEK)))

@@ -1,13 +1,21 @@
 """The captures here are made up, and some are broken on purpose."""
 
+import json
+import re
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from cliptrail.plans import load
 from cliptrail.plans.capture import merge_captures
 from cliptrail.plans.current_posts import current_state, merge_visits
 from cliptrail.plans.transform import store_records
 from cliptrail.schemas import CAPTURES, JOB_CONFIG, POST_SNAPSHOTS
-from tests.helpers import DAY, assert_rows, capture, frame, url
+from cliptrail.session import setting
+from cliptrail.sources.files import read_folder
+from cliptrail.sources.record_files import file_report, read_record_files
+from tests.helpers import DAY, assert_rows, bag, capture, frame, url, write_files
+from tests.test_plan_shapes import plan_of
 
 NEXT_DAY = date(2025, 1, 9)
 
@@ -65,3 +73,25 @@ def test_merging_visits_again_counts_none_twice(spark, workspace):
             "share_url first_date last_date visits metrics_date plays likes",
             [("a", DAY, NEXT_DAY, 2, DAY, 5, 1), ("b", DAY, DAY, 1, DAY, 3, 7)],
         )
+
+
+def test_several_tasks_share_a_large_part_file_with_the_same_rows_and_report(spark, tmp_path):
+    lines = [json.dumps({"desc": f"caption\r\u2028 {n}"}, ensure_ascii=False) for n in range(3000)]
+    part = "re[c]ords/week_table=20250106/scrape_date=2025-01-08/bucket=3/part 한%20.json"
+    write_files(tmp_path, {part: "\n".join([*lines, "", "{}", '{"cut'])})
+    folder = str(tmp_path / "re[c]ords")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10k"):
+        entries = read_record_files(folder, strays=True)
+        assert not re.search("Python|Arrow|ExistingRDD", plan_of(entries))
+        assert entries.select(F.spark_partition_id()).distinct().count() > 5
+        as_one_cell = read_record_files(read_folder(spark, folder))
+        assert bag(entries.collect()) == bag(as_one_cell.collect())
+
+    others = {"re[c]ords/stray.json": "{}", "re[c]ords/week/2025-01-08/1.json": '{"desc":\n""}'}
+    write_files(tmp_path, others)
+    reported = [(3000, 1, "bad_json"), (0, 0, "no_day_folder"), (1, 0, None)]
+    assert_rows(
+        file_report(read_record_files(folder, strays=True)),
+        "path records empty_records problem",
+        [(path, *facts) for path, facts in zip([part, *others], reported, strict=True)],
+    )
