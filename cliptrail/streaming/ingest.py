@@ -1,20 +1,27 @@
 """Streams that fill the capture, record and weekly tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cliptrail.functions.dates import week_table
+from cliptrail.functions.dates import week_label, week_table
+from cliptrail.functions.paths import folder_day, segment
 from cliptrail.operators.frames import add_up
 from cliptrail.operators.ordering import first_per_key
 from cliptrail.operators.posts import CAPTURE_KEY, WRITE_ORDER
 from cliptrail.plans.transform import store_records
 from cliptrail.plans.workspace import Workspace
-from cliptrail.schemas import POST_RECORD
+from cliptrail.schemas import POST_RECORD, STORE_OBJECTS
 from cliptrail.scratch import materialize
 from cliptrail.sinks.day_table import days_in
+from cliptrail.sources.capture_files import ENDING, UNOPENED, as_captures, read_capture_files
+from cliptrail.sources.files import Folder
 from cliptrail.sources.record_files import file_report, read_record_files, usable_records
+from cliptrail.stores.tasks import Store
 from cliptrail.streaming.feeds import start_job
+from cliptrail.streaming.folders import watch_day_folders
 
 
 def ingest_captures(
@@ -29,6 +36,35 @@ def ingest_captures(
     return start_job(workspace, "ingest_captures", captures, apply_batch, interval)
 
 
+def ingest_capture_files(
+    workspace: Workspace, root: str, since: date | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Add to `captures` the files that arrive as <root>/raw/<Monday>/<day>/<post id>.json.
+
+    A post that its day already has is not stored again. `arrived_files` gives every file's status,
+    and a file is opened again only if it changes or could not be opened. Every batch lists all day
+    folders, or those from `since` on, so a file may arrive any time later.
+    """
+    store, seen = Store.at(workspace.spark, f"{root}/raw"), workspace.arrived_files
+    path, day, version = F.col("path"), F.col("scrape_date"), STORE_OBJECTS.names
+    stream = (
+        watch_day_folders(workspace.spark, store, str(since or ""))
+        .withColumn("scrape_date", folder_day(path))
+        .where(path.endswith(ENDING) & (segment(path, 2) == week_label(day)))
+    )
+
+    def apply_batch(listed: DataFrame) -> None:
+        known = seen.read().where((F.col("status") != UNOPENED) & (day >= since if since else True))
+        arrived = materialize(listed.join(known, version, "left_anti"))
+        if days := days_in(arrived):
+            scanned = materialize(read_capture_files(Folder(store, arrived).whole(lenient=True)))
+            workspace.captures.append_new(as_captures(scanned), ["post_id"], days, nulls=False)
+            statuses = arrived.join(scanned.select("path", "status"), "path")
+            seen.append_new(statuses, [*version, "status"], days)
+
+    return start_job(workspace, "ingest_capture_files", stream, apply_batch, interval)
+
+
 def maintain_records(
     workspace: Workspace, captures: DataFrame, config: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
