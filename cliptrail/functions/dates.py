@@ -34,6 +34,12 @@ def utc_timestamp(instant: datetime) -> Column:
     return F.lit(instant.isoformat()).cast("timestamp_ntz")
 
 
+def utc_clock(instant: Column) -> Column:
+    """`utc_timestamp` for a column of Spark's zoned type."""
+    elapsed = F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return utc_timestamp(datetime(1970, 1, 1)) + elapsed
+
+
 def on_days(column: str, days: Collection[date | None]) -> Column:
     """Whether a date column is one of `days`, which may include None. It is never null itself."""
     dates = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))

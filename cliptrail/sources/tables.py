@@ -3,10 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cliptrail.functions.paths import segment
-from cliptrail.functions.urls import percent_decode
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import TABLES
 from cliptrail.storage import Location
@@ -35,18 +32,6 @@ def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores, rows.columns[0])
 
 
-def read_parquet_prefix(spark: SparkSession, prefix: str, pattern: str = "*.parquet") -> DataFrame:
-    """All Parquet files below a prefix as one table, aligned by column name.
-
-    `folder` is the name of the folder that a row was read from. Folder markers and other objects
-    that do not match `pattern` are skipped.
-    """
-    rows = spark.read.parquet(
-        prefix, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return rows.withColumn("folder", percent_decode(segment(F.col("_metadata.file_path"), -2)))
-
-
 def run_sql(
     spark: SparkSession,
     statement: str,

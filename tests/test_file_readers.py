@@ -15,7 +15,8 @@ from cliptrail.schemas import LONG, TEXT, schema_of
 from cliptrail.sources import config_files, documents, json_files, record_files
 from cliptrail.sources.capture_files import read_capture_files
 from cliptrail.sources.files import BadFileError, read_folder
-from cliptrail.sources.tables import read_parquet_prefix, run_sql
+from cliptrail.sources.parquet_exports import read_parquet_prefix
+from cliptrail.sources.tables import run_sql
 from tests import brute_force
 from tests.helpers import DAY, assert_rows, evaluate, text_table, write_files
 
