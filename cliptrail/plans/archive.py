@@ -1,28 +1,74 @@
 """Keep raw files and cover images in tables, where millions of them are cheap to list and read."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliptrail.functions.blobs import fingerprint
 from cliptrail.functions.paths import content_type
 from cliptrail.operators.assets import cover_urls, settle_downloads
 from cliptrail.operators.waves import in_waves
 from cliptrail.plans.workspace import Workspace
+from cliptrail.schemas import LONG, TEXT, schema_of
 from cliptrail.scratch import materialize, scratch_folder
-from cliptrail.sources.files import Files, binary_files
+from cliptrail.sources.files import Files, Folder, cut_into_chunks
 from cliptrail.sources.transports import ImageTransport
+from cliptrail.storage import Location, StagingFolder
+from cliptrail.stores.connection import Digest, deliver
+from cliptrail.stores.tasks import Rows, Store, map_rows
+
+PREFIX = "archive/"
+
+_READ_BACK = schema_of(name=TEXT, content_type=TEXT, length=LONG, sha256=TEXT, error=TEXT)
+
 
+def pack_files(workspace: Workspace, files: Files, prefix: str = PREFIX) -> None:
+    """Store files, byte for byte, in `file_archive` as <prefix><path>, replacing equal names.
 
-def pack_files(workspace: Workspace, files: Files, prefix: str = "archive/") -> None:
-    """Store files, byte for byte, in `file_archive` as <prefix><path>, replacing equal names."""
-    entries = binary_files(files).select(
-        F.concat(F.lit(prefix), "path").alias("name"),
+    A folder's files are streamed into chunk rows, so they may be larger than any task's memory.
+    """
+    if isinstance(files, str):
+        folder = Folder.listed(workspace.spark, files)
+        files, chunks = folder.files, folder.chunks()
+    else:
+        chunks = cut_into_chunks(files)
+    name = F.concat(F.lit(prefix), "path").alias("name")
+    entries = chunks.select(
+        "*",
+        name,
         content_type(F.col("path")).alias("content_type"),
-        *fingerprint(F.col("content")),
-        "content",
         F.col("modified_at").cast("date").alias("file_date"),
     )
-    workspace.file_archive.upsert(entries, ["name"])
+    workspace.file_archive.upsert(entries, ["name"], replacing=files.select(name))
+
+
+def verify_files(workspace: Workspace, prefix: str = "") -> DataFrame:
+    """Read back the archived files whose name has the prefix, and describe the bytes found.
+
+    Gives name, content_type, length and sha256, or an `error` that names the first bad chunk.
+    """
+
+    def verify(chunks: Rows) -> Rows:
+        return _each_file(chunks, lambda _, pieces: Digest(pieces))
+
+    return _map_files(workspace, prefix, verify)
+
+
+def unpack_files(workspace: Workspace, folder: str, prefix: str = PREFIX) -> DataFrame:
+    """Write the files named <prefix><path> as <folder>/<path>; describe them as `verify_files`.
+
+    A damaged file is not written, and an existing one is not replaced; both get an `error`.
+    """
+    store = Store.at(workspace.spark, folder)
+    staged = StagingFolder.inside(Location(workspace.spark, folder) / "_staged")
+    restore = partial(_restore, store=store, prefix=prefix, drafts=f"_staged/{staged.name}")
+    try:
+        return materialize(_map_files(workspace, prefix, restore))
+    finally:
+        staged.discard()
 
 
 def archive_covers(
@@ -55,3 +101,46 @@ def archive_covers(
         workspace.spark.read.parquet(refusals), allowMissingColumns=True
     )
     return covers.join(outcomes, "url", "left").fillna({"outcome": "not_fetched"})
+
+
+def _map_files(workspace: Workspace, prefix: str, work: Callable[[Rows], Rows]) -> DataFrame:
+    """Give `work` each file's chunks in order. Only files of several chunks are shuffled."""
+    chunks = workspace.file_archive.read().where(F.col("name").startswith(prefix))
+    is_whole = (F.col("chunk") == 0) & F.col("last")
+    divided = chunks.where(~is_whole).repartition("name")
+    in_order = divided.sortWithinPartitions("name", "modified_at", "chunk")
+    whole = map_rows(chunks.where(is_whole), work, _READ_BACK)
+    return whole.union(map_rows(in_order, work, _READ_BACK))
+
+
+def _each_file(chunks: Rows, consume: Callable[[dict, Iterator[bytes]], Digest]) -> Rows:
+    for _, own in groupby(chunks, itemgetter("name", "modified_at")):
+        first = next(own)
+        try:
+            outcome = consume(first, _checked(chain([first], own))).cells()
+        except OSError as error:
+            outcome = {"error": str(error)}
+        yield {"name": first["name"], "content_type": first["content_type"], **outcome}
+
+
+def _checked(chunks: Rows) -> Iterator[bytes]:
+    """A file's bytes, as long as they agree with its running digest."""
+    digest, is_complete = Digest(), False
+    for number, chunk in enumerate(chunks):
+        digest.add(chunk["content"])
+        if digest.cells()["sha256"] != chunk["sha256"]:
+            raise OSError(f"chunk {number} is missing or damaged")
+        is_complete = chunk["last"]
+        yield chunk["content"]
+    if not is_complete:
+        raise OSError("the last chunk is missing")
+
+
+def _restore(chunks: Rows, store: Store, prefix: str, drafts: str) -> Rows:
+    with store.connect() as files:
+
+        def write(first: dict, pieces: Iterator[bytes]) -> Digest:
+            path = first["name"].removeprefix(prefix)
+            return deliver(files, path, pieces, drafts, first["modified_at"])
+
+        yield from _each_file(chunks, write)

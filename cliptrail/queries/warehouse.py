@@ -7,12 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliptrail.functions.blobs import fingerprint
 from cliptrail.functions.payloads import NO_CREATE_TIME
 from cliptrail.operators.batching import BATCH_BYTES, CHUNK_ROWS, assign_batches, json_size
 from cliptrail.operators.frames import add_up, small_frame, sum_or_zero
 from cliptrail.operators.ordering import number_rows
-from cliptrail.plans.archive import pack_files
+from cliptrail.plans.archive import pack_files, unpack_files, verify_files
 from cliptrail.plans.search_hits import load_hits, load_hits_with_images
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import LONG, schema_of
@@ -126,9 +125,14 @@ def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the raw capture files into an archive table; describe the bytes read back."""
     workspace = Workspace.scratch(spark, "archive")
     pack_files(workspace, read_table(spark, data_dir, "capture_files"))
-    return workspace.file_archive.read().select(
-        "name", "content_type", *fingerprint(F.col("content"))
-    )
+    return verify_files(workspace).drop("error")
+
+
+def restore_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw capture files and write them out again; describe each restored file."""
+    workspace = Workspace.scratch(spark, "restore")
+    pack_files(workspace, read_table(spark, data_dir, "capture_files"))
+    return unpack_files(workspace, workspace.folder("restored"))
 
 
 def size_batches(
