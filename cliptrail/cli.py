@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliptrail import queries
-from cliptrail.functions.dates import DEFAULT_ZONE, local_date
-from cliptrail.plans import archive, capture, inventory, load, repair, transform
+from cliptrail.functions.dates import DEFAULT_ZONE, local_date, on_days
+from cliptrail.plans import archive, capture, imports, inventory, load, mirror, repair, transform
 from cliptrail.plans.daily import run_day
 from cliptrail.plans.export import export_worklist
+from cliptrail.plans.statements import delete_rows, update_rows
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import TABLES
+from cliptrail.scratch import materialize
 from cliptrail.session import build_session
-from cliptrail.sinks.day_table import days_in
+from cliptrail.sinks.day_table import BUCKETS, days_in
+from cliptrail.sources.external import ExternalTable
 from cliptrail.sources.tables import read_table, run_sql
 from cliptrail.sources.transports import (
     LiveImages,
@@ -52,8 +55,10 @@ OPTIONS = {
     "statement": {"help": "SQL over the tables; :name marks a parameter"},
     "table": {"choices": Workspace.table_names(), "metavar": "table", "help": "%(choices)s"},
     "folder": {"help": "the folder of files to read"},
+    "target": {"help": "the folder to write files to"},
     "--tables": {"required": True, "help": "a folder of NAME.parquet tables, or a workspace"},
     "--workspace": {"required": True, "help": "the folder for the job's tables and reports"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "buckets a day in new keyed tables"},
     "--configs": {"required": True, "help": "the folder of exported configs"},
     "--now": {"type": datetime.fromisoformat, "help": "an instant with UTC offset (default: now)"},
     "--zone": {"default": DEFAULT_ZONE, "help": "the time zone whose date is run"},
@@ -66,6 +71,13 @@ OPTIONS = {
     "--set": {"action": "append", "required": True, "metavar": "COLUMN=SQL"},
     "--prefix": {"default": "", "help": "list only the names that start with this text"},
     "--strict": {"action": "store_true", "help": "fail if any URL stays without a capture"},
+    "--start-over": {"action": "store_true", "help": "do not resume a stopped run"},
+    "--format": {"help": "an outside table's data source, such as orc, jdbc or table"},
+    "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "--days": {"type": date.fromisoformat, "nargs": 2, "required": True, "metavar": "DAY"},
+    "--since": {"type": date.fromisoformat, "help": "leave out the day folders before this date"},
+    "--skip-digests": {"action": "store_true", "help": "do not read files that the mirror had"},
+    "--table-name": {"default": "exports", "help": "write the table <name>.parquet"},
     "--load": {"action": "store_true", "help": "then load these days into the weekly tables"},
     "--replace": {"action": "store_true", "help": "replace the days instead of appending to them"},
     "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up)"},
@@ -86,30 +98,37 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run one day: select the due posts, capture, transform and load them."""
-    workspace = Workspace(spark, args.workspace)
+    workspace = _workspace(spark, args)
     earlier = _input_tables(spark, args).get("captures")
     now = args.now or datetime.now(UTC)
-    config = read_table(spark, args.tables, "job_config")
+    config, resume = _config(workspace, args), not args.start_over
     transport = _post_transport(workspace, local_date(now, args.zone), args)
-    print(run_day(workspace, config, transport, now, args.zone, earlier, args.strict))
+    print(run_day(workspace, config, transport, now, args.zone, earlier, args.strict, resume))
+
+
+def _import_config(spark: SparkSession, args: Arguments) -> None:
+    """Refresh a range of days in the workspace's config from an outside warehouse."""
+    if not args.format:
+        raise SystemExit("name the warehouse's data source with --format")
+    counts = imports.import_config(_workspace(spark, args), _external(args), *args.days)
+    print(f"{counts.total()} visits imported")
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the day's config and URL list."""
-    config = read_table(spark, args.tables, "job_config")
-    now = args.now or datetime.now(UTC)
-    export_worklist(Workspace(spark, args.workspace), config, now, args.zone)
+    workspace, now = _workspace(spark, args), args.now or datetime.now(UTC)
+    export_worklist(workspace, _config(workspace, args), now, args.zone)
 
 
 def _pack(spark: SparkSession, args: Arguments) -> None:
     """Merge day folders with one capture file per post into the capture table."""
-    statuses = capture.pack_capture_files(Workspace(spark, args.workspace), args.folder)
+    statuses = capture.pack_capture_files(_workspace(spark, args), args.folder)
     statuses.groupBy("status").count().show()
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
     """Turn day folders with one capture file per post into flat records."""
-    workspace = Workspace(spark, args.workspace)
+    workspace = _workspace(spark, args)
     records = transform.transform_folders(workspace, args.folder, args.configs)
     if args.load:
         load.load_snapshots(workspace, workspace.flat_records.read(days_in(records)), replace=True)
@@ -117,65 +136,82 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load day folders of record files, or a workspace's flat_records, into the weekly tables."""
-    load.load_record_files(Workspace(spark, args.workspace), args.folder, args.replace)
+    load.load_record_files(_workspace(spark, args), args.folder, args.replace)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Reload every day that has captures into the weekly tables."""
-    config = read_table(spark, args.tables, "job_config")
-    external = _input_tables(spark, args).get("captures")
-    load.backfill(Workspace(spark, args.workspace), config, external)
+    workspace = _workspace(spark, args)
+    load.backfill(workspace, _config(workspace, args), _input_tables(spark, args).get("captures"))
 
 
 def _dedupe(spark: SparkSession, args: Arguments) -> None:
     """Remove full-row duplicates from the weekly tables."""
-    workspace = Workspace(spark, args.workspace)
+    workspace = _workspace(spark, args)
     load.remove_duplicates(workspace, workspace.post_snapshots.read())
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Correct the post ids in the weekly tables, and delete the rows without a URL."""
-    repair.repair_ids(Workspace(spark, args.workspace)).groupBy("action").count().show()
+    repair.repair_ids(_workspace(spark, args)).groupBy("action").count().show()
 
 
 def _requeue(spark: SparkSession, args: Arguments) -> None:
     """Remove unreadable and gated captures, so that the next run requests their posts again."""
-    config = read_table(spark, args.tables, "job_config")
-    _deliver(repair.requeue_captures(Workspace(spark, args.workspace), config), args)
+    workspace = _workspace(spark, args)
+    _deliver(repair.requeue_captures(workspace, _config(workspace, args)), args)
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
     """Change the rows of a workspace's table for which a condition holds."""
-    assignments = {name.strip(): F.expr(sql) for name, sql in (s.split("=", 1) for s in args.set)}
-    table = getattr(Workspace(spark, args.workspace), args.table)
-    print(f"{table.update(F.expr(args.where), assignments)} rows updated")
+    assignments = {name.strip(): F.expr(sql) for name, sql in _pairs(args.set).items()}
+    count = update_rows(_workspace(spark, args), args.table, F.expr(args.where), assignments)
+    print(f"{count} rows updated")
 
 
 def _delete(spark: SparkSession, args: Arguments) -> None:
     """Remove the rows of a workspace's table for which a condition holds."""
-    table = getattr(Workspace(spark, args.workspace), args.table)
-    print(f"{table.delete(F.expr(args.where))} rows deleted")
-
-
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Drop the superseded rows from the files of a workspace's table."""
-    getattr(Workspace(spark, args.workspace), args.table).compact()
+    print(f"{delete_rows(_workspace(spark, args), args.table, F.expr(args.where))} rows deleted")
 
 
 def _inventory(spark: SparkSession, args: Arguments) -> None:
     """List a folder tree or store prefix into the workspace's table store_objects."""
-    objects = inventory.take_inventory(Workspace(spark, args.workspace), args.folder, args.prefix)
+    objects = inventory.take_inventory(_workspace(spark, args), args.folder, args.prefix)
     print(f"{objects.count()} objects listed")
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
-    """Pack a folder of small files into the archive table."""
-    archive.pack_files(Workspace(spark, args.workspace), args.folder)
+    """Pack a folder of files of any size into the archive table."""
+    archive.pack_files(_workspace(spark, args), args.folder)
+
+
+def _verify(spark: SparkSession, args: Arguments) -> None:
+    """Read the archive back and check every file against its digests."""
+    _fail_on_errors(materialize(archive.verify_files(_workspace(spark, args))), args)
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Write the archived files out to a folder."""
+    _fail_on_errors(archive.unpack_files(_workspace(spark, args), args.target), args)
+
+
+def _mirror(spark: SparkSession, args: Arguments) -> None:
+    """Copy the day folders that a mirror lacks, and finish those that an earlier copy began."""
+    since, digests = args.since or mirror.FIRST_FOLDER, not args.skip_digests
+    files = mirror.mirror_folders(spark, args.folder, args.target, since, digest_present=digests)
+    files.groupBy("action").count().show()
+    _fail_on_errors(files, args)
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Combine Parquet exports whose column types differ into one table of the workspace."""
+    rows = imports.consolidate_exports(_workspace(spark, args), args.folder, args.table_name)
+    print(f"{rows.count()} rows as {rows.schema.simpleString()}")
 
 
 def _covers(spark: SparkSession, args: Arguments) -> None:
     """Archive the cover images of the posts in the weekly tables."""
-    workspace = Workspace(spark, args.workspace)
+    workspace = _workspace(spark, args)
     if args.live:
         transport = LiveImages(_client(args))
     else:
@@ -189,7 +225,15 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     start, layout, fixed = STREAMS[args.job]
     feed = read_feed(spark, args.folder, TABLES[layout])
     tables = [read_table(spark, args.tables, name) for name in fixed]
-    start(Workspace(spark, args.workspace), feed, *tables, args.interval).awaitTermination()
+    start(_workspace(spark, args), feed, *tables, args.interval).awaitTermination()
+
+
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Store the capture files that arrive below a folder as raw/<Monday>/<day>/<id>.json."""
+    workspace = _workspace(spark, args)
+    job = ingest.ingest_capture_files(workspace, args.folder, args.since, args.interval)
+    job.awaitTermination()
+    workspace.arrived_files.read().groupBy("status").count().show()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -201,15 +245,21 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Answer a SQL statement."""
-    parameters = dict(pair.split("=", 1) for pair in args.param)
-    _deliver(run_sql(spark, args.statement, parameters, _input_tables(spark, args)), args)
+    """Answer a SQL statement. An outside table, given with --format, is named `source`."""
+    tables = _input_tables(spark, args)
+    if args.format:
+        tables["source"] = _external(args).read(spark)
+    _deliver(run_sql(spark, args.statement, _pairs(args.param), tables), args)
 
 
 _LIVE = "--live --rate --workers --wave"
 
 COMMANDS = {
-    "daily": (_daily, f"--tables --workspace --now --zone {_LIVE} --detail-url --strict"),
+    "daily": (
+        _daily,
+        f"--tables --workspace --now --zone {_LIVE} --detail-url --strict --start-over",
+    ),
+    "import-config": (_import_config, "--format --option --days --workspace"),
     "export": (_export, "--tables --workspace --now --zone"),
     "pack": (_pack, "folder --workspace"),
     "transform": (_transform, "folder --configs --workspace --load"),
@@ -220,13 +270,17 @@ COMMANDS = {
     "requeue": (_requeue, "--tables --workspace --output"),
     "update": (_update, "table --set --where --workspace"),
     "delete": (_delete, "table --where --workspace"),
-    "compact": (_compact, "table --workspace"),
     "inventory": (_inventory, "folder --prefix --workspace"),
     "archive": (_archive, "folder --workspace"),
+    "verify": (_verify, "--workspace --output"),
+    "restore": (_restore, "target --workspace --output"),
+    "mirror": (_mirror, "folder target --since --skip-digests --output"),
+    "consolidate": (_consolidate, "folder --table-name --workspace"),
     "covers": (_covers, f"--tables --workspace {_LIVE}"),
     "stream": (_stream, "job folder --tables --workspace --interval"),
+    "watch": (_watch, "folder --since --workspace --interval"),
     "query": (_query, "name --tables --output"),
-    "sql": (_sql, "statement --tables --param --output"),
+    "sql": (_sql, "statement --tables --param --format --option --output"),
 }
 
 
@@ -236,7 +290,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands.add_parser("list", help="Show the named queries and what each gives.")
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in options.split():
+        for option in options.replace("--workspace", "--workspace --buckets").split():
             command.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
 
@@ -250,6 +304,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     run(build_session(), args)
 
 
+def _workspace(spark: SparkSession, args: Arguments) -> Workspace:
+    return Workspace(spark, args.workspace, args.buckets)
+
+
+def _config(workspace: Workspace, args: Arguments) -> DataFrame:
+    """The days that were imported into the workspace, and the input table's other days."""
+    imported = workspace.job_config
+    if not (days := imported.days()):
+        return read_table(workspace.spark, args.tables, "job_config")
+    if (given := _input_tables(workspace.spark, args).get("job_config")) is None:
+        return imported.read()
+    return imported.read().union(given.where(~on_days(imported.day, days)))
+
+
+def _external(args: Arguments) -> ExternalTable:
+    return ExternalTable(args.format, _pairs(args.option))
+
+
+def _pairs(texts: Sequence[str]) -> dict[str, str]:
+    return dict(text.split("=", 1) for text in texts)
+
+
 def _input_tables(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
     present = {entry.name for entry in Location(spark, args.tables).children()}
     given = {
@@ -277,3 +353,13 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
         result.write.parquet(args.output)
     else:
         result.show()
+
+
+def _fail_on_errors(files: DataFrame, args: Arguments) -> None:
+    """Save a report on files if asked to, and end with a failure if any has an `error`."""
+    if args.output:
+        files.write.parquet(args.output)
+    failed = files.where(F.isnotnull("error"))
+    if count := failed.count():
+        failed.show(truncate=False)
+        raise SystemExit(f"{count} files failed")

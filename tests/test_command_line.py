@@ -4,8 +4,17 @@ from pathlib import Path
 import pytest
 
 from cliptrail import cli
-from cliptrail.schemas import CAPTURES
-from tests.helpers import DAY, assert_rows, capture, frame, photo_payload, url, write_files
+from cliptrail.schemas import CAPTURES, JOB_CONFIG
+from tests.helpers import (
+    DAY,
+    assert_rows,
+    capture,
+    files_below,
+    frame,
+    photo_payload,
+    url,
+    write_files,
+)
 
 DAY_FOLDER = "2025-01-06/2025-01-08"
 
@@ -136,3 +145,38 @@ def test_transform_load_and_sql_commands_work_on_one_workspace(spark, workspace,
             [command, subject, "--tables", workspace.root, "--output", str(tmp_path / command)]
         )
         assert sorted(spark.read.parquet(str(tmp_path / command)).collect()) == expected
+
+
+def test_imported_days_override_the_input_table(spark, workspace, data_dir, tmp_path, capsys):
+    outside = frame(spark, JOB_CONFIG, [{"job_date": DAY, "share_url": "imported"}])
+    outside.write.orc(str(tmp_path / "orc"))
+    source = ["--format", "orc", "--option", f"path={tmp_path / 'orc'}"]
+    run(workspace, "import-config", *source, "--days", DAY, DAY)
+    run(workspace, "export", "--tables", data_dir, "--now", f"{DAY}T00:00Z")
+    (url_list,) = Path(workspace.root).rglob("*.yaml")
+    assert url_list.read_text() == '- "imported"\n'
+    cli.main(["sql", "SELECT upper(share_url) FROM source", "--tables", data_dir, *source])
+    assert "IMPORTED" in capsys.readouterr().out
+
+
+def test_raw_files_are_mirrored_watched_archived_and_restored(workspace, tmp_path):
+    files = {f"raw/{DAY_FOLDER}/1.json": b'{"data": {}}'}
+    write_files(tmp_path / "live", files)
+    cli.main(["mirror", str(tmp_path / "live"), str(tmp_path / "copy"), "--since", str(DAY)])
+    run(workspace, "watch", tmp_path / "copy", "--buckets", 1)
+    assert [path.name for path in Path(workspace.captures.path).glob("*/*/*")] == ["bucket=0"]
+    run(workspace, "archive", tmp_path / "copy/raw")
+    run(workspace, "verify")
+    run(workspace, "restore", tmp_path / "restored")
+    assert files_below(tmp_path / "restored") == files
+    run(workspace, "update", "file_archive", "--set", "content='damaged'", "--where", "true")
+    with pytest.raises(SystemExit, match="1 files failed"):
+        run(workspace, "verify")
+
+
+def test_exports_are_consolidated_under_the_given_name(spark, workspace, tmp_path, capsys):
+    for value in ("1", "'two'"):
+        spark.sql(f"SELECT {value} AS n").write.parquet(str(tmp_path / "exports"), mode="append")
+    run(workspace, "consolidate", tmp_path / "exports", "--table-name", "numbers")
+    assert capsys.readouterr().out == "2 rows as struct<n:string>\n"
+    assert_rows(spark.read.parquet(workspace.folder("numbers.parquet")), "n", [("1",), ("two",)])
