@@ -100,9 +100,11 @@ class _Partition:
             loads[assigned[letter]] += count
         return cls(size, assigned)
 
-    def part_of(self, letter: Column) -> Column:
+    def parts_of(self, letters: Column) -> Column:
+        """The part of each code point in a text."""
         codes = "".join(chr(self.size + part) for part in self.assigned.values())
-        return F.ascii(F.translate(letter, "".join(self.assigned), codes)) % self.size
+        coded = F.split(F.translate(letters, "".join(self.assigned), codes), "")
+        return F.transform(coded, lambda code: F.ascii(code) % self.size)
 
 
 def _near_pairs(words: DataFrame, parts: int, bucket_words: int, keep: Keep) -> DataFrame:
@@ -135,13 +137,15 @@ def _near_pairs(words: DataFrame, parts: int, bucket_words: int, keep: Keep) ->
 
 
 def _vectors(words: DataFrame, partition: _Partition) -> DataFrame:
-    """Add each word's vector: by `parts` as sorted letters, and folded into 64 `bits`.
+    """Add each word's vector: as the `hashes` of its parts, and folded into 64 `bits`.
 
     Folding never widens a Hamming distance. One edit changes the `sums` of code points in exactly
     the parts that it touches.
     """
     in_order = F.array_join(F.sort_array(F.split("word", "")), "")
+    # A stack of k equal letters stands for that letter's first k dimensions.
     stacks = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1*+"), 0)
+    letters = F.array_join(F.transform("stacks", lambda stack: stack.substr(1, 1)), "")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
     def dimensions(stack: Column) -> Column:
@@ -152,38 +156,39 @@ def _vectors(words: DataFrame, partition: _Partition) -> DataFrame:
         return bits.bitwiseXOR(F.call_function("shiftleft", one, dimension % 64))
 
     def in_part(part: Column) -> Column:
-        return F.filter("stacks", lambda stack: partition.part_of(stack.substr(1, 1)) == part)
+        return F.filter("stacks", lambda _, at: F.col("homes")[at] == part)
 
     def code_sum(own: Column) -> Column:
         return F.aggregate(own, zero, lambda total, s: total + one * F.ascii(s) * F.length(s))
 
     by_part = F.transform(F.sequence(F.lit(0), F.lit(partition.size - 1)), in_part)
-    return with_evaluated(with_evaluated(words, "stacks", stacks), "by_part", by_part).select(
+    words = with_evaluated(words, "stacks", stacks)
+    words = with_evaluated(words, "homes", partition.parts_of(letters))
+    vectors = with_evaluated(words, "by_part", by_part).select(
         "word",
         "n",
         F.aggregate(F.flatten(F.transform("stacks", dimensions)), zero, flip).alias("bits"),
-        F.transform("by_part", lambda own: F.array_join(own, "")).alias("parts"),
+        F.transform("by_part", lambda own, part: F.xxhash64(part, own)).alias("hashes"),
         F.transform("by_part", code_sum).alias("sums"),
     )
+    return vectors.withColumn("whole", F.aggregate("hashes", zero, lambda a, b: a.bitwiseXOR(b)))
 
 
 def _signatures(vectors: DataFrame, parts: int) -> DataFrame:
     """One row per word and pair of parts: a hash of the other parts, and the sums of these two."""
-
-    def leaving_out(first: int, second: int) -> Column:
-        if first == (second + 1) % parts:
-            first, second = second, first
-        kept = [F.col("parts")[part] for part in range(parts) if part not in (first, second)]
-        left_out, is_next = F.array(F.lit(first), F.lit(second)), second == (first + 1) % parts
-        return F.struct(
-            F.xxhash64(left_out, *kept).alias("signature"),
-            left_out.alias("left_out"),
-            F.col("sums")[first].alias("first"),
-            F.when(F.lit(not is_next), F.col("sums")[second]).alias("second"),
-        )
-
-    choices = F.array(*(leaving_out(*pair) for pair in combinations(range(parts), 2)))
-    return vectors.select("word", "n", "bits", F.inline(choices))
+    choices = [[j, i] if j - i == parts - 1 else [i, j] for i, j in combinations(range(parts), 2)]
+    first, second = F.col("left_out")[0], F.col("left_out")[1]
+    hashes, sums = F.col("hashes"), F.col("sums")
+    kept = F.col("whole").bitwiseXOR(hashes[first]).bitwiseXOR(hashes[second])
+    return vectors.withColumn("left_out", F.explode(F.lit(choices))).select(
+        "word",
+        "n",
+        "bits",
+        "left_out",
+        F.xxhash64(first, second, kept).alias("signature"),
+        sums[first].alias("first"),
+        F.when(second != (first + 1) % parts, sums[second]).alias("second"),
+    )
 
 
 def _split_bucket(partition: _Partition) -> Column:
@@ -192,13 +197,13 @@ def _split_bucket(partition: _Partition) -> Column:
     The edit between two of them touches a letter that the signature leaves out. So they meet,
     exactly once, under the word itself or under what is left without one such letter.
     """
-    word = F.col("word")
-    places = F.filter(
-        F.sequence(F.lit(1), F.length(word)),
-        lambda at: F.array_contains("left_out", partition.part_of(word.substr(at, F.lit(1)))),
-    )
-    bucket = partial(F.xxhash64, "signature")
-    rests = F.transform(places, lambda at: bucket(F.overlay(word, F.lit(""), at, 1)))
+    word, bucket = F.col("word"), partial(F.xxhash64, "signature")
+
+    def without(part: Column, at: Column) -> Column:
+        rest = F.overlay(word, F.lit(""), at + 1, 1)
+        return F.when(F.array_contains("left_out", part), bucket(rest))
+
+    rests = F.array_compact(F.transform(partition.parts_of(word), without))
     return F.array_union(rests, F.array(bucket(word)))
 
 

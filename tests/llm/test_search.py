@@ -80,4 +80,5 @@ def test_nothing_is_found_without_documents_queries_or_a_term_of_any_weight(spar
     everywhere = build_index(documents(spark, ["word"] * 600))
     assert search(everywhere, items_of(spark, [(1, "word")])).collect() == []
     assert search(everywhere, items_of(spark, [])).collect() == []
-    assert search(build_index(documents(spark, [None])), items_of(spark, [(1, "a")])).collect() == []
+    nowhere = build_index(documents(spark, [None]))
+    assert search(nowhere, items_of(spark, [(1, "word")])).collect() == []
