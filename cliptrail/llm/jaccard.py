@@ -6,8 +6,10 @@
    near their front, and meet in the group of that n-gram.
 4. Each group is joined in a trie. A large group is cut into tiles that all hold its most central
    set. Sets that reach it are in one class; only the others visit the remaining tiles.
+5. To count links, the sets that lie close to what is usual in their class need no visits: they all
+   link with one another. The others visit every tile of their groups.
 
-No step loses a link that would change a class, and none lists the pairs of a class.
+No step loses a link that would change a class or a count, and none lists the pairs of a class.
 """
 
 from collections.abc import Callable, Iterator
@@ -53,11 +55,12 @@ def similarity_classes(
     least id with the same set.
 
     `count_links` adds `n_links`, the exact number of other documents that link with this one. Equal
-    sets are counted by their number, but every set then visits every tile of its groups, so the
-    time grows with the square of the largest family of different sets.
+    sets, and near copies within half the allowed distance of their family's usual text, are counted
+    by their number in linear time. Each more distant one is compared with its whole family.
 
     A null text or one without words has the empty set and links with nothing. Of rows that share an
     id, the one with the largest set stands for it. A null id links with nothing and has no class.
+    Ids must be integers, or text that spells them; any other raises.
     A long text is taken whole, no rows give no rows, and other columns are not read.
     """
     if words < 1 or not 0 < threshold <= 1:
@@ -88,7 +91,8 @@ def similarity_classes(
             "copy_of",
         )
         if count_links:
-            counts = keep(_link_counts(documents, ordered, members, ratio))
+            classes = keep(classes)
+            counts = keep(_link_counts(classes, ordered, members, ratio, keep))
             classes = join_skewed(classes, counts, ["copy_of"], "left").select(
                 *classes.columns, F.coalesce("n_links", F.lit(0)).alias("n_links")
             )
@@ -199,49 +203,80 @@ def _spanning_links(
             partial(_join_tiles, ratio=ratio), "doc_id long, group long, least long, core boolean"
         )
 
-    yes, no = F.lit(True), F.lit(False)
     tiles = F.when(F.col("central"), _each("tiles")).otherwise(F.array("tile"))
-    roles = {"batch": F.lit(0), "stored": yes, "probes": yes}
+    roles = {"batch": F.lit(0), "stored": F.lit(True), "probes": F.lit(True)}
     found = keep(join_tiles(members.withColumn("tile", F.explode(tiles)).withColumns(roles)))
     divided = members.where(F.col("tiles") > 1)
     strays = keep(divided.join(found.where(~F.col("core")), ["doc_id", "group"], "semi"))
     if not strays.isEmpty():
-        batches = strays.groupBy("group").agg(F.ceil(F.sum("load")).alias("batches"))
-        hosts = (
-            join_skewed(divided, batches, ["group"])
-            .withColumn("batch", F.explode(_each("batches")))
-            .withColumns({"stored": yes, "probes": no})
-        )
-        visitors = (
-            join_skewed(strays, batches, ["group"])
-            .withColumn("tile", F.explode(F.array_remove(_each("tiles"), F.col("tile"))))
-            .withColumns({"batch": _own("batches"), "stored": no, "probes": yes})
-        )
-        found = found.unionByName(join_tiles(hosts.unionByName(visitors)))
+        seats = _visits(divided, strays, F.array_remove(_each("tiles"), F.col("tile")))
+        found = found.unionByName(join_tiles(seats.withColumn("probes", ~F.col("stored"))))
     return found.select("doc_id", "least").distinct()
 
 
+def _visits(members: DataFrame, guests: DataFrame, tiles: Column) -> DataFrame:
+    """Seats that bring batches of `guests` to these `tiles` of their groups' `members`."""
+    batches = guests.groupBy("group").agg(F.ceil(F.sum("load")).alias("batches"))
+    hosts = (
+        join_skewed(members, batches, ["group"])
+        .withColumn("batch", F.explode(_each("batches")))
+        .withColumn("stored", F.lit(True))
+    )
+    visitors = (
+        join_skewed(guests, batches, ["group"])
+        .withColumn("tile", F.explode(tiles))
+        .withColumns({"batch": _own("batches"), "stored": F.lit(False)})
+    )
+    return hosts.unionByName(visitors)
+
+
 def _link_counts(
-    documents: DataFrame, ordered: DataFrame, members: DataFrame, ratio: Fraction
+    classes: DataFrame, ordered: DataFrame, members: DataFrame, ratio: Fraction, keep: Callable
 ) -> DataFrame:
     """Rows (copy_of, n_links): a set's own copies, and the copies of all its partners."""
-    copies = documents.groupBy(F.col("copy_of").alias("doc_id")).agg(F.count("*").alias("copies"))
-    sets = ordered.drop("shared", "centrality").join(copies, "doc_id")
-    own, every = F.col("tile"), F.explode(_each("tiles"))
-
-    def seats(tile: Column, batch: Column, stored: bool) -> DataFrame:
-        place = tile.alias("tile"), batch.alias("batch")
-        return members.select("doc_id", "group", *place, F.lit(stored).alias("stored"))
-
+    originals = classes.groupBy(F.col("copy_of").alias("doc_id"), "component_id")
+    copies = keep(originals.agg(F.count("*").alias("copies")))
+    linked = keep(_mark_cores(ordered, copies, ratio))
+    cores = linked.where("core")
+    totals = cores.groupBy("component_id").agg(F.sum("copies").alias("total"))
+    in_cores = join_skewed(cores, totals, ["component_id"]).selectExpr("doc_id", "total - copies")
+    members = members.join(linked.drop("component_id"), "doc_id")
+    seats = _visits(members, members.where("NOT core"), _each("tiles"))
+    in_tiles = _in_tiles(
+        seats.select("doc_id", *_TILE, "stored", "copies", "core"),
+        ordered.drop("shared", "centrality"),
+    ).mapInArrow(partial(_count_in_tiles, ratio=ratio), "doc_id long, links long")
     return (
-        _in_tiles(seats(own, every, True).union(seats(every, own, False)), sets)
-        .mapInArrow(partial(_count_in_tiles, ratio=ratio), "doc_id long, links long")
+        in_tiles.union(in_cores)
         .union(copies.select("doc_id", F.col("copies") - 1))
         .groupBy(F.col("doc_id").alias("copy_of"))
         .agg(F.sum("links").alias("n_links"))
     )
 
 
+def _mark_cores(ordered: DataFrame, copies: DataFrame, ratio: Fraction) -> DataFrame:
+    """The sets that have a partner, and whether each is in the `core` of its class.
+
+    Sets that hold a and b of a class's u usual n-grams have at least a + b - u in common. A set is
+    in the core if it meets its own half of what that bound needs, so any two there link.
+    """
+    centre = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("doc_id")
+    centres = (
+        ordered.join(copies, "doc_id")
+        .groupBy("component_id")
+        .agg(centre, F.count("*").alias("sets"))
+        .where(F.col("sets") > 1)
+    )
+    usual = F.filter("shingles", lambda _, at: 2 * F.col("frequencies")[at] > F.col("sets"))
+    patterns = ordered.join(centres, "doc_id").select("component_id", usual.alias("usual"))
+    part, whole = ratio.as_integer_ratio()
+    held = F.size(F.array_intersect("shingles", "usual")).cast("long")
+    core = (2 * held - F.size("usual")) * (part + whole) >= 2 * F.col("size") * part
+    return join_skewed(ordered.join(copies, "doc_id"), patterns, ["component_id"]).select(
+        "doc_id", "component_id", "copies", core.alias("core")
+    )
+
+
 def _in_tiles(seats: DataFrame, sets: DataFrame) -> DataFrame:
     return seats.join(sets, "doc_id").repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
 
@@ -321,27 +356,35 @@ def _join_tiles(batches: Batches, ratio: Fraction) -> Batches:
 
 
 def _count_in_tiles(batches: Batches, ratio: Fraction) -> Batches:
-    """For each visiting set, the copies of its partners in the tile.
+    """The copies of each visitor's partners in the tile, and of each core host's visiting ones.
 
     Two sets may meet in several groups, and count each other only in the least of those.
     """
     for rows in B.whole_groups(batches, _TILE):
-        ids, copies, group, groups = (
-            rows[name].to_pylist() for name in ("doc_id", "copies", "group", "groups")
-        )
-        lesser = [{g for g in own if g < here} for own, here in zip(groups, group, strict=True)]
-        visiting, links = ~_flags(rows, "stored"), np.zeros(len(rows), np.int64)
+        ids, copies = (rows[name].to_numpy() for name in ("doc_id", "copies"))
+        visiting, core = ~_flags(rows, "stored"), _flags(rows, "core")
+        links = np.zeros(len(rows), np.int64)
         for first, stop, tree in _trees(rows):
-            for seat in (first + np.flatnonzero(visiting[first:stop])).tolist():
-                hosts = (first + partner for partner in tree.partners(seat - first, ratio))
-                links[seat] = sum(
-                    copies[host]
-                    for host in hosts
-                    if ids[host] != ids[seat] and lesser[host].isdisjoint(lesser[seat])
-                )
+            lesser = _lesser_groups(rows.slice(first, stop - first))
+            for host, guests in tree.partners(np.flatnonzero(visiting[first:stop]), ratio):
+                first_meeting = ~(lesser[guests] & lesser[host]).any(axis=1)
+                host, guests = first + host, first + guests
+                guests = guests[first_meeting & (ids[guests] != ids[host])]
+                links[guests] += copies[host]
+                links[host] += core[host] * copies[guests].sum()
         yield pa.record_batch({"doc_id": rows["doc_id"], "links": links}).filter(links > 0)
 
 
+def _lesser_groups(tile: pa.RecordBatch) -> np.ndarray:
+    """For each seat, a bitmap of its groups that are less than the tile's."""
+    groups, seats = tile["groups"].flatten().to_numpy(), pc.list_parent_indices(tile["groups"])
+    lesser = groups < tile["group"][0].as_py()
+    names, columns = np.unique(groups[lesser], return_inverse=True)
+    held = np.zeros((len(tile), len(names)), bool)
+    held[seats.to_numpy()[lesser], columns] = True
+    return np.packbits(held, axis=1)
+
+
 def _trees(rows: pa.RecordBatch) -> Iterator[tuple[int, int, PrefixTree]]:
     """For each tile: where its seats start and stop, and the tree of its stored sets."""
     bounds = B.bounds_of(pc.list_value_length(rows["shingles"]).to_numpy())

@@ -8,6 +8,10 @@ from itertools import pairwise
 
 import numpy as np
 
+from cliptrail.llm import blocks as B
+
+_MARKS_AT_ONCE = 1 << 24
+
 
 @dataclass
 class _Node:
@@ -78,10 +82,36 @@ class PrefixTree:
         for node in reversed(opened):
             node.in_one_class = all(in_class_of(node.member, child) for child in node.children)
 
-    def partners(self, probe: int, threshold: Fraction) -> list[int]:
-        """Every stored set that is similar enough to `probe`."""
-        reached = self._search(probe, threshold, skip=lambda node: False)
-        return [node.member for node in reached if not node.children]
+    def partners(self, probes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+        """Stored sets, each with those of the `probes` that are similar enough to it.
+
+        The probes go down the trie together, and each drops out where `_search` would stop.
+        """
+        at_once = _MARKS_AT_ONCE // len(self._marks) + 1
+        for first in range(0, len(probes), at_once):
+            yield from self._search_together(probes[first : first + at_once], threshold)
+
+    def _search_together(
+        self, probes: np.ndarray, threshold: Fraction
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        paths, sizes = [self._paths[probe] for probe in probes], np.take(self._sizes, probes)
+        bounds, elements = B.bounds_of(list(map(len, paths))), np.concatenate(paths)
+        ranks, (part, whole) = len(self._marks), threshold.as_integer_ratio()
+        keys, marks = B.owners(bounds) * ranks + elements, np.zeros((ranks, len(probes)), bool)
+        marks[elements, B.owners(bounds)] = True
+        pending = [(node, np.arange(len(probes)), np.zeros_like(sizes)) for node in self._top]
+        while pending:
+            node, going, overlap = pending.pop()
+            rest = node.longest_rest
+            if len(node.label):
+                overlap = overlap + marks[node.label].sum(axis=0, dtype=np.int32)[going]
+                passed = keys.searchsorted(going * ranks + node.label[-1], "right")
+                rest = np.minimum(bounds[going + 1] - passed, rest)
+            able = (overlap + rest) * (part + whole) >= part * (sizes[going] + node.smallest_size)
+            if able.any():
+                pending += [(child, going[able], overlap[able]) for child in node.children]
+                if not node.children:
+                    yield node.member, probes[going[able]]
 
     def _search(
         self, probe: int, threshold: Fraction, skip: Callable[[_Node], bool]

@@ -5,9 +5,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cliptrail.llm import jaccard
 from cliptrail.llm.jaccard import similarity_classes
 from cliptrail.llm.prefix_tree import PrefixTree
 from tests.llm import brute_force
@@ -28,10 +30,11 @@ def test_the_tree_finds_the_classes_of_all_pairs(sets, tenths):
     for probe in members:
         tree.link(probe, Fraction(tenths, 10))
     least = list(members)
+    partners = dict(tree.partners(np.array(members), Fraction(tenths, 10)))
     for a, b in combinations(members, 2):
         overlap = len(sets[a][0] & sets[b][0])
         similar = 10 * overlap >= tenths * (sizes[a] + sizes[b] - overlap)
-        assert (b in tree.partners(a, Fraction(tenths, 10))) == similar
+        assert (b in partners.get(a, [])) == (a in partners.get(b, [])) == similar
         if similar:
             low, high = sorted((least[a], least[b]))
             least = [low if root == high else root for root in least]
@@ -74,3 +77,23 @@ def test_the_threshold_itself_links_and_odd_ids_have_a_defined_result(spark):
     docs = documents(spark, texts, [1, 2, 3, 4, 5, 5, 5, None])
     expected = {1: (20, 1), 2: (17, 1), 3: (20, 3), 4: (16, 4), 5: (20, 3), None: (20, None)}
     assert classes_of(similarity_classes(docs, words=1, threshold=0.85)) == expected
+
+
+def test_ids_that_are_no_integers_are_refused(spark):
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        similarity_classes(spark.sql("SELECT 'first' AS doc_id, 'some words' AS text"))
+
+
+def test_close_copies_are_counted_without_meeting_one_another(spark, monkeypatch):
+    base, seated, in_tiles = prose(1, 300), [], jaccard._in_tiles
+    texts = [edited(base, n, 1) for n in range(200)] + [edited(base, n, 5) for n in range(3)]
+
+    def count_seats(seats, sets):
+        seated.append(seats.count())
+        return in_tiles(seats, sets)
+
+    monkeypatch.setattr(jaccard, "_in_tiles", count_seats)
+    found = similarity_classes(documents(spark, texts), 4, 0.85, tile_sets=8, count_links=True)
+    ends = Counter(key for pair in brute_force.links(dict(enumerate(texts)), 4, 85) for key in pair)
+    assert dict(found.select("doc_id", "n_links").collect()) == {n: ends[n] for n in range(203)}
+    assert seated[-1] < 2 * seated[0]
