@@ -20,7 +20,10 @@ from cliptrail.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Good repeats stay."""
+    """Drop what the quality rules reject, null and empty texts included.
+
+    A very long text is judged whole, and repeated rows stay or go together.
+    """
     verdicts = quality.judge(docs, table(spark, sf_dir, "labels"))
     rejected = save(verdicts.where("NOT kept").select(*ROW_KEY).distinct())
     rows = docs.select(*row_key(), F.struct("*").alias("row"))
@@ -30,8 +33,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of near copies: 5-word shingles, similarity 0.8 or more.
 
-    Of rows that share this id, the one with the longest text stays. Texts without words and rows
-    without an id are nobody's copy, and stay.
+    Of rows that share this id, the one with the longest text stays; in a tie the last by text, and
+    then by its JSON form. Texts without words and rows without an id are nobody's copy, and stay.
+    A very long text is compared whole. An id that is no integer raises.
     """
     classes = jaccard.similarity_classes(docs, words=5, threshold=0.8)
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
@@ -43,7 +47,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     )
     kept, repeated = join_sparse(rows, affected, ["doc_id"], "anti"), affected.where("NOT is_copy")
     if not repeated.isEmpty():
-        longest = F.max_by("row", F.struct(F.length("row.text"), "row.text")).alias("row")
+        order = F.struct(F.length("row.text"), "row.text", F.to_json("row"))
+        longest = F.max_by("row", order).alias("row")
         once = join_sparse(rows, repeated, ["doc_id"], "semi").groupBy("doc_id").agg(longest)
         kept = kept.unionByName(once)
     return kept.select("row.*")
@@ -53,6 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every run of 50 words that occurs twice, and bring `n_chars` up to date.
 
     A document that loses all its words goes. One that loses nothing is unchanged, nulls included.
+    A very long text is searched whole. Repeated rows repeat each other, so from 50 words on all go.
     """
     others = F.struct("*").withField("text", F.substring("text", 1, 0)).alias("row")
     cut = repeats.remove_repeats(docs.select("doc_id", "text", others), 50, "words", carry=["row"])
@@ -64,7 +70,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with 5 % or more of their words in benchmark windows. Null texts stay."""
+    """Drop documents with 5 % or more of their words in benchmark windows.
+
+    Null and empty texts stay, a very long one is searched whole, and repeated rows share one fate.
+    """
     index = contamination.index_benchmark(table(spark, sf_dir, "benchmark"))
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     found = contamination.search(rows, index, carry=["row"])
@@ -72,7 +81,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, packed token `ids` and `n_tokens`. A null text has no tokens."""
+    """Each row's `doc_id`, packed token `ids` and `n_tokens`, for repeated rows too.
+
+    A null or empty text has no tokens, and a very long one is encoded whole.
+    """
     return bpe.encode(docs, tokenizer_file()).select("doc_id", "ids", "n_tokens")
 
 
