@@ -75,3 +75,23 @@ def test_a_stage_takes_nulls_and_passes_every_column_on(spark, tmp_path, stage,
 @pytest.mark.parametrize("query", [corpus_pipeline.run, *COMMANDS.values()])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(spark, tmp_path, documents(spark, []))).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.cut_repeated_passages, [2, 3]),
+        (corpus_pipeline.drop_contaminated, [1, 3]),
+        (corpus_pipeline.encode_tokens, [1, 2, 3]),
+    ],
+)
+def test_the_later_stages_treat_repeated_rows_alike(spark, tmp_path, stage, kept):
+    docs = documents(spark, [CLEAN, ITEM, "a few words"] * 2, [1, 2, 3] * 2)
+    result = stage(spark, docs, write_tables(spark, tmp_path, docs))
+    assert_rows(result, "doc_id", [(key,) for key in kept * 2])
+
+
+def test_rows_that_tie_in_id_and_text_are_settled_by_their_other_columns(spark, tmp_path):
+    docs = documents(spark, [ORIGINAL] * 5, [1] * 5, langs=["de", "es", "fr", "en", "ar"])
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, str(tmp_path))
+    assert_rows(kept, "lang", [("fr",)])
