@@ -25,6 +25,7 @@ from cliptrail.llm import (
     warc,
 )
 from cliptrail.llm.license_rules import SIGNATURES
+from cliptrail.llm.tables import row_key, save
 from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import TEXT, schema_of
 from cliptrail.scratch import scratch_folder
@@ -72,14 +73,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
-    return repeats.remove_repeats(table(spark, data_dir, "documents"), window=400).select(
+    """What is left of each document without the 400-byte strings that occur twice.
+
+    Fifty short words are fewer bytes than that, so repeated runs of 50 words are measured too.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("key", F.struct(*row_key()))
+    removed, spans = F.col("n_bytes") - F.length("kept"), F.size("spans").cast("long")
+    passages = save(
+        repeats.remove_repeats(docs, window=50, unit="words", carry=["key"])
+        .select("key", removed.alias("passage_bytes"), spans.alias("n_passages"))
+        .distinct()
+    )
+    left = repeats.remove_repeats(docs, window=400, carry=["key"]).select(
+        "key",
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
+        removed.alias("n_removed"),
+        spans.alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return left.join(passages, "key").drop("key")
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,17 @@ import math
 import struct
 from base64 import b32encode
 from collections import Counter
+from functools import cache
 from hashlib import sha1, sha256
 from zlib import crc32
 
 import duckdb
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cliptrail.llm import queries, sql
+from cliptrail.llm import language, quality, queries, sql
+from cliptrail.llm.blocks import rolling_hashes
 from tests.helpers import bag, stored_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
@@ -51,7 +54,11 @@ def test_repeated_passages(spark, data_dir, texts):
     for key, text, spans in zip(texts, data, brute_force.repeated_spans(data, 400), strict=True):
         kept = brute_force.without_spans(text, spans)
         expected.append((key, len(text), len(text) - len(kept), len(spans), digest(kept)))
-    assert by_id(queries.repeated_passages(spark, data_dir)) == expected
+    rows = by_id(queries.repeated_passages(spark, data_dir))
+    assert [row[:5] for row in rows] == expected
+    words = [tuple(brute_force.spaced_words(text)) for text in texts.values()]
+    for row, passages in zip(rows, brute_force.repeated_spans(words, 50), strict=True):
+        assert (row.n_passages, row.passage_bytes > 0) == (len(passages), bool(passages))
 
 
 def test_token_ids(spark, data_dir, texts):
@@ -81,6 +88,11 @@ def test_quality_verdicts(spark, data_dir, texts):
     good = {row["doc_id"] for row in stored_rows(data_dir, "labels") if row["quality"] == 1}
     rejected = {row.doc_id for row in rows if not row.kept and not row.base_failed}
     assert len(rejected & good) <= 0.05 * len(good) < len(rejected)
+    known = [row["doc_id"] for row in stored_rows(data_dir, "labels") if row["quality"] is not None]
+    measured = quality.measure(queries.table(spark, data_dir, "documents")).collect()
+    assert {row.doc_id: (row.level, row.kept) for row in rows} == brute_force.quality_verdicts(
+        measured, {key: key in good for key in known}, quality.RULES, quality.LEVELS
+    )
 
 
 def test_benchmark_overlap(spark, data_dir, texts):
@@ -106,6 +118,16 @@ def test_document_languages(spark, data_dir):
             right.append(row.lang_pred == lang)
     assert sum(right) >= 0.97 * len(right)
 
+    @cache
+    def slot(gram):
+        points = np.array([*map(ord, gram)], np.uint32)
+        return int(rolling_hashes(points, len(gram))[0]) >> 64 - language.SLOT_BITS
+
+    learned = [truth[row.doc_id] for row in rows if not row.held_out]
+    name = brute_force.language_namer([(r["text"], r["lang"]) for r in learned if r["lang"]], slot)
+    for row in rows:
+        assert (row.lang_pred, row.n_spans) == name(truth[row.doc_id]["text"])
+
 
 def test_url_verdicts(spark, data_dir):
     expected = [
