@@ -1,7 +1,8 @@
 """Elias-Fano coding of ascending integers, searched many at a time without decoding.
 
 A value's low bits are packed side by side. Its high part is written in unary into a bitmap, which
-together takes about 2 + log2(largest / count) bits a value.
+together takes about 2 + log2(largest / count) bits a value. Few searches find their place in the
+bitmap through sampled counts, and many share one sweep over it.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ import numpy as np
 from cliptrail.llm.blocks import bounds_of, eight_bytes, run_bounds
 
 _SEARCHED_AT_ONCE = 1 << 13
+_SWEEP_RANKS_PER_WORD = 2
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _NTH_BIT_OF_BYTE = np.argsort(1 - _BITS_OF_BYTE, axis=1, kind="stable").astype(np.uint8)
 
@@ -66,6 +68,12 @@ class EliasFano:
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The position of each one, or zero, that has `ranks` of its kind before it."""
         before = self._ones if ones else self._zeros
+        extent = np.array([ranks.min(initial=int(before[-1])), ranks.max(initial=0)], np.uint32)
+        first, last = np.searchsorted(before, extent, "right") - 1
+        if len(ranks) > _SWEEP_RANKS_PER_WORD * (last - first):
+            words = self._high[first : last + 1] if ones else ~self._high[first : last + 1]
+            bits = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+            return 64 * first + np.flatnonzero(bits)[ranks - before[first]]
         index = np.searchsorted(before, ranks.astype(np.uint32), "right") - 1
         word = self._high[index] if ones else ~self._high[index]
         rank, offset = (ranks - before[index]).astype(np.uint8), np.zeros(len(ranks), np.uint8)

@@ -1,13 +1,17 @@
 """How n-grams are dealt to the shards of a model, and packed for the journey."""
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 
 from cliptrail.llm import blocks as B
 
+Batches = Iterator[pa.RecordBatch]
+
 _PACKED_AT_ONCE = 1 << 12
 _UNPACKED_BYTES = 1 << 15
 _TABULATED_IDS = 1 << 16
@@ -72,6 +76,31 @@ class Layout:
         return self._masses[step] + (ids - self._first_ids[step]) * self._counts[step]
 
 
+def deal(messages: DataFrame, tasks: int, number: Column, *order: str) -> DataFrame:
+    """Deal messages to tasks in turn by the `number` of their shard, and sort them there.
+
+    Shards are numbered without gaps and are about equal in size, so this is more even than a hash.
+    """
+    dealt = messages.repartitionById(tasks, (number % tasks).cast("int"))
+    return dealt.sortWithinPartitions(*order)
+
+
+def runs_of(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of rows by shard, and the bounds of each shard's run in it."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    return order, B.run_bounds(shards[order])
+
+
+def each_group(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Sorted rows as (key, the slices of the batches that hold it)."""
+    slices = (
+        (batch[key][first].as_py(), batch.slice(first, stop - first))
+        for batch in batches
+        for first, stop in pairwise(B.run_bounds(batch[key].to_numpy()))
+    )
+    return ((value, map(itemgetter(1), own)) for value, own in groupby(slices, itemgetter(0)))
+
+
 def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
     """Rows of natural numbers below 2^56 as base-128 varints, one value for each range of rows."""
     pieces, row_sizes = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]

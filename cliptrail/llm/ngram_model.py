@@ -1,32 +1,31 @@
 """Train an n-gram language model of any size, and score texts with it.
 
-`index_words` turns blocks of documents into word ids, by a join on each block's distinct words.
+`index_words` turns blocks of documents into word ids, by looking up each block's distinct words.
 `train` sends every block's counted n-grams to their shards, and each shard becomes an Elias-Fano
 trie in the shared folder. `score` sends n-grams the same way, so that a task maps one shard at a
 time, and only sums per document come back. Neither the vocabulary nor the model is ever gathered.
 Shards only divide the storage: the model is the same for any size of shard, up to quantisation.
 
-The n-grams outweigh the texts, so they travel in waves: `train` builds a share of the shards at a
-time, and `score` takes a share of the blocks. A wave's shuffle is freed before the next begins.
+The n-grams outweigh the texts, so `score` takes the blocks in waves. A wave's shuffles are freed
+before the next begins.
 """
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cliptrail.llm import blocks as B
 from cliptrail.llm import ngram_slices
-from cliptrail.llm.ngram_layout import Layout, pack, unpack
+from cliptrail.llm.ngram_layout import Layout, deal, each_group, pack, runs_of, unpack
 from cliptrail.llm.ngram_trie import Trie, Weights, write_trie, write_weights
+from cliptrail.llm.ngram_words import Vocabulary, WordMessages, pack_words, send_words
 from cliptrail.llm.tables import save, temporary_tables, utf8
 from cliptrail.scratch import broadcast_if_small, scratch_folder
 from cliptrail.storage import Location
@@ -34,26 +33,18 @@ from cliptrail.storage import Location
 Batches = Iterator[pa.RecordBatch]
 
 BLOCK_BYTES = 6 << 20
-WAVES = 3
-_TASKS_PER_BLOCK = 2
+WAVES = 2
+# A task takes the n-grams of so many blocks, or the tallies of so many.
+_BLOCKS_PER_TASK, _TALLIED_BLOCKS = 2, 8
 _MESSAGE_BYTES = 2 << 20
 _MESSAGE_ROWS = 1 << 12
-_ID_BITS = 36
 # Parts of a score are added as integers, so the sum does not depend on their order.
 _UNITS = 10**7
-_BLOCKS = "training array<boolean>, texts array<binary>, words array<binary>, counts array<long>"
+_BLOCKS = "training array<boolean>, texts array<binary>, letters binary, numbers binary"
 # What training passes from step to step: files that it wrote, and packed messages to shards.
 _PARTS = "kind string, shard long, uri string, tokens long, grams binary"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The table (word, id) of the training words. The empty word marks the end of a text."""
-
-    words: DataFrame
-    layout: Layout
-
-
 @dataclass(frozen=True)
 class Corpus:
     """`size` blocks of documents whose packed `texts` point into the block's `ids`."""
@@ -62,11 +53,6 @@ class Corpus:
     size: int
     vocabulary: Vocabulary
 
-    def deal(self, messages: DataFrame, *keys: Column | str) -> DataFrame:
-        """Shuffle one wave's messages to as many tasks as keep each task's share constant."""
-        tasks = _TASKS_PER_BLOCK * self.size // WAVES + 1
-        return messages.repartition(tasks, *keys).sortWithinPartitions(keys[0])
-
 
 @dataclass(frozen=True)
 class Model:
@@ -99,19 +85,11 @@ def index_words(
     with temporary_tables(docs.sparkSession) as keep:
         blocks = texts.mapInArrow(_split, schema)
         blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-        vocabulary = vocabulary or _number_words(keep(_sorted_counts(blocks)), shard_tokens)
-        entry = F.shiftleft(F.col("code").cast("long"), _ID_BITS)
-        entry += F.coalesce("id", F.lit(vocabulary.layout.unknown))
-        ids = keep(
-            blocks.select("block", F.posexplode("words").alias("code", "word"))
-            .join(vocabulary.words, "word", "left")
-            .select("block", entry.alias("entry"))
-            .groupBy("block")
-            .agg(F.collect_list("entry").alias("ids"))
-        )
         size = blocks.count()
-        blocks, ids = (rows.repartition(size + 1, "block") for rows in (blocks, ids))
-        return Corpus(save(blocks.drop("words", "counts").join(ids, "block")), size, vocabulary)
+        words = WordMessages(keep(send_words(blocks, size + 1)), size + 1)
+        vocabulary = vocabulary or words.number_words(shard_tokens)
+        texts = blocks.drop("letters", "numbers").repartition(words.parts, "block")
+        return Corpus(save(texts.join(words.look_up(vocabulary), "block")), size, vocabulary)
 
 
 def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 0.9)) -> Model:
@@ -128,19 +106,20 @@ def train(corpus: Corpus, discounts: Sequence[float] = (0.9, 0.9)) -> Model:
     folder.make_folder()
     facts = {"discounts": discounts, "folder": folder.qualified()}
     ends = corpus.vocabulary.words.where(F.col("word") == F.lit(b"")).agg(F.min("id"))
-    send = partial(_send_counts, layout=layout, depth=len(discounts))
+    counts = corpus.blocks.mapInArrow(
+        partial(_send_counts, layout=layout, depth=len(discounts)), "shard long, grams binary"
+    )
     with temporary_tables(spark) as keep:
 
-        def by_shard(messages: DataFrame, step: Callable, **more: object) -> DataFrame:
-            work = partial(step, **facts, **more)
-            return keep(corpus.deal(messages, "shard").mapInArrow(work, _PARTS))
-
-        def build(wave: int) -> DataFrame:
-            counts = corpus.blocks.mapInArrow(partial(send, wave=wave), "shard long, grams binary")
-            return by_shard(counts, _build_shards, layout=layout)
+        def by_shard(
+            messages: DataFrame, step: Callable, blocks: int = _BLOCKS_PER_TASK, **more: object
+        ) -> DataFrame:
+            dealt = deal(messages, corpus.size // blocks + 1, F.col("shard"), "shard")
+            return keep(dealt.mapInArrow(partial(step, **facts, **more), _PARTS))
 
-        built = reduce(DataFrame.union, map(build, range(WAVES)))
-        summed = by_shard(built.where("kind = 'tallies'"), _sum_contexts, end=ends.first()[0])
+        built = by_shard(counts, _build_shards, layout=layout)
+        tallies = built.where("kind = 'tallies'")
+        summed = by_shard(tallies, _sum_contexts, _TALLIED_BLOCKS, end=ends.first()[0])
         waiting = built.union(summed).where("kind IN ('counts', 'sums')")
         tries = built.union(by_shard(waiting, _build_slices, layout=layout)).where("kind = 'trie'")
         weights = summed.where("kind = 'weights'").select("shard", F.col("uri").alias("weights"))
@@ -163,6 +142,7 @@ def score(corpus: Corpus, model: Model) -> DataFrame:
     facts = {"layout": model.vocabulary.layout, "depth": len(model.discounts)}
     # A shard with a very frequent pair of words is asked very often, so several tasks map it.
     readers = F.ceil(F.coalesce("tokens", F.lit(1)) / (2 * model.vocabulary.layout.shard_tokens))
+    reader = F.col("shard") + F.pmod(F.xxhash64("block"), readers)
     shards = broadcast_if_small(model.shards)
 
     def gains_of(wave: int) -> DataFrame:
@@ -172,7 +152,7 @@ def score(corpus: Corpus, model: Model) -> DataFrame:
             .join(shards, "shard", "left")
         )
         return save(
-            corpus.deal(asked, "shard", F.pmod(F.xxhash64("block"), readers))
+            deal(asked, corpus.size // (WAVES * _BLOCKS_PER_TASK) + 1, reader, "shard")
             .mapInArrow(partial(_answer, **facts), "block long, rows array<int>, gains array<long>")
             .repartition("block")
             .sortWithinPartitions("block")
@@ -193,34 +173,6 @@ def score(corpus: Corpus, model: Model) -> DataFrame:
     )
 
 
-def _sorted_counts(blocks: DataFrame) -> DataFrame:
-    order = [F.desc("count"), "word"]
-    return (
-        blocks.select(F.inline(F.arrays_zip("words", "counts")))
-        .where(F.col("counts") > 0)
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("count"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-
-
-def _number_words(counts: DataFrame, shard_tokens: int) -> Vocabulary:
-    words_before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
-    shifts = (
-        counts.groupBy("range")
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-        .select("range", (words_before - F.col("first")).alias("shift"))
-    )
-    # There is one shift for each partition.
-    words = counts.join(F.broadcast(shifts), "range")
-    return Vocabulary(
-        save(words.select("word", (F.col("serial") + F.col("shift")).alias("id"))),
-        Layout(counts.groupBy("count").agg(F.count("*")).collect(), shard_tokens),
-    )
-
-
 def _split(batches: Batches) -> Batches:
     for block in B.blocks(batches, size=BLOCK_BYTES):
         words = B.Words.of(block["text"], B.SPACED_WORD)
@@ -231,14 +183,14 @@ def _split(batches: Batches) -> Batches:
         order = np.argsort(-np.bincount(codes), kind="stable")
         codes = np.argsort(order)[codes]
         training = np.repeat(block["training"].to_numpy(zero_copy_only=False), np.diff(bounds))
+        counts, all_rows = np.bincount(codes[training], minlength=len(order)), [0, len(block)]
         columns = {
-            "training": block["training"],
-            "texts": pack([codes], bounds),
-            "words": vocabulary.take(order),
-            "counts": np.bincount(codes[training], minlength=len(order)),
-            "doc_ids": block["doc_id"],
+            "training": B.list_column(block["training"], all_rows),
+            "texts": B.list_column(pack([codes], bounds), all_rows),
+            **pack_words(vocabulary.take(order), [counts], np.array([0, len(order)])),
+            "doc_ids": B.list_column(block["doc_id"], all_rows),
         }
-        yield pa.record_batch({name: B.list_column(c, [0, len(c)]) for name, c in columns.items()})
+        yield pa.record_batch(columns)
 
 
 class _Block:
@@ -247,7 +199,9 @@ class _Block:
     def __init__(self, batch: pa.RecordBatch, row: int):
         self.number, self.doc_ids = batch["block"][row].as_py(), batch["doc_ids"][row].values
         self.training = batch["training"][row].values.to_numpy(zero_copy_only=False)
-        self.ids = np.sort(batch["ids"][row].values.to_numpy()) & (1 << _ID_BITS) - 1
+        (codes, ids), _ = unpack(batch["ids"][row].values, 2)
+        self.ids = np.empty(len(ids), np.int64)
+        self.ids[codes] = ids
         (codes,), self.bounds = unpack(batch["texts"][row].values, 1)
         self.codes = codes.astype(np.int32)
 
@@ -268,7 +222,7 @@ class _Block:
         `rising` extras from the one before.
         """
         shards = layout.shards(self.ids, grams[1], grams[0])
-        order, runs = _runs_of(shards)
+        order, runs = runs_of(shards)
         shards, firsts = shards[order[runs[:-1]]], runs[:-1]
         columns = [*(self.ids[column[order]] for column in grams), extra[order]]
         columns[1] -= np.repeat(layout.least_words(shards), np.diff(runs))
@@ -290,28 +244,12 @@ def _read_messages(
     return rows, bounds
 
 
-def _runs_of(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of rows by shard, and the bounds of each shard's run in it."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    return order, B.run_bounds(shards[order])
-
-
 def _each_block(batches: Batches) -> Iterator[_Block]:
     return (_Block(batch, row) for batch in batches for row in range(len(batch)))
 
 
-def _each_group(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
-    """Sorted rows as (key, the slices of the batches that hold it)."""
-    slices = (
-        (batch[key][first].as_py(), batch.slice(first, stop - first))
-        for batch in batches
-        for first, stop in pairwise(B.run_bounds(batch[key].to_numpy()))
-    )
-    return ((value, map(itemgetter(1), own)) for value, own in groupby(slices, itemgetter(0)))
-
-
 def _each_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
-    return _each_group(B.blocks(batches, "grams", _MESSAGE_BYTES), "shard")
+    return each_group(B.blocks(batches, "grams", _MESSAGE_BYTES), "shard")
 
 
 def _add_up(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -324,12 +262,10 @@ def _add_up(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [*(key[examples] for key in keys), sums]
 
 
-def _send_counts(batches: Batches, layout: Layout, depth: int, wave: int) -> Batches:
+def _send_counts(batches: Batches, layout: Layout, depth: int) -> Batches:
     for block in _each_block(batches):
-        grams = block.grams(depth)
-        wanted = np.repeat(block.training, np.diff(block.bounds))
-        wanted &= layout.shards(block.ids, grams[1], grams[0]) % WAVES == wave
-        grams = [column[wanted] for column in grams]
+        training = np.repeat(block.training, np.diff(block.bounds))
+        grams = [column[training] for column in block.grams(depth)]
         *grams, counts = _add_up([*grams, np.ones(len(grams[0]), np.int8)])
         yield pa.record_batch(block.messages(layout, grams, counts))
 
@@ -398,7 +334,7 @@ def _new_file(folder: str, shard: int) -> str:
 
 
 def _send(kind: str, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    order, runs = _runs_of(shards)
+    order, runs = runs_of(shards)
     return _parts(kind, shards[order[runs[:-1]]], grams=pack([c[order] for c in columns], runs))
 
 
@@ -459,7 +395,7 @@ def _answer(batches: Batches, layout: Layout, depth: int) -> Batches:
 
 
 def _add_gains(batches: Batches) -> Batches:
-    for block, answers in _each_group(batches, "block"):
+    for block, answers in each_group(batches, "block"):
         totals = np.zeros(BLOCK_BYTES // B.ROW_OVERHEAD + 1, np.int64)
         for answer in answers:
             np.add.at(totals, *(answer[name].flatten().to_numpy() for name in ("rows", "gains")))

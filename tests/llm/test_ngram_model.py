@@ -27,6 +27,26 @@ def test_a_coded_sequence_gives_its_values_and_successors(values, others):
     assert equal.tolist() == np.isin(targets, values).tolist()
 
 
+def test_few_searches_far_apart_agree_with_many():
+    values = np.cumsum(np.random.default_rng(1).integers(0, 50, 50_000))
+    coded = elias_fano.EliasFano(iter(elias_fano.encode(values)))
+    for step in (1, 997):
+        indices, targets = np.arange(0, len(values), step), values[::step] + 1
+        assert coded[indices].tolist() == values[::step].tolist()
+        assert coded.successor(targets)[0].tolist() == np.searchsorted(values, targets).tolist()
+
+
+def test_a_corpus_of_many_blocks_scores_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 2000)
+    texts = [*ODD_TEXTS, *(prose(n, 60) for n in range(40))]
+    corpus = ngram_model.index_words(documents(spark, texts), F.col("doc_id") % 5 > 0)
+    exact = brute_force.language_model([t for n, t in enumerate(texts) if n % 5], (0.9, 0.9))
+    rows = by_id(ngram_model.score(corpus, ngram_model.train(corpus)))
+    assert corpus.size > 10
+    for row, text in zip(rows, texts, strict=True):
+        assert row.score == pytest.approx(exact(text), abs=0.01 * row.n_tokens)
+
+
 def test_a_coded_sequence_takes_few_bits():
     assert sum(
         part.nbytes for part in elias_fano.encode(np.arange(10_000) * 1000)
