@@ -198,14 +198,19 @@ class DayTable:
         return self._root / "_buckets"
 
     def _bucket_count(self) -> int:
+        """The buckets of a day, or 0 if days are not divided, as in a table begun without any."""
         if not self.bucket_by:
-            return 1
-        return int(self._bucket_note.read_note()) if self._bucket_note.exists() else self.buckets
+            return 0
+        if self._bucket_note.exists():
+            return int(self._bucket_note.read_note())
+        return 0 if self._root.children(_WEEK) else self.buckets
 
     def _bucket(self, **changed: Column) -> Column:
         """A row's bucket, or the one that it has once some columns are `changed`."""
+        if not (count := self._bucket_count()):
+            return F.lit(0)
         key = [changed.get(n, F.col(n)).cast(self.schema[n].dataType) for n in self.bucket_by]
-        return F.pmod(F.xxhash64(*key), F.lit(self._bucket_count())).cast(INT) if key else F.lit(0)
+        return F.pmod(F.xxhash64(*key), F.lit(count)).cast(INT)
 
     def _place(self, **changed: Column) -> Column:
         day = changed.get(self.day, F.col(self.day))
@@ -215,7 +220,7 @@ class DayTable:
         return rows.withColumn(_BUCKET, self._bucket())
 
     def _all_of(self, days: Days) -> Partitions:
-        return set(product(days, range(self._bucket_count())))
+        return set(product(days, range(self._bucket_count() or 1)))
 
     def _within(self, partitions: Partitions) -> Column:
         """Whether a row with its bucket lies in one of the partitions. It is never null."""
@@ -223,18 +228,18 @@ class DayTable:
         label = f"concat_ws('/', `{self.day}`, {_BUCKET})"
         return F.expr(f"{label} IN ({labels})" if partitions else "false")
 
-    def _folder(self, day: date | None, bucket: int | None = None) -> Location:
+    def _folder(self, day: date | None) -> Location:
         week = monday_of(day).isoformat().replace("-", "") if day else _NULL_PARTITION
-        folder = self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
-        return folder / f"{_BUCKET}={bucket}" if self.bucket_by and bucket is not None else folder
+        return self._root / f"{_WEEK}={week}/{self.day}={day or _NULL_PARTITION}"
 
     def _read_with_buckets(self, days: Days | None) -> DataFrame:
         layout = schema_of(self.schema, **{_BUCKET: INT})
         wanted = [self._root] if days is None else map(self._folder, days)
         if paths := [folder.path for folder in wanted if folder.exists()]:
             reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
-            rows = reader.load(paths, self.format, layout if self.bucket_by else self.schema)
-            rows = (rows if self.bucket_by else self._with_buckets(rows)).to(layout)
+            rows = reader.load(paths, self.format, self.schema)
+            bucket = F.col(_BUCKET).cast(INT) if _BUCKET in rows.columns else F.lit(0)
+            rows = rows.withColumn(_BUCKET, bucket).to(layout)
         else:
             rows = small_frame(self.spark, layout)
         if stopped := self._stopped_change():
@@ -273,14 +278,14 @@ class DayTable:
 
     def _dealt(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """Shuffle rows so that a small partition gets one file and a large one many."""
-        if self.bucket_by:
+        if self._bucket_count():
             return self._with_buckets(rows).hint("rebalance", self.day, _BUCKET)
         return rows.hint("rebalance", self.day) if days is None or len(days) > 1 else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = project(rows, self.schema).withColumn(_WEEK, week_table(F.col(self.day)))
         levels = [_WEEK, self.day]
-        if self.bucket_by:
+        if self._bucket_count():
             if not self._bucket_note.exists():
                 self._bucket_note.write_note(str(self.buckets))
             rows, levels = self._with_buckets(rows), [*levels, _BUCKET]
@@ -308,12 +313,17 @@ class DayTable:
         """Copy a staged change into the table; its rows need a shuffle only if they are `mixed`."""
         rows = change.rows(self.schema)
         self._overwrite(self._dealt(rows, _days_of(change.partitions)) if mixed else rows)
-        nothing = small_frame(self.spark, self.schema).drop(self.day)
-        for emptied in change.partitions - set(self._count(rows, self._place())):
-            if (folder := self._folder(*emptied)).exists():
-                nothing.write.save(folder.path, self.format, "overwrite")
+        self._empty(change.partitions - set(self._count(rows, self._place())))
         change.mark_applied()
 
+    def _empty(self, partitions: Partitions) -> None:
+        divided = self._bucket_count()
+        for day, bucket in partitions:
+            folder = self._folder(day) / f"{_BUCKET}={bucket}" if divided else self._folder(day)
+            if folder.exists():
+                nothing = small_frame(self.spark, self.schema).drop(self.day)
+                nothing.write.save(folder.path, self.format, "overwrite")
+
     def _stopped_change(self) -> "_Change | None":
         changes = map(_Change.unapplied, (self._root / "_staged").children())
         return next(filter(None, changes), None)

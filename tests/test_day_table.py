@@ -183,10 +183,11 @@ def test_a_row_whose_key_or_day_changes_is_found_in_its_new_bucket(bucketed):
     assert_files_hold(bucketed, [START[2], *new])
 
 
-def test_a_table_keeps_the_number_of_buckets_that_it_began_with(bucketed):
+def test_a_table_keeps_the_buckets_that_it_began_with_even_if_none(table, bucketed):
     new = [("a", SUNDAY, 7), ("b", MONDAY, 8), ("c", None, 9)]
-    replace(bucketed, buckets=1000).upsert(rows_of(bucketed, new), ["key"])
-    assert_files_hold(bucketed, [START[2], *new])
+    for begun in (table, bucketed):
+        replace(begun, bucket_by=["key"], buckets=1000).upsert(rows_of(begun, new), ["key"])
+        assert_files_hold(begun, [START[2], *new])
 
 
 def test_replacing_a_day_empties_the_buckets_that_get_no_row(bucketed):
