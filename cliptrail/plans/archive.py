@@ -7,14 +7,15 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cliptrail.functions.paths import content_type
 from cliptrail.operators.assets import cover_urls, settle_downloads
 from cliptrail.operators.waves import in_waves
 from cliptrail.plans.workspace import Workspace
-from cliptrail.schemas import LONG, TEXT, schema_of
+from cliptrail.schemas import BINARY_FILES, LONG, TEXT, schema_of
 from cliptrail.scratch import materialize, scratch_folder
-from cliptrail.sources.files import Files, Folder, cut_into_chunks
+from cliptrail.sources.files import BadFileError, Files, Folder, cut_into_chunks
 from cliptrail.sources.transports import ImageTransport
 from cliptrail.storage import Location, StagingFolder
 from cliptrail.stores.connection import Digest, deliver
@@ -45,6 +46,23 @@ def pack_files(workspace: Workspace, files: Files, prefix: str = PREFIX) -> None
     workspace.file_archive.upsert(entries, ["name"], replacing=files.select(name))
 
 
+def archived_files(workspace: Workspace, prefix: str = PREFIX) -> DataFrame:
+    """The files named <prefix><path>, whole, as a table that every file reader takes.
+
+    A damaged file fails the read and is named.
+    """
+
+    def join(chunks: Rows) -> Rows:
+        for first, pieces in _each_file(chunks):
+            try:
+                content = b"".join(pieces)
+            except OSError as error:
+                raise BadFileError(f"{first['name']}: {error}") from error
+            yield first | {"path": first["name"].removeprefix(prefix), "content": content}
+
+    return _map_files(workspace, prefix, join, BINARY_FILES)
+
+
 def verify_files(workspace: Workspace, prefix: str = "") -> DataFrame:
     """Read back the archived files whose name has the prefix, and describe the bytes found.
 
@@ -52,9 +70,9 @@ def verify_files(workspace: Workspace, prefix: str = "") -> DataFrame:
     """
 
     def verify(chunks: Rows) -> Rows:
-        return _each_file(chunks, lambda _, pieces: Digest(pieces))
+        return _describe(chunks, lambda _, pieces: Digest(pieces))
 
-    return _map_files(workspace, prefix, verify)
+    return _map_files(workspace, prefix, verify, _READ_BACK)
 
 
 def unpack_files(workspace: Workspace, folder: str, prefix: str = PREFIX) -> DataFrame:
@@ -66,7 +84,7 @@ def unpack_files(workspace: Workspace, folder: str, prefix: str = PREFIX) -> Dat
     staged = StagingFolder.inside(Location(workspace.spark, folder) / "_staged")
     restore = partial(_restore, store=store, prefix=prefix, drafts=f"_staged/{staged.name}")
     try:
-        return materialize(_map_files(workspace, prefix, restore))
+        return materialize(_map_files(workspace, prefix, restore, _READ_BACK))
     finally:
         staged.discard()
 
@@ -103,21 +121,28 @@ def archive_covers(
     return covers.join(outcomes, "url", "left").fillna({"outcome": "not_fetched"})
 
 
-def _map_files(workspace: Workspace, prefix: str, work: Callable[[Rows], Rows]) -> DataFrame:
+def _map_files(
+    workspace: Workspace, prefix: str, work: Callable[[Rows], Rows], schema: StructType
+) -> DataFrame:
     """Give `work` each file's chunks in order. Only files of several chunks are shuffled."""
     chunks = workspace.file_archive.read().where(F.col("name").startswith(prefix))
     is_whole = (F.col("chunk") == 0) & F.col("last")
     divided = chunks.where(~is_whole).repartition("name")
     in_order = divided.sortWithinPartitions("name", "modified_at", "chunk")
-    whole = map_rows(chunks.where(is_whole), work, _READ_BACK)
-    return whole.union(map_rows(in_order, work, _READ_BACK))
+    return map_rows(chunks.where(is_whole), work, schema).union(map_rows(in_order, work, schema))
 
 
-def _each_file(chunks: Rows, consume: Callable[[dict, Iterator[bytes]], Digest]) -> Rows:
+def _each_file(chunks: Rows) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """Each file's first chunk, and all its bytes."""
     for _, own in groupby(chunks, itemgetter("name", "modified_at")):
         first = next(own)
+        yield first, _checked(chain([first], own))
+
+
+def _describe(chunks: Rows, consume: Callable[[dict, Iterator[bytes]], Digest]) -> Rows:
+    for first, pieces in _each_file(chunks):
         try:
-            outcome = consume(first, _checked(chain([first], own))).cells()
+            outcome = consume(first, pieces).cells()
         except OSError as error:
             outcome = {"error": str(error)}
         yield {"name": first["name"], "content_type": first["content_type"], **outcome}
@@ -143,4 +168,4 @@ def _restore(chunks: Rows, store: Store, prefix: str, drafts: str) -> Rows:
             path = first["name"].removeprefix(prefix)
             return deliver(files, path, pieces, drafts, first["modified_at"])
 
-        yield from _each_file(chunks, write)
+        yield from _describe(chunks, write)

@@ -1,7 +1,7 @@
 """Files as rows of (path, modified_at, content), whole or in chunks.
 
 Every file reader takes either such a table or a folder. Listing millions of small files is slow on
-any store, so pack them once (see `plans.archive`) and run later jobs on the table.
+any store, so pack them once and run later jobs on `plans.archive.archived_files`.
 """
 
 from collections.abc import Iterable
@@ -27,6 +27,8 @@ BOOKKEEPING = (
 )
 # Spark reads 4,096 rows of a table at a time, which for chunks of this size is 64 MB.
 CHUNK_BYTES = 16 << 10
+# No cell of a table holds more.
+LONGEST_FILE = 2_000_000_000
 
 
 class BadFileError(ValueError):
@@ -106,6 +108,8 @@ def _read_whole(listed: Rows, store: Store, lenient: bool) -> Rows:
     with store.connect() as files:
         for file in listed:
             try:
+                if file["length"] > LONGEST_FILE:
+                    raise OSError(f"{file['path']}: too large to be read as one document")
                 file["content"] = b"".join(files.read(below_root(file["path"])))
             except OSError:
                 if not lenient:

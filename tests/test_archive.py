@@ -3,10 +3,11 @@
 import os
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from cliptrail.plans import archive
-from cliptrail.sources.files import CHUNK_BYTES, _read_chunks
+from cliptrail.sources.files import CHUNK_BYTES, LONGEST_FILE, _read_chunks, read_folder
 from cliptrail.stores.tasks import Store
 from tests.helpers import assert_rows, files_below, peak_bytes, write_files
 
@@ -27,6 +28,7 @@ def test_files_of_any_size_come_back_with_their_bytes_and_times(workspace, tmp_p
     for report in (archive.verify_files(workspace), restored):
         assert_rows(report, "name length sha256 error", expected)
     assert files_below(tmp_path / "out") == files
+    assert_rows(archive.archived_files(workspace), "path content", files.items())
     assert (tmp_path / "out/raw/_1").stat().st_mtime == 86_400
 
 
@@ -58,6 +60,8 @@ def test_damaged_files_are_named_and_no_file_is_replaced_or_put_outside(workspac
     }
     sound = (tmp_path / "raw/sound").read_bytes()
     assert files_below(tmp_path / "out") == {"raw/taken": b"mine", "raw/sound": sound}
+    with pytest.raises(Exception, match="raw/gap: chunk 1"):
+        archive.archived_files(workspace, prefix="raw/g").collect()
 
 
 def test_neither_direction_holds_a_whole_file(spark, tmp_path):
@@ -68,3 +72,10 @@ def test_neither_direction_holds_a_whole_file(spark, tmp_path):
     round_trip = archive._restore(_read_chunks([file], source), target, "", "drafts")
     (row,), peak = peak_bytes(lambda: list(round_trip))
     assert row["length"] == (tmp_path / "out/big").stat().st_size == 128 << 20 and peak < 8 << 20
+
+
+def test_a_file_too_large_for_one_cell_is_named_without_being_read(spark, tmp_path):
+    write_files(tmp_path, {"raw/sparse": b""})
+    os.truncate(tmp_path / "raw/sparse", LONGEST_FILE + 1)
+    with pytest.raises(Exception, match="raw/sparse: too large"):
+        read_folder(spark, str(tmp_path / "raw")).collect()
