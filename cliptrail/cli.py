@@ -38,15 +38,15 @@ from cliptrail.streaming.feeds import read_feed
 
 Arguments = argparse.Namespace
 
-# Each streaming job, the table whose layout its feed has, and the fixed tables that it needs.
+# Each streaming job, the table whose layout its feed has, and whether it needs the config.
 STREAMS = {
-    "ingest-captures": (ingest.ingest_captures, "captures", ()),
-    "maintain-records": (ingest.maintain_records, "captures", ("job_config",)),
-    "load-record-files": (ingest.load_arriving_files, "record_files", ()),
-    "day-progress": (monitors.follow_day_progress, "captures", ("job_config",)),
-    "fetch-health": (monitors.follow_fetch_health, "api_responses", ()),
-    "block-episodes": (episodes.follow_block_episodes, "post_pages", ()),
-    "revisit-pairs": (revisits.follow_revisits, "post_snapshots", ()),
+    "ingest-captures": (ingest.ingest_captures, "captures", False),
+    "maintain-records": (ingest.maintain_records, "captures", True),
+    "load-record-files": (ingest.load_arriving_files, "record_files", False),
+    "day-progress": (monitors.follow_day_progress, "captures", True),
+    "fetch-health": (monitors.follow_fetch_health, "api_responses", False),
+    "block-episodes": (episodes.follow_block_episodes, "post_pages", False),
+    "revisit-pairs": (revisits.follow_revisits, "post_snapshots", False),
 }
 
 OPTIONS = {
@@ -66,7 +66,7 @@ OPTIONS = {
     "--detail-url": {"help": "with --live: a detail request to model photo requests on"},
     "--rate": {"type": float, "default": Client.requests_per_second, "help": "requests a second"},
     "--workers": {"type": int, "default": Client.workers, "help": "tasks that share the rate"},
-    "--wave": {"type": int, "default": Client.wave_requests, "help": "requests a worker per save"},
+    "--wave": {"type": int, "help": "requests a worker per save (default: by the rate)"},
     "--where": {"required": True, "help": "a SQL condition on the table's columns"},
     "--set": {"action": "append", "required": True, "metavar": "COLUMN=SQL"},
     "--prefix": {"default": "", "help": "list only the names that start with this text"},
@@ -222,10 +222,10 @@ def _covers(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    start, layout, fixed = STREAMS[args.job]
-    feed = read_feed(spark, args.folder, TABLES[layout])
-    tables = [read_table(spark, args.tables, name) for name in fixed]
-    start(_workspace(spark, args), feed, *tables, args.interval).awaitTermination()
+    start, layout, needs_config = STREAMS[args.job]
+    workspace, feed = _workspace(spark, args), read_feed(spark, args.folder, TABLES[layout])
+    tables = [_config(workspace, args)] if needs_config else []
+    start(workspace, feed, *tables, args.interval).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:

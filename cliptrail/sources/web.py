@@ -20,6 +20,7 @@ from cliptrail.scratch import materialize
 Send = Callable[[str], tuple[int, bytes]]
 
 TIMEOUT_SECONDS = 15.0
+WAVE_SECONDS = 100
 
 ANSWER = schema_of(worker_id=LONG, fetched_at=TIMESTAMP, status=INT, body=BYTES, error=TEXT)
 
@@ -42,18 +43,20 @@ def http_get(url: str, headers: Mapping[str, str] | None = None) -> tuple[int, b
 class Client:
     """Sends requests from `workers` tasks, each paced to its share of `requests_per_second`.
 
-    Jobs store their results after every `wave_requests` requests of each worker.
+    Jobs store their results after every `wave_requests` requests of each worker, or by default
+    after as many as the rate allows in `WAVE_SECONDS`.
     Leave `spark.speculation` off: a second copy of a task would send its requests again.
     """
 
     send: Send = http_get
     requests_per_second: float = 2.5
     workers: int = 5
-    wave_requests: int = 50
+    wave_requests: int | None = None
 
     @property
     def wave_size(self) -> int:
-        return self.workers * self.wave_requests
+        by_rate = max(round(WAVE_SECONDS * self.requests_per_second / self.workers), 1)
+        return self.workers * (self.wave_requests or by_rate)
 
     def request(self, requests: DataFrame, tries: int = 1) -> DataFrame:
         """Request each row's `url` and add the `ANSWER` columns, one row per try.

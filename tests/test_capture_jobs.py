@@ -264,3 +264,9 @@ def test_a_stop_within_a_pass_repeats_at_most_one_wave(spark, workspace, tmp_pat
     run()
     assert stored.read().count() == 120
     assert Counter(Counter(calls.read_text().split()).values())[2] == 110 - saved
+
+
+def test_waves_grow_with_the_rate_unless_their_size_is_given():
+    clients = [web.Client(requests_per_second=rate) for rate in (0.001, 2.5, 1000)]
+    assert [client.wave_size for client in clients] == [5, 250, 100_000]
+    assert web.Client(requests_per_second=1000, wave_requests=7).wave_size == 35
