@@ -26,12 +26,14 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return last_per_key(captures, CAPTURE_KEY, WRITE_ORDER)
 
 
-def without_outdated(writes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The writes of posts for which nothing later is stored."""
+def without_outdated(writes: DataFrame, stored: DataFrame, repeats: bool = True) -> DataFrame:
+    """The writes of posts for which nothing later is stored, nor without `repeats` that write."""
     held = stored.select(*(F.col(name).alias(f"_{name}") for name in [*CAPTURE_KEY, *WRITE_ORDER]))
     same_post = [F.col(name) == F.col(f"_{name}") for name in CAPTURE_KEY]
     held_order = F.struct(*(F.col(f"_{name}").alias(name) for name in WRITE_ORDER))
-    return writes.join(held, [*same_post, F.struct(*WRITE_ORDER) < held_order], "left_anti")
+    order = F.struct(*WRITE_ORDER)
+    outdated = order < held_order if repeats else order <= held_order
+    return writes.join(held, [*same_post, outdated], "left_anti")
 
 
 def flatten_payloads(rows: DataFrame, payload: Json, keep: Sequence[str]) -> DataFrame:

@@ -99,6 +99,7 @@ def capture_posts(
 def merge_captures(workspace: Workspace, writes: DataFrame) -> DataFrame:
     """Merge writes into `captures`, which keeps the latest of each day and post.
 
+    Only the buckets of replaced captures are rewritten, so merging the same again writes nothing.
     Returns the table afterwards, with each row's `action`: inserted, replaced or kept.
     """
     table, days = workspace.captures, days_in(writes)
@@ -119,4 +120,5 @@ def pack_capture_files(workspace: Workspace, files: Files) -> DataFrame:
 
 def _store_latest(table: DayTable, writes: DataFrame, days: Days) -> None:
     latest = latest_captures(writes.select(*CAPTURES.names))
-    table.upsert(materialize(without_outdated(latest, table.read(days))), CAPTURE_KEY, days)
+    new = without_outdated(latest, table.read(days), repeats=False)
+    table.upsert(materialize(new), CAPTURE_KEY, days)

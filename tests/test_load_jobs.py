@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cliptrail.schemas import CAPTURES, JOB_CONFIG, POST_SNAPSHOTS
 from cliptrail.session import setting
 from cliptrail.sources.files import read_folder
 from cliptrail.sources.record_files import file_report, read_record_files
-from tests.helpers import DAY, assert_rows, bag, capture, frame, url, write_files
+from tests.helpers import DAY, assert_rows, bag, capture, files_below, frame, url, write_files
 from tests.test_plan_shapes import plan_of
 
 NEXT_DAY = date(2025, 1, 9)
@@ -37,8 +38,10 @@ def test_a_later_write_replaces_a_capture_even_with_broken_data(spark, workspace
     merge_captures(workspace, frame(spark, CAPTURES, [capture(2, 1, {}), capture(3, 2, {})]))
     writes = frame(spark, CAPTURES, [capture(1, 1, []), capture(4, 2, None)])
     for action in ("replaced", "kept"):
+        before = files_below(Path(workspace.captures.path))
         expected = [(2, "{}", "kept"), (4, None, action)]
         assert_rows(merge_captures(workspace, writes), "capture_id data action", expected)
+    assert files_below(Path(workspace.captures.path)) == before
 
 
 def test_backfill_empties_a_day_whose_captures_are_all_unfit(spark, workspace):
