@@ -20,6 +20,11 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first (condition, value) pair whose condition holds."""
     (condition, value), *others = cases

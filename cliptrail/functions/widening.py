@@ -7,7 +7,7 @@ becomes text: JSON for nested values, and plain decimals for integers.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def widen(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
         case _ if given == wanted:
             return value
         case T.StructType(), T.StructType():
-            return F.when(value.isNotNull(), F.struct(*widen_fields(value, given, wanted)))
+            return F.when(value.isNotNull(), F.struct(*widen_fields(value.getField, given, wanted)))
         case T.ArrayType(elementType=items), T.ArrayType():
             return F.transform(value, lambda item: widen(item, items, wanted.elementType))
         case T.MapType(keyType=keys, valueType=items), T.MapType():
@@ -70,13 +70,15 @@ def widen(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
     return value.cast(wanted)
 
 
-def widen_fields(row: Column, given: T.StructType, wanted: T.StructType) -> list[Column]:
-    """The fields that are `wanted` of a struct; those that it lacks are null."""
+def widen_fields(
+    named: Callable[[str], Column], given: T.StructType, wanted: T.StructType
+) -> list[Column]:
+    """The fields that are `wanted` of a row or struct; those that it lacks are null."""
     present = {field.name.lower(): field for field in given}
 
     def value_of(field: T.StructField) -> Column:
         own = present.get(field.name.lower())
-        value, kind = (row[own.name], own.dataType) if own else (F.lit(None), T.NullType())
+        value, kind = (named(own.name), own.dataType) if own else (F.lit(None), T.NullType())
         return widen(value, kind, field.dataType).alias(field.name)
 
     return [value_of(field) for field in wanted]

@@ -12,7 +12,7 @@ from cliptrail.functions.binding import first_match
 from cliptrail.journal import Backlog
 from cliptrail.operators.joins import join_skewed
 from cliptrail.schemas import LONG, TEXT, schema_of
-from cliptrail.scratch import materialize, materialize_measuring
+from cliptrail.scratch import materialize
 from cliptrail.sources.listing import list_store
 from cliptrail.storage import Location
 from cliptrail.stores.connection import Digest, deliver
@@ -60,10 +60,8 @@ def mirror_folders(
     missing = files.where(recent).select("folder").distinct()
     missing = missing.join(held.select(folder).distinct(), "folder", "left_anti")
     wanted = materialize(missing.union(backlog.unfinished()).distinct())
-    planned, (to_copy,) = materialize_measuring(
-        _plan(files, held, wanted), F.count_if(F.col("action") == "copied")
-    )
-    opened = F.col("action").isin("copied", *["present"] * digest_present)
+    planned = materialize(_plan(files, held, wanted))
+    opened = F.col("action").isin(["copied", "present"] if digest_present else ["copied"])
 
     def carry_out(drafts: str | None) -> DataFrame:
         work = partial(_copy, origin=origin, target=target, drafts=drafts)
@@ -72,7 +70,6 @@ def mirror_folders(
     if wanted.isEmpty():
         done = carry_out(None)
     else:
-        log.info("copying %d files", to_copy or 0)
         with backlog.working_on(wanted) as entry:
             done = carry_out(f"{_STAGED}/{entry.name}/drafts")
             failed = done.where(F.col("action") == "left")

@@ -19,6 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cliptrail.functions.binding import column_named
 from cliptrail.functions.json_values import Json
 from cliptrail.operators.detection import schema_of_keys, typed_fields
 from cliptrail.operators.joins import join_skewed
@@ -66,9 +67,9 @@ class WideTable:
         names = {field.metadata["key"]: field.name for field in wanted}
 
         def part(group: int) -> DataFrame:
-            stored, row = self.spark.read.parquet(self._folder(group)), F.struct("*")
-            own = {field.metadata.get("key"): field.name for field in stored.schema}
-            return stored.select(ROW_ID, *(row[own[k]].alias(names[k]) for k in names if k in own))
+            stored = self.spark.read.parquet(self._folder(group))
+            own = {field.metadata.get("key"): column_named(field.name) for field in stored.schema}
+            return stored.select(ROW_ID, *(own[k].alias(names[k]) for k in own.keys() & names))
 
         rows = part(0)
         for group in {key.group for key in chosen} - {0}:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cliptrail.functions.binding import column_named
 from cliptrail.functions.paths import file_name, segment
 from cliptrail.functions.urls import percent_decode
 from cliptrail.functions.widening import common_type, widen_fields
@@ -90,7 +91,7 @@ class ParquetExports:
     def _scan(self, layout: str, files: Iterable[Row], extra: Iterable[Column]) -> DataFrame:
         own, uris = self.layouts[layout], (literal_path(file.uri) for file in files)
         rows = self.files.sparkSession.read.schema(own).parquet(*uris)
-        return rows.select(*widen_fields(F.struct("*"), own, self.schema), *extra)
+        return rows.select(*widen_fields(column_named, own, self.schema), *extra)
 
 
 def read_parquet_prefix(spark: SparkSession, prefix: str, pattern: str = "*.parquet") -> DataFrame:

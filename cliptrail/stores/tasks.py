@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,12 @@ def deal_by_size(files: DataFrame) -> DataFrame:
 
 
 def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: StructType) -> DataFrame:
-    """Pass each task's rows through a generator, and take its rows in batches of bounded size."""
+    """Pass the rows of each task that has any through a generator, in batches of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches(work(row for batch in batches for row in batch.to_pylist()), schema)
+        own = (row for batch in batches for row in batch.to_pylist())
+        if first := next(own, None):
+            yield from in_batches(work(chain([first], own)), schema)
 
     return rows.mapInArrow(run, schema)
 

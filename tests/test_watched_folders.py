@@ -29,7 +29,8 @@ def test_files_are_stored_once_across_stops_and_bad_ones_are_reported(workspace,
     bad["too_large"] = "[" * 9000 + "]" * 9000
     ignored = [f"{TODAY}/old/4.json", f"{TODAY}/5.JSON", "raw/2025-01-07/2025-01-08/6.json"]
     write_files(root, good | {f"{TODAY}/{status}.json": content for status, content in bad.items()})
-    write_files(root, dict.fromkeys([*ignored, "raw/7.json", f"Raw/{TODAY[4:]}/8.json"], document(0)))
+    ignored += ["raw/7.json", f"{TODAY.upper()}/8.json"]
+    write_files(root, dict.fromkeys(ignored, document(0)))
     with stopped_at(DayTable, "append_new", lambda table, *_: table == workspace.arrived_files):
         catch_up()
 
