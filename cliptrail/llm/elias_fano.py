@@ -11,7 +11,7 @@ import numpy as np
 
 from cliptrail.llm.blocks import bounds_of, eight_bytes, run_bounds
 
-_SEARCHED_AT_ONCE = 1 << 13
+_SEARCHED_AT_ONCE = 1 << 14
 _SWEEP_RANKS_PER_WORD = 2
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _NTH_BIT_OF_BYTE = np.argsort(1 - _BITS_OF_BYTE, axis=1, kind="stable").astype(np.uint8)
@@ -40,6 +40,10 @@ class EliasFano:
         self._low_bytes = eight_bytes(next(arrays), "<i8")
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
+        pieces = np.array_split(indices.ravel(), indices.size // _SEARCHED_AT_ONCE + 1)
+        return np.concatenate([*map(self._values, pieces)]).reshape(indices.shape)
+
+    def _values(self, indices: np.ndarray) -> np.ndarray:
         return (self._select(indices, ones=True) - indices - 1) << self._width | self._low(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKED_AT_ONCE = 1 << 12
 _UNPACKED_BYTES = 1 << 15
+_OWN_BYTES = np.array([int.from_bytes(b"\x7f" * size) for size in range(9)])
 _TABULATED_IDS = 1 << 16
 
 
@@ -106,9 +107,10 @@ def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
     pieces, row_sizes = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
     for first in range(0, bounds[-1], _PACKED_AT_ONCE):
         values = np.column_stack([c[first : first + _PACKED_AT_ONCE] for c in columns]).ravel()
-        sizes = np.ones(len(values), np.uint8)
-        for bits in range(7, int(values.max()).bit_length(), 7):
-            sizes += values >= 1 << bits
+        sizes, width = np.ones(len(values), np.uint8), int(values.max()).bit_length()
+        values = values.astype(np.uint32 if width <= 32 else np.uint64)
+        for bits in range(7, width, 7):
+            sizes += (values >= 1 << bits).view(np.uint8)
         ends = B.bounds_of(sizes)
         piece = np.empty(ends[-1] + 9, np.uint8)
         # What spills over a short value's end is overwritten by the earlier bytes of the next ones.
@@ -128,8 +130,8 @@ def unpack(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     while start < len(data):
         ends = np.flatnonzero(is_last[start : start + _UNPACKED_BYTES]) + (start + 1)
         sizes, start = np.diff(ends, prepend=start), ends[-1]
-        word = words[ends - sizes]
-        values = sum(word >> byte & 127 << 7 * byte for byte in range(sizes.max()))
-        pieces.append(values & (1 << 7 * sizes) - 1)
+        word, longest = words[ends - sizes] & _OWN_BYTES[sizes], int(sizes.max())
+        word = word.astype(np.uint32) if longest <= 4 else word
+        pieces.append(sum(word >> byte & 127 << 7 * byte for byte in range(longest)))
     counts = [np.count_nonzero(is_last[first:stop]) for first, stop in pairwise(bounds.tolist())]
     return np.concatenate(pieces).reshape(-1, width).T, B.bounds_of(counts) // width

@@ -224,7 +224,7 @@ class _Block:
         shards = layout.shards(self.ids, grams[1], grams[0])
         order, runs = runs_of(shards)
         shards, firsts = shards[order[runs[:-1]]], runs[:-1]
-        columns = [*(self.ids[column[order]] for column in grams), extra[order]]
+        columns = [*(self.ids.take(column.take(order)) for column in grams), extra.take(order)]
         columns[1] -= np.repeat(layout.least_words(shards), np.diff(runs))
         if rising:
             columns[-1] = np.diff(columns[-1], prepend=0)
@@ -262,11 +262,22 @@ def _add_up(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [*(key[examples] for key in keys), sums]
 
 
+def _count_rows(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
+    """The distinct rows of numbers with so many bits, and their counts: in one sort if they fit."""
+    if bits * len(columns) > 63:
+        return _add_up([*columns, np.ones(len(columns[0]), np.int8)])
+    shifts = range(0, bits * len(columns), bits)
+    keys = np.sort(sum(c.astype(np.int64) << at for c, at in zip(columns, shifts, strict=True)))
+    runs = B.run_bounds(keys)
+    keys = keys[runs[:-1]]
+    return [*(keys >> at & (1 << bits) - 1 for at in shifts), np.diff(runs)]
+
+
 def _send_counts(batches: Batches, layout: Layout, depth: int) -> Batches:
     for block in _each_block(batches):
         training = np.repeat(block.training, np.diff(block.bounds))
-        grams = [column[training] for column in block.grams(depth)]
-        *grams, counts = _add_up([*grams, np.ones(len(grams[0]), np.int8)])
+        grams = [column.compress(training) for column in block.grams(depth)]
+        *grams, counts = _count_rows(grams, bits=len(block.ids).bit_length())
         yield pa.record_batch(block.messages(layout, grams, counts))
 
 
@@ -362,8 +373,8 @@ def _ask(batches: Batches, layout: Layout, depth: int) -> Batches:
         grams = block.grams(depth)
         # After an unknown word the unigram's probability stands.
         known = (block.ids != layout.unknown)[grams[1]]
-        rows = B.owners(block.bounds)[known]
-        asked = block.messages(layout, [c[known] for c in grams], rows, rising=True)
+        rows = B.owners(block.bounds).compress(known)
+        asked = block.messages(layout, [c.compress(known) for c in grams], rows, rising=True)
         number = np.full(len(asked["shard"]), block.number)
         yield pa.record_batch({"shard": asked["shard"], "block": number, "grams": asked["grams"]})
 

@@ -34,7 +34,7 @@ def write_trie(
     arrays, node, probability = [], np.zeros(len(counts), np.int64), lowest
     parent_count, apart = 1, np.ones(1)
     for depth, discount in enumerate(discounts, 1):
-        parents, earlier, node = B.distinct_pairs(node, grams[depth])
+        parents, earlier, node = _edges(node, grams[depth])
         context, word, entry = B.distinct_pairs(node, grams[0])
         seen = np.bincount(entry, counts)
         if whole is None:
@@ -56,7 +56,9 @@ def write_trie(
         arrays += _Level.encode(
             parent_count, number[context[listed]], word[listed], smoothed[listed]
         )
-        going_on = in_use[node]
+        if depth == len(discounts):
+            break
+        going_on = slice(None) if in_use.all() else in_use[node]
         grams, counts = grams[:, going_on], counts[going_on]
         node, probability = number[node[going_on]], smoothed[entry[going_on]]
         if whole is not None:
@@ -103,15 +105,27 @@ class Trie:
         self._levels = [(_Level(arrays), _Level(arrays)) for _ in range(depth)]
 
     def log_probabilities(self, grams: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        """The log10 probability of each n-gram's last word; `lowest` is that without context."""
-        scores, rows, node = lowest.copy(), np.arange(len(lowest)), np.zeros(len(lowest), np.int64)
-        for depth, (contexts, followers) in enumerate(self._levels, 1):
+        """The log10 probability of each n-gram's last word; `lowest` is that without context.
+
+        The word is looked for after its longest stored context, and failing that after shorter.
+        """
+        rows, node, paths = np.arange(len(lowest)), np.zeros(len(lowest), np.int64), []
+        for depth, (contexts, _) in enumerate(self._levels, 1):
             node = contexts.find(node, grams[depth][rows])
-            rows, node = rows[node >= 0], node[node >= 0]
-            scores[rows] += contexts.values(node)
+            stored = np.flatnonzero(node >= 0)
+            rows, node = rows[stored], node[stored]
+            paths.append((rows, node))
+        scores, missing = np.zeros(len(lowest)), np.ones(len(lowest), bool)
+        for contexts, followers in reversed(self._levels):
+            rows, node = paths.pop()
+            unsettled = np.flatnonzero(missing[rows])
+            rows, node = rows[unsettled], node[unsettled]
             entry = followers.find(node, grams[0][rows])
-            scores[rows[entry >= 0]] = followers.values(entry[entry >= 0])
-        return scores
+            values, found = contexts.values(node), np.flatnonzero(entry >= 0)
+            values[found] = followers.values(entry[found])
+            scores[rows] += values
+            missing[rows] = entry < 0
+        return scores + missing * lowest
 
 
 class _Level:
@@ -127,13 +141,13 @@ class _Level:
 
     @staticmethod
     def encode(nodes: int, parents: np.ndarray, words: np.ndarray, values: np.ndarray) -> list:
-        widths = np.zeros(nodes, np.int64)
-        np.maximum.at(widths, parents, words + 1)
+        pointers = B.bounds_of(np.bincount(parents, minlength=nodes))
+        widths = np.append(0, words + 1)[pointers[1:]] * (np.diff(pointers) > 0)
         logs = np.log10(values)
         top = logs.max(initial=0)
         step = (logs.min(initial=-1e-9) - top) / QUANTIZED_STEPS
         return [
-            *elias_fano.encode(np.searchsorted(parents, np.arange(nodes + 1))),
+            *elias_fano.encode(pointers),
             *elias_fano.encode(B.bounds_of(widths)[parents] + words),
             top + np.arange(QUANTIZED_STEPS + 1) * step,
             np.rint((logs - top) / step).astype(np.uint8),
@@ -141,13 +155,32 @@ class _Level:
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The child of each parent that has the given word, or -1."""
-        parents, words, asked = B.distinct_pairs(parents, words)
+        if not self._words.count:
+            return np.full(len(words), -1)
+        parents, words, asked = _edges(parents, words)
         runs = B.run_bounds(parents)
-        first, stop = self._pointers[parents[runs[:-1]]], self._pointers[parents[runs[:-1]] + 1]
-        base = np.zeros(len(first), np.int64)
-        base[first > 0] = self._words[first[first > 0] - 1] + 1
-        child, equal = self._words.successor(np.repeat(base, np.diff(runs)) + words)
-        return np.where(equal & (child < np.repeat(stop, np.diff(runs))), child, -1)[asked]
+        nodes, own = parents[runs[:-1]], B.owners(runs)
+        first, stop = self._pointers[np.column_stack([nodes, nodes + 1])].T
+        edges = np.column_stack([first - 1, first]).clip(0, self._words.count - 1)
+        before, least = self._words[edges].T
+        targets = np.where(first > 0, before + 1, 0)[own] + words
+        child = np.where((targets == least[own]) & (first < stop)[own], first[own], -1)
+        # Most nodes have one child, and then it is the successor.
+        beyond = np.flatnonzero((targets > least[own]) & (first + 1 < stop)[own])
+        found, equal = self._words.successor(targets[beyond])
+        child[beyond] = np.where(equal & (found < stop[own[beyond]]), found, -1)
+        return child[asked]
 
     def values(self, children: np.ndarray) -> np.ndarray:
         return self._codebook[self._codes[children]]
+
+
+def _edges(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """`distinct_pairs`, with no sort at the root, where a shard's words are a narrow range."""
+    if not len(words) or parents.any() or np.ptp(words) > 2 * len(words):
+        return B.distinct_pairs(parents, words)
+    offsets = words - words.min()
+    numbers = np.bincount(offsets)
+    present = np.flatnonzero(numbers)
+    numbers[present] = np.arange(len(present))
+    return np.zeros_like(present), present + words.min(), numbers[offsets]

@@ -43,7 +43,8 @@ class WordMessages:
     def number_words(self, shard_tokens: int) -> Vocabulary:
         """Number the words that were counted, by falling count."""
         totals = self._by_part(self.rows).mapInArrow(_count, "word binary, count long")
-        order = [F.desc("count"), "word"]
+        # Most counts are equal. A fraction from the checksum spares the sort comparing their words.
+        order = [F.crc32("word") / 2**33 - F.col("count"), "word"]
         place = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         words_before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
         with temporary_tables(self.rows.sparkSession) as keep:
