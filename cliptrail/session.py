@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Split a hot join key even where that costs the following aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write still fills many partitions, so leave it spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Passes and batches repeat their plans. Let them share the classes that Spark generates.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Let Spark drop a checkpoint once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column dominates the planning of wide records.

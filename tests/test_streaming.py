@@ -170,7 +170,7 @@ def test_a_page_extends_an_episode_of_several_days_and_spares_the_days_between(w
         return page(minutes, "u", "Security Check")
 
     def files():
-        return set(Path(workspace.block_episodes.path).glob("*/day=2025-01-02/*.parquet"))
+        return set(Path(workspace.block_episodes.path).glob("*/day=2025-01-02/bucket=*/*.parquet"))
 
     lone, end = -6 * 1440, 3 * 1440
     deliver(episodes.follow_block_episodes, POST_PAGES, [*map(blocked, [lone, *range(0, end, 10)])])
