@@ -147,11 +147,12 @@ def _assemble(batches: Batches, definition: str, with_decoded: bool) -> Batches:
         texts = [(text, _layout(len(text), shared or [])) for text, shared in rows]
         gaps = [text[a:b] for text, parts in texts for a, b, ids in parts if ids is None]
         own = iter(codec.encode(pa.array(gaps, pa.binary())).to_pylist())
-        packed, reused = [], []
+        chunked, reused = [], []
         for text, parts in texts:
             chunks = [(end, next(own) if ids is None else ids) for _, end, ids in parts]
-            packed.append(codec.join(text, chunks) if len(chunks) > 1 else chunks[0][1])
+            chunked.append((text, chunks))
             reused.append(sum(end - start for start, end, ids in parts if ids is not None))
+        packed = codec.join_all(chunked)
         result = {
             "doc_id": block["doc_id"],
             "ids": pa.array(packed, pa.binary()),

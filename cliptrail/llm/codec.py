@@ -1,8 +1,9 @@
 """A task's view of one BPE vocabulary: texts to packed ids and back, and the repair of joins."""
 
 import json
-from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cliptrail.llm import blocks as B
+from cliptrail.llm.merges import PlainWords
+
+# The (end, ids) of a text's chunks, each of which was encoded on its own.
+Chunks = Sequence[tuple[int, bytes]]
 
 ID = np.dtype("<u4")
 CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 2048
+_FIRST_REACH = 2
 _PROBE = "It's  a\ttest,\n\n42 ÉTÉ... <|endoftext|> x   y \n".encode()
 
 
@@ -37,6 +43,11 @@ class Codec:
         self._definition = definition
         self._words: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _plain(self) -> PlainWords | None:
+        definition = json.loads(self._definition)
+        return PlainWords(definition) if PlainWords.fits(definition) else None
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -57,45 +68,27 @@ class Codec:
             raise ValueError("the tokenizer must be deterministic and split at white space")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids. Merges are computed once per distinct word and remembered."""
+        """Each text's ids. Merges are computed once per distinct word."""
         data, bounds = B.flat_bytes(texts)
         cuts = B.distinct(np.concatenate([word_starts(data), bounds]))
         words = B.binary_column(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        unknown = [word for word in distinct if word not in self._words]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        known = pa.array([self._words[word] for word in distinct], pa.large_binary())
-        ids, id_bounds = B.flat_bytes(known.take(words.indices))
+        ids, id_bounds = B.flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return B.binary_column(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def join(self, text: bytes, chunks: list[tuple[int, bytes]]) -> bytes:
-        """The ids of `text`, from the (end, ids) of chunks that were encoded on their own.
+    def join_all(self, texts: Sequence[tuple[bytes, Chunks]]) -> list[bytes]:
+        """The ids of each text, from those of its chunks.
 
         A join may fall inside a token. The words around it are encoded again, ever more of them,
-        until both ends of the new ids agree with the ids that they replace.
+        until both ends of the new ids agree with the ids that they replace. The first try at every
+        join is encoded in one call.
         """
-        starts = [0, *word_starts(np.frombuffer(text, np.uint8)).tolist(), len(text)]
-        cut, ids = chunks[0][0], bytearray(chunks[0][1])
-        for end, following in chunks[1:]:
-            left, right, reach = bisect_left(starts, cut), bisect_right(starts, cut) - 1, 2
-            while True:
-                low = starts[max(left - reach, 0)]
-                high = min(starts[min(right + reach, len(starts) - 1)], end)
-                before, after, across = map(
-                    self._encode_whole, (text[low:cut], text[cut:high], text[low:high])
-                )
-                opens = ids.endswith(before) and across.startswith(before[: ID.itemsize])
-                closes = following.startswith(after) and across.endswith(after[-ID.itemsize :])
-                if (opens or low == 0) and (closes or high == end):
-                    break
-                reach *= 2
-            del ids[len(ids) - len(before) if low else 0 :]
-            ids += across + (following[len(after) :] if high < end else b"")
-            cut = end
-        return bytes(ids)
+        joins = [_Joins(text, chunks) if len(chunks) > 1 else None for text, chunks in texts]
+        sides = [side for own in filter(None, joins) for side in own.first_tries()]
+        tries = iter(self.encode(pa.array(sides, pa.binary())).to_numpy(zero_copy_only=False))
+        return [
+            self._repair(own, chunks, tries) if own else chunks[0][1]
+            for own, (_, chunks) in zip(joins, texts, strict=True)
+        ]
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """Each row's text, special tokens included. Ids outside the vocabulary are left out."""
@@ -110,6 +103,39 @@ class Codec:
         texts = (self._tokenizer.decode(row, skip_special_tokens=False) for row in rows)
         return pa.array(texts, pa.string())
 
+    def _repair(self, joins: "_Joins", chunks: Chunks, tries: Iterator[bytes]) -> bytes:
+        ids = bytearray(chunks[0][1])
+        for (low, cut, high), (end, following) in zip(joins.first_windows, chunks[1:], strict=True):
+            before, after, across, reach = next(tries), next(tries), next(tries), _FIRST_REACH
+            while True:
+                opens = ids.endswith(before) and across.startswith(before[: ID.itemsize])
+                closes = following.startswith(after) and across.endswith(after[-ID.itemsize :])
+                if (opens or low == 0) and (closes or high == end):
+                    break
+                reach *= 2
+                ((low, _, high),) = joins.windows([(cut, end)], reach)
+                before, after, across = map(self._encode_whole, joins.sides(low, cut, high))
+            del ids[len(ids) - len(before) if low else 0 :]
+            ids += across + (following[len(after) :] if high < end else b"")
+        return bytes(ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._plain:
+            return self._look_up(words)
+        is_plain, ids = self._plain.encode(words)
+        places = np.where(is_plain, is_plain.cumsum(), len(ids) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([ids, self._look_up(words.filter(~is_plain))]).take(places)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as the tokenizer itself gives them. They are remembered."""
+        distinct = words.to_numpy(zero_copy_only=False).tolist()
+        if len(self._words) > CACHED_WORDS:
+            self._words.clear()
+        unknown = [word for word in distinct if word not in self._words]
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            self._learn(unknown[first : first + _WORDS_PER_CALL])
+        return pa.array([self._words[word] for word in distinct], pa.binary())
+
     def _encode_whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID).tobytes()
@@ -120,3 +146,26 @@ class Codec:
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID.itemsize
         packed = B.binary_column(np.array(encoding.ids, ID), bounds)
         self._words.update(zip(words, packed.to_numpy(zero_copy_only=False), strict=True))
+
+
+class _Joins:
+    """The places where a text's chunks meet, and windows of whole words around them."""
+
+    def __init__(self, text: bytes, chunks: Chunks):
+        inner = word_starts(np.frombuffer(text, np.uint8))
+        self._text, self._starts = text, np.concatenate([[0], inner, [len(text)]])
+        self.first_windows = self.windows([*pairwise(end for end, _ in chunks)], _FIRST_REACH)
+
+    def windows(self, spans: Sequence[tuple[int, int]], reach: int) -> list[list[int]]:
+        """For chunks (cut, end), the (low, cut, high) that take in `reach` words on either side."""
+        (cuts, ends), starts = np.transpose(spans), self._starts
+        lows = starts.take(starts.searchsorted(cuts) - reach, mode="clip")
+        highs = starts.take(starts.searchsorted(cuts, "right") - 1 + reach, mode="clip")
+        return np.transpose([lows, cuts, np.minimum(highs, ends)]).tolist()
+
+    def sides(self, low: int, cut: int, high: int) -> tuple[bytes, bytes, bytes]:
+        """A window's text before its cut, after it, and across it."""
+        return self._text[low:cut], self._text[cut:high], self._text[low:high]
+
+    def first_tries(self) -> list[bytes]:
+        return [side for window in self.first_windows for side in self.sides(*window)]

@@ -1,6 +1,9 @@
 """The texts here are made up."""
 
+import json
 import os
+import random
+import re
 import struct
 from itertools import accumulate
 from pathlib import Path
@@ -9,10 +12,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from cliptrail.llm import bpe
 from cliptrail.llm.codec import Codec
+from cliptrail.llm.merges import LETTERS, MARKS, PlainWords
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 
@@ -43,7 +47,36 @@ def test_chunks_cut_anywhere_are_repaired_to_the_ids_of_the_whole(vocabulary, ch
     alone = codec.encode(pa.array(data)).to_pylist()
     assert alone == [packed(tokenizer, chunk) for chunk in chunks]
     ends = accumulate(map(len, data))
-    assert codec.join(whole.encode(), [*zip(ends, alone, strict=True)]) == packed(tokenizer, whole)
+    parts, expected = [*zip(ends, alone, strict=True)], packed(tokenizer, whole)
+    text, first = (whole.encode(), parts), (data[0], parts[:1])
+    assert codec.join_all([text, first, text]) == [expected, alone[0], expected]
+
+
+def test_plain_words_get_the_tokenizers_own_ids(vocabulary):
+    file, tokenizer, _ = vocabulary
+    definition, chance = json.loads(Path(file).read_bytes()), random.Random(1)
+    alphabet = re.findall(f"[{LETTERS}{MARKS}]", "".join(map(chr, range(0x500))))
+    words = [form.replace("?", sign) for sign in alphabet for form in ("?", "a?b", ".?.", "?" * 9)]
+    for signs in (alphabet, "ab", "etaoinshrTé.,!-"):
+        words += ["".join(chance.choices(signs, k=chance.randint(1, 32))) for _ in range(1500)]
+    words = [chance.choice(["", " ", "\n"]) + word for word in words]
+    others = [b"", b" ", b"it's", b"a1", b"a\n", b"\xc3", b"\xe9a", b"x" * 33, "İ".encode()]
+    assert PlainWords.fits(definition)
+    is_plain, ids = PlainWords(definition).encode(pa.array([*map(str.encode, words), *others]))
+    assert is_plain.tolist() == [True] * len(words) + [False] * len(others)
+    assert ids.to_pylist() == [packed(tokenizer, word) for word in words]
+
+
+@pytest.mark.parametrize("change", ["added token", "normaliser"])
+def test_a_tokenizer_with_other_steps_encodes_plain_words_itself(vocabulary, change):
+    tokenizer, text = Tokenizer.from_file(vocabulary[0]), "Une école, abakomi"
+    if change == "added token":
+        tokenizer.add_tokens(["bako"])
+    else:
+        tokenizer.normalizer = normalizers.NFD()
+    assert not PlainWords.fits(json.loads(tokenizer.to_str()))
+    ids = Codec(tokenizer.to_str()).encode(pa.array([text.encode()]))
+    assert ids.to_pylist() == [packed(tokenizer, text)]
 
 
 def test_shared_passages_are_reused_and_give_the_tokenizers_own_result(spark, vocabulary):
