@@ -12,7 +12,7 @@ valid when the corpus grows or the ranking's parameters change.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -81,6 +81,20 @@ def build_index(docs: DataFrame, path: str | None = None, shard_bytes: int = SHA
     return Index.of(save(texts.mapInArrow(partial(_invert, size=shard_bytes), schema), path))
 
 
+def combine(first: Index, *others: Index) -> Index:
+    """Indexes of several parts of a corpus as one, which ranks as an index of the whole does.
+
+    So a corpus that grows needs only its new documents indexed. Nothing is read or written here.
+    """
+    parts = [first, *others]
+    lists = (
+        part.lists.withColumn("shard", F.col("shard") * len(parts) + number)
+        for number, part in enumerate(parts)
+    )
+    documents, tokens = sum(part.documents for part in parts), sum(part.tokens for part in parts)
+    return Index(reduce(DataFrame.unionByName, lists), documents, tokens)
+
+
 def search(
     index: Index,
     queries: DataFrame,

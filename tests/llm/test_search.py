@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from cliptrail.llm.best_position import ImpactLists
 from cliptrail.llm.blocks import bounds_of
-from cliptrail.llm.search import Index, Ranking, build_index, search
+from cliptrail.llm.search import Index, Ranking, build_index, combine, search
 from tests.helpers import bag
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
@@ -76,6 +76,14 @@ def test_a_stored_index_serves_other_rankings_and_text_ids(spark, tmp_path):
     assert bag(found.collect()) == bag(brute_force.ranked(docs, items, 10, k1=12, b=75))
 
 
+def test_the_indexes_of_a_growing_corpus_rank_as_one(spark):
+    lots = [[(n, prose(n % 25, n % 25)) for n in range(first, 60, 2)] for first in (0, 1)] + [[]]
+    index = combine(*(build_index(frame(spark, "doc_id long, text string", lot)) for lot in lots))
+    items = [(n, prose(n, 6)) for n in range(5)]
+    found = search(index, items_of(spark, items), 7)
+    assert bag(found.collect()) == bag(brute_force.ranked(lots[0] + lots[1], items, 7))
+
+
 def test_nothing_is_found_without_documents_queries_or_a_term_of_any_weight(spark):
     everywhere = build_index(documents(spark, ["word"] * 600))
     assert search(everywhere, items_of(spark, [(1, "word")])).collect() == []
