@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,8 @@ from cliptrail.llm import label_model
 from cliptrail.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from cliptrail.llm.tables import join_sparse, temporary_tables, utf8
 from cliptrail.llm.voters import STEM_LENGTHS, VOTERS, Lexicon, Texts, Voter
-from cliptrail.operators.frames import sum_or_zero
+from cliptrail.operators.frames import small_frame, sum_or_zero
+from cliptrail.schemas import DOUBLE, TEXT, schema_of
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,6 +43,7 @@ _ONE_WORD = 0.8
 _PENALTY = 0.003
 _CONTEXT_BITS = 64
 _USES = "word string, toxic boolean, uses long, contexts long"
+_WEIGHTS = schema_of(term=TEXT, weight=DOUBLE)
 _EXAMPLES = "indices array<int>, values array<double>, toxic double, other double"
 
 
@@ -63,7 +65,19 @@ class Classifier:
     terms: Sequence[str]
     weights: np.ndarray
     bias: float
-    panel: Panel
+    panel: Panel | None = None
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new table (term, weight), with the bias under a null term but not the panel."""
+        rows = [(None, self.bias), *zip(self.terms, self.weights.tolist(), strict=True)]
+        small_frame(spark, _WEIGHTS, rows).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """A saved classifier, to score another corpus with. It has at most `most_terms` terms."""
+        weights = dict(spark.read.schema(_WEIGHTS).parquet(path).collect())
+        bias = weights.pop(None)
+        return cls([*weights], np.array([*weights.values()]), bias)
 
 
 def train(

@@ -97,3 +97,12 @@ def test_an_empty_corpus_gives_a_classifier_that_flags_nothing(spark):
     classifier = toxicity.train(documents(spark, []), frame(spark, "doc_id long, toxic int", []))
     assert predictions(spark, classifier, ["idiot", None]) == [0, 0]
     assert predictions(spark, classifier, []) == []
+
+
+@pytest.mark.parametrize("weights", [{}, {"grobz*": 9.5, "idiot": 4.25}])
+def test_a_saved_classifier_gives_the_same_scores(spark, tmp_path, weights):
+    classifier = toxicity.Classifier([*weights], np.array([*weights.values()]), -3.0)
+    classifier.save(spark, str(tmp_path / "model"))
+    loaded = toxicity.Classifier.load(spark, str(tmp_path / "model"))
+    docs = documents(spark, ["you grobzing idiot", "an idiot", "fine", None])
+    assert by_id(toxicity.score(docs, loaded)) == by_id(toxicity.score(docs, classifier))
