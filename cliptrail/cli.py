@@ -59,6 +59,7 @@ OPTIONS = {
     "--tables": {"required": True, "help": "a folder of NAME.parquet tables, or a workspace"},
     "--workspace": {"required": True, "help": "the folder for the job's tables and reports"},
     "--buckets": {"type": int, "default": BUCKETS, "help": "buckets a day in new keyed tables"},
+    "--into": {"type": int, "help": "buckets a day (default: by the size of the largest day)"},
     "--configs": {"required": True, "help": "the folder of exported configs"},
     "--now": {"type": datetime.fromisoformat, "help": "an instant with UTC offset (default: now)"},
     "--zone": {"default": DEFAULT_ZONE, "help": "the time zone whose date is run"},
@@ -174,6 +175,11 @@ def _delete(spark: SparkSession, args: Arguments) -> None:
     print(f"{delete_rows(_workspace(spark, args), args.table, F.expr(args.where))} rows deleted")
 
 
+def _rebucket(spark: SparkSession, args: Arguments) -> None:
+    """Divide the days of a keyed table anew, once they have outgrown their buckets."""
+    print(f"{getattr(_workspace(spark, args), args.table).rebucket(args.into)} buckets a day")
+
+
 def _inventory(spark: SparkSession, args: Arguments) -> None:
     """List a folder tree or store prefix into the workspace's table store_objects."""
     objects = inventory.take_inventory(_workspace(spark, args), args.folder, args.prefix)
@@ -270,6 +276,7 @@ COMMANDS = {
     "requeue": (_requeue, "--tables --workspace --output"),
     "update": (_update, "table --set --where --workspace"),
     "delete": (_delete, "table --where --workspace"),
+    "rebucket": (_rebucket, "table --into --workspace"),
     "inventory": (_inventory, "folder --prefix --workspace"),
     "archive": (_archive, "folder --workspace"),
     "verify": (_verify, "--workspace --output"),

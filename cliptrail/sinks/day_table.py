@@ -1,12 +1,12 @@
 """A partitioned table: <path>/week_table=<yyyyMMdd>/<day column>=<day>/[bucket=<number>/]."""
 
+import itertools
 import json
 import secrets
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ Days = Collection[date | None]
 Partitions = set[tuple[date | None, int]]
 
 BUCKETS = 8
+BUCKET_BYTES = 256 << 20
 
 _WEEK, _BUCKET = "week_table", "bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +35,11 @@ def days_in(rows: DataFrame, column: str = "scrape_date") -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
+def buckets_for(day_bytes: int, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Into how many buckets to divide a day of this stored size."""
+    return day_bytes // bucket_bytes + 1
+
+
 def describe_update(where: Column, assignments: Mapping[str, Column]) -> str:
     """Text that tells a repeated update from another."""
     return f"SET {sorted((name, str(value)) for name, value in assignments.items())} WHERE {where}"
@@ -45,7 +51,7 @@ class DayTable:
 
     A change overwrites the partitions that it touches. With `bucket_by`, each day is divided by the
     hash of those columns, so that replacing a row rewrites only its bucket. The table keeps the
-    number of `buckets` that it was first written with.
+    number of `buckets` that it was first written with, until `rebucket` changes it.
 
     Spark replaces partitions one after another, so a stop could leave some old and some new. A
     change to stored rows is therefore first written whole below <path>/_staged. From then on it
@@ -184,6 +190,29 @@ class DayTable:
             self._stage_and_apply(kept, set(places), mixed=False)
         return places.total()
 
+    def rebucket(self, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES) -> int:
+        """Divide every day into another number of buckets, and return the number in force.
+
+        Without a number, a table is rewritten only if its largest day calls for at least twice as
+        many. After a stop all rows are there, under the old number or the new.
+        """
+        self.finish_stopped_change()
+        before, days = self._bucket_count(), self.days()
+        if not before or buckets is not None and buckets < 1:
+            raise ValueError("only a table with buckets can be divided anew, into one or more")
+        if buckets is None:
+            largest = max((self._folder(day).size() for day in days), default=0)
+            needed = buckets_for(largest, bucket_bytes)
+            buckets = needed if needed >= 2 * before else before
+        if buckets != before:
+            folder = StagingFolder.inside(self._root / "_staged")
+            change = _Change(folder, set(itertools.product(days, range(max(before, buckets)))))
+            change.save(self.read())
+            self._bucket_note(len(self._bucket_notes())).write_note(str(buckets))
+            self._apply(change)
+            folder.discard()
+        return buckets
+
     def finish_stopped_change(self) -> None:
         """Make the files hold what `read` shows, if the last change was cut short."""
         if stopped := self._stopped_change():
@@ -193,16 +222,19 @@ class DayTable:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
-    def _bucket_note(self) -> Location:
-        return self._root / "_buckets"
+    def _bucket_note(self, number: int) -> Location:
+        return self._root / (f"_buckets.{number}" if number else "_buckets")
+
+    def _bucket_notes(self) -> list[Location]:
+        """One note for each number of buckets that the table has had. The last counts."""
+        return [*itertools.takewhile(Location.exists, map(self._bucket_note, itertools.count()))]
 
     def _bucket_count(self) -> int:
         """The buckets of a day, or 0 if days are not divided, as in a table begun without any."""
         if not self.bucket_by:
             return 0
-        if self._bucket_note.exists():
-            return int(self._bucket_note.read_note())
+        if notes := self._bucket_notes():
+            return int(notes[-1].read_note())
         return 0 if self._root.children(_WEEK) else self.buckets
 
     def _bucket(self, **changed: Column) -> Column:
@@ -220,7 +252,7 @@ class DayTable:
         return rows.withColumn(_BUCKET, self._bucket())
 
     def _all_of(self, days: Days) -> Partitions:
-        return set(product(days, range(self._bucket_count() or 1)))
+        return set(itertools.product(days, range(self._bucket_count() or 1)))
 
     def _within(self, partitions: Partitions) -> Column:
         """Whether a row with its bucket lies in one of the partitions. It is never null."""
@@ -286,8 +318,8 @@ class DayTable:
         rows = project(rows, self.schema).withColumn(_WEEK, week_table(F.col(self.day)))
         levels = [_WEEK, self.day]
         if self._bucket_count():
-            if not self._bucket_note.exists():
-                self._bucket_note.write_note(str(self.buckets))
+            if not self._bucket_note(0).exists():
+                self._bucket_note(0).write_note(str(self.buckets))
             rows, levels = self._with_buckets(rows), [*levels, _BUCKET]
         writer = rows.write.format(self.format).options(**format_options(self.format))
         return writer.partitionBy(levels)
@@ -335,8 +367,8 @@ class _Change:
 
     folder: Location
     partitions: Partitions
-    statement: str
-    affected: int
+    statement: str = ""
+    affected: int = 0
 
     @classmethod
     def unapplied(cls, folder: Location) -> "_Change | None":

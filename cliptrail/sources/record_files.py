@@ -4,6 +4,8 @@ The transform's own files are read too: <root>/week_table=<week>/scrape_date=<da
 one record on each line. Spark scans those line by line, so several tasks share a large one.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -20,7 +22,7 @@ from cliptrail.sources.json_files import read_elements
 from cliptrail.storage import Location, literal_path
 
 _WEEK, _DAY = "week_table=", "scrape_date="
-_TABLE_NOTES = {"_SUCCESS", "_buckets", "_staged", "_temporary"}
+_TABLE_ENTRY = re.compile(rf"(?s){_WEEK}.*|_SUCCESS|_buckets(\.\d+)?|_staged|_temporary")
 
 
 def read_record_files(files: Files, strays: bool = False) -> DataFrame:
@@ -94,6 +96,6 @@ def _scan_folder(folder: str, wanted: Column) -> DataFrame:
         .select(path.alias("path"), utf8_text(F.col("value")).alias("content"))
         .where(wanted)
     )
-    if all(entry.name.startswith(_WEEK) or entry.name in _TABLE_NOTES for entry in root.children()):
+    if all(_TABLE_ENTRY.fullmatch(entry.name) for entry in root.children()):
         return lines
     return lines.union(_split(folder, wanted & ~segment(F.col("path"), 2).startswith(_WEEK)))

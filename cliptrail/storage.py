@@ -45,6 +45,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder; 0 if there is neither."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
     def children(self, prefix: str = "") -> list["Location"]:
         """The entries of this folder whose names start with `prefix`, in name order."""
         system, path = self._resolve()

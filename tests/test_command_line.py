@@ -180,3 +180,11 @@ def test_exports_are_consolidated_under_the_given_name(spark, workspace, tmp_pat
     run(workspace, "consolidate", tmp_path / "exports", "--table-name", "numbers")
     assert capsys.readouterr().out == "2 rows as struct<n:string>\n"
     assert_rows(spark.read.parquet(workspace.folder("numbers.parquet")), "n", [("1",), ("two",)])
+
+
+def test_a_table_can_be_given_more_buckets(spark, workspace, capsys):
+    workspace.captures.append(frame(spark, CAPTURES, [capture(n, n, None) for n in range(200)]))
+    run(workspace, "rebucket", "captures", "--into", 12)
+    assert "12 buckets" in capsys.readouterr().out
+    stored = spark.read.parquet(workspace.captures.path)
+    assert (stored.count(), stored.select("bucket").distinct().count()) == (200, 12)

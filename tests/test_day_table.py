@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cliptrail.operators.frames import small_frame
 from cliptrail.schemas import DATE, LONG, TEXT, schema_of
 from cliptrail.sinks.day_table import DayTable
-from tests.helpers import Stopped, assert_rows, write_files
+from cliptrail.storage import Location
+from tests.helpers import Stopped, assert_rows, stopped_at, write_files
 
 LAYOUT = schema_of(key=TEXT, day=DATE, value=LONG)
 SUNDAY, MONDAY, TUESDAY = (date(2025, 1, day) for day in (5, 6, 7))
@@ -206,3 +207,33 @@ def test_a_stopped_upsert_of_buckets_neither_loses_nor_doubles_a_row(bucketed, m
     assert_holds(bucketed, [START[0], START[2], *new])
     bucketed.upsert(rows_of(bucketed, new), ["key"])
     assert_files_hold(bucketed, [START[0], START[2], *new])
+
+
+def test_a_table_is_divided_anew_only_once_its_days_outgrow_their_buckets(bucketed):
+    root = Path(bucketed.path)
+    files = set(root.rglob("*.parquet"))
+    assert bucketed.rebucket() == 8
+    assert set(root.rglob("*.parquet")) == files
+    assert bucketed.rebucket(bucket_bytes=50) >= 16
+    bucketed.upsert(rows_of(bucketed, [("a", SUNDAY, 7), ("b", MONDAY, 8)]), ["key"])
+    assert_files_hold(bucketed, [("a", SUNDAY, 7), ("b", MONDAY, 8), *START[2:]])
+    with pytest.raises(ValueError, match="buckets"):
+        bucketed.rebucket(0)
+
+
+@pytest.mark.parametrize("noted", [False, True])
+def test_a_stop_while_a_table_is_divided_anew_leaves_every_key_findable(
+    bucketed, monkeypatch, noted
+):
+    if noted:
+        stop_after_writing(monkeypatch, MONDAY)
+    with pytest.raises(Stopped) if noted else stopped_at(Location, "write_note", is_bucket_note):
+        bucketed.rebucket(3)
+    assert_holds(bucketed, START)
+    bucketed.delete_keys(rows_of(bucketed, START[:2]), ["key"])
+    assert_files_hold(bucketed, START[2:])
+    assert bucketed.rebucket() == (3 if noted else 8)
+
+
+def is_bucket_note(note, text):
+    return note.name.startswith("_buckets")
