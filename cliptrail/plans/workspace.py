@@ -91,6 +91,7 @@ class Workspace:
 
     # Streams: what each has seen, and what it derives from that.
     arrived_files = _Table(schema_of(S.STORE_OBJECTS, scrape_date=DATE, status=TEXT))
+    watched_days = _Table(schema_of(scrape_date=DATE, files=LONG, checksum=LONG))
     processed_posts = _Table(
         schema_of(scrape_date=DATE, post_id=TEXT, urls=LONG, stored_at=TIMESTAMP), bucket_by=_POST
     )
@@ -150,9 +151,9 @@ class Workspace:
     )
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Workspace":
+    def scratch(cls, spark: SparkSession, label: str, buckets: int = BUCKETS) -> "Workspace":
         """An empty workspace in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, label))
+        return cls(spark, scratch_folder(spark, label), buckets)
 
     @classmethod
     def table_names(cls) -> list[str]:

@@ -7,17 +7,20 @@ the executors list the day folders, and leaves remembering to a table.
 
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from cliptrail.schemas import STORE_OBJECTS
+from cliptrail.functions.dates import monday_of
+from cliptrail.operators.frames import small_frame
+from cliptrail.schemas import STORE_OBJECTS, TEXT, schema_of
 from cliptrail.stores.connection import Connection, Entry
-from cliptrail.stores.tasks import Store, in_batches
+from cliptrail.stores.tasks import Rows, Store, in_batches, map_rows
 
 
 def watch_day_folders(spark: SparkSession, store: Store, since: str = "") -> DataFrame:
@@ -44,6 +47,16 @@ def watch_day_folders(spark: SparkSession, store: Store, since: str = "") -> Dat
     return spark.readStream.format(name).load()
 
 
+def list_day_folders(spark: SparkSession, store: Store, days: Iterable[date]) -> DataFrame:
+    """What a batch of `watch_day_folders` would now give for some days alone."""
+    folders = [(f"{monday_of(day)}/{day}/",) for day in days]
+    return map_rows(
+        small_frame(spark, schema_of(folder=TEXT), folders),
+        lambda own: _files_in(store, (row["folder"] for row in own)),
+        STORE_OBJECTS,
+    )
+
+
 class _DayFolders(DataSourceStreamReader):
     def __init__(self, store: Store, since: str, tasks: int):
         self._store, self._since, self._tasks = store, since, tasks
@@ -62,14 +75,15 @@ class _DayFolders(DataSourceStreamReader):
         return [InputPartition(days[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        with self._store.connect() as files:
-            found = (
-                entry._asdict() | {"path": f"{self._store.name}/{folder}{entry.name}"}
-                for folder in partition.value
-                for entry in _entries_in(files, folder)
-                if not entry.name.endswith("/")
-            )
-            yield from in_batches(found, STORE_OBJECTS)
+        return in_batches(_files_in(self._store, partition.value), STORE_OBJECTS)
+
+
+def _files_in(store: Store, folders: Iterable[str]) -> Rows:
+    with store.connect() as files:
+        for folder in folders:
+            for entry in _entries_in(files, folder):
+                if not entry.name.endswith("/"):
+                    yield entry._asdict() | {"path": f"{store.name}/{folder}{entry.name}"}
 
 
 def _entries_in(files: Connection, folder: str) -> Iterator[Entry]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cliptrail.functions.dates import week_label, week_table
+from cliptrail.functions.dates import on_days, week_label, week_table
 from cliptrail.functions.paths import folder_day, segment
 from cliptrail.operators.frames import add_up
 from cliptrail.operators.ordering import first_per_key
@@ -15,13 +15,13 @@ from cliptrail.plans.transform import store_records
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import POST_RECORD, STORE_OBJECTS
 from cliptrail.scratch import materialize
-from cliptrail.sinks.day_table import days_in
+from cliptrail.sinks.day_table import Days, days_in
 from cliptrail.sources.capture_files import ENDING, UNOPENED, as_captures, read_capture_files
 from cliptrail.sources.files import Folder
 from cliptrail.sources.record_files import file_report, read_record_files, usable_records
 from cliptrail.stores.tasks import Store
 from cliptrail.streaming.feeds import start_job
-from cliptrail.streaming.folders import watch_day_folders
+from cliptrail.streaming.folders import list_day_folders, watch_day_folders
 
 
 def ingest_captures(
@@ -43,25 +43,20 @@ def ingest_capture_files(
 
     A post that its day already has is not stored again. `arrived_files` gives every file's status,
     and a file is opened again only if it changes or could not be opened. Every batch lists all day
-    folders, or those from `since` on, so a file may arrive any time later.
+    folders, or those from `since` on, so a file may arrive any time later. But only a checksum of
+    each folder leaves its task, and names are compared only where it differs from `watched_days`.
     """
-    store, seen = Store.at(workspace.spark, f"{root}/raw"), workspace.arrived_files
-    path, day, version = F.col("path"), F.col("scrape_date"), STORE_OBJECTS.names
-    stream = (
-        watch_day_folders(workspace.spark, store, str(since or ""))
-        .withColumn("scrape_date", folder_day(path))
-        .where(path.endswith(ENDING) & (segment(path, 2) == week_label(day)))
-    )
+    spark, watched = workspace.spark, workspace.watched_days
+    store = Store.at(spark, f"{root}/raw")
 
     def apply_batch(listed: DataFrame) -> None:
-        known = seen.read().where((F.col("status") != UNOPENED) & (day >= since if since else True))
-        arrived = materialize(listed.join(known, version, "left_anti"))
-        if days := days_in(arrived):
-            scanned = materialize(read_capture_files(Folder(store, arrived).whole(lenient=True)))
-            workspace.captures.append_new(as_captures(scanned), ["post_id"], days, nulls=False)
-            statuses = arrived.join(scanned.select("path", "status"), "path")
-            seen.append_new(statuses, [*version, "status"], days)
+        if changed := days_in(_day_states(listed).subtract(watched.read())):
+            # The state that is noted must be that of the very listing that was worked through.
+            files = materialize(_counted(list_day_folders(spark, store, changed)))
+            unfinished = _store_arrivals(workspace, Folder(store, files), changed)
+            watched.overwrite_days(_day_states(files).where(~on_days("scrape_date", unfinished)))
 
+    stream = _counted(watch_day_folders(spark, store, str(since or "")))
     return start_job(workspace, "ingest_capture_files", stream, apply_batch, interval)
 
 
@@ -101,3 +96,30 @@ def load_progress(workspace: Workspace) -> DataFrame:
     rows = workspace.post_snapshots.read().groupBy("scrape_date").agg(F.count("*").alias("loaded"))
     counts, day = add_up([files, rows], ["scrape_date"]), F.col("scrape_date")
     return counts.select(day, week_table(day).alias("week_table"), *counts.columns[1:])
+
+
+def _counted(listed: DataFrame) -> DataFrame:
+    """The listed files that are named as captures are, with their `scrape_date`."""
+    path = F.col("path")
+    in_own_week = segment(path, 2) == week_label(F.col("scrape_date"))
+    dated = listed.withColumn("scrape_date", folder_day(path))
+    return dated.where(path.endswith(ENDING) & in_own_week)
+
+
+def _day_states(files: DataFrame) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64(*STORE_OBJECTS.names)).alias("checksum")
+    return files.groupBy("scrape_date").agg(F.count("*").alias("files"), checksum)
+
+
+def _store_arrivals(workspace: Workspace, listed: Folder, days: Days) -> Days:
+    """Store the files that are new or changed, and give the days of any that would not open."""
+    seen, version = workspace.arrived_files, STORE_OBJECTS.names
+    unopened = F.col("status") == UNOPENED
+    arrived = materialize(listed.files.join(seen.read(days).where(~unopened), version, "left_anti"))
+    if not (days := days_in(arrived)):
+        return days
+    scanned = materialize(read_capture_files(Folder(listed.store, arrived).whole(lenient=True)))
+    workspace.captures.append_new(as_captures(scanned), ["post_id"], days, nulls=False)
+    statuses = arrived.join(scanned.select("path", "status"), "path")
+    seen.append_new(statuses, [*version, "status"], days)
+    return days_in(scanned.where(unopened))

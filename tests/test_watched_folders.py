@@ -7,6 +7,8 @@ from datetime import date
 
 from cliptrail.sinks.day_table import DayTable
 from cliptrail.sources.files import Folder
+from cliptrail.streaming import ingest
+from cliptrail.streaming.folders import list_day_folders
 from cliptrail.streaming.ingest import ingest_capture_files
 from tests.helpers import DAY, assert_rows, stopped_at, url, write_files
 
@@ -65,6 +67,22 @@ def test_a_file_that_could_not_be_opened_is_tried_again(workspace, tmp_path, mon
     assert_rows(workspace.captures.read(), "post_id", [("1",)])
 
 
+def test_names_are_compared_only_in_the_days_that_changed(workspace, tmp_path, monkeypatch):
+    compared = []
+
+    def note_the_days(spark, store, days):
+        compared.append(days)
+        return list_day_folders(spark, store, days)
+
+    monkeypatch.setattr(ingest, "list_day_folders", note_the_days)
+    first = {f"{TODAY}/1.json": document(1), f"{LAST_WEEK}/2.json": "{"}
+    for arriving in (first, {}, {f"{LAST_WEEK}/2.json": document(2)}):
+        write_files(tmp_path, arriving)
+        ingest_capture_files(workspace, str(tmp_path)).awaitTermination()
+    assert compared == [{DAY, date(2025, 1, 1)}, {date(2025, 1, 1)}]
+    assert_rows(workspace.captures.read(), "post_id", [("1",), ("2",)])
+
+
 def test_a_running_job_finds_new_day_folders_from_its_first_day_on(workspace, tmp_path):
     def wait_for(condition):
         deadline = time.monotonic() + 120
