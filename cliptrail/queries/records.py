@@ -17,7 +17,7 @@ from cliptrail.plans.workspace import Workspace
 from cliptrail.queries.worklist import RUN_INSTANT
 from cliptrail.schemas import POST_RECORD
 from cliptrail.sinks.day_table import Days
-from cliptrail.sources.tables import read_table, read_to_parse
+from cliptrail.sources.tables import read_table, read_to_parse, workspace_for
 from cliptrail.sources.transports import RecordedPosts
 
 Paths = Mapping[str, Sequence[str | int]]
@@ -38,7 +38,7 @@ INDEX_PATHS = {
 
 def daily_run(spark: SparkSession, data_dir: str, *, now: datetime = RUN_INSTANT) -> DataFrame:
     """Run one day from end to end, with the logs for the network; give what was loaded."""
-    workspace, day = Workspace.scratch(spark, "daily"), local_date(now)
+    workspace, day = workspace_for(spark, data_dir, "captures", "daily"), local_date(now)
     logs = [read_table(spark, data_dir, name) for name in ("post_pages", "api_responses")]
     run_day(
         workspace,
@@ -53,7 +53,7 @@ def daily_run(spark: SparkSession, data_dir: str, *, now: datetime = RUN_INSTANT
 def transform_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 36-column record of each day and post, from its last capture and the day's config."""
     return transform.store_records(
-        Workspace.scratch(spark, "transform"),
+        workspace_for(spark, data_dir, "captures", "transform"),
         read_to_parse(spark, data_dir, "captures"),
         read_table(spark, data_dir, "job_config"),
     )
@@ -62,14 +62,15 @@ def transform_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures that cannot be transformed, each with its reason."""
     captures = read_to_parse(spark, data_dir, "captures")
-    unfit = transform.quarantine_unfit(Workspace.scratch(spark, "quarantine"), captures)
+    workspace = workspace_for(spark, data_dir, "captures", "quarantine")
+    unfit = transform.quarantine_unfit(workspace, captures)
     return unfit.select("scrape_date", "post_id", "capture_id", "share_url", "reason", "field")
 
 
 def transform_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat records from one capture file per post and the day's tab-separated configs."""
     return transform.transform_folders(
-        Workspace.scratch(spark, "transform-folders"),
+        workspace_for(spark, data_dir, "capture_files", "transform-folders"),
         read_to_parse(spark, data_dir, "capture_files"),
         read_to_parse(spark, data_dir, "config_files"),
     )
@@ -84,7 +85,7 @@ def load_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the capture files, then load the record files written; give the weekly tables."""
-    workspace = Workspace.scratch(spark, "load-folders")
+    workspace = workspace_for(spark, data_dir, "capture_files", "load-folders")
     files = [read_to_parse(spark, data_dir, name) for name in ("capture_files", "config_files")]
     transform.transform_folders(workspace, *files)
     load.load_flat_records(workspace)
@@ -109,7 +110,7 @@ def repair_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requeue_bad_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove unreadable and gated captures from a capture table; give the URLs pending again."""
-    workspace = Workspace.scratch(spark, "requeue")
+    workspace = workspace_for(spark, data_dir, "captures", "requeue")
     workspace.captures.append(latest_captures(read_table(spark, data_dir, "captures")))
     return repair.requeue_captures(workspace, read_table(spark, data_dir, "job_config"))
 

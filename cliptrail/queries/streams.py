@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptrail.functions.dates import week_label
 from cliptrail.plans.workspace import Workspace
-from cliptrail.sources.tables import read_table
+from cliptrail.sources.tables import read_table, workspace_for
 from cliptrail.streaming import ingest, monitors
 from cliptrail.streaming.episodes import follow_block_episodes
 from cliptrail.streaming.feeds import replay
@@ -17,7 +17,8 @@ from cliptrail.streaming.revisits import follow_revisits
 
 def stream_ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store arriving captures once per day and post."""
-    workspace = _run(ingest.ingest_captures, read_table(spark, data_dir, "captures"))
+    workspace = workspace_for(spark, data_dir, "captures", "ingest")
+    _run(ingest.ingest_captures, read_table(spark, data_dir, "captures"), workspace=workspace)
     week = week_label(F.col("scrape_date")).alias("period_web")
     return workspace.captures.read().select(
         "scrape_date", "post_id", week, "capture_id", "share_url", "data", "stored_at"
@@ -26,8 +27,9 @@ def stream_ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_post_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the flat record of each day and post up to date as captures arrive."""
-    captures = read_table(spark, data_dir, "captures")
-    workspace = _run(ingest.maintain_records, captures, read_table(spark, data_dir, "job_config"))
+    workspace = workspace_for(spark, data_dir, "captures", "records")
+    tables = [read_table(spark, data_dir, name) for name in ("captures", "job_config")]
+    _run(ingest.maintain_records, *tables, workspace=workspace)
     return workspace.records.read().drop("capture_id", "stored_at")
 
 
@@ -64,9 +66,14 @@ def stream_revisit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(follow_revisits, snapshots).revisit_pairs.read()
 
 
-def _run(job: Callable[..., StreamingQuery], table: DataFrame, *fixed: DataFrame) -> Workspace:
-    """Stream a table through a job, in a new workspace, until the job has caught up."""
-    workspace = Workspace.scratch(table.sparkSession, job.__name__)
+def _run(
+    job: Callable[..., StreamingQuery],
+    table: DataFrame,
+    *fixed: DataFrame,
+    workspace: Workspace | None = None,
+) -> Workspace:
+    """Stream a table through a job, by default in a new workspace, until it has caught up."""
+    workspace = workspace or Workspace.scratch(table.sparkSession, job.__name__)
     with replay(table) as stream:
         job(workspace, stream, *fixed).awaitTermination()
     return workspace

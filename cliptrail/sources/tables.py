@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import TABLES
+from cliptrail.sinks.day_table import buckets_for
 from cliptrail.storage import Location
 
 
@@ -32,6 +33,12 @@ def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores, rows.columns[0])
 
 
+def workspace_for(spark: SparkSession, data_dir: str, name: str, label: str) -> Workspace:
+    """An empty workspace whose buckets suit a table, even if one day holds a third of it."""
+    size = sum(Location(spark, f"{data_dir}/{name}{end}").size() for end in (".parquet", ""))
+    return Workspace.scratch(spark, label, buckets_for(size // 3))
+
+
 def run_sql(
     spark: SparkSession,
     statement: str,
