@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cliptrail.functions.binding import with_evaluated
 from cliptrail.functions.documents import block_sequence, yaml_strings
 from cliptrail.functions.paths import file_name, folder_day
-from cliptrail.functions.text import strip
+from cliptrail.functions.text import SEPARATORS, strip
 from cliptrail.operators.frames import enforce_schema
 from cliptrail.operators.ordering import last_per_key
 from cliptrail.schemas import JOB_CONFIG
@@ -50,9 +50,8 @@ def read_config(files: Files) -> DataFrame:
 
 def read_config_lookup(files: Files) -> DataFrame:
     """The last row, by path and then row number, of each day folder and stripped URL, as text."""
-    rows = read_config_text(files).withColumns(
-        {"scrape_date": folder_day(F.col("path")), "share_url": strip(F.col("share_url"))}
-    )
+    day, url = folder_day(F.col("path")), strip(F.col("share_url"), SEPARATORS)
+    rows = read_config_text(files).withColumns({"scrape_date": day, "share_url": url})
     return last_per_key(rows, ["scrape_date", "share_url"], ["path", "row_no"])
 
 

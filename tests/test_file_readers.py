@@ -241,3 +241,10 @@ def test_sql_parameters_are_bound_and_errors_raised(spark):
     assert answer.collect() == [tuple(parameters.values())]
     with pytest.raises(PySparkException):
         run_sql(spark, "SELECT nothing FROM one")
+
+
+def test_a_config_key_loses_white_space_and_separators_in_any_mix(spark):
+    content = "share_url\tregion\nu\tfirst\n\x1c \x1fu\xa0\x1d\tlast\nu\x1ev\tinner\n"
+    files = text_table(spark, {"config/2025-01-06/2025-01-08/a.tsv": content})
+    lookup = config_files.read_config_lookup(files)
+    assert_rows(lookup, "share_url region", [("u", "last"), ("u\x1ev", "inner")])
