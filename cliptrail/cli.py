@@ -6,16 +6,19 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cliptrail import queries
 from cliptrail.functions.dates import DEFAULT_ZONE, local_date, on_days
 from cliptrail.plans import archive, capture, imports, inventory, load, mirror, repair, transform
-from cliptrail.plans.daily import run_day
+from cliptrail.plans.daily import run_day, stopped_runs
 from cliptrail.plans.export import export_worklist
+from cliptrail.plans.search_hits import hit_table, load_hits
 from cliptrail.plans.statements import delete_rows, update_rows
 from cliptrail.plans.workspace import Workspace
 from cliptrail.schemas import TABLES
@@ -56,6 +59,7 @@ OPTIONS = {
     "table": {"choices": Workspace.table_names(), "metavar": "table", "help": "%(choices)s"},
     "folder": {"help": "the folder of files to read"},
     "target": {"help": "the folder to write files to"},
+    "keys": {"nargs": "+", "help": "JSON keys, spelled as in the files"},
     "--tables": {"required": True, "help": "a folder of NAME.parquet tables, or a workspace"},
     "--workspace": {"required": True, "help": "the folder for the job's tables and reports"},
     "--buckets": {"type": int, "default": BUCKETS, "help": "buckets a day in new keyed tables"},
@@ -73,6 +77,8 @@ OPTIONS = {
     "--prefix": {"default": "", "help": "list only the names that start with this text"},
     "--strict": {"action": "store_true", "help": "fail if any URL stays without a capture"},
     "--start-over": {"action": "store_true", "help": "do not resume a stopped run"},
+    "--dry-run": {"action": "store_true", "help": "only list the days"},
+    "--schema": {"help": "columns such as 'id string, plays long' (default: detect them)"},
     "--format": {"help": "an outside table's data source, such as orc, jdbc or table"},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--days": {"type": date.fromisoformat, "nargs": 2, "required": True, "metavar": "DAY"},
@@ -99,12 +105,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run one day: select the due posts, capture, transform and load them."""
+    _run_day(_workspace(spark, args), args, args.now or datetime.now(UTC), not args.start_over)
+
+
+def _resume(spark: SparkSession, args: Arguments) -> None:
+    """Finish every day whose run was cut short, oldest first."""
     workspace = _workspace(spark, args)
-    earlier = _input_tables(spark, args).get("captures")
-    now = args.now or datetime.now(UTC)
-    config, resume = _config(workspace, args), not args.start_over
-    transport = _post_transport(workspace, local_date(now, args.zone), args)
-    print(run_day(workspace, config, transport, now, args.zone, earlier, args.strict, resume))
+    for day, stage in stopped_runs(workspace).items():
+        print(f"{day} stopped after its {stage} stage")
+        if not args.dry_run:
+            _run_day(workspace, args, datetime.combine(day, time(12), ZoneInfo(args.zone)))
 
 
 def _import_config(spark: SparkSession, args: Arguments) -> None:
@@ -140,6 +150,17 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load.load_record_files(_workspace(spark, args), args.folder, args.replace)
 
 
+def _load_hits(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of JSON search results, with a typed column for every key."""
+    schema = StructType.fromDDL(args.schema) if args.schema else None
+    _deliver(load_hits(_workspace(spark, args), args.folder, schema), args)
+
+
+def _hits(spark: SparkSession, args: Arguments) -> None:
+    """Read some keys of the search results that were loaded without --schema."""
+    _deliver(hit_table(_workspace(spark, args)).read(args.keys), args)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Reload every day that has captures into the weekly tables."""
     workspace = _workspace(spark, args)
@@ -265,11 +286,14 @@ COMMANDS = {
         _daily,
         f"--tables --workspace --now --zone {_LIVE} --detail-url --strict --start-over",
     ),
+    "resume": (_resume, f"--tables --workspace --zone {_LIVE} --detail-url --strict --dry-run"),
     "import-config": (_import_config, "--format --option --days --workspace"),
     "export": (_export, "--tables --workspace --now --zone"),
     "pack": (_pack, "folder --workspace"),
     "transform": (_transform, "folder --configs --workspace --load"),
     "load": (_load, "folder --workspace --replace"),
+    "load-hits": (_load_hits, "folder --schema --workspace --output"),
+    "hits": (_hits, "keys --workspace --output"),
     "backfill": (_backfill, "--tables --workspace"),
     "dedupe": (_dedupe, "--workspace"),
     "repair": (_repair, "--workspace"),
@@ -315,6 +339,12 @@ def _workspace(spark: SparkSession, args: Arguments) -> Workspace:
     return Workspace(spark, args.workspace, args.buckets)
 
 
+def _run_day(workspace: Workspace, args: Arguments, now: datetime, resume: bool = True) -> None:
+    config, earlier = _config(workspace, args), _input_tables(workspace.spark, args).get("captures")
+    transport = _post_transport(workspace, local_date(now, args.zone), args)
+    print(run_day(workspace, config, transport, now, args.zone, earlier, args.strict, resume))
+
+
 def _config(workspace: Workspace, args: Arguments) -> DataFrame:
     """The days that were imported into the workspace, and the input table's other days."""
     imported = workspace.job_config

@@ -29,6 +29,11 @@ class Stages:
         if not resume:
             self._forget_earlier()
 
+    @property
+    def finished_before(self) -> list[str]:
+        """The stages that a stopped run finished, and that this one has not reached yet."""
+        return [stage["stage"] for stage in self._earlier]
+
     def run(self, name: str, work: Callable[[], object], state: Callable[[], object]) -> object:
         """The result of `work`, now or in the stopped run. It and `state` must give JSON values."""
         if self._earlier and self._earlier[0]["stage"] == name:

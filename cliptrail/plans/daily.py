@@ -86,6 +86,16 @@ def run_day(
     return counts
 
 
+def stopped_runs(workspace: Workspace) -> dict[date, str]:
+    """The days whose run was cut short, oldest first, each with the last stage that it finished.
+
+    A later day's run does not touch them. A run that finished no stage is not among them.
+    """
+    runs = workspace.location("journal/runs").children()
+    stages = {date.fromisoformat(run.name): Stages(run).finished_before for run in runs}
+    return {day: finished[-1] for day, finished in stages.items() if finished}
+
+
 def _state(rows: DataFrame) -> dict[str, int]:
     """The number of rows and a checksum that does not depend on their order."""
     checksum = F.sum(row_digest(rows.columns).cast("decimal(28)"))

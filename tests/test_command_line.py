@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from cliptrail import cli
-from cliptrail.schemas import CAPTURES, JOB_CONFIG
+from cliptrail.plans import daily
+from cliptrail.schemas import CAPTURES, JOB_CONFIG, TABLES
+from cliptrail.sinks.day_table import DayTable
 from tests.helpers import (
     DAY,
     assert_rows,
@@ -12,6 +14,7 @@ from tests.helpers import (
     files_below,
     frame,
     photo_payload,
+    stopped_at,
     url,
     write_files,
 )
@@ -188,3 +191,32 @@ def test_a_table_can_be_given_more_buckets(spark, workspace, capsys):
     assert "12 buckets" in capsys.readouterr().out
     stored = spark.read.parquet(workspace.captures.path)
     assert (stored.count(), stored.select("bucket").distinct().count()) == (200, 12)
+
+
+def test_an_earlier_days_stopped_run_is_found_and_finished(
+    spark, workspace, tmp_path, monkeypatch, capsys
+):
+    tables = {"job_config": [{"job_date": DAY, "share_url": url(1)}], "post_pages": []}
+    tables |= {"captures": [capture(1, 1, photo_payload({}))], "api_responses": []}
+    for name, rows in tables.items():
+        frame(spark, TABLES[name], rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    options = ["--tables", tmp_path, "--zone", "Pacific/Kiritimati"]
+    with stopped_at(DayTable, "replace_days", lambda table, *_: table == workspace.post_snapshots):
+        run(workspace, "daily", *options, "--now", "2025-01-08T23:00+14:00")
+
+    run(workspace, "resume", *options, "--dry-run")
+    assert capsys.readouterr().out == "2025-01-08 stopped after its transform stage\n"
+    monkeypatch.delattr(daily, "store_records")
+    run(workspace, "resume", *options)
+    assert_rows(workspace.post_snapshots.read(), "scrape_date share_url", [(DAY, url(1))])
+    assert daily.stopped_runs(workspace) == {}
+
+
+def test_search_results_are_loaded_under_a_detected_or_a_given_schema(spark, workspace, tmp_path):
+    write_files(tmp_path, {"search/a.json": '[{"id": "7", "a.b": 2}, {"id": "8", "seen": true}]'})
+    run(workspace, "load-hits", tmp_path / "search")
+    run(workspace, "hits", "a.b", "id", "--output", tmp_path / "out")
+    assert {*map(tuple, spark.read.parquet(f"{tmp_path}/out").collect())} == {(2, "7"), (None, "8")}
+    run(workspace, "load-hits", tmp_path / "search", "--schema", "id string, seen boolean")
+    stored = spark.read.parquet(workspace.folder("search_hits"))
+    assert_rows(stored, "*", [("7", None), ("8", True)])
