@@ -52,11 +52,14 @@ class Store:
         return closing(MountedFiles(re.sub("^file:/*", "/", self.uri)))
 
 
-def deal_by_size(files: DataFrame) -> DataFrame:
-    """Spread a saved listing over as many tasks as the files' number and `length` call for."""
+def deal_by_size(files: DataFrame, *keys: str) -> DataFrame:
+    """Spread a saved listing over as many tasks as the files' number and `length` call for.
+
+    With `keys`, the rows that are equal in them go to the same task.
+    """
     work = files.agg(sum_or_zero(F.col("length") + _OPENING_BYTES)).first()[0]
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(work // _TASK_BYTES, min(work >> 20, cores), 1))
+    return files.repartition(max(work // _TASK_BYTES, min(work >> 20, cores), 1), *keys)
 
 
 def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cliptrail.plans.archive import pack_files
 from cliptrail.plans.inventory import take_inventory
@@ -13,7 +14,7 @@ from cliptrail.queries.store import list_objects
 from cliptrail.schemas import STORE_OBJECTS
 from cliptrail.sources.files import read_folder
 from cliptrail.sources.listing import _walk, list_store
-from cliptrail.stores.tasks import BATCH_ROWS, Store, in_batches
+from cliptrail.stores.tasks import BATCH_ROWS, Store, deal_by_size, in_batches
 from tests.helpers import assert_rows, peak_bytes, write_files
 
 DAY_FOLDER = "raw/2025-01-06/2025-01-08"
@@ -72,6 +73,17 @@ def test_a_task_hands_on_folders_once_it_has_seen_many_entries(spark, tmp_path):
     assert (sorted(first_files + other_files), left) == (sorted(names), [])
 
 
+@pytest.mark.parametrize("paths", [20_000, 200_000])
+def test_dealing_by_path_keeps_repeats_together_and_tasks_small(spark, paths):
+    twice = spark.range(2 * paths, numPartitions=1).selectExpr(
+        "concat('day/', id div 2) AS path", "0L AS length"
+    )
+    dealt = deal_by_size(twice, "path").withColumn("task", F.spark_partition_id())
+    shares = dealt.groupBy("task").agg(F.count("*"), F.count_distinct("path")).collect()
+    _, rows, distinct = zip(*shares, strict=True)
+    assert (sum(rows), sum(distinct)) == (2 * paths, paths) and max(rows) < 5000
+
+
 def test_a_prefix_is_plain_text_and_the_listing_serves_the_store_queries(spark, workspace, store):
     os.utime(store / "rawer" / "empty", (1741487400.75,) * 2)
     marker = [("rawer/empty/", datetime(2025, 3, 9, 2, 30))]
