repair_post_ids: update and delete in one rewrite of the table

Symptom: A repair read the stored weekly table nine times and rewrote the affected days twice.
Evidence: After the audit, the update and the delete each searched the table, staged it, copied it back and counted it again: 8 of 13 file scans and 2,389,412 of 3,199,852 rows read on 0.05 GB.
Fix: Updates and deletes can share one staged change (DayTable.rewriting). The repair finds their days in the audit's rows, and emptied days are noted during the copy instead of by another scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1115 -> 968 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.05 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 3535 -> 2936 s, shuffle 14.14 -> 14.14 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 12.35 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 912 -> 930 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.04 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -32,7 +32,9 @@ def repair_ids(workspace: Workspace) -> DataFrame:
     table, url = workspace.post_snapshots, F.col("share_url")
     found = materialize(find_id_mismatches(table.read()))
     correctable = id_problem().isNotNull() & post_id(url).isNotNull()
-    counts = table.update(correctable, {"aweme_id": post_id(url)}), table.delete(url.isNull())
+    with table.rewriting(candidates=found) as rewrite:
+        updated = table.update(correctable, {"aweme_id": post_id(url)}, rewrite)
+        counts = updated, table.delete(url.isNull(), rewrite)
     log.info("updated %d rows and deleted %d", *counts)
     layout = schema_of(updated=LONG, deleted=LONG)
     workspace.report("repaired_ids", small_frame(workspace.spark, layout, [counts]))

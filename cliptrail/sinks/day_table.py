@@ -4,11 +4,12 @@ import itertools
 import json
 import secrets
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,24 @@ def describe_update(where: Column, assignments: Mapping[str, Column]) -> str:
     return f"SET {sorted((name, str(value)) for name, value in assignments.items())} WHERE {where}"
 
 
+@dataclass
+class Rewrite:
+    """The updates and deletes that `DayTable.rewriting` has gathered so far."""
+
+    candidates: DataFrame
+    # The rows affected by each statement: of a stopped change, and of this one.
+    resumed: Mapping[str, int]
+    affected: dict[str, int] = field(default_factory=dict)
+    steps: list[Callable[[DataFrame], DataFrame]] = field(default_factory=list)
+    partitions: Partitions = field(default_factory=set)
+    moves: bool = False
+
+    def add(self, step: Callable[[DataFrame], DataFrame], partitions: Partitions) -> None:
+        self.steps.append(step)
+        self.partitions |= partitions
+        self.candidates = step(self.candidates)
+
+
 @dataclass(frozen=True)
 class DayTable:
     """Plain files that any engine can read, for one writer at a time.
@@ -160,35 +179,63 @@ class DayTable:
         if held:
             self._stage_and_apply(self._without(gone, held), held)
 
-    def update(self, where: Column, assignments: Mapping[str, Column]) -> int:
+    def update(
+        self, where: Column, assignments: Mapping[str, Column], rewrite: Rewrite | None = None
+    ) -> int:
         """Assign to the rows for which `where` is true, and return their number.
 
         Repeating an update that was stopped completes it; it is not applied a second time.
         """
         if unknown := set(assignments) - set(self.schema.names):
             raise ValueError(f"no such columns: {sorted(unknown)}")
-        statement, stopped = describe_update(where, assignments), self._stopped_change()
-        self.finish_stopped_change()
-        if stopped and stopped.statement == statement:
-            return stopped.affected
+        if rewrite is None:
+            with self.rewriting() as rewrite:
+                return self.update(where, assignments, rewrite)
+        statement = describe_update(where, assignments)
+        if statement in rewrite.resumed:
+            rewrite.affected[statement] = rewrite.resumed[statement]
+            return rewrite.affected[statement]
         changed = {
             name: F.when(where, value.cast(self.schema[name].dataType)).otherwise(F.col(name))
             for name, value in assignments.items()
         }
-        places = self._count(self.read().where(where), self._place(), self._place(**changed))
-        if affected := places.total() // 2:
-            rows = self._read_partitions(set(places)).withColumns(changed)
-            moves = not changed.keys().isdisjoint([self.day, *self.bucket_by])
-            self._stage_and_apply(rows, set(places), moves, statement, affected)
-        return affected
-
-    def delete(self, where: Column) -> int:
+        matches = rewrite.candidates.where(where)
+        if places := self._count(matches, self._place(), self._place(**changed)):
+            rewrite.add(lambda rows: rows.withColumns(changed), set(places))
+            rewrite.moves |= not changed.keys().isdisjoint([self.day, *self.bucket_by])
+            rewrite.affected[statement] = places.total() // 2
+        return places.total() // 2
+
+    def delete(self, where: Column, rewrite: Rewrite | None = None) -> int:
         """Remove the rows for which `where` is true, and return their number."""
+        if rewrite is None:
+            self.finish_stopped_change()
+            with self.rewriting() as rewrite:
+                return self.delete(where, rewrite)
+        statement = f"DELETE WHERE {where}"
+        if places := self._count(rewrite.candidates.where(where), self._place()):
+            rewrite.add(lambda rows: rows.where(~where.eqNullSafe(True)), set(places))
+        rewrite.affected[statement] = rewrite.resumed.get(statement, 0) + places.total()
+        return rewrite.affected[statement]
+
+    @contextmanager
+    def rewriting(self, candidates: DataFrame | None = None) -> Iterator[Rewrite]:
+        """Gather the updates and deletes that are given this rewrite, and write them as one change.
+
+        Each sees the effect of those before it. Repeating a stopped block gives the same counts.
+        `candidates` save searching the table. They must be materialized and hold every row that
+        the statements match, with its day, its bucket key and the columns that they use.
+        """
+        stopped = self._stopped_change()
         self.finish_stopped_change()
-        if places := self._count(self.read().where(where), self._place()):
-            kept = self._read_partitions(set(places)).where(~where.eqNullSafe(True))
-            self._stage_and_apply(kept, set(places), mixed=False)
-        return places.total()
+        candidates = self.read() if candidates is None else candidates
+        rewrite = Rewrite(candidates, stopped.affected if stopped else {})
+        yield rewrite
+        if rewrite.partitions:
+            rows = self._read_partitions(rewrite.partitions)
+            for step in rewrite.steps:
+                rows = step(rows)
+            self._stage_and_apply(rows, rewrite.partitions, rewrite.moves, rewrite.affected)
 
     def rebucket(self, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES) -> int:
         """Divide every day into another number of buckets, and return the number in force.
@@ -332,11 +379,10 @@ class DayTable:
         rows: DataFrame,
         partitions: Partitions,
         mixed: bool = True,
-        statement: str = "",
-        affected: int = 0,
+        affected: Mapping[str, int] | None = None,
     ) -> None:
         folder = StagingFolder.inside(self._root / "_staged")
-        change = _Change(folder, partitions, statement, affected)
+        change = _Change(folder, partitions, affected or {})
         change.save(project(rows, self.schema))
         self._apply(change, mixed)
         folder.discard()
@@ -344,8 +390,16 @@ class DayTable:
     def _apply(self, change: "_Change", mixed: bool = True) -> None:
         """Copy a staged change into the table; its rows need a shuffle only if they are `mixed`."""
         rows = change.rows(self.schema)
-        self._overwrite(self._dealt(rows, _days_of(change.partitions)) if mixed else rows)
-        self._empty(change.partitions - set(self._count(rows, self._place())))
+        if mixed:
+            self._overwrite(self._dealt(rows, _days_of(change.partitions)))
+            filled = set(self._count(rows, self._place()))
+        else:
+            # Without a shuffle, adaptive execution cannot drop the observation from the plan.
+            seen, day = Observation(), F.col(self.day).cast("string")
+            place = F.struct(F.coalesce(day, F.lit(_NULL_PARTITION)), self._bucket())
+            self._overwrite(rows.observe(seen, F.collect_set(place).alias("places")))
+            filled = {(_parse_day(label), bucket) for label, bucket in seen.get["places"]}
+        self._empty(change.partitions - filled)
         change.mark_applied()
 
     def _empty(self, partitions: Partitions) -> None:
@@ -367,8 +421,7 @@ class _Change:
 
     folder: Location
     partitions: Partitions
-    statement: str = ""
-    affected: int = 0
+    affected: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def unapplied(cls, folder: Location) -> "_Change | None":
@@ -376,12 +429,15 @@ class _Change:
             return None
         note = json.loads((folder / "note.json").read_note())
         partitions = {(_parse_day(day), bucket) for day, bucket in note["partitions"]}
-        return cls(folder, partitions, note["statement"], note["affected"])
+        # A note from an earlier version has a single statement and its count.
+        if "statement" in note:
+            return cls(folder, partitions, {note["statement"]: note["affected"]})
+        return cls(folder, partitions, note["affected"])
 
     def save(self, rows: DataFrame) -> None:
         rows.write.parquet((self.folder / "rows").path)
         partitions = [(str(day or _NULL_PARTITION), bucket) for day, bucket in self.partitions]
-        note = {"partitions": partitions, "statement": self.statement, "affected": self.affected}
+        note = {"partitions": partitions, "affected": self.affected}
         (self.folder / "note.json").write_note(json.dumps(note))
 
     def rows(self, schema: StructType) -> DataFrame:

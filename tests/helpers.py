@@ -61,6 +61,18 @@ def stopped_at(owner, method, when=lambda *arguments: True):
         yield
 
 
+def calls_of(monkeypatch, owner, name):
+    """A list that gets the arguments of every later call of a function."""
+    original, calls = getattr(owner, name), []
+
+    def note_and_call(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, note_and_call)
+    return calls
+
+
 def peak_bytes(work):
     """The result of a call, and the most memory that Python objects took meanwhile."""
     tracemalloc.start()

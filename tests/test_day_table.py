@@ -119,6 +119,19 @@ def test_assignments_all_see_the_row_as_it_was(table):
         table.update(F.lit(True), {"typo": F.lit(1)})
 
 
+def test_statements_of_one_rewrite_see_those_before_them(table):
+    with table.rewriting() as rewrite:
+        assert table.update(F.col("key") == "a", {"day": F.lit(MONDAY)}, rewrite) == 1
+        assert table.delete((F.col("day") == MONDAY) & F.isnotnull("key"), rewrite) == 2
+        assert table.update(F.col("value") > 0, {"value": F.lit(9)}, rewrite) == 1
+    assert_files_hold(table, [START[2], ("c", None, 9)])
+
+
+def test_deleting_every_row_leaves_none_in_the_files(table):
+    assert table.delete(F.lit(True)) == 4
+    assert_files_hold(table, [])
+
+
 def test_a_stopped_update_loses_no_row_and_is_applied_once(table, monkeypatch):
     def postpone():
         return table.update(F.col("value") > 0, {"day": F.date_add("day", 1)})

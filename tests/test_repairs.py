@@ -10,7 +10,7 @@ from cliptrail.plans.repair import repair_ids, requeue_captures
 from cliptrail.plans.statements import delete_rows, update_rows
 from cliptrail.schemas import CAPTURES, JOB_CONFIG, POST_SNAPSHOTS
 from cliptrail.sinks.day_table import DayTable
-from tests.helpers import DAY, assert_rows, capture, frame, stopped_at, url, video_payload
+from tests.helpers import DAY, assert_rows, calls_of, capture, frame, stopped_at, url, video_payload
 
 
 def test_a_second_audit_finds_only_what_the_repair_left(spark, workspace):
@@ -27,6 +27,39 @@ def test_a_second_audit_finds_only_what_the_repair_left(spark, workspace):
     assert_rows(find_id_mismatches(table.read()), "share_url", [("no id",)])
 
 
+@pytest.fixture
+def odd_days(spark, workspace):
+    """Store a day of repeated rows, one without URLs, a sound one and rows without a day."""
+    emptied, sound = date(2025, 1, 9), date(2025, 1, 10)
+    given = [*[(DAY, url(1), "9"), (DAY, None, None)] * 2, (DAY, "", None), (emptied, None, "4")]
+    given += [(sound, url(5), "5"), (None, url(2), None), (None, None, "6")]
+    names = ("scrape_date", "share_url", "aweme_id")
+    rows = [dict(zip(names, row, strict=True)) for row in given]
+    workspace.post_snapshots.append(frame(spark, POST_SNAPSHOTS, rows))
+
+    def assert_repaired():
+        kept = [*[(DAY, url(1), "1")] * 2, (DAY, "", None), given[-3], (None, url(2), "2")]
+        assert_rows(spark.read.parquet(workspace.post_snapshots.path), " ".join(names), kept)
+        assert_rows(workspace.read_report("repaired_ids"), "updated deleted", [(3, 4)])
+
+    return assert_repaired
+
+
+def test_a_repair_reads_the_table_for_one_audit_and_one_rewrite(workspace, odd_days, monkeypatch):
+    scans, writes = (calls_of(monkeypatch, DayTable, name) for name in ("read", "_overwrite"))
+    actions = repair_ids(workspace).groupBy("action").count()
+    assert (len(scans), len(writes)) == (1, 1)
+    assert_rows(actions, "action count", [("updated", 3), ("deleted", 4), ("left", 1)])
+    odd_days()
+
+
+def test_a_stopped_repair_is_completed_and_reports_its_counts(workspace, odd_days):
+    with stopped_at(DayTable, "_empty"):
+        repair_ids(workspace)
+    repair_ids(workspace)
+    odd_days()
+
+
 def test_bad_captures_leave_both_capture_tables_and_their_urls_are_pending(spark, workspace):
     gated, later = video_payload({"serverABVersions": None}), date(2025, 1, 9)
     merged = [capture(1, 1, {}), capture(2, 2, "{"), capture(3, 3, {})]
