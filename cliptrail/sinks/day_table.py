stream_revisit_pairs: pair most posts in one aggregate

Symptom: 13 times the input shuffled 41 times as much (3.1 MB -> 126 MB).
Evidence: Each batch scanned the stored visits of its days four times and expanded every day-7 count to about six rows for a join on bits, in both directions. Once these outgrew a broadcast they were all shuffled, although nearly every post has one count per visit.
Fix: A batch reads its days once and keeps only its own posts. One aggregate gives the pair of a post with one count per visit; only posts reloaded with other counts take the join on bits.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 714 -> 494 s, shuffle 1.52 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 231 -> 136 MB; at 6 GB of input CPU 1743 -> 911 s, shuffle 8.98 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 428 -> 126 MB; with hot keys, at 1 GB of input CPU 707 -> 517 s, shuffle 1.43 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 554 -> 136 MB.

@@ -104,15 +104,22 @@ class DayTable:
         self._writer(self._dealt(rows, days)).options(**attempt).mode("append").save(self.path)
 
     def append_new(
-        self, rows: DataFrame, keys: Sequence[str], days: Days | None = None, nulls: bool = True
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        days: Days | None = None,
+        nulls: bool = True,
+        candidates: DataFrame | None = None,
     ) -> None:
         """Add the rows whose `keys` their day does not hold yet; nulls are equal.
 
         Pass the `days` of the rows where they are known, to save a scan. Without `nulls` in keys or
-        days, rows that are already partitioned by them are not shuffled again.
+        days, rows that are already partitioned by them are not shuffled again. `candidates` save
+        shuffling whole days, and must hold every stored row that has the keys of a new one.
         """
         days = days_in(rows, self.day) if days is None else days
-        stored, equals = self.read(days).alias("stored"), "<=>" if nulls else "="
+        candidates = self.read(days) if candidates is None else candidates
+        stored, equals = candidates.alias("stored"), "<=>" if nulls else "="
         same = " AND ".join(f"new.`{key}` {equals} stored.`{key}`" for key in (self.day, *keys))
         self.append(rows.alias("new").join(stored, F.expr(same), "left_anti"), days)
 

@@ -14,6 +14,7 @@ from cliptrail.streaming.feeds import start_job
 GROWTH_FACTOR = 2
 
 _PAIR_KEY = ["share_url", "date_3d"]
+_PLAYS = ["plays_3d", "plays_7d"]
 
 
 def follow_revisits(
@@ -22,19 +23,24 @@ def follow_revisits(
     """Add each qualifying pair of visits to `revisit_pairs` once, whichever visit comes first.
 
     Both visits of a pair are filed in `visits` under the date of the day-3 visit, so a batch finds
-    all partners in the days that it writes.
+    all partners in the days that it writes. It reads them once, and keeps only its own posts.
     """
+    visits, pairs = workspace.visits, workspace.revisit_pairs
     date_3d = F.date_sub("scrape_date", F.col("visit_day") - 3).alias("date_3d")
     stream = by_visit_day(snapshots).select("share_url", date_3d, "visit_day", "plays")
 
     def apply_batch(batch: DataFrame) -> None:
         new = materialize(batch.distinct())
         days = days_in(new, "date_3d")
-        workspace.visits.append_new(new, ["share_url", "visit_day", "plays"], days)
-        posts = broadcast_if_small(new.select(*_PAIR_KEY).distinct())
-        known = workspace.visits.read(days).join(posts, _PAIR_KEY, "left_semi")
-        pairs = doubled_plays(new, known).union(doubled_plays(known, new)).distinct()
-        workspace.revisit_pairs.append_new(pairs, ["share_url", "plays_3d", "plays_7d"], days)
+        earlier = materialize(_of_posts(visits.read(days), new.select("share_url").distinct()))
+        visits.append_new(new, ["share_url", "visit_day", "plays"], days, candidates=earlier)
+        known = new.unionByName(earlier)
+        widest = materialize(_widest_pairs(known))
+        reloaded = _of_posts(known, widest.where("reloaded").select(*_PAIR_KEY))
+        reloaded = materialize(reloaded.distinct())
+        found = _as_pairs(widest.where(~F.col("reloaded"))).union(doubled_plays(reloaded, reloaded))
+        stored = _of_posts(pairs.read(days), widest.select(*_PAIR_KEY))
+        pairs.append_new(found, ["share_url", *_PLAYS], days, candidates=stored)
 
     return start_job(workspace, "revisit_pairs", stream, apply_batch, interval)
 
@@ -63,10 +69,35 @@ def doubled_plays(early: DataFrame, late: DataFrame) -> DataFrame:
     after, too_few = on_day(late, 7), GROWTH_FACTOR * F.col("plays_3d") - 1
     most = after.groupBy(*_PAIR_KEY).agg(F.max("plays_7d").alias("most"))
     larger = after.select("*", forks(F.col("plays_7d"), 1, "plays_7d"))
-    return (
+    return _as_pairs(
         join_skewed(on_day(early, 3), most, _PAIR_KEY)
         .where(too_few < F.col("most"))
         .select("*", forks(too_few, 0, "most"))
         .join(larger, [*_PAIR_KEY, "bit", "above"])
-        .select(*_PAIR_KEY, F.date_add("date_3d", 7 - 3).alias("date_7d"), "plays_3d", "plays_7d")
     )
+
+
+def _widest_pairs(visits: DataFrame) -> DataFrame:
+    """Each post's least day-3 count and greatest day-7 count, where these make a pair.
+
+    It is the post's only pair, unless one of its visits was `reloaded` with another count.
+    """
+    early, late = (F.when(F.col("visit_day") == day, F.col("plays")) for day in (3, 7))
+    return (
+        visits.where(F.isnotnull("date_3d") & (F.col("plays") > 0))
+        .groupBy(*_PAIR_KEY)
+        .agg(
+            F.min(early).alias("plays_3d"),
+            F.max(late).alias("plays_7d"),
+            ((F.min(early) < F.max(early)) | (F.min(late) < F.max(late))).alias("reloaded"),
+        )
+        .where(F.col("plays_7d") >= GROWTH_FACTOR * F.col("plays_3d"))
+    )
+
+
+def _of_posts(rows: DataFrame, posts: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(posts), posts.columns, "left_semi")
+
+
+def _as_pairs(counts: DataFrame) -> DataFrame:
+    return counts.select(*_PAIR_KEY, F.date_add("date_3d", 7 - 3).alias("date_7d"), *_PLAYS)

@@ -23,7 +23,18 @@ from cliptrail.schemas import (
 from cliptrail.sinks.day_table import DayTable
 from cliptrail.streaming import episodes, ingest, monitors, revisits
 from cliptrail.streaming.feeds import read_feed, replay, start_job
-from tests.helpers import DAY, assert_rows, at, capture, frame, page, photo_payload, response, url
+from tests.helpers import (
+    DAY,
+    assert_rows,
+    at,
+    calls_of,
+    capture,
+    frame,
+    page,
+    photo_payload,
+    response,
+    url,
+)
 
 
 @pytest.fixture
@@ -165,6 +176,38 @@ def test_visits_pair_up_whichever_arrives_first(workspace, deliver):
     assert_rows(workspace.revisit_pairs.read(), "plays_3d plays_7d", [(10, 20), (10, 30)])
 
 
+def visits_of(post, early=(), late=(), day=DAY):
+    later = day and day + timedelta(days=4)
+    return [
+        {"share_url": post, "scrape_date": on, flag: 1, "stats_playCount": plays}
+        for on, flag, counts in [(day, "rescrape_3d", early), (later, "rescrape_7d", late)]
+        for plays in counts
+    ]
+
+
+def test_only_reloaded_posts_are_paired_count_by_count(workspace, deliver, monkeypatch):
+    rows = visits_of("once", ["5", "5", "0"], ["10"]) + visits_of("flat", ["5", "6"], ["9"])
+    rows += visits_of("reloaded", ["5", "6", "7"], ["10", "12"])
+    calls = calls_of(monkeypatch, revisits, "doubled_plays")
+    deliver(revisits.follow_revisits, POST_SNAPSHOTS, rows)
+    paired = {row.share_url for sides in calls for side in sides for row in side.collect()}
+    assert paired == {"reloaded"}
+    expected = [("once", 5, 10), ("reloaded", 5, 10), ("reloaded", 5, 12), ("reloaded", 6, 12)]
+    assert_rows(workspace.revisit_pairs.read(), "share_url plays_3d plays_7d", expected)
+
+
+def test_repeated_visits_and_those_without_url_day_or_count_add_no_pair(workspace, deliver):
+    next_day = DAY + timedelta(days=1)
+    rows = visits_of("u", ["4"], ["8"]) + visits_of("u", ["1"], ["3"], next_day)
+    rows += visits_of(None, ["1"], ["9"]) + visits_of("undated", ["1"], ["9"], None)
+    rows += visits_of("uncounted", [None, "", "1.2K"], ["9"])
+    deliver(revisits.follow_revisits, POST_SNAPSHOTS, rows)
+    deliver(revisits.follow_revisits, POST_SNAPSHOTS, rows + visits_of("u", ["2"]))
+    expected = [("u", DAY, 4, 8), ("u", DAY, 2, 8), ("u", next_day, 1, 3)]
+    assert_rows(workspace.revisit_pairs.read(), "share_url date_3d plays_3d plays_7d", expected)
+    assert workspace.visits.read().count() == 8
+
+
 def test_a_page_extends_an_episode_of_several_days_and_spares_the_days_between(workspace, deliver):
     def blocked(minutes):
         return page(minutes, "u", "Security Check")
