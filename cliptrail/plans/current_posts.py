@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cliptrail.functions.text import counter
 from cliptrail.plans.workspace import Workspace
 from cliptrail.scratch import materialize
+from cliptrail.sinks.day_table import days_in
 
 
 def merge_visits(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
@@ -21,13 +22,20 @@ def merge_visits(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
         counter(F.col("stats_playCount")).alias("plays"),
         counter(F.col("stats_diggCount")).alias("likes"),
     )
-    known = table.read().select("share_url", F.lit("updated").alias("action"))
+    known = table.read().select(
+        "share_url", F.col("first_date").alias("stored_day"), F.lit("updated").alias("action")
+    )
     posts = materialize(
         _by_post(visits).join(known, "share_url", "left").fillna({"action": "inserted"})
     )
-    table.merge(
-        posts, ["share_url"], lambda rows: _by_post(rows.select("share_url", F.inline("history")))
-    )
+    updated = posts.where(F.col("action") == "updated")
+    stored_days = days_in(updated, "stored_day")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        # Only an updated post has two rows.
+        return _by_post(rows.select("share_url", F.inline("history"))) if stored_days else rows
+
+    table.merge(posts, ["share_url"], combine, stored_days, replacing=updated)
     return posts.select("share_url", "action")
 
 

@@ -146,15 +146,22 @@ class DayTable:
             self._stage_and_apply(rows, self._all_of(days))
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        stored_days: Days | None = None,
+        replacing: DataFrame | None = None,
     ) -> None:
         """Merge rows in, rewriting only the days they touch.
 
-        `combine` reduces the stored rows of those days and the new rows to one row per key.
+        `combine` reduces the stored rows of those days and the new rows to one row per key. Where
+        they are known, pass the `stored_days` to search and the rows that are `replacing` others.
         """
         days = days_in(rows, self.day)
         if self.day not in keys:
-            days |= _days_of(self._find(rows, keys)[1])
+            _, held = self._find(rows if replacing is None else replacing, keys, stored_days)
+            days |= _days_of(held)
         self.replace_days(combine(self.read(days).union(project(rows, self.schema))), days)
 
     def upsert(

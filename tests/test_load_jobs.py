@@ -7,15 +7,26 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from cliptrail.plans import load
+from cliptrail.plans import current_posts, load
 from cliptrail.plans.capture import merge_captures
 from cliptrail.plans.current_posts import current_state, merge_visits
 from cliptrail.plans.transform import store_records
 from cliptrail.schemas import CAPTURES, JOB_CONFIG, POST_SNAPSHOTS
 from cliptrail.session import setting
+from cliptrail.sinks import day_table
 from cliptrail.sources.files import read_folder
 from cliptrail.sources.record_files import file_report, read_record_files
-from tests.helpers import DAY, assert_rows, bag, capture, files_below, frame, url, write_files
+from tests.helpers import (
+    DAY,
+    assert_rows,
+    bag,
+    calls_of,
+    capture,
+    files_below,
+    frame,
+    url,
+    write_files,
+)
 from tests.test_plan_shapes import plan_of
 
 NEXT_DAY = date(2025, 1, 9)
@@ -78,6 +89,31 @@ def test_merging_visits_again_counts_none_twice(spark, workspace):
         )
 
 
+def merge_plays(workspace, *rows):
+    names = ("share_url", "scrape_date", "stats_playCount")
+    rows = [dict(zip(names, row, strict=True)) for row in rows]
+    return merge_visits(workspace, frame(workspace.spark, POST_SNAPSHOTS, rows))
+
+
+def test_new_posts_are_grouped_once_and_not_searched_for(workspace, monkeypatch):
+    merge_plays(workspace, ("a", DAY, "1"))
+    groupings = calls_of(monkeypatch, current_posts, "_by_post")
+    searches = calls_of(monkeypatch, day_table, "materialize_measuring")
+    actions = merge_plays(workspace, *[("b", DAY, "2")] * 2, (None, DAY, "3"))
+    assert (len(groupings), len(searches)) == (1, 0)
+    assert_rows(actions, "share_url action", [("b", "inserted")])
+    posts = current_state(workspace.current_posts.read())
+    assert_rows(posts, "share_url visits plays", [("a", 1, 1), ("b", 1, 2)])
+
+
+def test_a_post_without_a_day_is_merged_and_an_empty_merge_changes_nothing(workspace):
+    merge_plays(workspace, ("a", None, "1"), ("", None, None))
+    assert_rows(merge_plays(workspace, ("a", DAY, "2")), "share_url action", [("a", "updated")])
+    assert merge_plays(workspace).isEmpty()
+    posts = current_state(workspace.current_posts.read())
+    assert_rows(posts, "share_url first_date visits plays", [("a", DAY, 2, 2), ("", None, 1, None)])
+
+
 def test_several_tasks_share_a_large_part_file_with_the_same_rows_and_report(spark, tmp_path):
     lines = [json.dumps({"desc": f"caption\r\u2028 {n}"}, ensure_ascii=False) for n in range(3000)]
     part = "re[c]ords/week_table=20250106/scrape_date=2025-01-08/bucket=3/part 한%20.json"
