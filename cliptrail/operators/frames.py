@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from cliptrail.functions.binding import column_named
 from cliptrail.functions.dates import parse_date, parse_timestamp
 from cliptrail.functions.text import parse_flag
 from cliptrail.schemas import DATE, FLAG, TEXT, TIMESTAMP
@@ -25,6 +26,11 @@ def project(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, all of which the rows must have."""
     if missing := set(schema.names) - set(rows.columns):
         raise ValueError(f"missing columns: {sorted(missing)}")
+    # `to` rebuilds every list, outside generated code, even one that has the right type already.
+    if any(isinstance(field.dataType, ArrayType) for field in schema):
+        picked = rows.select(*map(column_named, schema.names))
+        if picked.schema.simpleString() == schema.simpleString():
+            return picked
     return rows.to(schema)
 
 

@@ -332,7 +332,7 @@ class DayTable:
             reader = self.spark.read.options(basePath=self.path, **format_options(self.format))
             rows = reader.load(paths, self.format, self.schema)
             bucket = F.col(_BUCKET).cast(INT) if _BUCKET in rows.columns else F.lit(0)
-            rows = rows.withColumn(_BUCKET, bucket).to(layout)
+            rows = project(rows.withColumn(_BUCKET, bucket), layout)
         else:
             rows = small_frame(self.spark, layout)
         if stopped := self._stopped_change():

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from cliptrail.operators.frames import project
 from cliptrail.plans import current_posts, load
 from cliptrail.plans.capture import merge_captures
 from cliptrail.plans.current_posts import current_state, merge_visits
@@ -106,6 +107,16 @@ def test_new_posts_are_grouped_once_and_not_searched_for(workspace, monkeypatch)
     assert_rows(posts, "share_url visits plays", [("a", 1, 1), ("b", 1, 2)])
 
 
+def test_a_history_is_rebuilt_only_if_its_type_differs(workspace):
+    merge_plays(workspace, ("a", DAY, "1"))
+    table = workspace.current_posts
+    assert "transform(" not in plan_of(project(table.read(), table.schema))
+    other = table.read().withColumn(
+        "history", F.expr("array(struct(2 AS likes, 1 AS plays, first_date AS scrape_date), null)")
+    )
+    assert project(other, table.schema).first().history == [(DAY, 1, 2), None]
+
+
 def test_a_post_without_a_day_is_merged_and_an_empty_merge_changes_nothing(workspace):
     merge_plays(workspace, ("a", None, "1"), ("", None, None))
     assert_rows(merge_plays(workspace, ("a", DAY, "2")), "share_url action", [("a", "updated")])
